@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Iterable, Sequence
 
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from afterflight.queries.common_sql import LINES, WEEKDAY
 from afterflight.sources.tables import SCHEMAS, table_path
 
 
-def _relation(data_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
+def _relation(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for name in SCHEMAS:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
-    return connection.execute(statement)
+        path = table_path(data_dir, name)
+        connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+    return connection.sql(statement)
 
 
 def sql_frame(data_dir: str, statement: str) -> pd.DataFrame:
@@ -24,6 +27,17 @@ def sql_frame(data_dir: str, statement: str) -> pd.DataFrame:
     return _relation(data_dir, statement).to_arrow_table().to_pandas()
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """DuckDB's answer over the standard tables, as plain tuples."""
+    return _relation(data_dir, statement).fetchall()
+
+
+def usable_lines(data_dir: str, *needed: str) -> pd.DataFrame:
+    """The distinct lines that have the needed columns, in row order, with their weekend flag."""
+    present = " AND ".join(f"{name} IS NOT NULL" for name in needed)
+    return sql_frame(data_dir, f"WITH {LINES} SELECT *, {WEEKDAY} FROM lines WHERE {present} ORDER BY row_id")
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows of a DataFrame as plain tuples."""
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))
