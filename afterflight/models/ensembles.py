@@ -18,7 +18,7 @@ import numpy as np
 
 from afterflight.models.base import Model, Parts, Recipe, Split, TrainingData, Work
 from afterflight.models.growth import MAX_LEAVES, Histogram, Sapling, TreeLimits, uniform_draws, with_thresholds
-from afterflight.models.trees import Tree, TreeEnsemble, weighted_median
+from afterflight.models.trees import Tree, TreeEnsemble, pick, weighted_median
 from afterflight.operators.sampling import SEED
 from afterflight.plans.moments import Moments
 from afterflight.plans.passes import Block, Learner
@@ -115,10 +115,10 @@ class _Grower(Learner):
         if "trains" not in memo:
             memo["trains"] = block.within(self.split.train)
         notes = _notes(sapling, block, memo)
-        if "weights" not in notes:
-            weights, notes["amounts"] = self._weights_and_amounts(block, carried, sapling.number)
-            notes["weights"] = weights * memo["trains"]
-        return sapling.histogram(block.features, notes["nodes"], notes["weights"], notes["amounts"])
+        if "rows" not in notes:
+            weights, amounts = self._weights_and_amounts(block, carried, sapling.number)
+            notes["rows"] = np.array([weights * memo["trains"], amounts])
+        return sapling.histogram(block.features, notes["nodes"], notes["rows"])
 
     def advance(self, total: _Sums) -> list:
         products = [(self.n_finished, total.errors)] if self._errors_due else []
@@ -255,7 +255,7 @@ class _BoostingGrower(_Grower):
 
     def carry(self, block: Block, carried: np.ndarray | None, memo: dict) -> np.ndarray:
         [sapling] = self.fresh
-        outputs = (sapling.tree.value * self.recipe.learning_rate).take(_notes(sapling, block, memo)["nodes"])
+        outputs = pick(sapling.tree.value * self.recipe.learning_rate, _notes(sapling, block, memo)["nodes"])
         return outputs if carried is None else carried + outputs
 
     def _test_outputs(self, carried: np.ndarray, is_test: np.ndarray) -> np.ndarray:
@@ -358,7 +358,8 @@ class _AdaptiveGrower(Learner):
         weights = np.rint(self._weights(block, carried) * 2**20) / 2**20
         nodes = _notes(self.sapling, block, memo)["nodes"]
         if self.sapling.open.size:
-            return self.sapling.histogram(block.features, nodes, weights, self.scale.exact(weights * deviations))
+            rows = np.array([weights, self.scale.exact(weights * deviations)])
+            return self.sapling.histogram(block.features, nodes, rows)
         misses = np.abs(deviations - self.sapling.tree.value.take(nodes))
         largest = misses.max(where=block.within(self.split.train), initial=0)
         return _Losses(weights.sum(), self.scale.exact(weights * misses).sum(), largest)

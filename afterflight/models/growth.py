@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-from afterflight.models.trees import LEAF, Tree
+from afterflight.models.trees import LEAF, Tree, pick
 
 BIN_BITS = 6
 N_BINS = 2**BIN_BITS
 # However many rows there are, a tree has to fit in memory and be sent to the tasks.
 MAX_LEAVES = 2**16
-_CACHED_VALUES = 60_000
+_CACHED_VALUES = 30_000
+_ROWS_WORTH_SUBTRACTING = 64
+_TRAVELLING_SUMS = 30_000
+_TINY = 1e-300
 
 
 def bin_edges(values: np.ndarray) -> np.ndarray:
@@ -38,19 +41,30 @@ def uniform_draws(keys: np.ndarray, *purpose: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Histogram:
-    """Summed weights and weighted targets of the occupied cells, in the order of their cell numbers."""
+    """The numbers of the occupied cells in ascending order, and two rows of ``sums``: their weights and amounts."""
 
     cells: np.ndarray
-    weights: np.ndarray
-    amounts: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of_table(cls, table: np.ndarray) -> Histogram:
+        flat = table.reshape(2, -1)
+        cells = (flat[0] > 0).nonzero()[0]
+        return cls(cells, pick(flat, cells))
+
+    def as_table(self, shape: tuple[int, ...]) -> np.ndarray:
+        """The sums of all cells, occupied or not."""
+        table = np.zeros((2, *shape))
+        for layer, sums in zip(table.reshape(2, -1), self.sums):
+            layer[self.cells] = sums
+        return table
 
     def __add__(self, other: Histogram) -> Histogram:
         cells = np.concatenate([self.cells, other.cells])
         order = cells.argsort(kind="stable")
         firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
-        weights = np.add.reduceat(np.concatenate([self.weights, other.weights])[order], firsts)
-        amounts = np.add.reduceat(np.concatenate([self.amounts, other.amounts])[order], firsts)
-        return Histogram(cells[order[firsts]], weights, amounts)
+        sums = pick(np.concatenate([self.sums, other.sums], axis=1), order)
+        return Histogram(cells[order[firsts]], np.add.reduceat(sums, firsts, axis=1))
 
 
 @dataclass(frozen=True)
@@ -66,113 +80,125 @@ class TreeLimits:
 
 
 class Sapling:
-    """A tree being grown on binned rows. Its thresholds are bin numbers until ``with_thresholds`` is called."""
+    """A tree being grown on binned rows. Its thresholds are bin numbers until ``with_thresholds`` is called.
+
+    While nodes are large, only the smaller of two siblings is summed; the other is their parent minus that.
+    """
 
     def __init__(self, limits: TreeLimits, features: np.ndarray, seed: int, number: int) -> None:
         self.limits = limits
         self.features = features
         self.seed = seed
         self.number = number
-        self.tree = self._leaves(0, np.zeros(1), np.zeros(1))
+        self.tree = self._leaves(0, np.zeros((2, 1)))
         self.open = np.zeros(1, dtype=np.intp)
         self.depth = 0
+        self._parent_sums: np.ndarray | None = None
+
+    def __getstate__(self) -> dict:
+        """Leave large parent sums behind: summing both siblings costs less than sending them to every task."""
+        light = self._parent_sums is None or self._parent_sums.size <= _TRAVELLING_SUMS
+        return self.__dict__ if light else {**self.__dict__, "_parent_sums": None}
 
-    def histogram(self, codes: np.ndarray, nodes: np.ndarray, weights: np.ndarray, amounts: np.ndarray) -> Histogram:
-        """Sum the rows that stand at an open node. A cell is numbered by feature, then open node, then bin."""
+    def histogram(self, codes: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> Histogram:
+        """Sum the weights and amounts, the two arrays of ``rows``, by feature, then open node, then bin."""
+        summed = self.open if self._parent_sums is None else self.open[: len(self.open) // 2]
         starts = np.full(len(self.tree), -1)
-        starts[self.open] = np.arange(len(self.open)) * N_BINS
-        starts = starts.take(nodes)
-        rows = np.flatnonzero((starts >= 0) & (weights > 0))
-        starts, weights, amounts = starts.take(rows), weights.take(rows), amounts.take(rows)
+        starts[summed] = np.arange(len(summed)) * N_BINS
+        starts = pick(starts, nodes)
+        used = ((starts >= 0) & (rows[0] > 0)).nonzero()[0]
 
         width = len(self.open) * N_BINS
-        together = min(len(self.features), max(1, _CACHED_VALUES // max(width, len(rows))))
-        starts = starts + width * np.arange(together)[:, None]
-        weights, amounts = np.tile(weights, together), np.tile(amounts, together)
-        pieces = []
+        together = min(len(self.features), max(1, _CACHED_VALUES // max(width, len(used))))
+        starts = pick(starts, used) + width * np.arange(together)[:, None]
+        weights, amounts = pick(rows, used)[:, None].repeat(together, axis=1).reshape(2, -1)
+        cells, sums = [], []
         for first in range(0, len(self.features), together):
-            chosen = self.features[first : first + together]
-            cells = (starts[: len(chosen)] + codes[chosen].take(rows, axis=1)).ravel()
-            weight_sums = np.bincount(cells, weights[: len(cells)])
-            occupied = np.flatnonzero(weight_sums > 0)
-            amount_sums = np.bincount(cells, amounts[: len(cells)])
-            pieces.append((occupied + first * width, weight_sums.take(occupied), amount_sums.take(occupied)))
-        return Histogram(*map(np.concatenate, zip(*pieces)))
+            bins = [pick(codes[feature], used) for feature in self.features[first : first + together]]
+            places = (starts[: len(bins)] + np.array(bins)).ravel()
+            weight_sums = np.bincount(places, weights[: len(places)])
+            occupied = (weight_sums > 0).nonzero()[0]
+            cells.append(occupied + first * width)
+            sums.append([pick(weight_sums, occupied), pick(np.bincount(places, amounts[: len(places)]), occupied)])
+        return Histogram(np.concatenate(cells), np.concatenate(sums, axis=1, dtype=float))
 
     def grow(self, found: Histogram) -> None:
         """Split each open node where that removes the most squared error, given the histogram of all rows."""
-        parents, self.open = self.open, self.open[:0]
+        shape = len(self.features), len(self.open), N_BINS
+        table = None
+        if self._parent_sums is not None:
+            table, half = found.as_table(shape), len(self.open) // 2
+            np.subtract(self._parent_sums, table[:, :, :half], out=table[:, :, half:])
+            found = Histogram.of_table(table)
+        if not self.depth:
+            self.tree = self._leaves(0, found.sums[:, found.cells < N_BINS].sum(axis=1, keepdims=True))
         self.depth += 1
-        if not len(found.cells):
-            return
-        # A run is the cells of one feature at one node; a split after a cell sends the run up to there left.
-        run_of = found.cells >> BIN_BITS
-        lasts = np.append(np.flatnonzero(run_of[1:] != run_of[:-1]), len(run_of) - 1)
-        sizes = np.diff(lasts, prepend=-1)
-        weights, amounts = _sides(found.weights, lasts, sizes), _sides(found.amounts, lasts, sizes)
-        if self.depth == 1:
-            self.tree = self._leaves(0, weights[0, lasts[:1]], amounts[0, lasts[:1]])
-
-        merit = self._merit(weights[0], amounts[0]) + self._merit(weights[1], amounts[1])
-        merit[lasts] = 0
-        if self.limits.min_leaf > 1:
-            merit[weights.min(axis=0) < self.limits.min_leaf] = 0
-        candidates = np.arange(len(merit))
-        if self.limits.random_thresholds:
-            draws = uniform_draws(run_of[lasts].astype(np.uint64), self.seed, self.number, self.depth)
-            candidates = lasts - np.ceil(draws * (sizes - 1)).astype(np.intp)
-        else:
-            peaks = np.maximum.reduceat(merit, lasts - sizes + 1)
-            best_of_node = np.tile(peaks.reshape(-1, len(parents)).max(axis=0), len(self.features))
-            candidates = np.flatnonzero(merit == np.where(best_of_node > 0, best_of_node, -1).repeat(sizes))
-        candidates = candidates[np.argsort(-merit[candidates], kind="stable")]
-        best = candidates[np.unique(run_of[candidates] % len(parents), return_index=True)[1]]
-
-        gains = merit[best] - self._merit(weights[:, best].sum(axis=0), amounts[:, best].sum(axis=0))
+
         room = self.limits.max_leaves - (len(self.tree) + 1) // 2
-        chosen = np.argsort(-gains, kind="stable")
-        chosen = np.sort(chosen[gains[chosen] > 1e-12 * merit[best[chosen]]][:room])
+        after, gains, sums = self._best_splits(found, room)
+        feature_no, slots = np.divmod(found.cells[after] >> BIN_BITS, len(self.open))
+        children = self._leaves(len(self.tree), sums.reshape(2, -1))
+        tree = Tree(*map(np.concatenate, zip(vars(self.tree).values(), vars(children).values())))
+        parents, pairs = self.open[slots], children.children[:, 0].reshape(-1, 2)
+        tree.feature[parents], tree.gain[parents], tree.children[parents] = self.features[feature_no], gains, pairs
+        tree.threshold[parents] = (found.cells[after] + found.cells[after + 1]) // 2 % N_BINS
+        self.tree, self.open, self._parent_sums = tree, pairs[:0, 0], None
+
+        if 0 < len(pairs) < room and self.depth != self.limits.max_depth:
+            if children.cover.sum() > _ROWS_WORTH_SUBTRACTING * pairs.size:
+                self.open = np.where(sums[0, :, :1] <= sums[0, :, 1:], pairs, pairs[:, ::-1]).T.ravel()
+                self._parent_sums = (found.as_table(shape) if table is None else table).take(slots, axis=2)
+            else:
+                self.open = pairs[sums[0] >= max(self.limits.min_split, 2 * self.limits.min_leaf)]
+
+    def _best_splits(self, found: Histogram, room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For up to ``room`` nodes: the cell to split after, the gain, and weight and amount on both sides.
+
+        A run is the cells of one feature at one node; a split sends a run up to and including a cell to the left.
+        """
+        sizes = np.bincount(found.cells >> BIN_BITS)
+        lasts = sizes.cumsum() - 1
+        running = found.sums.cumsum(axis=1)
+        ends = pick(running, lasts)
+        starts = np.concatenate([np.zeros((2, 1)), ends[:, :-1]], axis=1)
+        if self.limits.random_thresholds:
+            runs = (self.open + len(self.tree) * self.features[:, None]).ravel().astype(np.uint64)
+            cells = lasts - np.ceil(uniform_draws(runs, self.seed, self.number, self.depth) * (sizes - 1)).astype(int)
+            running, sizes = pick(running, cells), np.ones_like(sizes)
+        left, right = running - starts.repeat(sizes, axis=1), ends.repeat(sizes, axis=1) - running
+        merit = self._merit(left) + self._merit(right)
+        merit *= np.minimum(left[0], right[0]) >= max(self.limits.min_leaf, _TINY)
+
+        firsts = sizes.cumsum() - sizes
+        peaks = np.maximum.reduceat(merit, firsts).reshape(-1, len(self.open))
+        winners = peaks.argmax(axis=0) * len(self.open) + np.arange(len(self.open))
+        # The first cell from a run's start on that has the run's peak is always one of its own.
+        ahead = merit.take(firsts[winners, None] + np.arange(sizes[winners].max()), mode="clip")
+        best = firsts[winners] + (ahead == peaks.ravel()[winners, None]).argmax(axis=1)
+
+        whole = left[:, best] + right[:, best]
+        gains = merit[best] - self._merit(whole)
+        chosen = ((gains > 1e-12 * merit[best]) & (whole[0] >= self.limits.min_split)).nonzero()[0]
+        if len(chosen) > room:
+            chosen = np.sort(chosen[np.argsort(-gains[chosen], kind="stable")[:room]])
         best = best[chosen]
-        feature_no, slot = np.divmod(run_of[best], len(parents))
-        threshold = (found.cells[best] + found.cells[best + 1]) // 2 % N_BINS
-        children = self._leaves(len(self.tree), weights[:, best].T.ravel(), amounts[:, best].T.ravel())
-        self._attach(parents[slot], self.features[feature_no], threshold, gains[chosen], children)
-        if len(best) < room and self.depth != self.limits.max_depth:
-            large = children.cover >= max(self.limits.min_split, 2 * self.limits.min_leaf)
-            self.open = children.children[large, 0]
-
-    def _merit(self, weights: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        return amounts * amounts / (weights + (self.limits.leaf_penalty or 1e-300))
-
-    def _leaves(self, first: int, weights: np.ndarray, amounts: np.ndarray) -> Tree:
-        count = len(weights)
+        sums = np.stack([left[:, best], right[:, best]], axis=2)
+        return cells[best] if self.limits.random_thresholds else best, gains[chosen], sums
+
+    def _merit(self, sums: np.ndarray) -> np.ndarray:
+        return sums[1] * sums[1] / (sums[0] + (self.limits.leaf_penalty or _TINY))
+
+    def _leaves(self, first: int, sums: np.ndarray) -> Tree:
+        weights, amounts = sums
         return Tree(
-            feature=np.full(count, LEAF, dtype=np.int16),
-            threshold=np.zeros(count, dtype=np.uint8),
-            children=np.arange(first, first + count).repeat(2).reshape(count, 2),
-            value=amounts / (weights + (self.limits.leaf_penalty or 1e-300)),
+            feature=np.full(len(weights), LEAF, dtype=np.int16),
+            threshold=np.zeros(len(weights), dtype=np.uint8),
+            children=np.arange(first, first + len(weights)).repeat(2).reshape(-1, 2),
+            value=amounts / (weights + (self.limits.leaf_penalty or _TINY)),
             cover=weights,
-            gain=np.zeros(count),
+            gain=np.zeros(len(weights)),
         )
 
-    def _attach(
-        self, parents: np.ndarray, feature: np.ndarray, threshold: np.ndarray, gain: np.ndarray, leaves: Tree
-    ) -> None:
-        tree = Tree(*(np.concatenate([getattr(self.tree, f.name), getattr(leaves, f.name)]) for f in fields(Tree)))
-        tree.feature[parents], tree.threshold[parents], tree.gain[parents] = feature, threshold, gain
-        tree.children[parents] = leaves.children[:, 0].reshape(-1, 2)
-        self.tree = tree
-
-
-def _sides(values: np.ndarray, lasts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each cell, the sum of its run up to and including it, and the sum of the rest of the run."""
-    running = values.cumsum()
-    ends = running[lasts]
-    sides = np.empty((2, len(values)))
-    np.subtract(running, np.append(0, ends[:-1]).repeat(sizes), out=sides[0])
-    np.subtract(ends.repeat(sizes), running, out=sides[1])
-    return sides
-
 
 def with_thresholds(tree: Tree, edges: Sequence[np.ndarray], factor: float = 1.0) -> Tree:
     """A tree grown on bins as a tree for raw feature values, with its outputs multiplied by ``factor``."""

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterflight.functions.sql import all_of, extend, is_finite, number, quoted
+from afterflight.functions.sql import array, extend, is_finite, number, quoted
 from afterflight.models.base import PREDICTION, Model
 
 LEAF = -1
@@ -18,6 +18,11 @@ LEAF = -1
 MAX_SQL_NODES = 1000
 
 
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[..., places]`` for places known to be in range, which is up to three times as fast unchecked."""
+    return values.take(places, axis=-1, mode="wrap")
+
+
 @dataclass(frozen=True)
 class Tree:
     """One entry per node in each array; node 0 is the root.
@@ -47,10 +52,10 @@ class Tree:
     def descend(self, columns: np.ndarray, nodes: np.ndarray, levels: int) -> np.ndarray:
         """Move rows, given as one array of values per feature, some levels down from their nodes."""
         n_rows = columns.shape[1]
-        starts, rows = self.feature.clip(min=0) * np.intp(n_rows), np.arange(n_rows)
+        starts, rows = np.maximum(self.feature, 0) * np.intp(n_rows), np.arange(n_rows)
         for _ in range(levels):
-            goes_right = columns.take(starts.take(nodes) + rows) > self.threshold.take(nodes)
-            nodes = self.children.take(nodes + nodes + goes_right)
+            goes_right = pick(columns.ravel(), pick(starts, nodes) + rows) > pick(self.threshold, nodes)
+            nodes = pick(self.children.ravel(), nodes + nodes + goes_right)
         return nodes
 
     def leaves(self, columns: np.ndarray) -> np.ndarray:
@@ -59,7 +64,7 @@ class Tree:
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
         """The value of the leaf that each row reaches."""
-        return self.value.take(self.leaves(columns))
+        return pick(self.value, self.leaves(columns))
 
     def as_sql(self, values: Sequence[str], node: int = 0) -> str:
         """The tree as nested conditions on one expression per feature."""
@@ -98,7 +103,10 @@ class TreeEnsemble(Model):
         values = [f"double({quoted(name)})" for name in self.features]
         if self.votes is None and sum(map(len, self.trees)) <= MAX_SQL_NODES:
             total = " + ".join([number(self.base), *(tree.as_sql(values) for tree in self.trees)])
-            return extend(df, {output: f"IF({all_of(map(is_finite, values))}, {total}, NULL)"})
+            # Whole-stage code generation would put all trees into one method, too long for the JVM to compile.
+            # With a higher-order function in the expression, Spark generates a method per tree instead.
+            complete = f"forall({array(values)}, value -> {is_finite('value')})"
+            return extend(df, {output: f"IF({complete}, {total}, NULL)"})
 
         shared = df.sparkSession.sparkContext.broadcast(self)
 
