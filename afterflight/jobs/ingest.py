@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from afterflight.functions.sql import extend
 from afterflight.operators.cleaning import conform
 from afterflight.plans.joins import attach
 from afterflight.plans.staging import materialize
 from afterflight.schema import DIMENSIONS, MEASURES
 from afterflight.sources.lasting import LastingTable
-from afterflight.sources.uploads import csv_records, json_records
+from afterflight.sources.uploads import csv_records, json_records, of_format
 
 _READERS = {"csv": csv_records, "json": json_records}
 _KEY = "upload_id bigint, record_no bigint"
@@ -23,20 +23,24 @@ class UploadStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.records = LastingTable(spark, f"{folder}/records", f"{_KEY}, {_VALUES}")
         self.quarantine = LastingTable(spark, f"{folder}/quarantine", f"{_KEY}, reason string, fields array<string>")
+        self._loaded = LastingTable(spark, f"{folder}/loaded", "upload_id bigint")
 
     def load(self, uploads: DataFrame, file_format: str) -> None:
-        """Add the uploads of one format.
+        """Add the uploads of one format that are not yet marked as loaded.
 
-        Each table takes an upload in one write and skips those it already has. Loading twice therefore adds nothing,
-        and loading again after a stop between the two writes completes the second.
+        The mark is written last. Each of the two tables takes an upload in one write and skips those it has, so
+        loading again after a stop completes the work without doubling any of it.
         """
-        parsed = _READERS[file_format](uploads)
-        parsed = materialize(parsed.withColumn("fields", F.expr("IF(is_valid, NULL, fields)")))
+        new = of_format(uploads, file_format)
+        if self._loaded.exists():
+            new = new.join(self._loaded.read(), "upload_id", "left_anti")
+        parsed = materialize(extend(_READERS[file_format](new), {"fields": "IF(is_valid, NULL, fields)"}))
         for table, rows in ((self.records, parsed.where("is_valid")), (self.quarantine, parsed.where("NOT is_valid"))):
             if table.exists():
-                loaded = table.read().selectExpr("upload_id", "true AS is_loaded").distinct()
-                rows = attach(rows, loaded, ["upload_id"]).where("is_loaded IS NULL")
+                present = table.read().selectExpr("upload_id", "true AS is_present").distinct()
+                rows = attach(rows, present, ["upload_id"]).where("is_present IS NULL")
             table.save(conform(rows, table.schema), "append")
+        self._loaded.save(new.select("upload_id"), "append")
 
     def all_records(self) -> DataFrame:
         """Every record that was met, with ``is_valid``; the quarantined ones have no values."""

@@ -21,7 +21,7 @@ THRESHOLD_SAMPLE = 50_000
 
 
 class TrainingTable(TrainingData):
-    """The rows of a table with unique row ids that have a finite target and finite features."""
+    """Rows with unique ids, a finite target and finite features. Without ``rules`` all of them are for training."""
 
     def __init__(
         self,
@@ -41,11 +41,6 @@ class TrainingTable(TrainingData):
         self._part = f"{rules.hand} * {n_folds} + {rules.ordered_fold}" if rules else str(n_folds)
         self._blocks: dict[bool, RowBlocks] = {}
 
-    @classmethod
-    def whole(cls, df: DataFrame, features: Sequence[str], target: str) -> TrainingTable:
-        """All rows for training, with no test rows and no folds."""
-        return cls(complete_rows(df, [*features, target]), features, target)
-
     @classmethod
     def divided(
         cls,
@@ -56,7 +51,7 @@ class TrainingTable(TrainingData):
         n_folds: int = N_FOLDS,
         seed: int = SEED,
     ) -> TrainingTable:
-        """The rows stored once, with test rows and folds."""
+        """The complete rows of a table, stored once and divided into test rows and folds."""
         rows = materialize(complete_rows(df, [*features, target]))
         return cls(rows, features, target, split_rules(rows, test_share, n_folds, seed), n_folds, seed)
 

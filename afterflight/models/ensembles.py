@@ -24,31 +24,41 @@ from afterflight.plans.moments import Moments
 from afterflight.plans.passes import Block, Learner
 
 TREES_PER_BATCH = 10
+_ERRORS_BYTES = 4096
 _NO_TEST: Parts = frozenset()
-# How often a row is in a bootstrap sample follows the Poisson distribution with mean 1; these are its steps.
-_BOOTSTRAP_STEPS = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
+# How often a row is in a bootstrap sample follows the Poisson distribution with mean 1; these are its quantiles.
+_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
+_BOOTSTRAP_COUNTS = _POISSON_STEPS.searchsorted((np.arange(4096) + 0.5) / 4096).astype(float)
 
 
 class _Scale(NamedTuple):
-    """The mean target, and the power of two to whose multiples deviations from it are rounded.
+    """The target's range and mean (``base``), and the power of two to whose multiples deviations are rounded.
 
-    Sums of such multiples are exact, so the trees do not depend on how the rows are divided among tasks.
+    Sums of such multiples are exact up to about a billion rows, so the trees do not depend on how the rows are
+    divided among tasks. Beyond that the unit stays fine and sums carry ordinary floating-point error.
     """
 
+    low: float
+    high: float
     base: float
     unit: float
 
     @classmethod
     def of(cls, moments: Moments) -> _Scale:
-        if not moments.scatter[-1, -1]:
-            return cls(float(moments.mean[-1]), 1.0)
+        low, high = float(moments.low[-1]), float(moments.high[-1])
         spread = math.sqrt(moments.scatter[-1, -1] / moments.count)
+        if not spread:
+            return cls(low, high, low, 1.0)
         unit = 2.0 ** math.ceil(math.log2(spread * min(moments.count * 2.0**-46, 2.0**-16)))
-        return cls(round(moments.mean[-1] / unit) * unit, unit)
+        return cls(low, high, round(moments.mean[-1] / unit) * unit, unit)
 
     def exact(self, values: np.ndarray) -> np.ndarray:
         return np.rint(values / self.unit) * self.unit
 
+    def above_lowest(self, tree: Tree) -> Tree:
+        """A tree of mean deviations with its outputs counted from the lowest target, so that none falls below it."""
+        return replace(tree, value=(tree.value + self.base).clip(self.low, self.high) - self.low)
+
 
 @dataclass(frozen=True)
 class _Sums:
@@ -96,6 +106,10 @@ class _Grower(Learner):
     def has_news(self) -> bool:
         return bool(self.fresh)
 
+    @property
+    def sums_bytes(self) -> int:
+        return _ERRORS_BYTES + sum(sapling.histogram_bytes for sapling in self.batch)
+
     @property
     def _errors_due(self) -> bool:
         return bool(self.fresh and self.split.test and self.n_finished in self.sizes)
@@ -169,7 +183,8 @@ class _ForestGrower(_Grower):
     def _weights_and_amounts(self, block: Block, carried: Any, number: int) -> tuple[np.ndarray | float, np.ndarray]:
         weights = 1.0
         if self.bootstrap:
-            weights = _BOOTSTRAP_STEPS.searchsorted(uniform_draws(block.lots, self.seed, number)).astype(float)
+            places = uniform_draws(block.lots, self.seed, number) * len(_BOOTSTRAP_COUNTS)
+            weights = pick(_BOOTSTRAP_COUNTS, places.astype(np.intp))
         return weights, weights * self.scale.exact(block.target - self.scale.base)
 
     def carry(self, block: Block, carried: np.ndarray | None, memo: dict) -> np.ndarray:
@@ -215,8 +230,10 @@ class Forest(Recipe):
         growers = [_ForestGrower(data, Split(parts, _NO_TEST), [self], batch) for batch in batches]
 
         def finish(products: list[list[Tree]]) -> TreeEnsemble:
-            trees = [with_thresholds(tree, data.edges, 1 / self.n_trees) for batch in products for tree in batch]
-            return TreeEnsemble(data.features, trees, growers[0].scale.base)
+            scale = growers[0].scale
+            grown = (scale.above_lowest(tree) for batch in products for tree in batch)
+            trees = [with_thresholds(tree, data.edges, 1 / self.n_trees) for tree in grown]
+            return TreeEnsemble(data.features, trees, scale.low)
 
         return Work(growers, finish)
 
@@ -337,6 +354,10 @@ class _AdaptiveGrower(Learner):
     def has_news(self) -> bool:
         return self.verdict is not None
 
+    @property
+    def sums_bytes(self) -> int:
+        return _ERRORS_BYTES + (self.sapling.histogram_bytes if self.sapling else 0)
+
     def carry(self, block: Block, carried: np.ndarray | None, memo: dict) -> np.ndarray:
         misses = np.abs(block.target - self.scale.base - self.trees[-1].predict(block.features))
         losses = np.minimum(misses / self.verdict.largest, 1)
@@ -401,8 +422,8 @@ class AdaptiveBoosting(Recipe):
     def fitting(self, data: TrainingData, parts: Parts) -> Work[Model]:
         def finish(products: list[list[_AdaptiveGrower]]) -> TreeEnsemble:
             [[grown]] = products
-            trees = [with_thresholds(tree, data.edges) for tree in grown.trees]
-            return TreeEnsemble(data.features, trees, grown.scale.base, grown.votes)
+            trees = [with_thresholds(grown.scale.above_lowest(tree), data.edges) for tree in grown.trees]
+            return TreeEnsemble(data.features, trees, grown.scale.low, grown.votes)
 
         return Work([_AdaptiveGrower(data, Split(parts, _NO_TEST), [self])], finish)
 

@@ -100,6 +100,11 @@ class Sapling:
         light = self._parent_sums is None or self._parent_sums.size <= _TRAVELLING_SUMS
         return self.__dict__ if light else {**self.__dict__, "_parent_sums": None}
 
+    @property
+    def histogram_bytes(self) -> int:
+        """The size of the next histogram if every cell were occupied."""
+        return 24 * len(self.features) * len(self.open) * N_BINS
+
     def histogram(self, codes: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> Histogram:
         """Sum the weights and amounts, the two arrays of ``rows``, by feature, then open node, then bin."""
         summed = self.open if self._parent_sums is None else self.open[: len(self.open) // 2]

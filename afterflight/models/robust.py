@@ -48,7 +48,8 @@ class _Newton(Learner):
         spread = np.sqrt(moments.scatter.diagonal()[:-1] / moments.count)
         self.spread = np.where(spread > 0, spread, 1)
         start = ridge_weights(moments, alpha)
-        self.typical_error = math.sqrt(LinearModel.through_means((), moments, start).squared_error(moments) / moments.count)
+        error = LinearModel.through_means((), moments, start).squared_error(moments)
+        self.typical_error = math.sqrt(error / moments.count)
         self.point = np.append(start * self.spread, 0)
         self.penalty = np.append(alpha / self.spread**2, 0)
         self.step = 0.0
@@ -65,6 +66,10 @@ class _Newton(Learner):
     def _allowed(self, step: np.ndarray) -> np.ndarray:
         return step
 
+    @property
+    def sums_bytes(self) -> int:
+        return 8 * len(_STEP_LENGTHS) * (len(self.point) + 1) ** 2
+
     def _candidates(self) -> np.ndarray:
         return self.point + _STEP_LENGTHS[:, None] * self.step
 

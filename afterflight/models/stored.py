@@ -98,15 +98,15 @@ def load_model(spark: SparkSession, folder: str) -> Model:
 
 
 @dataclass(frozen=True)
-class Scorer:
-    """A model with everything it needs to score raw report lines: its encoding and the formulas of its features."""
+class Scorer(Model):
+    """A model of raw report lines: it encodes their ``features``, derives further ones, and asks the inner model."""
 
+    features: tuple[str, ...]
     model: Model
     encoding: Encoding | None = None
     derived: Mapping[str, str] = field(default_factory=dict)
 
     def score(self, df: DataFrame, output: str = PREDICTION) -> DataFrame:
-        """Add a prediction to each line."""
         inputs = extend(self.encoding.apply(df, CODE_SUFFIX) if self.encoding else df, self.derived)
         return self.model.score(inputs, output).selectExpr(*map(quoted, dict.fromkeys([*df.columns, output])))
 
@@ -115,11 +115,12 @@ class Scorer:
         save_model(spark, self.model, folder)
         if self.encoding:
             self.encoding.save(f"{folder}/encoding")
-        write_json(spark, f"{folder}/inputs.json", {"encoded": self.encoding is not None, "derived": self.derived})
+        inputs = {"features": self.features, "encoded": self.encoding is not None, "derived": self.derived}
+        write_json(spark, f"{folder}/inputs.json", inputs)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Scorer:
         """Read a saved scorer; the training rows are not needed."""
         inputs = read_json(spark, f"{folder}/inputs.json")
         encoding = Encoding.load(spark, f"{folder}/encoding") if inputs["encoded"] else None
-        return cls(load_model(spark, folder), encoding, inputs["derived"])
+        return cls(tuple(inputs["features"]), load_model(spark, folder), encoding, inputs["derived"])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from afterflight.functions.sql import array, extend, is_finite, number, quoted
 from afterflight.models.base import PREDICTION, Model
+from afterflight.plans.shipping import ship_package
 
 LEAF = -1
 # Up to this size an ensemble is scored as an SQL expression; beyond it the generated code would be too large.
@@ -108,6 +109,7 @@ class TreeEnsemble(Model):
             complete = f"forall({array(values)}, value -> {is_finite('value')})"
             return extend(df, {output: f"IF({complete}, {total}, NULL)"})
 
+        ship_package(df.sparkSession)
         shared = df.sparkSession.sparkContext.broadcast(self)
 
         @F.pandas_udf("double")

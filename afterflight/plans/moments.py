@@ -18,15 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from afterflight.functions.sql import quoted
+from afterflight.plans.shipping import ship_package
 
 Summary = TypeVar("Summary")
 
 
 @dataclass(frozen=True)
 class Moments:
-    """Row count, column means and centred cross-products. A constant column has exactly zero scatter."""
+    """Row count, column ranges and means, and centred cross-products. A constant has exactly zero scatter."""
 
     count: int
+    low: np.ndarray
+    high: np.ndarray
     mean: np.ndarray
     scatter: np.ndarray
 
@@ -34,18 +37,19 @@ class Moments:
     def of(cls, values: np.ndarray) -> Moments:
         count, width = values.shape
         if not count:
-            return cls(0, np.zeros(width), np.zeros((width, width)))
+            return cls(0, *np.zeros((3, width)), np.zeros((width, width)))
         shifted = values - values[0]
         offset = shifted.mean(axis=0)
         shifted -= offset
-        return cls(count, values[0] + offset, shifted.T @ shifted)
+        return cls(count, values.min(axis=0), values.max(axis=0), values[0] + offset, shifted.T @ shifted)
 
     def __add__(self, other: Moments) -> Moments:
         if not (self.count and other.count):
             return self if self.count else other
         count, gap = self.count + other.count, other.mean - self.mean
         between = np.outer(gap, gap) * (self.count * other.count / count)
-        return Moments(count, self.mean + gap * (other.count / count), self.scatter + other.scatter + between)
+        ranges = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        return Moments(count, *ranges, self.mean + gap * (other.count / count), self.scatter + other.scatter + between)
 
     @property
     def uncentred(self) -> np.ndarray:
@@ -122,6 +126,7 @@ def _summarize_parts(
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"partial": [pickle.dumps(reduce(_merge_parts, map(of_batch, batches), {}))]})
 
+    ship_package(df.sparkSession)
     partials = df.selectExpr(f"int({part}) AS _part", *doubles(columns)).mapInArrow(of_partition, "partial binary")
     return partials.rdd.map(lambda row: pickle.loads(row.partial)).treeAggregate({}, _merge_parts, _merge_parts)
 

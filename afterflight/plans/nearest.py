@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from afterflight.functions.sql import array, extend, summarize
 from afterflight.plans.ordering import first_per_key
+from afterflight.plans.shipping import ship_package
 from afterflight.plans.staging import materialize, small_table, spread
 
 METRICS = ("euclidean", "manhattan")
@@ -113,6 +114,7 @@ def nearest_neighbors(
     n_known = known.count()
     if not n_known:
         return small_table(spark, [], _ANSWERS)
+    ship_package(spark)
     cells = spark.sparkContext.broadcast(_Cells(_sample(known, n_known, k), search))
     placed = materialize(known.mapInArrow(partial(_place, cells), "point array<double>, id bigint, value double, cell int"))
     shards = _pieces(placed)

@@ -17,7 +17,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
-from itertools import islice
+from itertools import batched, islice
 from typing import Any
 
 import numpy as np
@@ -26,6 +26,7 @@ from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 
 from afterflight.plans.moments import as_matrix
+from afterflight.plans.shipping import ship_package
 from afterflight.plans.staging import shared_folder
 
 # A block holds at most this many rows and this many values.
@@ -34,6 +35,9 @@ BLOCK_VALUES = 8_000_000
 LEARNERS_PER_PASS = 64
 FAN_IN = 64
 CHECKPOINT_EVERY = 25
+# Partial sums that are known to be smaller than this in all are fetched rather than shuffled once more.
+FETCHED_BYTES = 16 * 1024 * 1024
+_BLOCKS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -66,6 +70,11 @@ class Learner(ABC):
         """Whether ``carry`` has to run before the next ``measure``."""
         return False
 
+    @property
+    @abstractmethod
+    def sums_bytes(self) -> int:
+        """An upper bound on the size of what the next ``measure`` returns."""
+
     def carry(self, block: Block, carried: Any, memo: dict) -> Any:
         """The block's next per-row state, such as its predictions so far. The first state is ``None``."""
         return carried
@@ -105,6 +114,7 @@ class RowBlocks:
         A table counted to fit one block has no sums to merge. That block is broadcast and the learners are spread
         over the tasks instead, with the same results and without a job per step.
         """
+        ship_package(self._rows.sparkSession)
         if not self._fits_one_block:
             shared_folder(self._rows.sparkSession)
             packed = self._rows.mapInArrow(partial(_pack, self._block_rows, self._edges), "block binary")
@@ -154,7 +164,7 @@ def _run_in_passes(blocks: RDD, learners: Sequence[Learner]) -> list[list]:
                 generation += 1
                 if generation % CHECKPOINT_EVERY == 0:
                     cached[-1].checkpoint()
-            steps = _totals(cached[-1], active).map(partial(_advance, active)).collect()
+            steps = _one_pass(cached[-1], active)
             active = {number: learner for number, learner, _ in steps if not learner.done}
             for number, _, finished in steps:
                 products[number] += finished
@@ -176,24 +186,31 @@ def _carry(active: dict[int, Learner], element: tuple[Block, dict]) -> tuple[Blo
 
 def _measure(active: dict[int, Learner], partition: int, elements: Iterable[tuple[Block, dict]]) -> Iterator[tuple]:
     """Go learner by learner over a few blocks at a time, so that a task holds only one learner's sums at once."""
-    elements = iter(elements)
-    while some := list(islice(elements, 16)):
+    for some in batched(elements, _BLOCKS_AT_ONCE):
         for number, learner in active.items():
             sums = (learner.measure(block, carried.get(number), {}) for block, carried in some)
             yield (number, partition), reduce(operator.add, sums)
 
 
-def _totals(blocks: RDD, active: dict[int, Learner]) -> RDD:
-    """Merge the sums of each learner up a tree, so that no task receives more than ``FAN_IN`` partitions' worth."""
-    sums, width = blocks.mapPartitionsWithIndex(partial(_measure, active)), blocks.getNumPartitions()
-    while True:
-        width = math.ceil(width / FAN_IN)
-        tasks = max(width, min(len(active), blocks.context.defaultParallelism))
-        sums = sums.map(lambda item: ((item[0][0], item[0][1] // FAN_IN), item[1])).reduceByKey(operator.add, tasks)
-        if width == 1:
-            return sums
+def _by_learner(sums: Iterable[tuple]) -> Iterable[tuple]:
+    totals = {}
+    for (number, _), part in sums:
+        totals[number, 0] = totals[number, 0] + part if (number, 0) in totals else part
+    return totals.items()
 
 
 def _advance(active: dict[int, Learner], item: tuple) -> tuple[int, Learner, list]:
     (number, _), total = item
     return number, active[number], active[number].advance(total)
+
+
+def _one_pass(blocks: RDD, active: dict[int, Learner]) -> list[tuple[int, Learner, list]]:
+    """Merge each learner's sums up a tree, in which no task receives more than ``FAN_IN`` partitions' worth."""
+    sums, width = blocks.mapPartitionsWithIndex(partial(_measure, active)), blocks.getNumPartitions()
+    while width > FAN_IN or width * sum(learner.sums_bytes for learner in active.values()) > FETCHED_BYTES:
+        width = math.ceil(width / FAN_IN)
+        tasks = max(width, min(len(active), blocks.context.defaultParallelism))
+        sums = sums.map(lambda item: ((item[0][0], item[0][1] // FAN_IN), item[1])).reduceByKey(operator.add, tasks)
+        if width == 1:
+            return sums.map(partial(_advance, active)).collect()
+    return [_advance(active, item) for item in _by_learner(sums.mapPartitions(_by_learner).collect())]

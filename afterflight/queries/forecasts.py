@@ -50,6 +50,11 @@ def residual_normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.normality_tests(forecast_pairs(spark, data_dir), [FORECASTER])
 
 
+def residual_shapiro_wilk_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same question answered by the Shapiro-Wilk test, which is the stronger one for a small forecaster."""
+    return diagnostics.shapiro_wilk_test(forecast_pairs(spark, data_dir), [FORECASTER])
+
+
 def residual_heteroscedasticity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the size of each forecaster's errors depends on the prediction."""
     return diagnostics.breusch_pagan_test(forecast_pairs(spark, data_dir), [FORECASTER])
@@ -82,6 +87,22 @@ def residual_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.quantile_points(forecast_pairs(spark, data_dir), [FORECASTER])
 
 
+def residual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each forecaster's errors change with the size of the prediction, in twenty equally filled bins."""
+    return diagnostics.residual_trend(forecast_pairs(spark, data_dir), [FORECASTER])
+
+
+RESIDUAL_TREND_SQL = f"""
+WITH {PAIRS},
+binned AS (
+    SELECT *, ((row_number() OVER (own ORDER BY prediction, row_id) - 1) * 20 // count(*) OVER own)::INTEGER AS bin_no
+    FROM pairs WINDOW own AS (PARTITION BY forecaster)
+)
+SELECT forecaster, bin_no, count(*) AS n_rows, avg(prediction) AS mean_prediction, avg(e) AS mean_residual,
+       avg(sqrt(abs(e))) AS mean_sqrt_abs_residual
+FROM binned GROUP BY forecaster, bin_no"""
+
+
 def performance_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted results, spend and errors of each forecaster: overall, by platform and by device."""
     pairs = forecast_pairs(spark, data_dir, "platform", "device", "cost")

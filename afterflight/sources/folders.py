@@ -24,16 +24,27 @@ def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list
     return sorted(status.getPath().getParent().getName() for status in system.globStatus(pattern) or ())
 
 
-def write_text(spark: SparkSession, path: str, content: str) -> None:
-    """Write one small UTF-8 file."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI that names its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
     system, location = _locate(spark, path)
     stream = system.create(location)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, content: str) -> None:
+    """Write one small UTF-8 file."""
+    write_bytes(spark, path, content.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file."""
     system, location = _locate(spark, path)

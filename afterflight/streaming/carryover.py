@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from afterflight.functions.sql import aliased, array, extend, summarize, total
 from afterflight.operators.rows import complete_rows
 from afterflight.operators.series import CARRY_OVER_STEPS, DECAY_RATES, faded_sums
+from afterflight.plans.staging import materialize
 from afterflight.schema import ROW_ID
 from afterflight.streaming.arrivals import StreamJob, UpdatedTable, first_arrivals
 
@@ -32,18 +33,18 @@ class CampaignCarryover(StreamJob):
         return self._lines.writeStream.foreachBatch(self._apply)
 
     def _apply(self, lines: DataFrame, batch_id: int) -> None:
-        arrived = summarize(lines, ["campaign", "day"], {"n_rows": "count(*)", "cost": "sum(cost)", "is_new": "true"})
-        known = self._table.read().selectExpr("*", "posexplode(recent_costs) AS (age, cost)").selectExpr(
-            "campaign", "date_sub(latest_day, age) AS day", "IF(age = 0, n_rows, 0) AS n_rows", "cost", "false AS is_new"
+        arrived = materialize(summarize(lines, ["campaign", "day"], {"n_rows": "count(*)", "cost": "sum(cost)"}))
+        changed = self._table.read().join(arrived.select("campaign"), "campaign", "left_semi")
+        known = changed.selectExpr("*", "posexplode(recent_costs) AS (age, cost)").selectExpr(
+            "campaign", "date_sub(latest_day, age) AS day", "IF(age = 0, n_rows, 0) AS n_rows", "cost"
         )
         days = extend(arrived.unionByName(known), {"age": "date_diff(max(day) OVER (PARTITION BY campaign), day)"})
         campaigns = summarize(days, ["campaign"], {
             "n_rows": "sum(n_rows)",
             "latest_day": "max(day)",
             "recent_costs": array(total(f"IF(age = {age}, cost, NULL)") for age in _DAYS_BACK),
-            "changed": "bool_or(is_new)",
         })
-        self._table.publish(campaigns.where("changed").drop("changed"), batch_id)
+        self._table.publish(campaigns, batch_id)
 
     def result(self) -> DataFrame:
         costs = [f"recent_costs[{age}]" for age in _DAYS_BACK]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from pathlib import Path
 
 import pytest
 
@@ -17,7 +16,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
         "spark.sql.shuffle.partitions": "3",
