@@ -24,6 +24,10 @@ def _precedence(version: str = "") -> str:
     )
 
 
+def _as_versions(lines: DataFrame, issued_at: str) -> DataFrame:
+    return conform(with_finite_numbers(lines).withColumnRenamed(issued_at, "updated_at"), VERSION_SCHEMA)
+
+
 def latest_versions(versions: DataFrame) -> DataFrame:
     """The winning version of each line, whatever the order and repetition of the versions."""
     return first_per_key(versions, [ROW_ID], f"{_precedence()} DESC")
@@ -41,8 +45,7 @@ class CurrentLines:
     def start_from(self, delivered: DataFrame) -> None:
         """Fill the table with the delivered lines, unless an earlier run already did."""
         if not self.table.exists():
-            lines = with_finite_numbers(delivered).distinct().withColumnRenamed("loaded_at", "updated_at")
-            self.table.save(conform(lines, VERSION_SCHEMA).sortWithinPartitions(ROW_ID))
+            self.table.save(_as_versions(delivered, "loaded_at").distinct().sortWithinPartitions(ROW_ID))
 
     def read(self) -> DataFrame:
         """One row per line."""
@@ -50,8 +53,7 @@ class CurrentLines:
 
     def changes(self, restatements: DataFrame) -> DataFrame:
         """For each line that the restatements would change, its ``new`` version and its ``old`` one, if any."""
-        offered = conform(with_finite_numbers(restatements).withColumnRenamed("restated_at", "updated_at"), VERSION_SCHEMA)
-        offered = materialize(latest_versions(offered))
+        offered = materialize(latest_versions(_as_versions(restatements, "restated_at")))
         count, lowest, highest = offered.selectExpr("count(*)", f"min({ROW_ID})", f"max({ROW_ID})").first()
         # The range of ids lets the scan skip the parts of the table that the batch does not touch.
         nearby = self.table.stored().where(f"{ROW_ID} BETWEEN {lowest}L AND {highest}L" if count else "false")

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterflight.functions.sql import summarize
-from afterflight.jobs.analysis import IMPORTANCE_FILE, MODEL_FOLDER, MODEL_RESULTS_FILE, AnalysisSettings, prepare, train
+from afterflight.jobs.analysis import IMPORTANCE_FILE, MODEL_RESULTS_FILE, AnalysisSettings, prepare, train
 from afterflight.plans.staging import small_table
 from afterflight.sources.lasting import LastingTable
 
 log = logging.getLogger(__name__)
 
+MODEL_FOLDER = "model"
 _RECORD_SCHEMA = "experiment string, run_id string, kind string, name string, text string, number double"
 
 
@@ -102,7 +103,8 @@ def track_analyses(store: RunStore, experiment: str, df: DataFrame, analyses: Se
                 training.scorer.save(store.spark, f"{run.folder}/{MODEL_FOLDER}")
                 best = training.comparison.best()
                 run.parameters["best_model"] = best.model
-                run.metrics.update(r2_score=best.r2, rmse=best.rmse, mae=best.mae, mape=best.mape, adjusted_r2=best.adjusted_r2)
+                run.metrics.update(r2_score=best.r2, adjusted_r2=best.adjusted_r2)
+                run.metrics.update(rmse=best.rmse, mae=best.mae, mape=best.mape)
                 run.artifacts += [MODEL_RESULTS_FILE, IMPORTANCE_FILE, MODEL_FOLDER]
         except Exception as error:
             log.error("The analysis of %s failed: %s", settings.target, error)

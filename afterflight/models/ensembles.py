@@ -327,7 +327,7 @@ class _Losses:
 
 
 class _AdaptiveGrower(Learner):
-    """Carries each row's weight. After the passes that grow a tree, one more judges it.
+    """Carries each row's weight. After the passes that grow a tree, one more measures its loss.
 
     Its only product is the learner itself, with its small trees, their votes and any test errors by size.
     """
@@ -392,11 +392,11 @@ class _AdaptiveGrower(Learner):
         elif self.sapling.open.size:
             self.sapling.grow(total)
         else:
-            self._judge(total)
+            self._weigh(total)
             self.done = self.sapling is None and not self.split.test
         return [self] if self.done else []
 
-    def _judge(self, found: _Losses) -> None:
+    def _weigh(self, found: _Losses) -> None:
         """Give the finished tree its vote, and stop if it fits perfectly or no better than chance."""
         tree, self.sapling = self.sapling.tree, None
         loss = found.error / found.weight / found.largest if found.largest > self.scale.unit else 0

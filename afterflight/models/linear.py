@@ -50,7 +50,8 @@ class LinearModel(Model):
     def squared_error(self, moments: Moments) -> float:
         """The summed squared error on the rows that have these moments."""
         mix = np.append(self.coefficients, -1)
-        return max(float(mix @ moments.scatter @ mix), 0) + moments.count * (self.intercept + float(mix @ moments.mean)) ** 2
+        bias = self.intercept + mix @ moments.mean
+        return float(max(mix @ moments.scatter @ mix, 0) + moments.count * bias**2)
 
 
 def _standardized(moments: Moments) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

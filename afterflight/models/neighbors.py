@@ -38,7 +38,9 @@ def with_neighbors(
     return extend(attach(rows, found, ["point"]), {"neighbors": "coalesce(neighbors, array())"}).drop("point")
 
 
-def with_other_neighbors(df: DataFrame, features: Sequence[str], target: str, k: int = 5, reach: float = 1.0) -> DataFrame:
+def with_other_neighbors(
+    df: DataFrame, features: Sequence[str], target: str, k: int = 5, reach: float = 1.0
+) -> DataFrame:
     """``with_neighbors`` within one table, in which no row is its own neighbour."""
     found = with_neighbors(df, df, features, target, k + 1, reach=reach)
     return extend(found, {"neighbors": f"slice(filter(neighbors, other -> other.id != {ROW_ID}), 1, {k})"})

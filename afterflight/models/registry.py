@@ -39,7 +39,12 @@ _LEARNING_RATES = (0.01, 0.05, 0.1)
 _SHARES = (0.8, 0.9, 1.0)
 _PRIORS = (1e-6, 1e-5, 1e-4)
 _PENALTY_GRID = {"alpha": (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)}
-_FOREST_GRID = {"n_trees": _TREE_COUNTS, "max_depth": (10, 20, 30, None), "min_split": (2, 5, 10), "min_leaf": (1, 2, 4)}
+_FOREST_GRID = {
+    "n_trees": _TREE_COUNTS,
+    "max_depth": (10, 20, 30, None),
+    "min_split": (2, 5, 10),
+    "min_leaf": (1, 2, 4),
+}
 _BOOSTING_GRID = {"n_trees": _TREE_COUNTS, "max_depth": (3, 5, 7, 10), "learning_rate": _LEARNING_RATES}
 
 # The values that grid and random search try for each setting.
@@ -55,7 +60,11 @@ GRIDS: Mapping[str, Mapping[str, Sequence]] = {
     "leaf_limited_boosting": {**_BOOSTING_GRID, "max_leaves": (31, 50, 70)},
     "slow_boosting": {**_BOOSTING_GRID, "max_depth": (4, 6, 8)},
     "support_vector": {"c": (0.1, 1.0, 10.0, 100.0), "epsilon": (0.01, 0.1, 0.2)},
-    "nearest_neighbors": {"k": (3, 5, 7, 10, 15), "weighting": ("uniform", "distance"), "metric": ("euclidean", "manhattan")},
+    "nearest_neighbors": {
+        "k": (3, 5, 7, 10, 15),
+        "weighting": ("uniform", "distance"),
+        "metric": ("euclidean", "manhattan"),
+    },
     "huber": {"epsilon": (1.1, 1.35, 1.5, 2.0), "alpha": (0.0001, 0.001, 0.01, 0.1)},
     "bayesian_ridge": {"noise_shape": _PRIORS, "noise_rate": _PRIORS, "weight_shape": _PRIORS, "weight_rate": _PRIORS},
 }

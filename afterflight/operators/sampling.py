@@ -87,7 +87,8 @@ def split_rules(
 def holdout(df: DataFrame, test_share: float = TEST_SHARE, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """Mark a random share of the rows ``is_test``, count them (``n_test``) and deal the others a ``fold``."""
     rules = split_rules(df, test_share, n_folds, seed)
-    return extend(df, {"is_test": f"{rules.hand} = 0", "fold": f"nullif({rules.hand}, 0) - 1", "n_test": f"{rules.n_test}L"})
+    marks = {"is_test": f"{rules.hand} = 0", "fold": f"nullif({rules.hand}, 0) - 1", "n_test": f"{rules.n_test}L"}
+    return extend(df, marks)
 
 
 def fixed_size_sample(df: DataFrame, size: int, seed: int = SEED, id_column: str = ROW_ID) -> DataFrame:

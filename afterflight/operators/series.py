@@ -131,13 +131,11 @@ def add_daily_adstock(
     A plain window is safe here: however many lines a key had, it now has at most one row per day.
     """
     calendar = f"PARTITION BY {', '.join(map(quoted, keys)) or 'true'} ORDER BY unix_date({REPORT_DAY})"
+    frames = {k: f"{calendar} RANGE BETWEEN {k} PRECEDING AND {k} PRECEDING" for k in range(1, reach + 1)}
     earlier, sums = {}, {}
     for i, column in enumerate(columns):
         value = f"double({quoted(column)})"
-        days_back = {
-            f"_back_{i}_{k}": f"coalesce(sum({value}) OVER ({calendar} RANGE BETWEEN {k} PRECEDING AND {k} PRECEDING), 0)"
-            for k in range(1, reach + 1)
-        }
+        days_back = {f"_back_{i}_{k}": f"coalesce(sum({value}) OVER ({frame}), 0)" for k, frame in frames.items()}
         earlier |= days_back
         sums |= faded_sums(column, [value, *days_back], decay_rates)
     return extend(extend(days, earlier), sums).drop(*earlier)

@@ -59,7 +59,10 @@ def _waste_totals(metric: str, threshold: str, cost: str) -> dict[str, str]:
 
 
 def waste_summary(
-    df: DataFrame, metrics: Sequence[str] = ("cpa", "cpc", "cpm"), percentile: float = WASTE_PERCENTILE, cost: str = "cost"
+    df: DataFrame,
+    metrics: Sequence[str] = ("cpa", "cpc", "cpm"),
+    percentile: float = WASTE_PERCENTILE,
+    cost: str = "cost",
 ) -> DataFrame:
     """For each metric its exact threshold and the rows and spend above it; all metrics share their scans."""
     rows = materialize(df.select(*map(quoted, (*metrics, cost))))
@@ -81,5 +84,5 @@ def approximate_waste(
     """Waste per group, against a threshold whose rank is off by at most ``1 / accuracy`` of the group's rows."""
     rows = materialize(complete_rows(df, [*by, metric]).select(*map(quoted, (*by, metric, cost))))
     estimate = f"percentile_approx({quoted(metric)}, {number(percentile / 100)}, {accuracy})"
-    judged = attach(rows, summarize(rows, by, {"threshold": estimate}), by)
-    return summarize(judged, [*by, "threshold"], {"n_rows": "count(*)", **_waste_totals(metric, "threshold", cost)})
+    rated = attach(rows, summarize(rows, by, {"threshold": estimate}), by)
+    return summarize(rated, [*by, "threshold"], {"n_rows": "count(*)", **_waste_totals(metric, "threshold", cost)})

@@ -31,6 +31,7 @@ MAX_CELLS = 2**16
 _LEAF_POINTS = 16
 _POINTS_AT_ONCE = 2048
 
+_PLACED = "point array<double>, id bigint, value double, cell int"
 _VISITS = "point array<double>, radius double, cell int"
 _ANSWERS = "point array<double>, neighbors array<struct<distance double, id bigint, value double>>"
 
@@ -116,7 +117,7 @@ def nearest_neighbors(
         return small_table(spark, [], _ANSWERS)
     ship_package(spark)
     cells = spark.sparkContext.broadcast(_Cells(_sample(known, n_known, k), search))
-    placed = materialize(known.mapInArrow(partial(_place, cells), "point array<double>, id bigint, value double, cell int"))
+    placed = materialize(known.mapInArrow(partial(_place, cells), _PLACED))
     shards = _pieces(placed)
 
     at_home = points.select("point").distinct().mapInArrow(partial(_visit_home, cells), _VISITS)
@@ -130,9 +131,9 @@ def nearest_neighbors(
 
 
 def _sample(known: DataFrame, n_known: int, k: int) -> np.ndarray:
-    """Enough points to cut space into a cell per core, or into more if cells would get too large."""
+    """Enough points to cut space into some cells per core, or into more if cells would get too large."""
     cores = known.sparkSession.sparkContext.defaultParallelism
-    wanted = min(max(min(2 * cores, n_known // MIN_CELL_POINTS), 4 * n_known // MAX_CELL_POINTS, 1), MAX_CELLS)
+    wanted = min(max(min(16 * cores, n_known // MIN_CELL_POINTS), 4 * n_known // MAX_CELL_POINTS, 1), MAX_CELLS)
     share = 1.5 * wanted * max(_LEAF_POINTS, k) / n_known
     drawn = known.where(f"shiftrightunsigned(xxhash64(id), 11) < {share * 2**53}D").select("point").toArrow()
     return _coordinates(drawn if len(drawn) else known.select("point").limit(1).toArrow())
@@ -159,7 +160,8 @@ def _visit_others(cells: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
         points = _coordinates(batch)
         radius = np.fmin(batch["radius"].to_numpy(zero_copy_only=False), cells.value.radius(points))
         rows, near = cells.value.within(points, radius)
-        visits = pa.record_batch({"point": batch["point"].take(rows), "radius": radius[rows], "cell": near.astype(np.int32)})
+        columns = {"point": batch["point"].take(rows), "radius": radius[rows], "cell": near.astype(np.int32)}
+        visits = pa.record_batch(columns)
         yield visits.filter(near != cells.value.home(points)[rows])
 
 
@@ -189,7 +191,8 @@ def _search_cell(visitors: pa.Table, hosts: pa.Table, search: _Search) -> pa.Tab
     found = [(np.empty(0, dtype=np.intp), np.empty(0), np.empty(0, dtype=np.intp))]
     if len(visitors) and len(hosts):
         hosts = hosts.sort_by("id")
-        index, points, radius = _Cells(_coordinates(hosts), search), _coordinates(visitors), visitors["radius"].to_numpy()
+        index = _Cells(_coordinates(hosts), search)
+        points, radius = _coordinates(visitors), visitors["radius"].to_numpy()
         for first in range(0, len(points), _POINTS_AT_ONCE):
             some = slice(first, first + _POINTS_AT_ONCE)
             rows, distances, members = _search_index(index, points[some], radius[some])

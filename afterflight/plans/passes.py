@@ -134,7 +134,9 @@ def _as_block(rows: pa.Table, edges: Sequence[np.ndarray] | None) -> Block:
     return block if edges is None else block.binned(edges)
 
 
-def _pack(limit: int, edges: Sequence[np.ndarray] | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(
+    limit: int, edges: Sequence[np.ndarray] | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows in _in_tables_of(limit, batches):
         yield pa.record_batch({"block": [pickle.dumps(_as_block(rows, edges))]})
 

@@ -2,7 +2,8 @@
 
 from afterflight.schema import MODEL_INPUTS
 
-_FINITE = ", ".join(f"CASE WHEN isfinite({name}) THEN {name} END AS {name}" for name in ("cost", "conversions", "revenue"))
+DECIMAL_COLUMNS = ("cost", "conversions", "revenue")
+_FINITE = ", ".join(f"CASE WHEN isfinite({name}) THEN {name} END AS {name}" for name in DECIMAL_COLUMNS)
 
 RAW = f"raw AS (SELECT * REPLACE ({_FINITE}) FROM campaign_delivery)"
 LINES = f"{RAW}, lines AS (SELECT DISTINCT * FROM raw)"

@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from afterflight.operators.cleaning import conform
-from afterflight.operators.encoding import CODE_SUFFIX, Encoding, fit_label_encoding, fit_target_encoding, one_hot_sparse
+from afterflight.operators.encoding import (
+    CODE_SUFFIX,
+    Encoding,
+    fit_label_encoding,
+    fit_target_encoding,
+    one_hot_sparse,
+)
 from afterflight.operators.preprocessing import preprocess
 from afterflight.operators.scaling import fit_scaler
 from afterflight.plans.staging import materialize, new_folder
-from afterflight.queries.common_sql import LINES, union_all
+from afterflight.queries.common_sql import LINES
 from afterflight.queries.quality import CLEAN_DROP_INCOMPLETE_SQL
 from afterflight.schema import DEFAULT_TARGET, DIMENSIONS, MEASURES, ROW_ID
 from afterflight.sources.tables import DELIVERY, distinct_lines, read_table
@@ -40,7 +46,9 @@ def one_hot_encode_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ONE_HOT_ENCODE_DIMENSIONS_SQL = f"""
 WITH cells AS (
-    {union_all(f"SELECT DISTINCT row_id, {i} AS dimension, '{d}_' || {d} AS name FROM campaign_delivery" for i, d in enumerate(DIMENSIONS))}
+    SELECT DISTINCT row_id, unnest(range({len(DIMENSIONS)})) AS dimension,
+           unnest([{", ".join(f"'{d}_' || {d}" for d in DIMENSIONS)}]) AS name
+    FROM campaign_delivery
 ),
 indicators AS (
     SELECT name, row_number() OVER (ORDER BY dimension, name) - 1 AS place
@@ -100,6 +108,6 @@ def preprocess_for_modeling(spark: SparkSession, data_dir: str) -> DataFrame:
 PREPROCESS_FOR_MODELING_SQL = f"""
 SELECT * EXCLUDE (loaded_at) REPLACE ({", ".join(map(_standardized_sql, DIMENSIONS + _SCALED_MEASURES))})
 FROM (
-    SELECT * REPLACE ({", ".join(f"CASE WHEN {d} IS NOT NULL THEN {_target_code_sql(d)} END AS {d}" for d in DIMENSIONS)})
+    SELECT * REPLACE ({", ".join(f"if({d} IS NULL, NULL, {_target_code_sql(d)}) AS {d}" for d in DIMENSIONS)})
     FROM ({CLEAN_DROP_INCOMPLETE_SQL})
 )"""

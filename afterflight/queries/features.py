@@ -79,7 +79,8 @@ WITH {LINES}
 SELECT row_id, campaign,
        100 * cost / nullif(sum(cost) FILTER (campaign IS NOT NULL) OVER own, 0) AS share_of_spend,
        100 * impressions / nullif(sum(impressions) FILTER (campaign IS NOT NULL) OVER own, 0) AS share_of_impressions,
-       100 * conversions / nullif(sum(conversions) FILTER (campaign IS NOT NULL) OVER own + 1, 0) AS share_of_conversions,
+       100 * conversions / nullif(sum(conversions) FILTER (campaign IS NOT NULL) OVER own + 1, 0)
+           AS share_of_conversions,
        100 * cost / nullif(sum(cost) OVER (), 0) AS overall_share_of_spend,
        100 * impressions / nullif(sum(impressions) OVER (), 0) AS overall_share_of_impressions,
        100 * conversions / nullif(sum(conversions) OVER () + 1, 0) AS overall_share_of_conversions
@@ -144,7 +145,8 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _adstock_sql(pct: int) -> str:
-    return " + ".join(f"lag(cost, {k}, 0) OVER series * pow({pct} / 100, {k})" for k in range(8)) + f" AS cost_adstock_{pct}"
+    faded = (f"lag(cost, {k}, 0) OVER series * pow({pct} / 100, {k})" for k in range(8))
+    return f"{' + '.join(faded)} AS cost_adstock_{pct}"
 
 
 FEATURE_TABLE_BUILD_SQL = f"""

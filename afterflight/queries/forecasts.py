@@ -35,7 +35,8 @@ FORECAST_ACCURACY_LEADERBOARD_SQL = f"WITH {PAIRS} {_LEADERBOARD}"
 
 def residual_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of every forecast in the forms that the residual and scale-location charts plot."""
-    return evaluation.with_residuals(forecast_pairs(spark, data_dir).selectExpr(FORECASTER, ROW_ID, "actual", "prediction"))
+    pairs = forecast_pairs(spark, data_dir).selectExpr(FORECASTER, ROW_ID, "actual", "prediction")
+    return evaluation.with_residuals(pairs)
 
 
 RESIDUAL_POINTS_SQL = f"""
@@ -135,7 +136,7 @@ BEST_AND_WORST_PREDICTIONS_SQL = f"""
 WITH {PAIRS},
 lists AS (SELECT *, unnest(['best', 'worst']) AS list_name, unnest([1, -1]) AS direction FROM pairs)
 SELECT forecaster, list_name,
-       row_number() OVER (PARTITION BY forecaster, list_name ORDER BY direction * pct_error, row_id)::INTEGER AS sort_rank,
+       row_number() OVER (PARTITION BY forecaster, list_name ORDER BY direction * pct_error, row_id)::INT AS sort_rank,
        row_id, actual, prediction, pct_error
 FROM lists WHERE pct_error IS NOT NULL QUALIFY sort_rank <= 10"""
 

@@ -8,9 +8,9 @@ from afterflight.jobs.reports import write_quality_report
 from afterflight.operators import quality
 from afterflight.operators.cleaning import clean, conform
 from afterflight.plans.staging import new_folder
-from afterflight.queries.common_sql import LINES, RAW, union_all
+from afterflight.queries.common_sql import DECIMAL_COLUMNS, LINES, RAW, union_all
 from afterflight.schema import DIMENSIONS, MEASURES, REPORT_COLUMNS, ROW_ID
-from afterflight.sources.tables import DELIVERY, SCHEMAS, delivered_lines, read_table
+from afterflight.sources.tables import DELIVERY, delivered_lines, read_table
 
 _COLUMNS = (ROW_ID, *REPORT_COLUMNS, "loaded_at")
 _REPEATS = "(SELECT count(*) FROM raw) - (SELECT count(*) FROM lines)"
@@ -47,7 +47,7 @@ def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profile_sql(name: str) -> str:
-    kinds = {"cost": "decimal", "conversions": "decimal", "revenue": "decimal", "date": "timestamp", "loaded_at": "timestamp"}
+    kinds = {**dict.fromkeys(DECIMAL_COLUMNS, "decimal"), "date": "timestamp", "loaded_at": "timestamp"}
     value = f"{name}::DOUBLE" if name in MEASURES else "NULL::DOUBLE"
     return f"""
         SELECT '{name}' AS column_name, '{"text" if name in DIMENSIONS else kinds.get(name, "integer")}' AS data_type,
@@ -73,7 +73,8 @@ def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.outliers(delivered_lines(spark, data_dir))
 
 
-ZSCORE_OUTLIERS_SQL = f"WITH {RAW} SELECT *, count(*) AS n_copies FROM ({_Z_SCORES}) WHERE abs(z_score) > 3 GROUP BY ALL"
+ZSCORE_OUTLIERS_SQL = f"""
+WITH {RAW} SELECT *, count(*) AS n_copies FROM ({_Z_SCORES}) WHERE abs(z_score) > 3 GROUP BY ALL"""
 
 
 def _cleaned(spark: SparkSession, data_dir: str, policy: str, as_doubles: tuple[str, ...] = ()) -> DataFrame:
@@ -88,7 +89,7 @@ def _is_kept(name: str) -> str:
 
 
 def _cleaned_sql(fills: dict[str, str]) -> str:
-    columns = (f"CASE WHEN {_is_kept(name)} THEN coalesce({name}, {fills.get(name, 'NULL')}) END AS {name}" for name in _COLUMNS)
+    columns = (f"if({_is_kept(name)}, coalesce({name}, {fills.get(name, name)}), NULL) AS {name}" for name in _COLUMNS)
     return f"WITH {LINES} SELECT {', '.join(columns)} FROM lines"
 
 

@@ -94,6 +94,8 @@ def fixed_size_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable random samples of a fixed size: a small one to explain and a larger one for residual tests."""
     lines = read_table(spark, data_dir, DELIVERY).selectExpr(ROW_ID, DATE, "platform", "campaign")
     drawn = sampling.fixed_size_sample(lines, max(SAMPLE_SIZES.values())).selectExpr("*", "count(*) OVER () AS n_drawn")
-    sizes = stacked({"sample_name": text(name), "sample_size": f"least({n}, n_drawn)"} for name, n in SAMPLE_SIZES.items())
+    sizes = stacked(
+        {"sample_name": text(name), "sample_size": f"least({size}, n_drawn)"} for name, size in SAMPLE_SIZES.items()
+    )
     samples = drawn.selectExpr("*", sizes).where("draw_no <= sample_size")
     return samples.selectExpr("sample_name", ROW_ID, "sample_size", DATE, "platform", "campaign")

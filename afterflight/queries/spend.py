@@ -114,10 +114,11 @@ segments AS (
            coalesce(sum(conversions), 0) / nullif(sum(cost), 0) AS current_efficiency
     FROM cells WHERE segment IS NOT NULL GROUP BY dimension, segment
 ),
-totals AS (SELECT dimension, sum(cost) AS budget, sum(current_efficiency) AS efficiency FROM segments GROUP BY dimension)
+totals AS (SELECT dimension, sum(cost) AS budget, sum(current_efficiency) AS efficiency FROM segments GROUP BY ALL)
 SELECT segments.*, 100 * cost / nullif(budget, 0) AS current_budget_share,
        budget * current_efficiency / nullif(efficiency, 0) AS recommended_budget,
        100 * recommended_budget / nullif(budget, 0) AS recommended_budget_share,
-       recommended_budget - cost AS budget_change, 100 * (recommended_budget / nullif(cost, 0) - 1) AS budget_change_pct,
+       recommended_budget - cost AS budget_change,
+       100 * (recommended_budget / nullif(cost, 0) - 1) AS budget_change_pct,
        recommended_budget * current_efficiency AS expected_target
 FROM segments JOIN totals USING (dimension)"""

@@ -34,7 +34,8 @@ _CELLS = union_all(
 
 def stored_ensemble_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ensemble's prediction for every reported line; null where a model input is missing."""
-    return stored_ensemble(spark, data_dir).score(read_table(spark, data_dir, DELIVERY)).selectExpr(ROW_ID, "prediction")
+    lines = read_table(spark, data_dir, DELIVERY)
+    return stored_ensemble(spark, data_dir).score(lines).selectExpr(ROW_ID, "prediction")
 
 
 STORED_ENSEMBLE_SCORING_SQL = f"""
@@ -48,7 +49,8 @@ walks AS (
     FROM walks JOIN nodes USING (tree_id, node) JOIN cells USING (row_id, feature)
 ),
 sums AS (SELECT row_id, sum(leaf_value) AS total FROM walks JOIN nodes USING (tree_id, node) GROUP BY row_id)
-SELECT row_id, CASE WHEN {HAS_INPUTS} THEN coalesce(total, 0) END AS prediction FROM raw LEFT JOIN sums USING (row_id)"""
+SELECT row_id, CASE WHEN {HAS_INPUTS} THEN coalesce(total, 0) END AS prediction
+FROM raw LEFT JOIN sums USING (row_id)"""
 
 
 def linear_shapley_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,8 @@ def linear_shapley_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 LINEAR_SHAPLEY_WATERFALL_SQL = f"""
 WITH {LINES},
 centred AS (
-    SELECT *, avg(feature_value) OVER (PARTITION BY feature) AS mean FROM ({_CELLS}) JOIN model_weights ON feature = term
+    SELECT *, avg(feature_value) OVER (PARTITION BY feature) AS mean
+    FROM ({_CELLS}) JOIN model_weights ON feature = term
 ),
 contributions AS (
     SELECT row_id, feature, feature_value, weight * (feature_value - mean) AS shapley_value,
@@ -81,11 +84,11 @@ def tree_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def shapley_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of both stored models ranked by their mean absolute Shapley value over all lines."""
     lines = materialize(distinct_lines(spark, data_dir, complete=MODEL_INPUTS))
-    linear, trees = (
-        explain.shapley_importance(explain.shapley_values(lines, model), MODEL_INPUTS).selectExpr(f"{text(name)} AS model", "*")
-        for name, model in (("linear", stored_linear_model(spark, data_dir)), ("trees", stored_ensemble(spark, data_dir)))
-    )
-    return linear.unionByName(trees)
+    rankings = []
+    for name, model in (("linear", stored_linear_model(spark, data_dir)), ("trees", stored_ensemble(spark, data_dir))):
+        ranking = explain.shapley_importance(explain.shapley_values(lines, model), MODEL_INPUTS)
+        rankings.append(ranking.selectExpr(f"{text(name)} AS model", "*"))
+    return DataFrame.unionByName(*rankings)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:

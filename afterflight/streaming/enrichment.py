@@ -1,4 +1,4 @@
-"""Streams that judge each line on its own as it arrives."""
+"""Streams that handle each line on its own as it arrives."""
 
 from __future__ import annotations
 
@@ -34,8 +34,8 @@ def wasted_spend_alerts(
     past = extend(complete_rows(history, ["platform", "cost", "conversions"]), cpa)
     thresholds = materialize(group_quantiles(past, ["platform"], "cpa", percentile / 100, ROW_ID))
     limits = broadcast_if_small(thresholds.withColumnRenamed("quantile", "threshold"), table_bytes(thresholds))
-    judged = extend(complete_rows(restatements, ["cost", "conversions"]), cpa).join(limits, "platform")
-    alerts = judged.where("cpa > threshold").selectExpr(
+    rated = extend(complete_rows(restatements, ["cost", "conversions"]), cpa).join(limits, "platform")
+    alerts = rated.where("cpa > threshold").selectExpr(
         "restatement_id", ROW_ID, "platform", "campaign", "cpa", "threshold", "cost AS wasted_amount"
     )
     return AppendingJob(alerts.dropDuplicates(["restatement_id"]), folder)

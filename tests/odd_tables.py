@@ -24,6 +24,10 @@ CAMPAIGNS = [
     " padded ", "x" * 700, "carriage\r\nreturn",
 ]
 FIRST_ID = 2**60
+ODD_VALUES = [
+    "date,cost,flag,end_time,,n", "2024-02-30,1,TRUE,2024-01-01,,1", "2024-01-01 24:00:00,+.5,false,NA,,-2",
+    "2024-01-01T01:02:03,1.e3", "0000-01-01,1", "2024-1-1,1", ",1e999", ",$12.00", ", 1", "N/A,None", "date,cost",
+]
 
 
 def _report(rng: random.Random) -> dict:
@@ -49,7 +53,8 @@ def _report(rng: random.Random) -> dict:
     oddities = [
         {"cost": math.nan}, {"cost": -1.0}, {"cost": -0.0}, {"cost": 4000.5}, {"conversions": math.nan},
         {"conversions": -1.0}, {"revenue": math.inf}, {"reach": -1}, {"clicks": -1}, {"campaign": "free", "cost": 0.0},
-        {"date": dt.datetime(2024, 6, 30, 23)}, {"campaign": f"tiny {rng.randrange(6)}"}, dict.fromkeys(MODEL_INPUTS, 0),
+        {"date": dt.datetime(2024, 6, 30, 23)}, {"campaign": f"tiny {rng.randrange(6)}"},
+        dict.fromkeys(MODEL_INPUTS, 0),
         {**dict.fromkeys(MODEL_INPUTS, 0), "conversions": None}, *({name: None} for name in REPORT_COLUMNS),
     ]
     return line | rng.choice(oddities) if rng.random() < 0.4 else line
@@ -101,8 +106,7 @@ def _uploads(rng: random.Random) -> list[dict]:
         ("few.csv", report(9), {}),
         ("SHOUT.CSV", report(20), {}),
         ("quotes.csv", '\ufeff\r\n"cost",campaign,cost\r\n\r\n1,"a ""b"",\n\nc",x\n"2",""\n""\n3,x"y,4,5\n4,"cut', {}),
-        ("values.csv", "date,cost,flag,end_time,,n\n2024-02-30,1,TRUE,2024-01-01,,1\n2024-01-01 24:00:00,+.5,false,NA,,-2\n"
-                       "2024-01-01T01:02:03,1.e3\n0000-01-01,1\n2024-1-1,1\n,1e999\n,$12.00\n, 1\nN/A,None\ndate,cost\n", {}),
+        ("values.csv", "\n".join(ODD_VALUES), {}),
         ("header.csv", "date,cost,conversions", {}),
         ("empty.csv", "", {}),
         ("blank.csv", "\ufeff\n\n", {}),
@@ -170,7 +174,7 @@ def write_odd_tables(folder: str) -> None:
         forecast["prediction"] = value
     usable = [line for line in lines if (line.get("conversions") or 0) > 0]
     forecasts += [
-        *({"row_id": line["row_id"], "forecaster": "perfect", "prediction": line["conversions"]} for line in usable[:1]),
+        {"row_id": usable[0]["row_id"], "forecaster": "perfect", "prediction": usable[0]["conversions"]},
         *({"row_id": line["row_id"], "forecaster": "flat", "prediction": 0.1} for line in usable[:13]),
         {"row_id": 12345, "forecaster": "lost", "prediction": 1.0},
     ]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from afterflight.operators.budget import allocate_budget, project_budgets
-from afterflight.operators.diagnostics import residual_histogram
+from afterflight.operators.diagnostics import residual_histogram, shapiro_wilk_test
 from afterflight.operators.insights import performance_by_segment
 from afterflight.plans.staging import small_table
 from afterflight.queries import forecasts, spend
@@ -34,7 +34,8 @@ def _normality(errors):
     skewness, kurtosis = np.mean(z**3), np.mean(z**4) - 3
     statistic = len(z) / 6 * (skewness**2 + kurtosis**2 / 4)
     gaps = np.array([NormalDist().cdf(value) for value in z]) - np.arange(len(z)) / len(z)
-    return skewness, kurtosis, statistic, *_verdict(math.exp(-statistic / 2)), max(gaps.max(), (1 / len(z) - gaps).max())
+    distance = max(gaps.max(), (1 / len(z) - gaps).max())
+    return skewness, kurtosis, statistic, *_verdict(math.exp(-statistic / 2)), distance
 
 
 def _breusch_pagan(rows):
@@ -49,6 +50,28 @@ def test_normality(spark, odd_dir, pairs):
     assert_same_rows(rows_of(forecasts.residual_normality_test(spark, odd_dir)), expected)
 
 
+def test_shapiro_wilk_reproduces_published_results(spark):
+    samples = {
+        # The fuel use in the "mtcars" data set, and the weights in Shapiro and Wilk's paper of 1965.
+        "cars": [21, 21, 22.8, 21.4, 18.7, 18.1, 14.3, 24.4, 22.8, 19.2, 17.8, 16.4, 17.3, 15.2, 10.4, 10.4, 14.7,
+                 32.4, 30.4, 33.9, 21.5, 15.5, 15.2, 13.3, 19.2, 27.3, 26, 30.4, 15.8, 19.7, 15, 21.4],
+        "weights": [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236],
+        "even three": [1, 2, 3],
+        "two": [1, 2],
+        "constant": [4, 4, 4, 4],
+    }
+    rows = [(name, i, value, 0) for name, values in samples.items() for i, value in enumerate(values)]
+    df = small_table(spark, rows, "who string, row_id bigint, actual double, prediction double")
+    tests = shapiro_wilk_test(df, ["who"])
+    assert {row.who: (row.statistic, row.p_value) for row in tests.collect()} == {
+        "cars": pytest.approx((0.94756, 0.1229), abs=5e-5),
+        "weights": pytest.approx((0.78881, 0.006704), abs=1e-5),
+        "even three": pytest.approx((1, 1)),
+        "two": (None, None),
+        "constant": (None, None),
+    }
+
+
 def test_heteroscedasticity(spark, odd_dir, pairs):
     expected = [(name, len(rows), *_breusch_pagan(rows)) for name, rows in pairs.items()]
     assert_same_rows(rows_of(forecasts.residual_heteroscedasticity_test(spark, odd_dir)), expected)
@@ -65,7 +88,8 @@ def test_quantile_points(spark, odd_dir, pairs):
 
 
 def test_the_technical_report(spark, odd_dir, pairs):
-    scores = {name: 1 - np.mean(rows.e**2) / rows.actual.var(ddof=0) for name, rows in pairs.items() if np.ptp(rows.actual)}
+    varying = {name: rows for name, rows in pairs.items() if np.ptp(rows.actual)}
+    scores = {name: 1 - np.mean(rows.e**2) / rows.actual.var(ddof=0) for name, rows in varying.items()}
     best, expected = max(scores, key=scores.get), []
     for name, rows in pairs.items():
         figures = {"rmse": np.sqrt(np.mean(rows.e**2)), "mae": rows.e.abs().mean(), "r2": scores.get(name)}
@@ -99,7 +123,8 @@ def test_budgets_can_be_given(spark):
     projected = project_budgets(df, "sales", current_budget=10_000).select("projected_target", "projected_efficiency")
     assert_same_rows(rows_of(projected), [(550.0, 0.05), (600.0, 0.05), (450.0, 0.05), (400.0, 0.05)])
     advice = allocate_budget(df, ["platform"], "sales", total_budget=400).collect()
-    assert [(row.segment, row.recommended_budget) for row in advice] == [("a", pytest.approx(300)), ("b", pytest.approx(100))]
+    assert [row.segment for row in advice] == ["a", "b"]
+    assert [row.recommended_budget for row in advice] == pytest.approx([300, 100])
 
 
 def test_approximate_waste_is_exact_given_its_threshold(spark, medium_dir):
@@ -111,4 +136,5 @@ def test_approximate_waste_is_exact_given_its_threshold(spark, medium_dir):
         wasted = own.cost[own.cpa > row.threshold]
         assert (own.cpa < row.threshold).sum() - 1 <= 0.751 * len(own) and len(wasted) - 1 <= 0.251 * len(own)
         expected = len(own), own.cost.sum(), len(wasted), wasted.sum(), 100 * wasted.sum() / own.cost.sum()
-        assert (row.n_rows, row.total_spend, row.wasted_rows, row.wasted_spend, row.wasted_pct) == pytest.approx(expected)
+        figures = row.n_rows, row.total_spend, row.wasted_rows, row.wasted_spend, row.wasted_pct
+        assert figures == pytest.approx(expected)

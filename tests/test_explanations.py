@@ -8,12 +8,15 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from afterflight.functions.media import media_ratios
 from afterflight.models import explain
 from afterflight.models.data import TrainingTable
 from afterflight.models.ensembles import Forest
+from afterflight.models.linear import LinearModel
+from afterflight.models.stored import Scorer
 from afterflight.models.training import fit
 from afterflight.operators import scenarios
-from afterflight.queries import stored_models
+from afterflight.queries import analyses, stored_models, tree_models
 from afterflight.schema import MODEL_INPUTS
 from afterflight.sources.synthetic import sample_campaigns
 from tests.support import assert_same_rows, rows_of, sql_rows, usable_lines
@@ -36,9 +39,10 @@ def value_of(odd_dir):
 
 
 def _by_enumeration(value_of, lines):
-    values = {frozenset(known): value_of(lines, known) for size in range(7) for known in combinations(MODEL_INPUTS, size)}
+    subsets = [frozenset(known) for size in range(7) for known in combinations(MODEL_INPUTS, size)]
+    values = {known: value_of(lines, known) for known in subsets}
     return {
-        name: sum((values[known | {name}] - values[known]) / 6 / math.comb(5, len(known)) for known in values if name not in known)
+        name: sum((values[s | {name}] - values[s]) / 6 / math.comb(5, len(s)) for s in subsets if name not in s)
         for name in MODEL_INPUTS
     }
 
@@ -67,6 +71,31 @@ def test_contributions_of_deep_trained_trees_add_up_to_the_prediction(spark):
     np.testing.assert_allclose(explained.prediction, explained.scored, rtol=1e-9)
 
 
+def test_sampled_contributions_add_up_and_approach_the_exact_ones(spark):
+    lines = sample_campaigns(spark, 40)
+    model = LinearModel(("clicks", "cost", "reach"), 3.0, (0.05, -0.01, 0.0))
+    exact = explain.shapley_values(lines, model).orderBy("row_id").toPandas()
+    # With every other row lending once, the estimate differs from the exact value by a known factor.
+    sampled = explain.shapley_values(lines, Scorer(model.features, model), repeats=99).orderBy("row_id").toPandas()
+    assert list(sampled) == list(exact)
+    np.testing.assert_allclose(sampled.prediction, exact.prediction)
+    np.testing.assert_allclose(sampled.filter(like="shapley"), exact.filter(like="shapley") * 40 / 39, atol=1e-9)
+
+
+def test_a_scenario_reaches_the_features_derived_from_what_it_scales(spark):
+    lines = spark.range(4).selectExpr("id AS row_id", "10D AS cost", "4 AS clicks")
+    scorer = Scorer(("cost", "clicks"), LinearModel(("cpc",), 1.0, (2.0,)), derived=media_ratios(lines.columns))
+    found = scenarios.simulate(lines, scorer, [scenarios.Scenario("double", feature="cost", factor=2)])
+    assert rows_of(found.select("predicted_target")) == [(20.0,), (36.0,)]
+
+
+def test_trained_models_credit_clicks_most_and_reward_spend(spark, small_dir):
+    for query in (analyses.best_model_shapley_importance, tree_models.adaptive_boosting_shapley_importance):
+        assert query(spark, small_dir).first().feature == "clicks"
+    baseline, more, less = analyses.best_model_spend_scenarios(spark, small_dir).collect()
+    assert less.change_pct < baseline.change_pct == 0 < more.change_pct < 20
+
+
 def test_permuted_errors_are_near_those_over_all_pairs(spark, odd_dir, value_of):
     lines = usable_lines(odd_dir, *MODEL_INPUTS, "conversions")
     every_pair = lines[[*MODEL_INPUTS, "conversions"]].loc[lines.index.repeat(len(lines))]

@@ -54,7 +54,7 @@ def test_csv_splitting_agrees_with_the_csv_module(spark):
     pieces = ["a", "é", " ", ",", ",", '"', '"', '""', "\n", "\r\n", "\\"]
     contents = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(3000)]
     contents.append('"' + 'long""\n' * 100_000 + '",' + "x," * 50_000)
-    expected = [[record for record in csv.reader(io.StringIO(content, newline="")) if record] for content in contents[:-1]]
+    expected = [list(filter(None, csv.reader(io.StringIO(content, newline="")))) for content in contents[:-1]]
     expected.append([['long"\n' * 100_000, *["x"] * 50_000, ""]])
     split = f"transform({parsing.csv_records('x')}, record -> {parsing.csv_fields('record')})"
     assert _evaluate(spark, split, contents, "string") == expected

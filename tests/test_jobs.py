@@ -46,14 +46,16 @@ def test_the_analysis_counts_its_rows_and_features(spark, odd_dir):
 def test_the_command_line_analyses_a_plain_csv_file(spark, tmp_path):
     source, output, model = (str(tmp_path / name) for name in ("lines.csv", "out", "model"))
     sample_campaigns(spark, 200).drop("row_id").toPandas().to_csv(source, index=False)
-    main(["analyse", source, output, "--models", "linear", "lasso", "--tune", "grid", "--exclude", "revenue", "--save-model", model])
+    options = ["--models", "linear", "lasso", "--tune", "grid", "--exclude", "revenue", "--save-model", model]
+    main(["analyse", source, output, *options])
 
     results, importances = (
         list(csv.DictReader((tmp_path / "out" / name).read_text().splitlines()))
         for name in ("model_results.csv", "feature_importance.csv")
     )
     assert float(results[0]["r2"]) >= float(results[1]["r2"]) > 0.9
-    assert [float(row["importance"]) for row in importances] == sorted((float(row["importance"]) for row in importances), reverse=True)
+    weights = [float(row["importance"]) for row in importances]
+    assert weights == sorted(weights, reverse=True)
     assert not {"revenue", "roas", "cpa"} & {row["feature"] for row in importances}
     assert "200 rows" in (tmp_path / "out" / "data_quality_report.txt").read_text()
     assert "Increase 20%" in (tmp_path / "out" / "executive_summary.txt").read_text()
@@ -71,9 +73,8 @@ def test_a_missing_target_is_an_error(spark, tmp_path):
 
 def test_a_failed_scheduled_run_keeps_the_previous_results(spark, tmp_path):
     main(["sample", str(tmp_path / "lines.parquet"), "--rows", "300"])
-    config = JobConfig(
-        str(tmp_path / "out"), str(tmp_path / "results"), str(tmp_path / "lines.parquet"), end_date="2024-01-09", models=["ridge"]
-    )
+    paths = (str(tmp_path / name) for name in ("out", "results", "lines.parquet"))
+    config = JobConfig(*paths, end_date="2024-01-09", models=["ridge"])
     results = LastingTable(spark, config.results_table)
     results.save(spark.range(5))
     (tmp_path / "job.json").write_text(json.dumps(asdict(config)))
@@ -97,5 +98,6 @@ def test_tracked_runs_add_up_and_their_models_predict_the_same(spark, tmp_path):
     failed, finished = store.runs("ours").orderBy("status").collect()
     assert (failed.status, failed.artifacts, failed.parameters["target_column"]) == ("FAILED", [], "roas")
     assert finished.artifacts == ["feature_importance.csv", "model", "model_results.csv"]
-    scored = Scorer.load(spark, f"{store.artifact_folder(finished.run_id)}/model").score(holdout(lines).where("is_test"))
+    scorer = Scorer.load(spark, f"{store.artifact_folder(finished.run_id)}/model")
+    scored = scorer.score(holdout(lines).where("is_test"))
     assert regression_scores(scored, 0, actual="conversions").first().rmse == pytest.approx(finished.metrics["rmse"])

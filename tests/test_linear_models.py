@@ -130,7 +130,8 @@ def _support_vector_lower_bound(x, y, intercept, weights):
 def test_robust_fits_reach_their_minima(spark, odd_dir, xy, monkeypatch, block_rows):
     monkeypatch.setattr(passes, "BLOCK_ROWS", block_rows)
     huber = linear_models.huber_regression_fit(spark, odd_dir).first()
-    assert huber.objective == pytest.approx(_huber_objective(*xy, huber.intercept, np.array(huber.coefficients), huber.error_scale))
+    solution = huber.intercept, np.array(huber.coefficients), huber.error_scale
+    assert huber.objective == pytest.approx(_huber_objective(*xy, *solution))
     assert huber.objective == pytest.approx(_huber_by_reweighting(*xy), rel=1e-9)
 
     vector = linear_models.support_vector_fit(spark, odd_dir).first()
@@ -173,7 +174,8 @@ def test_the_penalty_grid(spark, odd_dir, xy):
     found = linear_models.penalty_grid_search(spark, odd_dir).toPandas()
     assert found.groupby("model").size().to_dict() == {"elasticnet": 25, "lasso": 6, "ridge": 6}
     assert set(found.index[found.is_best]) == set(found.groupby("model").cv_mse.idxmin())
-    assert found.sort_values(["model", "alpha", "l1_ratio"]).groupby("model").cumcount().add(1).eq(found.candidate).all()
+    places = found.sort_values(["model", "alpha", "l1_ratio"]).groupby("model").cumcount() + 1
+    assert places.eq(found.candidate).all()
     for row in found.iloc[::4].itertuples():
         assert row.cv_mse == pytest.approx(np.mean([error for error, _ in _fold_errors(*xy, row.alpha, row.l1_ratio)]))
 
@@ -193,10 +195,12 @@ def test_decay_selection_equals_a_regression_per_rate(spark, odd_dir):
     for campaign, lines in usable_lines(odd_dir, "campaign", "date", *measures).groupby("campaign"):
         days, fits = lines.groupby(lines.date.dt.normalize())[measures].sum(), {}
         for pct in (30, 50, 70, 90) if len(days) >= 14 else ():
-            adstock = sum(days.cost.shift(k, "D").reindex(days.index, fill_value=0) * (pct / 100) ** k for k in range(8))
+            earlier = (days.cost.shift(k, "D").reindex(days.index, fill_value=0) for k in range(8))
+            adstock = sum(costs * (pct / 100) ** k for k, costs in enumerate(earlier))
             inputs = np.column_stack([adstock, days.clicks, days.engagements, np.ones(len(days))])
             weights, error, rank, _ = np.linalg.lstsq(inputs, days.conversions)
-            fits[pct] = (weights[0], 1 - error[0] / len(days) / days.conversions.var(ddof=0)) if rank == 4 else (None, None)
+            deviation = len(days) * days.conversions.var(ddof=0)
+            fits[pct] = (weights[0], 1 - error[0] / deviation) if rank == 4 else (None, None)
         best = max((pct for pct in fits if fits[pct][1] is not None), key=lambda pct: fits[pct][1], default=None)
         expected += [(campaign, pct, len(days), *found, pct == best) for pct, found in fits.items()]
     assert expected

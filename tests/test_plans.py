@@ -20,10 +20,8 @@ from tests.support import assert_same_rows, rows_of
 def skewed(spark):
     """Half of the rows share one key, a third share one value, and some have neither."""
     rng = random.Random(3)
-    rows = [
-        (2**62 + i, rng.choice(["hot", "hot", "hot", "a", f"k{i % 40}", None]), rng.choice([7.5, rng.gauss(0, 9), None]))
-        for i in range(3000)
-    ]
+    keys = [rng.choice(["hot", "hot", "hot", "a", f"k{i % 40}", None]) for i in range(3000)]
+    rows = [(2**62 + i, key, rng.choice([7.5, rng.gauss(0, 9), None])) for i, key in enumerate(keys)]
     return small_table(spark, rows, "id bigint, key string, x double")
 
 
@@ -46,7 +44,8 @@ def test_looking_back_across_stretches_equals_a_plain_window(skewed, monkeypatch
 
     monkeypatch.setattr(ordering, "STRETCH_ROWS", stretch)
     found = ordering.look_back(ordering.numbered(skewed, ["key", "id"])[0], expressions(ordering.SERIES), 9, ["key"])
-    assert_same_rows(rows_of(found), rows_of(skewed.selectExpr("*", *expressions("PARTITION BY key ORDER BY id").values())))
+    plain = skewed.selectExpr("*", *expressions("PARTITION BY key ORDER BY id").values())
+    assert_same_rows(rows_of(found), rows_of(plain))
 
 
 def test_first_rows_per_key_are_cut_before_the_shuffle(skewed):
@@ -76,7 +75,8 @@ def test_lookups_agree_with_and_without_a_broadcast(skewed, monkeypatch, limit):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     monkeypatch.setattr(joins, "HOT_SHARE", 0.1)
     found = joins.attach(skewed, skewed.where("NOT key <=> 'a'").groupBy("key").count(), ["key"])
-    assert_same_rows(rows_of(found), rows_of(skewed.selectExpr("*", "IF(key = 'a', NULL, count(*) OVER (PARTITION BY key))")))
+    plain = skewed.selectExpr("*", "IF(key = 'a', NULL, count(*) OVER (PARTITION BY key))")
+    assert_same_rows(rows_of(found), rows_of(plain))
     assert ("SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()) == (limit == 0)
 
 
@@ -107,7 +107,7 @@ def test_nearest_neighbors_equal_a_full_search(spark, monkeypatch, metric, n_kno
     asked = np.vstack([known[:50], rng.random((300, 3)), rng.normal(0, 40, (50, 3))])
     found = nearest.nearest_neighbors(
         small_table(spark, zip(asked.tolist()), "point array<double>"),
-        small_table(spark, [(p, i, 0.0) for i, p in enumerate(known.tolist())], "point array<double>, id bigint, value double"),
+        small_table(spark, enumerate(known.tolist()), "id bigint, point array<double>").selectExpr("*", "0D AS value"),
         k=5,
         metric=metric,
     )

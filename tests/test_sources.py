@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from itertools import product
 
 import pytest
 
 from afterflight.jobs.export import export_period
+from afterflight.plans.staging import small_table
 from afterflight.queries.common_sql import RAW
 from afterflight.queries.exchange import DIMENSIONS_FROM_CSV
 from afterflight.sources import lasting
@@ -24,19 +26,34 @@ def test_files_come_back_as_written(spark, odd_dir, tmp_path, suffix):
     path = str(tmp_path / f"delivery.{suffix}")
     write_files(read_table(spark, odd_dir, DELIVERY), path)
     columns = f"* REPLACE ({DIMENSIONS_FROM_CSV})" if suffix == "csv" else "*"
-    assert_matches_sql(load_campaign_table(spark, path, SCHEMAS[DELIVERY]), odd_dir, f"WITH {RAW} SELECT {columns} FROM raw")
+    loaded = load_campaign_table(spark, path, SCHEMAS[DELIVERY])
+    assert_matches_sql(loaded, odd_dir, f"WITH {RAW} SELECT {columns} FROM raw")
+
+
+def test_any_text_survives_a_csv_file(spark, tmp_path):
+    # Deliberately awkward text, made up for the test.
+    pieces = ["a", " ", "\t", ",", '"', "\\", "\n", "\r", "#", "\0", "\ufeff", "\u2028"]
+    texts = ["".join(chosen) for length in (1, 2, 3) for chosen in product(pieces, repeat=length)]
+    df = small_table(spark, zip(texts, reversed(texts)), "first string, last string")
+    write_files(df, str(tmp_path / "texts.csv"))
+    assert_same_rows(rows_of(load_table(spark, str(tmp_path / "texts.csv"), df.schema)), rows_of(df))
 
 
 def test_types_are_inferred_around_missing_markers(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("date,cost,clicks,on,note\n2024-01-01,N/A,1,true,7\n2024-01-02 03:00:00,2.5,NA,False,x\n")
+    lines = ["date,cost,clicks,on,note", "2024-01-01,N/A,1,true,7", "2024-01-02 03:00:00,2.5,NA,False,x"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
     df = load_table(spark, str(tmp_path / "a.csv"))
     assert [data_type for _, data_type in df.dtypes] == ["timestamp_ntz", "double", "bigint", "boolean", "string"]
-    assert rows_of(df) == [(dt.datetime(2024, 1, 1), None, 1, True, "7"), (dt.datetime(2024, 1, 2, 3), 2.5, None, False, "x")]
+    assert rows_of(df) == [
+        (dt.datetime(2024, 1, 1), None, 1, True, "7"),
+        (dt.datetime(2024, 1, 2, 3), 2.5, None, False, "x"),
+    ]
 
 
 def test_a_json_array_may_span_lines(spark, tmp_path):
     (tmp_path / "a.json").write_text('\n [\n{"date": "2024-01-01",\n "cost": 1},\n{"cost": 2.5}\n]')
-    assert rows_of(load_campaign_table(spark, str(tmp_path / "a.json"))) == [(1.0, dt.datetime(2024, 1, 1)), (2.5, None)]
+    loaded = load_campaign_table(spark, str(tmp_path / "a.json"))
+    assert rows_of(loaded) == [(1.0, dt.datetime(2024, 1, 1)), (2.5, None)]
 
 
 def test_unusable_files_are_refused(spark, tmp_path):
@@ -119,4 +136,5 @@ def test_sample_campaigns_repeat_and_keep_their_ranges(spark):
     assert lines.equals(sample_campaigns(spark, 2000).toPandas()) and not lines.isna().any(axis=None)
     assert (lines.platform.nunique(), lines.clicks.min() >= 10, lines.clicks.max() < 5000) == (4, True, True)
     effects = 10 * (lines.platform == "Google Ads") + 5 * (lines.device == "Desktop")
-    assert (lines.conversions - 0.05 * lines.clicks - 0.1 * lines.engagements - effects).std() == pytest.approx(5, rel=0.1)
+    noise = lines.conversions - 0.05 * lines.clicks - 0.1 * lines.engagements - effects
+    assert noise.std() == pytest.approx(5, rel=0.1)

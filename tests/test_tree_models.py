@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from afterflight.functions.sql import extend
 from afterflight.models import trees
 from afterflight.models.comparison import compare_models
 from afterflight.models.data import TrainingGroup, TrainingTable
@@ -14,7 +15,7 @@ from afterflight.models.ensembles import AdaptiveBoosting, Boosting, Forest
 from afterflight.models.neighbors import Neighbors
 from afterflight.models.registry import RECIPES, grid_of, recipe_for
 from afterflight.models.stored import load_model, save_model
-from afterflight.models.training import cross_validate, fit, fit_and_validate
+from afterflight.models.training import fit, fit_and_validate
 from afterflight.models.tuning import adaptive_search, best_trial, random_search, tune
 from afterflight.plans import passes
 from afterflight.queries import tree_models
@@ -29,7 +30,8 @@ def group():
     rng = np.random.default_rng(5)
     x = rng.integers(0, 40, (3, 600)).astype(float)
     y = np.sin(x[0] / 6) * 10 + x[1] * (x[0] > 20) + rng.normal(size=600)
-    return TrainingGroup(passes.Block(rng.integers(2**63, size=600).astype(np.uint64), np.arange(600) % 30, y, x), "abc")
+    lots = rng.integers(2**63, size=600).astype(np.uint64)
+    return TrainingGroup(passes.Block(lots, np.arange(600) % 30, y, x), "abc")
 
 
 @pytest.fixture(scope="module")
@@ -124,12 +126,16 @@ def test_a_constant_target_is_predicted_exactly(group, name):
     assert set(model.importances().values()) == {0}
 
 
-def test_many_blocks_give_the_same_trees_as_one(table, monkeypatch):
-    recipes = [Forest(2, 3), Forest(2, 3, random_thresholds=True), Boosting(3, 2, subsample=0.8), AdaptiveBoosting(2, 2)]
+@pytest.mark.parametrize("fetched_bytes", [passes.FETCHED_BYTES, 0])
+def test_many_blocks_give_the_same_trees_as_one(table, monkeypatch, fetched_bytes):
+    forests = [Forest(2, 3), Forest(2, 3, random_thresholds=True)]
+    recipes = [*forests, Boosting(3, 2, subsample=0.8), AdaptiveBoosting(2, 2)]
     in_one = fit_and_validate(table, recipes, table.holdout.train, table.ordered_folds[:1])
     for name, value in {"BLOCK_ROWS": 60, "FAN_IN": 2, "CHECKPOINT_EVERY": 2, "LEARNERS_PER_PASS": 6}.items():
         monkeypatch.setattr(passes, name, value)
-    in_many = fit_and_validate(table.with_features(table.features), recipes, table.holdout.train, table.ordered_folds[:1])
+    monkeypatch.setattr(passes, "FETCHED_BYTES", fetched_bytes)
+    anew = table.with_features(table.features)
+    in_many = fit_and_validate(anew, recipes, table.holdout.train, table.ordered_folds[:1])
     for ours, theirs in zip(in_one[0], in_many[0]):
         assert [tree.as_sql("abc") for tree in ours.trees] == [tree.as_sql("abc") for tree in theirs.trees]
     assert [found.mse for found in in_one[1]] == pytest.approx([found.mse for found in in_many[1]])
@@ -140,7 +146,7 @@ def test_a_loaded_model_predicts_the_same(spark, table, tmp_path, recipe):
     [model] = fit(table, [recipe])
     save_model(spark, model, str(tmp_path / "model"))
     loaded = load_model(spark, str(tmp_path / "model"))
-    rows = table.rows.selectExpr("row_id", "clicks", "nullif(row_id, 1) AS engagements", "IF(row_id = 2, double('nan'), cost) AS cost")
+    rows = extend(table.rows, {"engagements": "nullif(row_id, 1)", "cost": "IF(row_id = 2, double('nan'), cost)"})
     predictions = rows_of(model.score(rows).select("row_id", "prediction"))
     assert_same_rows(rows_of(loaded.score(rows).select("row_id", "prediction")), predictions)
     assert {row_id for row_id, prediction in predictions if prediction is None} == {1, 2}
@@ -169,7 +175,8 @@ def test_held_out_accuracy_is_near_that_of_least_squares(spark, medium_dir, quer
         assert list(rows.row_id) == list(lines.row_id) and rows.is_test.sum() == -(-len(lines) // 5)
         is_test = rows.is_test.to_numpy()
         plain = inputs @ np.linalg.lstsq(inputs[~is_test], target[~is_test])[0]
-        ours, theirs = (np.corrcoef(p[is_test], target[is_test])[0, 1] ** 2 for p in (rows.prediction.to_numpy(), plain))
+        predictions = rows.prediction.to_numpy(), plain
+        ours, theirs = (np.corrcoef(values[is_test], target[is_test])[0, 1] ** 2 for values in predictions)
         assert ours > theirs - allowance
 
 
@@ -192,6 +199,30 @@ def test_approximate_neighbors_are_nearly_all_true_ones(spark, small_dir):
     assert len(found) == len(lines) and np.mean(hits) > 0.95
 
 
+def test_neighbor_settings_are_validated_from_one_search(table):
+    recipes = [Neighbors(3), Neighbors(7, "distance")]
+    models, validations = fit_and_validate(table, recipes, table.holdout.train, [table.holdout])
+    for model, validation in zip(models, validations):
+        scored = model.score(table.rows.where(table.is_in(table.holdout.test)))
+        assert validation.mse == pytest.approx(scored.selectExpr("avg(pow(conversions - prediction, 2))").first()[0])
+
+
+def test_the_random_search_tries_twenty_settings(spark, odd_dir):
+    trials = tree_models.boosting_random_search(spark, odd_dir).collect()
+    assert [row.trial for row in trials] == list(range(1, 21)) and len({row[1:5] for row in trials}) == 20
+    assert [row.cv_mse for row in trials if row.is_best] == [min(row.cv_mse for row in trials)]
+
+
+@pytest.mark.parametrize("query", [
+    tree_models.boosting_variant_predictions,
+    tree_models.boosting_random_search,
+    tree_models.adaptive_tree_search,
+    tree_models.approximate_nearest_neighbors,
+])
+def test_no_lines_give_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).isEmpty()
+
+
 def test_the_registry_has_fifteen_models_and_their_grids():
     assert [len(grid_of(name)) for name in RECIPES] == [1, 6, 6, 25, 108, 108, 81, 12, 324, 108, 27, 12, 20, 16, 81]
     with pytest.raises(ValueError, match="Unknown model"):

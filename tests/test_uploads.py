@@ -37,7 +37,7 @@ def _files(data_dir, suffix):
 
 
 def _table(content):
-    records = [record for record in csv.reader(io.StringIO((content or "").removeprefix("\ufeff"), newline="")) if record]
+    records = list(filter(None, csv.reader(io.StringIO((content or "").removeprefix("\ufeff"), newline=""))))
     return records[0] if records else [], records[1:]
 
 
@@ -104,7 +104,8 @@ def test_validation(spark, data_dir):
     found = {upload_id: ("csv", set(_table(content)[0])) for upload_id, content in _files(data_dir, ".csv")}
     found |= {upload_id: ("json", set().union(*_objects(content))) for upload_id, content in _files(data_dir, ".json")}
     expected = []
-    for upload_id, target in sql_rows(data_dir, "SELECT upload_id, coalesce(target_column, 'conversions') FROM uploaded_files"):
+    targets = sql_rows(data_dir, "SELECT upload_id, coalesce(target_column, 'conversions') FROM uploaded_files")
+    for upload_id, target in targets:
         file_format, names = found.get(upload_id, ("unsupported", set()))
         missing = [name for name in ("date", "cost") if name not in names]
         expected.append((upload_id, file_format, len(names), missing, not missing, target in names))
@@ -157,7 +158,8 @@ def test_each_upload_gets_its_own_answer(spark, data_dir):
     assert sorted(answer.upload_id for answer in answers) == sorted(requests)
     for answer in answers:
         records = {record[1:] for record in _csv_records(contents.get(answer.upload_id)) if record[0]}
-        kept = [i for i in range(len(REPORT_COLUMNS)) if 2 * sum(record[i] is None for record in records) <= len(records)]
+        gaps = [sum(record[i] is None for record in records) for i in range(len(REPORT_COLUMNS))]
+        kept = [i for i, count in enumerate(gaps) if 2 * count <= len(records)]
         n_rows = sum(all(record[i] is not None for i in kept) for record in records) if kept else 0
         measures = {REPORT_COLUMNS[i] for i in kept} & set(MEASURES)
         asked = requests[answer.upload_id]
