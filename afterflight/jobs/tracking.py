@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -12,13 +11,12 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from afterflight.failures import skipped_on_failure
 from afterflight.functions.sql import summarize
-from afterflight.jobs.analysis import IMPORTANCE_FILE, MODEL_RESULTS_FILE, AnalysisSettings, prepare, train
+from afterflight.jobs.analysis import IMPORTANCE_FILE, MODEL_RESULTS_FILE, AnalysisSettings, Training, prepare, train
 from afterflight.plans.staging import small_table
 from afterflight.sources.lasting import LastingTable
 
-log = logging.getLogger(__name__)
-
 MODEL_FOLDER = "model"
 _RECORD_SCHEMA = "experiment string, run_id string, kind string, name string, text string, number double"
 
@@ -86,25 +84,24 @@ class RunStore:
         })
 
 
+def _log_training(spark: SparkSession, run: Run, training: Training) -> None:
+    training.write_results(run.folder)
+    training.scorer.save(spark, f"{run.folder}/{MODEL_FOLDER}")
+    best = training.comparison.best()
+    run.parameters["best_model"] = best.model
+    run.metrics.update(r2_score=best.r2, rmse=best.rmse, mae=best.mae, mape=best.mape, adjusted_r2=best.adjusted_r2)
+    run.artifacts += [MODEL_RESULTS_FILE, IMPORTANCE_FILE, MODEL_FOLDER]
+
+
 def track_analyses(store: RunStore, experiment: str, df: DataFrame, analyses: Sequence[AnalysisSettings]) -> None:
     """Run analyses of one table as tracked runs. They share its cleaning, and one that fails does not stop the rest."""
     lines = cache(lambda: prepare(df))
     for settings in analyses:
-        try:
-            with store.run(experiment) as run:
-                run.parameters.update(
-                    target_column=settings.target,
-                    tune_hyperparameters=settings.tuning is not None,
-                    test_size=settings.test_share,
-                    random_state=settings.seed,
-                )
-                training = train(lines(), settings)
-                training.write_results(run.folder)
-                training.scorer.save(store.spark, f"{run.folder}/{MODEL_FOLDER}")
-                best = training.comparison.best()
-                run.parameters["best_model"] = best.model
-                run.metrics.update(r2_score=best.r2, adjusted_r2=best.adjusted_r2)
-                run.metrics.update(rmse=best.rmse, mae=best.mae, mape=best.mape)
-                run.artifacts += [MODEL_RESULTS_FILE, IMPORTANCE_FILE, MODEL_FOLDER]
-        except Exception as error:
-            log.error("The analysis of %s failed: %s", settings.target, error)
+        with skipped_on_failure(f"the analysis of {settings.target}"), store.run(experiment) as run:
+            run.parameters.update(
+                target_column=settings.target,
+                tune_hyperparameters=settings.tuning is not None,
+                test_size=settings.test_share,
+                random_state=settings.seed,
+            )
+            _log_training(store.spark, run, train(lines(), settings))

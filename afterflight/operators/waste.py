@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,14 +17,22 @@ from afterflight.plans.quantiles import quantiles
 from afterflight.plans.staging import materialize
 from afterflight.schema import ROW_ID, require_columns
 
+log = logging.getLogger(__name__)
+
 WASTE_PERCENTILE = 75.0
 
 
 def above_threshold(
     df: DataFrame, metric: str = "cpa", percentile: float = WASTE_PERCENTILE, cost: str = "cost"
 ) -> DataFrame:
-    """The rows strictly above the metric's exact percentile, with that ``threshold`` and their ``wasted_amount``."""
-    rows = materialize(complete_rows(require_columns(df, [metric, cost]), [metric]))
+    """The rows strictly above the metric's exact percentile, with that ``threshold`` and their ``wasted_amount``.
+
+    A table that lacks the metric, as one without conversions lacks ``cpa``, has no such rows.
+    """
+    if metric not in df.columns:
+        log.warning("No spend can be rated by %s: the table has no such column", metric)
+        df = extend(df, {metric: "double(NULL)"})
+    rows = materialize(complete_rows(require_columns(df, [cost]), [metric]))
     threshold = number(quantiles(rows, [metric], percentile / 100)[metric])
     return extend(rows.where(f"{quoted(metric)} > {threshold}"), {
         "threshold": threshold,

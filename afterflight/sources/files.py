@@ -7,10 +7,10 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from afterflight.functions.parsing import is_boolean, unless_missing
+from afterflight.functions.parsing import is_boolean, read_epoch_milliseconds, unless_missing
 from afterflight.functions.sql import extend, quoted
 from afterflight.operators.rows import parse_times, with_finite_numbers
-from afterflight.schema import require_columns
+from afterflight.schema import DATE, require_columns
 
 # A CSV file whose fields may span lines cannot be split among tasks, so no written file grows beyond this.
 CSV_ROWS_PER_FILE = 1_000_000
@@ -19,7 +19,13 @@ _MICROSECONDS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-_CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _WRITE_OPTIONS = {
     "csv": {**_CSV_DIALECT, **_MICROSECONDS, "maxRecordsPerFile": CSV_ROWS_PER_FILE},
     "json": {**_MICROSECONDS, "ignoreNullFields": False},
@@ -65,6 +71,8 @@ def read_files(
 def load_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a file or folder in the format that its suffix names, with times parsed and non-finite numbers null."""
     df = read_files(spark, [path], format_of(path), schema)
+    if schema is None and format_of(path) == "json" and (DATE, "bigint") in df.dtypes:
+        df = extend(df, {DATE: read_epoch_milliseconds(DATE)})
     return with_finite_numbers(parse_times(df) if schema is None else df)
 
 

@@ -11,6 +11,7 @@ import pytest
 from afterflight.operators.budget import allocate_budget, project_budgets
 from afterflight.operators.diagnostics import residual_histogram, shapiro_wilk_test
 from afterflight.operators.insights import performance_by_segment
+from afterflight.operators.waste import wasted_lines
 from afterflight.plans.staging import small_table
 from afterflight.queries import forecasts, spend
 from afterflight.queries.common_sql import PAIRS
@@ -127,6 +128,13 @@ def test_budgets_can_be_given(spark):
     assert [row.recommended_budget for row in advice] == pytest.approx([300, 100])
 
 
+def test_waste_by_any_metric_and_percentile(spark):
+    df = spark.range(11).selectExpr("id AS row_id", "id * 2D AS cpc", "20 - id AS cost")
+    found = wasted_lines(df, "cpc", 85).select("row_id", "threshold", "wasted_amount", "sort_rank")
+    assert rows_of(found) == [(9, 17.0, 11, 1), (10, 17.0, 10, 2)]
+    assert wasted_lines(df, "cpa").isEmpty()
+
+
 def test_approximate_waste_is_exact_given_its_threshold(spark, medium_dir):
     lines = usable_lines(medium_dir, "platform", "cost", "conversions").eval("cpa = cost / (conversions + 1)")
     found = spend.approximate_wasted_spend(spark, medium_dir).collect()

@@ -50,8 +50,9 @@ def test_types_are_inferred_around_missing_markers(spark, tmp_path):
     ]
 
 
-def test_a_json_array_may_span_lines(spark, tmp_path):
-    (tmp_path / "a.json").write_text('\n [\n{"date": "2024-01-01",\n "cost": 1},\n{"cost": 2.5}\n]')
+@pytest.mark.parametrize("date", ['"2024-01-01"', "1704067200000"])
+def test_a_json_array_may_span_lines(spark, tmp_path, date):
+    (tmp_path / "a.json").write_text('\n [\n{"date": ' + date + ',\n "cost": 1},\n{"cost": 2.5}\n]')
     loaded = load_campaign_table(spark, str(tmp_path / "a.json"))
     assert rows_of(loaded) == [(1.0, dt.datetime(2024, 1, 1)), (2.5, None)]
 

@@ -9,7 +9,7 @@ import pytest
 
 from afterflight.functions.sql import extend
 from afterflight.models import trees
-from afterflight.models.comparison import compare_models
+from afterflight.models.comparison import compare_models, train_model
 from afterflight.models.data import TrainingGroup, TrainingTable
 from afterflight.models.ensembles import AdaptiveBoosting, Boosting, Forest
 from afterflight.models.neighbors import Neighbors
@@ -249,3 +249,16 @@ def test_a_failing_model_is_skipped(table, monkeypatch):
     assert set(found.failures) == {"broken", "unheard_of"} and set(found.models) == {"lasso", "linear"}
     assert found.best().r2 == max(scores.r2 for scores in found.scores) > 0.9
     assert found.best("rmse", ascending=True) == found.best()
+    assert train_model(table, "lasso") == found.models["lasso"]
+
+
+def test_a_cancelled_job_is_not_mistaken_for_a_failing_model(spark, table):
+    context = spark.sparkContext
+    context._jsc.sc().cancelJobGroupAndFutureJobs("unwanted")
+    context.setJobGroup("unwanted", "cancelled before it starts")
+    try:
+        with pytest.raises(Exception, match="SPARK_JOB_CANCELLED") as raised:
+            compare_models(table.with_features(table.features), ["linear", "ridge"])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert not isinstance(raised.value, ValueError)
