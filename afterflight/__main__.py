@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from afterflight.jobs.analysis import AnalysisSettings, analyse
+from afterflight.jobs.ingest import UploadStore
 from afterflight.jobs.scheduled import run_configured_job
 from afterflight.jobs.tracking import RunStore, track_analyses
 from afterflight.jobs.upload_analysis import analyse_uploads
@@ -19,6 +20,13 @@ from afterflight.schema import DEFAULT_TARGET
 from afterflight.session import build_session
 from afterflight.sources.files import load_table, write_files
 from afterflight.sources.synthetic import sample_campaigns
+from afterflight.sources.tables import DELIVERY, SCHEMAS
+from afterflight.streaming.arrivals import arriving_files
+from afterflight.streaming.carryover import CampaignCarryover
+from afterflight.streaming.enrichment import feature_enrichment
+from afterflight.streaming.totals import daily_platform_totals
+
+_STREAMS = {"features": feature_enrichment, "daily-totals": daily_platform_totals, "carry-over": CampaignCarryover}
 
 
 def _settings(options: argparse.Namespace) -> AnalysisSettings:
@@ -52,6 +60,20 @@ def _uploads(spark: SparkSession, options: argparse.Namespace) -> None:
     write_files(analyses.answers(), f"{options.output}/answers.csv")
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the CSV and JSON files in a table of uploads into a typed table and a quarantine."""
+    store = UploadStore(spark, options.store)
+    for file_format in ("csv", "json"):
+        store.load(spark.read.parquet(options.input), file_format)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a table current from the Parquet files of delivered lines that land in a folder."""
+    job = _STREAMS[options.table](arriving_files(spark, options.landing, SCHEMAS[DELIVERY]), options.output)
+    job.start(options.every).awaitTermination()
+    job.result().show()
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the predictions of a saved model to report lines."""
     write_files(Scorer.load(spark, options.model).score(load_table(spark, options.input)), options.output)
@@ -66,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("afterflight", description="Post-campaign analysis on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    def command(action, *arguments: str) -> argparse.ArgumentParser:
+    def command(action: Callable, *arguments: str) -> argparse.ArgumentParser:
         added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
         for argument in arguments:
@@ -82,6 +104,10 @@ def _parser() -> argparse.ArgumentParser:
         training.add_argument("--exclude", nargs="+", default=(), metavar="COLUMN")
     command(_scheduled, "config")
     command(_uploads, "input", "output")
+    command(_ingest, "input", "store")
+    streaming = command(_stream, "landing", "output")
+    streaming.add_argument("--table", choices=_STREAMS, required=True)
+    streaming.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch at every interval")
     command(_score, "model", "input", "output")
     command(_sample, "output").add_argument("--rows", type=int, default=2000)
     return parser

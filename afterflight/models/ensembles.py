@@ -1,4 +1,4 @@
-"""Forests, gradient boosting and adaptive boosting, each as a learner that takes one pass per tree level.
+"""What the learners of all tree ensembles share. Each takes one pass over the rows per tree level.
 
 Spark ML fits one ensemble per series of jobs, and has no leaf penalty, leaf budget, random thresholds, start from
 the mean or adaptive boosting. Here all folds and settings of a comparison grow in the same passes, and settings
@@ -10,28 +10,24 @@ from __future__ import annotations
 import math
 import operator
 from abc import abstractmethod
-from collections.abc import Hashable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 
-from afterflight.models.base import Model, Parts, Recipe, Split, TrainingData, Work
-from afterflight.models.growth import MAX_LEAVES, Histogram, Sapling, TreeLimits, uniform_draws, with_thresholds
-from afterflight.models.trees import Tree, TreeEnsemble, pick, weighted_median
-from afterflight.operators.sampling import SEED
+from afterflight.models.base import Parts, Split, TrainingData
+from afterflight.models.growth import Histogram, Sample, Sapling, TreeLimits
+from afterflight.models.trees import Tree
 from afterflight.plans.moments import Moments
 from afterflight.plans.passes import Block, Learner
 
-TREES_PER_BATCH = 10
-_ERRORS_BYTES = 4096
-_NO_TEST: Parts = frozenset()
-# How often a row is in a bootstrap sample follows the Poisson distribution with mean 1; these are its quantiles.
-_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
-_BOOTSTRAP_COUNTS = _POISSON_STEPS.searchsorted((np.arange(4096) + 0.5) / 4096).astype(float)
+NO_TEST: Parts = frozenset()
+# Room for the test errors that travel beside a pass's histograms.
+ERRORS_BYTES = 4096
 
 
-class _Scale(NamedTuple):
+class TargetScale(NamedTuple):
     """The target's range and mean (``base``), and the power of two to whose multiples deviations are rounded.
 
     Sums of such multiples are exact up to about a billion rows, so the trees do not depend on how the rows are
@@ -44,7 +40,7 @@ class _Scale(NamedTuple):
     unit: float
 
     @classmethod
-    def of(cls, moments: Moments) -> _Scale:
+    def of(cls, moments: Moments) -> TargetScale:
         low, high = float(moments.low[-1]), float(moments.high[-1])
         spread = math.sqrt(moments.scatter[-1, -1] / moments.count)
         if not spread:
@@ -65,13 +61,13 @@ class _Sums:
     """What a pass yields: a histogram for each growing tree, and any test errors that were due."""
 
     histograms: list[Histogram]
-    errors: Any
+    errors: np.ndarray | float
 
     def __add__(self, other: _Sums) -> _Sums:
         return _Sums(list(map(operator.add, self.histograms, other.histograms)), self.errors + other.errors)
 
 
-class _Grower(Learner):
+class Grower(Learner):
     """Grows trees in batches until there are as many as the last of ``sizes``.
 
     Without test rows its products are the trees. With test rows they are pairs of a size and the test errors at it.
@@ -80,7 +76,7 @@ class _Grower(Learner):
     binned = True
 
     def __init__(self, data: TrainingData, split: Split, limits: TreeLimits, sizes: Sequence[int], seed: int) -> None:
-        self.scale = _Scale.of(data.moments(split.train))
+        self.scale = TargetScale.of(data.moments(split.train))
         self.n_features = len(data.features)
         self.split = split
         self.limits = limits
@@ -95,11 +91,11 @@ class _Grower(Learner):
         """The next batch of trees."""
 
     @abstractmethod
-    def _weights_and_amounts(self, block: Block, carried: Any, number: int) -> tuple[np.ndarray | float, np.ndarray]:
-        """How much each row counts for the tree with this number, and that times the value to fit."""
+    def _sample(self, block: Block, carried: np.ndarray | None, number: int) -> Sample:
+        """The rows that the tree with this number is fitted to."""
 
     @abstractmethod
-    def _test_outputs(self, carried: Any, is_test: np.ndarray) -> np.ndarray:
+    def _test_outputs(self, carried: np.ndarray, is_test: np.ndarray) -> np.ndarray:
         """What the finished trees add to the base for the test rows."""
 
     @property
@@ -108,7 +104,7 @@ class _Grower(Learner):
 
     @property
     def sums_bytes(self) -> int:
-        return _ERRORS_BYTES + sum(sapling.histogram_bytes for sapling in self.batch)
+        return ERRORS_BYTES + sum(sapling.histogram_bytes for sapling in self.batch)
 
     @property
     def _errors_due(self) -> bool:
@@ -117,22 +113,18 @@ class _Grower(Learner):
     def _growing(self) -> list[Sapling]:
         return [sapling for sapling in self.batch if sapling.open.size]
 
-    def measure(self, block: Block, carried: Any, memo: dict) -> _Sums:
+    def measure(self, block: Block, carried: np.ndarray | None, memo: dict[int, Sample]) -> _Sums:
         errors = 0.0
         if self._errors_due:
             is_test = block.within(self.split.test)
             misses = self._test_outputs(carried, is_test) + (self.scale.base - block.target[is_test])
             errors = (misses * misses).sum(axis=-1)
-        return _Sums([self._histogram(sapling, block, carried, memo) for sapling in self._growing()], errors)
-
-    def _histogram(self, sapling: Sapling, block: Block, carried: Any, memo: dict) -> Histogram:
-        if "trains" not in memo:
-            memo["trains"] = block.within(self.split.train)
-        notes = _notes(sapling, block, memo)
-        if "rows" not in notes:
-            weights, amounts = self._weights_and_amounts(block, carried, sapling.number)
-            notes["rows"] = np.array([weights * memo["trains"], amounts])
-        return sapling.histogram(block.features, notes["nodes"], notes["rows"])
+        for sapling in self.fresh:
+            memo.pop(sapling.number, None)
+        for sapling in self._growing():
+            if sapling.number not in memo:
+                memo[sapling.number] = self._sample(block, carried, sapling.number)
+        return _Sums([sapling.histogram(memo[sapling.number]) for sapling in self._growing()], errors)
 
     def advance(self, total: _Sums) -> list:
         products = [(self.n_finished, total.errors)] if self._errors_due else []
@@ -144,289 +136,3 @@ class _Grower(Learner):
             self.batch = self._sow() if self.n_finished < self.sizes[-1] else []
             self.done = not (self.batch or self._errors_due)
         return products if self.split.test else [sapling.tree for sapling in self.fresh]
-
-
-def _notes(sapling: Sapling, block: Block, memo: dict) -> dict:
-    """What is remembered about the block's rows for one tree, with the ``nodes`` they stand at brought up to date."""
-    place = sapling.number % TREES_PER_BATCH
-    if memo.get(place, {}).get("number") != sapling.number:
-        memo[place] = {"number": sapling.number, "depth": 0, "nodes": np.zeros(len(block.target), dtype=np.intp)}
-    notes = memo[place]
-    notes["nodes"] = sapling.tree.descend(block.features, notes["nodes"], sapling.depth - notes["depth"])
-    notes["depth"] = sapling.depth
-    return notes
-
-
-class _ForestGrower(_Grower):
-    """Carries, for the test rows, the summed outputs of the trees under each way of stopping them early."""
-
-    def __init__(
-        self, data: TrainingData, split: Split, recipes: Sequence[Forest], numbers: range | None = None
-    ) -> None:
-        self.stops = list(dict.fromkeys((recipe.max_depth, recipe.min_split) for recipe in recipes))
-        depths, recipe = [depth for depth, _ in self.stops], recipes[0]
-        limits = TreeLimits(
-            max_depth=None if None in depths else max(depths),
-            min_split=min(min_split for _, min_split in self.stops),
-            min_leaf=recipe.min_leaf,
-            random_thresholds=recipe.random_thresholds,
-        )
-        super().__init__(data, split, limits, [numbers.stop] if numbers else [r.n_trees for r in recipes], recipe.seed)
-        self.bootstrap = recipe.bootstrap
-        self.n_finished = numbers.start if numbers else 0
-        self.batch = self._sow()
-
-    def _sow(self) -> list[Sapling]:
-        end = min(self.n_finished + TREES_PER_BATCH, *(size for size in self.sizes if size > self.n_finished))
-        return [Sapling(self.limits, np.arange(self.n_features), self.seed, i) for i in range(self.n_finished, end)]
-
-    def _weights_and_amounts(self, block: Block, carried: Any, number: int) -> tuple[np.ndarray | float, np.ndarray]:
-        weights = 1.0
-        if self.bootstrap:
-            places = uniform_draws(block.lots, self.seed, number) * len(_BOOTSTRAP_COUNTS)
-            weights = pick(_BOOTSTRAP_COUNTS, places.astype(np.intp))
-        return weights, weights * self.scale.exact(block.target - self.scale.base)
-
-    def carry(self, block: Block, carried: np.ndarray | None, memo: dict) -> np.ndarray:
-        is_test = block.within(self.split.test)
-        outputs = 0 if carried is None else carried
-        for sapling in self.fresh:
-            outputs = outputs + self._stopped_values(sapling.tree)[:, _notes(sapling, block, memo)["nodes"][is_test]]
-        return outputs
-
-    def _stopped_values(self, tree: Tree) -> np.ndarray:
-        """For each way of stopping, what a row that reaches a node would have got from the tree cut back to it."""
-        depths = np.array([[math.inf if depth is None else depth] for depth, _ in self.stops])
-        min_splits = np.array([[min_split] for _, min_split in self.stops])
-        values = np.tile(tree.value, (len(self.stops), 1))
-        for depth, nodes in enumerate(tree.splits_by_level()):
-            stopped = (depth >= depths) | (tree.cover[nodes] < min_splits)
-            for children in tree.children[nodes].T:
-                values[:, children] = np.where(stopped, values[:, nodes], values[:, children])
-        return values
-
-    def _test_outputs(self, carried: np.ndarray, is_test: np.ndarray) -> np.ndarray:
-        return carried / self.n_finished
-
-
-@dataclass(frozen=True)
-class Forest(Recipe):
-    """The mean of independent trees that differ by bootstrap samples, by randomly drawn thresholds, or by both."""
-
-    n_trees: int = 100
-    max_depth: int | None = 10
-    min_split: int = 2
-    min_leaf: int = 1
-    bootstrap: bool = True
-    random_thresholds: bool = False
-    seed: int = SEED
-
-    def family(self) -> Hashable:
-        return replace(self, n_trees=0, max_depth=None, min_split=0)
-
-    def fitting(self, data: TrainingData, parts: Parts) -> Work[Model]:
-        numbers = range(self.n_trees)
-        batches = [numbers[first : first + TREES_PER_BATCH] for first in numbers[::TREES_PER_BATCH]]
-        growers = [_ForestGrower(data, Split(parts, _NO_TEST), [self], batch) for batch in batches]
-
-        def finish(products: list[list[Tree]]) -> TreeEnsemble:
-            scale = growers[0].scale
-            grown = (scale.above_lowest(tree) for batch in products for tree in batch)
-            trees = [with_thresholds(tree, data.edges, 1 / self.n_trees) for tree in grown]
-            return TreeEnsemble(data.features, trees, scale.low)
-
-        return Work(growers, finish)
-
-    @classmethod
-    def checking(cls, recipes: Sequence[Forest], data: TrainingData, split: Split) -> Work[list[float]]:
-        grower = _ForestGrower(data, split, recipes)
-
-        def finish(products: list[list]) -> list[float]:
-            errors = dict(products[0])
-            return [float(errors[r.n_trees][grower.stops.index((r.max_depth, r.min_split))]) for r in recipes]
-
-        return Work([grower], finish)
-
-
-class _BoostingGrower(_Grower):
-    """Carries what the finished trees add to the base for each row."""
-
-    def __init__(self, data: TrainingData, split: Split, recipes: Sequence[Boosting]) -> None:
-        self.recipe = recipe = recipes[0]
-        limits = TreeLimits(recipe.max_depth, recipe.max_leaves, 0, recipe.min_leaf, recipe.leaf_penalty)
-        super().__init__(data, split, limits, [r.n_trees for r in recipes], recipe.seed)
-        self.batch = self._sow()
-
-    def _sow(self) -> list[Sapling]:
-        features = np.arange(self.n_features)
-        if self.recipe.feature_share < 1:
-            shuffled = np.random.default_rng([self.seed, self.n_finished]).permutation(features)
-            features = np.sort(shuffled[: max(1, int(self.recipe.feature_share * self.n_features))])
-        return [Sapling(self.limits, features, self.seed, self.n_finished)]
-
-    def _weights_and_amounts(self, block: Block, carried: Any, number: int) -> tuple[np.ndarray | float, np.ndarray]:
-        weights = 1.0
-        if self.recipe.subsample < 1:
-            weights = (uniform_draws(block.lots, self.seed, number) < self.recipe.subsample).astype(float)
-        return weights, self.scale.exact(block.target - self.scale.base - (0 if carried is None else carried))
-
-    def carry(self, block: Block, carried: np.ndarray | None, memo: dict) -> np.ndarray:
-        [sapling] = self.fresh
-        outputs = pick(sapling.tree.value * self.recipe.learning_rate, _notes(sapling, block, memo)["nodes"])
-        return outputs if carried is None else carried + outputs
-
-    def _test_outputs(self, carried: np.ndarray, is_test: np.ndarray) -> np.ndarray:
-        return carried[is_test]
-
-
-@dataclass(frozen=True)
-class Boosting(Recipe):
-    """Starting from the mean, each tree is fitted to the errors left so far (Friedman, 2001).
-
-    Each tree sees a random ``subsample`` of the rows and ``feature_share`` of the features.
-    """
-
-    n_trees: int = 100
-    max_depth: int | None = 3
-    learning_rate: float = 0.1
-    subsample: float = 1.0
-    feature_share: float = 1.0
-    max_leaves: int = MAX_LEAVES
-    min_leaf: int = 1
-    leaf_penalty: float = 0.0
-    seed: int = SEED
-
-    def family(self) -> Hashable:
-        return replace(self, n_trees=0)
-
-    def fitting(self, data: TrainingData, parts: Parts) -> Work[Model]:
-        grower = _BoostingGrower(data, Split(parts, _NO_TEST), [self])
-
-        def finish(products: list[list[Tree]]) -> TreeEnsemble:
-            trees = [with_thresholds(tree, data.edges, self.learning_rate) for tree in products[0]]
-            return TreeEnsemble(data.features, trees, grower.scale.base)
-
-        return Work([grower], finish)
-
-    @classmethod
-    def checking(cls, recipes: Sequence[Boosting], data: TrainingData, split: Split) -> Work[list[float]]:
-        grower = _BoostingGrower(data, split, recipes)
-        return Work([grower], lambda products: [float(dict(products[0])[recipe.n_trees]) for recipe in recipes])
-
-
-@dataclass(frozen=True)
-class _Losses:
-    """The summed weights of the training rows, their weighted absolute errors, and the largest error."""
-
-    weight: float
-    error: float
-    largest: float
-
-    def __add__(self, other: _Losses) -> _Losses:
-        return _Losses(self.weight + other.weight, self.error + other.error, max(self.largest, other.largest))
-
-
-class _AdaptiveGrower(Learner):
-    """Carries each row's weight. After the passes that grow a tree, one more measures its loss.
-
-    Its only product is the learner itself, with its small trees, their votes and any test errors by size.
-    """
-
-    binned = True
-
-    def __init__(self, data: TrainingData, split: Split, recipes: Sequence[AdaptiveBoosting]) -> None:
-        moments = data.moments(split.train)
-        self.scale, self.n_rows = _Scale.of(moments), moments.count
-        self.split = split
-        self.recipe = max(recipes, key=lambda recipe: recipe.n_trees)
-        self.sizes = [recipe.n_trees for recipe in recipes]
-        self.features = np.arange(len(data.features))
-        self.trees: list[Tree] = []
-        self.votes: list[float] = []
-        self.errors: list[float] = []
-        self.verdict: _Losses | None = None
-        self.sapling: Sapling | None = self._sow()
-
-    def _sow(self) -> Sapling:
-        return Sapling(TreeLimits(self.recipe.max_depth), self.features, SEED, len(self.trees))
-
-    @property
-    def has_news(self) -> bool:
-        return self.verdict is not None
-
-    @property
-    def sums_bytes(self) -> int:
-        return _ERRORS_BYTES + (self.sapling.histogram_bytes if self.sapling else 0)
-
-    def carry(self, block: Block, carried: np.ndarray | None, memo: dict) -> np.ndarray:
-        misses = np.abs(block.target - self.scale.base - self.trees[-1].predict(block.features))
-        losses = np.minimum(misses / self.verdict.largest, 1)
-        # Dividing by the weight of an average row with an average loss keeps all weights near 1.
-        usual = self.verdict.error / self.verdict.weight / self.verdict.largest
-        factors = np.exp(self.votes[-1] * (losses - usual)) * (self.n_rows / self.verdict.weight)
-        return self._weights(block, carried) * factors
-
-    def _weights(self, block: Block, carried: np.ndarray | None) -> np.ndarray:
-        return block.within(self.split.train).astype(float) if carried is None else carried
-
-    def measure(self, block: Block, carried: np.ndarray | None, memo: dict) -> Histogram | _Losses | np.ndarray:
-        deviations = block.target - self.scale.base
-        if self.sapling is None:
-            is_test = block.within(self.split.test)
-            outputs = np.array([tree.predict(block.features)[is_test] for tree in self.trees])
-            medians = [weighted_median(outputs[:size], np.array(self.votes[:size])) for size in self.sizes]
-            return ((np.array(medians) - deviations[is_test]) ** 2).sum(axis=1)
-        weights = np.rint(self._weights(block, carried) * 2**20) / 2**20
-        nodes = _notes(self.sapling, block, memo)["nodes"]
-        if self.sapling.open.size:
-            rows = np.array([weights, self.scale.exact(weights * deviations)])
-            return self.sapling.histogram(block.features, nodes, rows)
-        misses = np.abs(deviations - self.sapling.tree.value.take(nodes))
-        largest = misses.max(where=block.within(self.split.train), initial=0)
-        return _Losses(weights.sum(), self.scale.exact(weights * misses).sum(), largest)
-
-    def advance(self, total: Histogram | _Losses | np.ndarray) -> list[_AdaptiveGrower]:
-        self.verdict = None
-        if self.sapling is None:
-            self.errors, self.done = total.tolist(), True
-        elif self.sapling.open.size:
-            self.sapling.grow(total)
-        else:
-            self._weigh(total)
-            self.done = self.sapling is None and not self.split.test
-        return [self] if self.done else []
-
-    def _weigh(self, found: _Losses) -> None:
-        """Give the finished tree its vote, and stop if it fits perfectly or no better than chance."""
-        tree, self.sapling = self.sapling.tree, None
-        loss = found.error / found.weight / found.largest if found.largest > self.scale.unit else 0
-        useful = 0 < loss < 0.5
-        if loss < 0.5 or not self.trees:
-            self.trees.append(tree)
-            self.votes.append(self.recipe.learning_rate * math.log((1 - loss) / loss) if useful else 1.0)
-        if useful and len(self.trees) < self.recipe.n_trees:
-            self.verdict, self.sapling = found, self._sow()
-
-
-@dataclass(frozen=True)
-class AdaptiveBoosting(Recipe):
-    """Each tree weighs most the rows that the last predicted worst; the weighted median decides (Drucker, 1997)."""
-
-    n_trees: int = 50
-    max_depth: int = 3
-    learning_rate: float = 1.0
-
-    def family(self) -> Hashable:
-        return replace(self, n_trees=0)
-
-    def fitting(self, data: TrainingData, parts: Parts) -> Work[Model]:
-        def finish(products: list[list[_AdaptiveGrower]]) -> TreeEnsemble:
-            [[grown]] = products
-            trees = [with_thresholds(grown.scale.above_lowest(tree), data.edges) for tree in grown.trees]
-            return TreeEnsemble(data.features, trees, grown.scale.low, grown.votes)
-
-        return Work([_AdaptiveGrower(data, Split(parts, _NO_TEST), [self])], finish)
-
-    @classmethod
-    def checking(cls, recipes: Sequence[AdaptiveBoosting], data: TrainingData, split: Split) -> Work[list[float]]:
-        return Work([_AdaptiveGrower(data, split, recipes)], lambda products: products[0][0].errors)

@@ -79,6 +79,34 @@ class TreeLimits:
     random_thresholds: bool = False
 
 
+class Sample:
+    """The rows of a block that have weight for one tree, which remember how far down that tree they have come.
+
+    A row's amount is its weight times the value that the tree is to fit.
+    """
+
+    def __init__(self, codes: np.ndarray, weights: np.ndarray, amounts: np.ndarray) -> None:
+        self.codes = codes
+        self._counts = weights > 0
+        self.rows = self._counts.nonzero()[0]
+        self.sums = np.array([pick(weights, self.rows), pick(amounts, self.rows)])
+        self._nodes: np.ndarray | None = None
+        self._depth = 0
+
+    def nodes_in(self, sapling: Sapling) -> np.ndarray:
+        """The node at which each row of the sample now stands."""
+        start = self._nodes if self._depth else None
+        self._nodes = sapling.tree.descend(self.codes, self.rows, start, sapling.depth - self._depth)
+        self._depth = sapling.depth
+        return self._nodes
+
+    def leaves_in(self, sapling: Sapling) -> np.ndarray:
+        """The leaf of every row of the block, in the sample or not."""
+        leaves, others = np.empty(len(self._counts), dtype=np.intp), (~self._counts).nonzero()[0]
+        leaves[self.rows], leaves[others] = self.nodes_in(sapling), sapling.tree.leaves(self.codes, others)
+        return leaves
+
+
 class Sapling:
     """A tree being grown on binned rows. Its thresholds are bin numbers until ``with_thresholds`` is called.
 
@@ -105,21 +133,23 @@ class Sapling:
         """The size of the next histogram if every cell were occupied."""
         return 24 * len(self.features) * len(self.open) * N_BINS
 
-    def histogram(self, codes: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> Histogram:
-        """Sum the weights and amounts, the two arrays of ``rows``, by feature, then open node, then bin."""
+    def histogram(self, sample: Sample) -> Histogram:
+        """Sum the sample's weights and amounts by feature, then open node, then bin."""
         summed = self.open if self._parent_sums is None else self.open[: len(self.open) // 2]
         starts = np.full(len(self.tree), -1)
         starts[summed] = np.arange(len(summed)) * N_BINS
-        starts = pick(starts, nodes)
-        used = ((starts >= 0) & (rows[0] > 0)).nonzero()[0]
+        starts = pick(starts, sample.nodes_in(self))
+        used = (starts >= 0).nonzero()[0]
+        rows = pick(sample.rows, used)
 
+        # Several features are counted in one call as long as the work stays within the processor's cache.
         width = len(self.open) * N_BINS
         together = min(len(self.features), max(1, _CACHED_VALUES // max(width, len(used))))
         starts = pick(starts, used) + width * np.arange(together)[:, None]
-        weights, amounts = pick(rows, used)[:, None].repeat(together, axis=1).reshape(2, -1)
+        weights, amounts = pick(sample.sums, used)[:, None].repeat(together, axis=1).reshape(2, -1)
         cells, sums = [], []
         for first in range(0, len(self.features), together):
-            bins = [pick(codes[feature], used) for feature in self.features[first : first + together]]
+            bins = [pick(sample.codes[feature], rows) for feature in self.features[first : first + together]]
             places = (starts[: len(bins)] + np.array(bins)).ravel()
             weight_sums = np.bincount(places, weights[: len(places)])
             occupied = (weight_sums > 0).nonzero()[0]
@@ -129,8 +159,7 @@ class Sapling:
 
     def grow(self, found: Histogram) -> None:
         """Split each open node where that removes the most squared error, given the histogram of all rows."""
-        shape = len(self.features), len(self.open), N_BINS
-        table = None
+        shape, table = (len(self.features), len(self.open), N_BINS), None
         if self._parent_sums is not None:
             table, half = found.as_table(shape), len(self.open) // 2
             np.subtract(self._parent_sums, table[:, :, :half], out=table[:, :, half:])
@@ -141,20 +170,29 @@ class Sapling:
 
         room = self.limits.max_leaves - (len(self.tree) + 1) // 2
         after, gains, sums = self._best_splits(found, room)
-        feature_no, slots = np.divmod(found.cells[after] >> BIN_BITS, len(self.open))
-        children = self._leaves(len(self.tree), sums.reshape(2, -1))
-        tree = Tree(*map(np.concatenate, zip(vars(self.tree).values(), vars(children).values())))
-        parents, pairs = self.open[slots], children.children[:, 0].reshape(-1, 2)
-        tree.feature[parents], tree.gain[parents], tree.children[parents] = self.features[feature_no], gains, pairs
-        tree.threshold[parents] = (found.cells[after] + found.cells[after + 1]) // 2 % N_BINS
-        self.tree, self.open, self._parent_sums = tree, pairs[:0, 0], None
-
-        if 0 < len(pairs) < room and self.depth != self.limits.max_depth:
-            if children.cover.sum() > _ROWS_WORTH_SUBTRACTING * pairs.size:
-                self.open = np.where(sums[0, :, :1] <= sums[0, :, 1:], pairs, pairs[:, ::-1]).T.ravel()
-                self._parent_sums = (found.as_table(shape) if table is None else table).take(slots, axis=2)
-            else:
-                self.open = pairs[sums[0] >= max(self.limits.min_split, 2 * self.limits.min_leaf)]
+        # The threshold goes halfway to the next occupied bin.
+        feature_no, slots, bins = np.unravel_index((found.cells[after] + found.cells[after + 1]) // 2, shape)
+        pairs = self._split(self.open[slots], self.features[feature_no], bins, gains, sums)
+
+        weights, self._parent_sums = sums[0], None
+        if not 0 < len(pairs) < room or self.depth == self.limits.max_depth:
+            self.open = self.open[:0]
+        elif weights.mean() > _ROWS_WORTH_SUBTRACTING:
+            smaller_first = np.where(weights[:, :1] <= weights[:, 1:], pairs, pairs[:, ::-1])
+            self.open = smaller_first.T.ravel()
+            self._parent_sums = (found.as_table(shape) if table is None else table).take(slots, axis=2)
+        else:
+            self.open = pairs[weights >= max(self.limits.min_split, 2 * self.limits.min_leaf)]
+
+    def _split(
+        self, nodes: np.ndarray, features: np.ndarray, bins: np.ndarray, gains: np.ndarray, sums: np.ndarray
+    ) -> np.ndarray:
+        """Give each of the nodes two leaves with the given sums, and return the pairs of their numbers."""
+        leaves = self._leaves(len(self.tree), sums.reshape(2, -1))
+        self.tree = tree = Tree(*map(np.concatenate, zip(vars(self.tree).values(), vars(leaves).values())))
+        tree.feature[nodes], tree.threshold[nodes], tree.gain[nodes] = features, bins, gains
+        tree.children[nodes] = leaves.children[:, 0].reshape(-1, 2)
+        return tree.children[nodes]
 
     def _best_splits(self, found: Histogram, room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For up to ``room`` nodes: the cell to split after, the gain, and weight and amount on both sides.

@@ -6,8 +6,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import product
 
+from afterflight.models.adaptive import AdaptiveBoosting
 from afterflight.models.base import Recipe
-from afterflight.models.ensembles import AdaptiveBoosting, Boosting, Forest
+from afterflight.models.boosting import Boosting
+from afterflight.models.forests import Forest
 from afterflight.models.linear import BayesianRidge, ElasticNet, LeastSquares, Ridge
 from afterflight.models.neighbors import Neighbors
 from afterflight.models.robust import Huber, SupportVector
@@ -21,7 +23,7 @@ RECIPES: Mapping[str, Recipe] = {
     "extra_trees": Forest(bootstrap=False, random_thresholds=True),
     "gradient_boosting": Boosting(),
     "adaptive_boosting": AdaptiveBoosting(),
-    "regularized_boosting": Boosting(max_depth=6, learning_rate=0.3, leaf_penalty=1.0, min_leaf=5),
+    "regularized_boosting": Boosting(max_depth=6, learning_rate=0.3, leaf_penalty=30.0, min_leaf=20),
     "leaf_limited_boosting": Boosting(max_depth=None, max_leaves=31, min_leaf=20),
     "slow_boosting": Boosting(max_depth=6, learning_rate=0.05, leaf_penalty=3.0),
     "support_vector": SupportVector(),

@@ -50,18 +50,20 @@ class Tree:
             yield nodes
             nodes = self.children[nodes].ravel()
 
-    def descend(self, columns: np.ndarray, nodes: np.ndarray, levels: int) -> np.ndarray:
-        """Move rows, given as one array of values per feature, some levels down from their nodes."""
-        n_rows = columns.shape[1]
-        starts, rows = np.maximum(self.feature, 0) * np.intp(n_rows), np.arange(n_rows)
+    def descend(self, columns: np.ndarray, rows: np.ndarray, nodes: np.ndarray | None, levels: int) -> np.ndarray:
+        """Move some rows of one array of values per feature down from their nodes, or from the root."""
+        if nodes is None:
+            nodes = np.zeros(1 if levels else len(rows), dtype=np.intp)
+        values, starts = columns.ravel(), np.maximum(self.feature, 0) * np.intp(columns.shape[1])
         for _ in range(levels):
-            goes_right = pick(columns.ravel(), pick(starts, nodes) + rows) > pick(self.threshold, nodes)
+            goes_right = pick(values, pick(starts, nodes) + rows) > pick(self.threshold, nodes)
             nodes = pick(self.children.ravel(), nodes + nodes + goes_right)
         return nodes
 
-    def leaves(self, columns: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches."""
-        return self.descend(columns, np.zeros(columns.shape[1], dtype=np.intp), sum(1 for _ in self.splits_by_level()))
+    def leaves(self, columns: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+        """The leaf that each row, or each of the given rows, reaches."""
+        depth = sum(1 for _ in self.splits_by_level())
+        return self.descend(columns, np.arange(columns.shape[1]) if rows is None else rows, None, depth)
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
         """The value of the leaf that each row reaches."""

@@ -17,7 +17,7 @@ from afterflight.plans.joins import attach
 from afterflight.plans.staging import materialize
 
 POSITION = "_position"
-SERIES = f"PARTITION BY _series ORDER BY {POSITION}"
+SERIES = f"PARTITION BY _stretch, _keys ORDER BY {POSITION}"
 STRETCH_ROWS = 4096
 
 # monotonically_increasing_id() keeps the row's number within its partition in this many low bits.
@@ -64,9 +64,9 @@ def look_back(rows: DataFrame, expressions: Mapping[str, str], reach: int, keys:
     length = max(STRETCH_ROWS, reach)
     lends = f"{POSITION} % {length} >= {length - reach}"
     copies = rows.selectExpr("*", f"explode(IF({lends}, array(0, 1), array(0))) AS _borrowed")
-    series = ", ".join([f"{POSITION} div {length} + _borrowed", *map(quoted, keys)])
-    windowed = extend(extend(copies, {"_series": f"struct({series})"}), expressions)
-    return windowed.where("_borrowed = 0").drop("_borrowed", "_series", POSITION)
+    series = {"_stretch": f"{POSITION} div {length} + _borrowed", "_keys": f"struct({', '.join(map(quoted, keys))})"}
+    windowed = extend(extend(copies, series), expressions)
+    return windowed.where("_borrowed = 0").drop("_borrowed", POSITION, *series)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: str, count: int = 1, rank_as: str = "") -> DataFrame:

@@ -51,7 +51,9 @@ class Block:
 
     def within(self, parts: Collection[int]) -> np.ndarray:
         """Which rows belong to the given parts."""
-        return np.isin(self.parts, list(parts), kind="table")
+        wanted = np.zeros(max(parts, default=0) + 2, dtype=bool)
+        wanted[list(parts)] = True
+        return wanted.take(self.parts, mode="clip")
 
     def binned(self, edges: Sequence[np.ndarray]) -> Block:
         """The block with each feature value replaced by the number of its edges that lie below it."""

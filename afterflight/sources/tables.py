@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from afterflight.operators.rows import complete_rows, with_finite_numbers
@@ -44,18 +46,25 @@ def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_finite_numbers(read_table(spark, data_dir, DELIVERY))
 
 
-def distinct_lines(spark: SparkSession, data_dir: str, *columns: str, complete: tuple[str, ...] = ()) -> DataFrame:
+def _needed_lines(spark: SparkSession, data_dir: str, columns: Sequence[str], complete: Sequence[str]) -> DataFrame:
+    lines = complete_rows(read_table(spark, data_dir, DELIVERY), complete)
+    return with_finite_numbers(lines.selectExpr(*dict.fromkeys((ROW_ID, *columns, *complete))))
+
+
+def distinct_lines(spark: SparkSession, data_dir: str, *columns: str, complete: Sequence[str] = ()) -> DataFrame:
     """The id, ``columns`` and ``complete`` columns of each line that has all of the latter, once per line.
 
     Copies of a line agree in every column, so only the needed columns and rows enter the shuffle, and copies are
     merged before it.
     """
-    lines = complete_rows(read_table(spark, data_dir, DELIVERY), complete)
-    return with_finite_numbers(lines.selectExpr(*dict.fromkeys((ROW_ID, *columns, *complete)))).distinct()
+    return _needed_lines(spark, data_dir, columns, complete).distinct()
 
 
 def forecast_pairs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Each finite forecast beside the ``actual`` conversions and further columns of the line it was made for."""
+    """Each finite forecast beside the ``actual`` conversions and further columns of the line it was made for.
+
+    The lines lose their copies by id, so the join reuses that partitioning and they are shuffled only once.
+    """
     forecasts = complete_rows(read_table(spark, data_dir, "conversion_forecasts"), ["prediction"]).distinct()
-    lines = distinct_lines(spark, data_dir, *columns, complete=("conversions",))
+    lines = _needed_lines(spark, data_dir, columns, ["conversions"]).dropDuplicates([ROW_ID])
     return forecasts.join(lines.withColumnRenamed("conversions", "actual"), ROW_ID)

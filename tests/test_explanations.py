@@ -11,7 +11,7 @@ import pytest
 from afterflight.functions.media import media_ratios
 from afterflight.models import explain
 from afterflight.models.data import TrainingTable
-from afterflight.models.ensembles import Forest
+from afterflight.models.forests import Forest
 from afterflight.models.linear import LinearModel
 from afterflight.models.stored import Scorer
 from afterflight.models.training import fit

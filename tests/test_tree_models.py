@@ -9,9 +9,11 @@ import pytest
 
 from afterflight.functions.sql import extend
 from afterflight.models import trees
+from afterflight.models.adaptive import AdaptiveBoosting
+from afterflight.models.boosting import Boosting
 from afterflight.models.comparison import compare_models, train_model
 from afterflight.models.data import TrainingGroup, TrainingTable
-from afterflight.models.ensembles import AdaptiveBoosting, Boosting, Forest
+from afterflight.models.forests import Forest
 from afterflight.models.neighbors import Neighbors
 from afterflight.models.registry import RECIPES, grid_of, recipe_for
 from afterflight.models.stored import load_model, save_model
@@ -141,6 +143,21 @@ def test_many_blocks_give_the_same_trees_as_one(table, monkeypatch, fetched_byte
     assert [found.mse for found in in_one[1]] == pytest.approx([found.mse for found in in_many[1]])
 
 
+def test_losing_every_cached_block_between_passes_changes_nothing(spark, table, monkeypatch):
+    one_pass = passes._one_pass
+
+    def after_a_loss(blocks, active):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return one_pass(blocks, active)
+
+    [undisturbed] = fit(table, [Boosting(5, 1)])
+    for name, value in {"BLOCK_ROWS": 60, "CHECKPOINT_EVERY": 3, "_one_pass": after_a_loss}.items():
+        monkeypatch.setattr(passes, name, value)
+    [disturbed] = fit(table.with_features(table.features), [Boosting(5, 1)])
+    assert [tree.as_sql("abc") for tree in disturbed.trees] == [tree.as_sql("abc") for tree in undisturbed.trees]
+
+
 @pytest.mark.parametrize("recipe", [Boosting(5), Forest(20), AdaptiveBoosting(3), recipe_for("huber"), Neighbors()])
 def test_a_loaded_model_predicts_the_same(spark, table, tmp_path, recipe):
     [model] = fit(table, [recipe])
