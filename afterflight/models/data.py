@@ -12,6 +12,7 @@ from afterflight.models.base import Parts, TrainingData
 from afterflight.models.growth import bin_edges
 from afterflight.operators.rows import complete_rows
 from afterflight.operators.sampling import N_FOLDS, SEED, TEST_SHARE, SplitRules, drawn_share, lot, split_rules
+from afterflight.operators.selection import CORRELATION_LIMIT, is_distinct
 from afterflight.plans.moments import Moments, as_matrix, doubles, moments_by_part
 from afterflight.plans.passes import Block, Learner, RowBlocks, run_on_block
 from afterflight.plans.staging import materialize
@@ -50,14 +51,22 @@ class TrainingTable(TrainingData):
         test_share: float = TEST_SHARE,
         n_folds: int = N_FOLDS,
         seed: int = SEED,
+        gappy: Sequence[str] | None = None,
     ) -> TrainingTable:
-        """The complete rows of a table, stored once and divided into test rows and folds."""
-        rows = materialize(complete_rows(df, [*features, target]))
+        """The complete rows of a table, stored once and divided into test rows and folds.
+
+        ``gappy`` names the only columns that can lack a value, if that is known, and saves checking the others.
+        """
+        rows = materialize(complete_rows(df, [*features, target] if gappy is None else gappy))
         return cls(rows, features, target, split_rules(rows, test_share, n_folds, seed), n_folds, seed)
 
-    def with_features(self, features: Sequence[str]) -> TrainingTable:
-        """The same rows and splits with some of the features."""
-        return TrainingTable(self.rows, features, self.target, self.rules, self.n_folds, self.seed)
+    def without_repeated_features(self, limit: float = CORRELATION_LIMIT) -> TrainingTable:
+        """Drop the features that correlate beyond ``limit`` with an earlier one; this takes no scan of its own."""
+        kept = np.flatnonzero(is_distinct(self.moments(self.everything).correlation[:-1, :-1], limit))
+        features = [self.features[i] for i in kept]
+        narrower = TrainingTable(self.rows, features, self.target, self.rules, self.n_folds, self.seed)
+        narrower.part_moments = {part: found.only([*kept, -1]) for part, found in self.part_moments.items()}
+        return narrower
 
     @cached_property
     def n_rows(self) -> int:

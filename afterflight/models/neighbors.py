@@ -11,7 +11,7 @@ from afterflight.functions.sql import all_of, array, extend, is_finite, quoted,
 from afterflight.models.base import PREDICTION, Model, Parts, Recipe, Split, Work
 from afterflight.models.data import TrainingTable
 from afterflight.plans.joins import attach
-from afterflight.plans.nearest import nearest_neighbors
+from afterflight.plans.nearest import POINT_HASH, POINT_KEYS, nearest_neighbors
 from afterflight.schema import ROW_ID
 
 WEIGHTINGS = ("uniform", "distance")
@@ -35,7 +35,8 @@ def with_neighbors(
     rows = extend(df, {"point": f"IF({all_of(map(is_finite, values))}, {point}, NULL)"})
     examples = known.selectExpr(f"{point} AS point", f"bigint({ROW_ID}) AS id", f"double({quoted(target)}) AS value")
     found = nearest_neighbors(rows.where("point IS NOT NULL"), examples, k, metric, reach)
-    return extend(attach(rows, found, ["point"]), {"neighbors": "coalesce(neighbors, array())"}).drop("point")
+    answered = attach(extend(rows, POINT_HASH), extend(found, POINT_HASH), POINT_KEYS)
+    return extend(answered, {"neighbors": "coalesce(neighbors, array())"}).drop(*POINT_KEYS)
 
 
 def with_other_neighbors(

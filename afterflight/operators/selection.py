@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -45,16 +45,21 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return small_table(df.sparkSession, rows, "feature_a string, feature_b string, n_rows bigint, correlation double")
 
 
-def strongest_earlier_correlation(matrix: np.ndarray) -> np.ndarray:
+def _strongest_earlier(matrix: np.ndarray) -> np.ndarray:
     """For each feature its largest absolute correlation with one before it, NaN if none is defined."""
     earlier = np.tri(len(matrix), k=-1, dtype=bool)
     return np.fmax.reduce(np.where(earlier, np.abs(matrix), np.nan), axis=1)
 
 
+def is_distinct(matrix: np.ndarray, limit: float = CORRELATION_LIMIT) -> np.ndarray:
+    """Given a correlation matrix, which features correlate beyond ``limit`` with no earlier one."""
+    return ~(_strongest_earlier(matrix) > limit)
+
+
 def select_by_correlation(df: DataFrame, features: Sequence[str], limit: float = CORRELATION_LIMIT) -> Selection:
     """Drop each feature that correlates beyond ``limit`` with an earlier one, whether that one stays or not."""
-    strongest = strongest_earlier_correlation(pair_moments(df, features).correlation)
-    rows = [(name, i + 1, _defined(strongest[i]), not strongest[i] > limit) for i, name in enumerate(features)]
+    matrix = pair_moments(df, features).correlation
+    rows = list(zip(features, count(1), map(_defined, _strongest_earlier(matrix)), is_distinct(matrix, limit).tolist()))
     kept = [name for name, *_, is_kept in rows if is_kept]
     schema = "feature string, feature_no int, max_abs_correlation double, is_kept boolean"
     return Selection(df.drop(*set(features) - set(kept)), kept, small_table(df.sparkSession, rows, schema))

@@ -51,6 +51,16 @@ class Moments:
         ranges = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
         return Moments(count, *ranges, self.mean + gap * (other.count / count), self.scatter + other.scatter + between)
 
+    def only(self, columns: Sequence[int]) -> Moments:
+        """The moments of some of the columns."""
+        vectors = (values.take(columns) for values in (self.low, self.high, self.mean))
+        return Moments(self.count, *vectors, self.scatter[np.ix_(columns, columns)])
+
+    @property
+    def correlation(self) -> np.ndarray:
+        """Pearson's coefficients, NaN where a column is constant."""
+        return _correlation(self.scatter, self.scatter.diagonal()[:, None])
+
     @property
     def uncentred(self) -> np.ndarray:
         """The plain sums of products."""
@@ -98,8 +108,12 @@ class PairMoments:
     @property
     def correlation(self) -> np.ndarray:
         """Pearson's coefficients, NaN where a column is constant on the rows of the pair."""
-        spread = np.sqrt(self.squares) * np.sqrt(self.squares.T)
-        return np.divide(self.products, spread, out=np.full_like(spread, np.nan), where=spread > 0).clip(-1, 1)
+        return _correlation(self.products, self.squares)
+
+
+def _correlation(products: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    spread = np.sqrt(squares) * np.sqrt(squares.T)
+    return np.divide(products, spread, out=np.full_like(spread, np.nan), where=spread > 0).clip(-1, 1)
 
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:

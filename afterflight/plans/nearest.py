@@ -30,6 +30,11 @@ MAX_CELL_POINTS = 500_000
 MAX_CELLS = 2**16
 _LEAF_POINTS = 16
 _POINTS_AT_ONCE = 2048
+_WHOLE = "1"
+
+# Sorting by a hash of the point first spares Spark from comparing arrays, which is several times slower.
+POINT_HASH = {"point_hash": "xxhash64(point)"}
+POINT_KEYS = (*POINT_HASH, "point")
 
 _PLACED = "point array<double>, id bigint, value double, cell int"
 _VISITS = "point array<double>, radius double, cell int"
@@ -111,7 +116,7 @@ def nearest_neighbors(
     if metric not in METRICS:
         raise ValueError(f"Unknown metric {metric!r}; choose from {', '.join(METRICS)}")
     spark, search = known.sparkSession, _Search(k, metric, reach)
-    known = materialize(first_per_key(known.select("point", "id", "value"), ["point"], "id", k))
+    known = materialize(first_per_key(extend(known, POINT_HASH), POINT_KEYS, "id", k).select("point", "id", "value"))
     n_known = known.count()
     if not n_known:
         return small_table(spark, [], _ANSWERS)
@@ -121,7 +126,9 @@ def nearest_neighbors(
     shards = _pieces(placed)
 
     at_home = points.select("point").distinct().mapInArrow(partial(_visit_home, cells), _VISITS)
-    answers = _closest(_answer(at_home, placed, shards, search), k)
+    answers = _answer(at_home, placed, shards, search)
+    if shards != _WHOLE:
+        answers = _closest(answers, k)
     if cells.value.count == 1:
         return answers
     answers = materialize(answers)
@@ -169,7 +176,7 @@ def _pieces(rows: DataFrame) -> str:
     """An expression for the number of pieces that a row's cell has to be cut into to fit a task."""
     crowded = dict(rows.groupBy("cell").count().where(f"count > {MAX_CELL_POINTS}").collect())
     counts = (str(math.ceil(crowded.get(cell, 1) / MAX_CELL_POINTS)) for cell in range(max(crowded, default=0) + 1))
-    return f"coalesce(get({array(counts)}, cell), 1)"
+    return f"coalesce(get({array(counts)}, cell), 1)" if crowded else _WHOLE
 
 
 def _answer(visits: DataFrame, placed: DataFrame, shards: str, search: _Search) -> DataFrame:
@@ -184,7 +191,8 @@ def _answer(visits: DataFrame, placed: DataFrame, shards: str, search: _Search)
 
 
 def _closest(answers: DataFrame, k: int) -> DataFrame:
-    return summarize(answers, ["point"], {"neighbors": f"slice(sort_array(flatten(collect_list(neighbors))), 1, {k})"})
+    merged = {"neighbors": f"slice(sort_array(flatten(collect_list(neighbors))), 1, {k})"}
+    return summarize(extend(answers, POINT_HASH), POINT_KEYS, merged).drop(*POINT_HASH)
 
 
 def _search_cell(visitors: pa.Table, hosts: pa.Table, search: _Search) -> pa.Table:

@@ -63,8 +63,9 @@ def distinct_lines(spark: SparkSession, data_dir: str, *columns: str, complete:
 def forecast_pairs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each finite forecast beside the ``actual`` conversions and further columns of the line it was made for.
 
-    The lines lose their copies by id, so the join reuses that partitioning and they are shuffled only once.
+    Both sides grow with the data, so neither is broadcast. The lines lose their copies by id, which lets the join
+    reuse that partitioning instead of shuffling them again.
     """
     forecasts = complete_rows(read_table(spark, data_dir, "conversion_forecasts"), ["prediction"]).distinct()
     lines = _needed_lines(spark, data_dir, columns, ["conversions"]).dropDuplicates([ROW_ID])
-    return forecasts.join(lines.withColumnRenamed("conversions", "actual"), ROW_ID)
+    return forecasts.join(lines.withColumnRenamed("conversions", "actual").hint("merge"), ROW_ID)

@@ -41,6 +41,11 @@ def table(spark):
     return TrainingTable.divided(sample_campaigns(spark, 400), ("clicks", "engagements", "cost"), "conversions")
 
 
+def _anew(table):
+    """The same rows and splits, with nothing yet computed from them."""
+    return TrainingTable(table.rows, table.features, table.target, table.rules)
+
+
 def _training_rows(group):
     trains = group.block.within(group.holdout.train)
     return group.block.features[:, trains], group.block.target[trains]
@@ -136,8 +141,7 @@ def test_many_blocks_give_the_same_trees_as_one(table, monkeypatch, fetched_byte
     for name, value in {"BLOCK_ROWS": 60, "FAN_IN": 2, "CHECKPOINT_EVERY": 2, "LEARNERS_PER_PASS": 6}.items():
         monkeypatch.setattr(passes, name, value)
     monkeypatch.setattr(passes, "FETCHED_BYTES", fetched_bytes)
-    anew = table.with_features(table.features)
-    in_many = fit_and_validate(anew, recipes, table.holdout.train, table.ordered_folds[:1])
+    in_many = fit_and_validate(_anew(table), recipes, table.holdout.train, table.ordered_folds[:1])
     for ours, theirs in zip(in_one[0], in_many[0]):
         assert [tree.as_sql("abc") for tree in ours.trees] == [tree.as_sql("abc") for tree in theirs.trees]
     assert [found.mse for found in in_one[1]] == pytest.approx([found.mse for found in in_many[1]])
@@ -154,7 +158,7 @@ def test_losing_every_cached_block_between_passes_changes_nothing(spark, table,
     [undisturbed] = fit(table, [Boosting(5, 1)])
     for name, value in {"BLOCK_ROWS": 60, "CHECKPOINT_EVERY": 3, "_one_pass": after_a_loss}.items():
         monkeypatch.setattr(passes, name, value)
-    [disturbed] = fit(table.with_features(table.features), [Boosting(5, 1)])
+    [disturbed] = fit(_anew(table), [Boosting(5, 1)])
     assert [tree.as_sql("abc") for tree in disturbed.trees] == [tree.as_sql("abc") for tree in undisturbed.trees]
 
 
@@ -275,7 +279,7 @@ def test_a_cancelled_job_is_not_mistaken_for_a_failing_model(spark, table):
     context.setJobGroup("unwanted", "cancelled before it starts")
     try:
         with pytest.raises(Exception, match="SPARK_JOB_CANCELLED") as raised:
-            compare_models(table.with_features(table.features), ["linear", "ridge"])
+            compare_models(_anew(table), ["linear", "ridge"])
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert not isinstance(raised.value, ValueError)
