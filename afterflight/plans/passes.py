@@ -101,46 +101,45 @@ def run_on_block(block: Block, learner: Learner) -> list:
 
 
 class RowBlocks:
-    """A table of lot, part, target and feature columns, cut into blocks for learners to pass over."""
+    """A table of lot, part, target and feature columns, cut into blocks for learners to pass over.
+
+    Given ``edges``, the features are binned to one byte each.
+    """
 
     def __init__(self, rows: DataFrame, n_rows: int, edges: Sequence[np.ndarray] | None = None) -> None:
+        ship_package(rows.sparkSession)
+        shared_folder(rows.sparkSession)
         self._context = rows.sparkSession.sparkContext
-        self._rows = rows
-        self._edges = edges
-        self._block_rows = min(BLOCK_ROWS, BLOCK_VALUES // len(rows.columns))
-        self._fits_one_block = n_rows <= self._block_rows
+        block_rows = min(BLOCK_ROWS, BLOCK_VALUES // len(rows.columns))
+        self._packed = rows.mapInArrow(partial(_pack, block_rows, edges), "block binary")
+        self._can_broadcast = edges is not None and n_rows <= block_rows
 
     def run(self, learners: Sequence[Learner]) -> list[list]:
         """Run the learners to their ends and return the products of each.
 
-        A table counted to fit one block has no sums to merge. That block is broadcast and the learners are spread
-        over the tasks instead, with the same results and without a job per step.
+        Learners and rows meet as the sides of a join do. Normally the learners go to the rows. Binned rows that are
+        counted to fit one block, some ten megabytes at most, are broadcast instead and the learners are partitioned:
+        the results are the same, and trees are spared thousands of tiny jobs.
         """
-        ship_package(self._rows.sparkSession)
-        if not self._fits_one_block:
-            shared_folder(self._rows.sparkSession)
-            packed = self._rows.mapInArrow(partial(_pack, self._block_rows, self._edges), "block binary")
-            return _run_in_passes(packed.rdd.map(lambda row: (pickle.loads(row.block), {})), learners)
+        if not self._can_broadcast:
+            return _run_in_passes(self._packed.rdd.map(lambda row: (pickle.loads(row.block), {})), learners)
         block = self._only_block
         spread = self._context.parallelize(learners, min(len(learners), 16 * self._context.defaultParallelism))
         return spread.map(lambda learner: run_on_block(block.value, learner)).collect()
 
     @cached_property
     def _only_block(self) -> Broadcast:
-        return self._context.broadcast(_as_block(self._rows.toArrow(), self._edges))
-
-
-def _as_block(rows: pa.Table, edges: Sequence[np.ndarray] | None) -> Block:
-    lots, parts, target = (column.to_numpy() for column in rows.columns[:3])
-    block = Block(lots.view(np.uint64), parts, target, as_matrix(rows.columns[3:]).T)
-    return block if edges is None else block.binned(edges)
+        pieces = [vars(pickle.loads(row.block)).values() for row in self._packed.collect()]
+        return self._context.broadcast(Block(*(np.concatenate(arrays, axis=-1) for arrays in zip(*pieces))))
 
 
 def _pack(
     limit: int, edges: Sequence[np.ndarray] | None, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for rows in _in_tables_of(limit, batches):
-        yield pa.record_batch({"block": [pickle.dumps(_as_block(rows, edges))]})
+        lots, parts, target = (column.to_numpy() for column in rows.columns[:3])
+        block = Block(lots.view(np.uint64), parts, target, as_matrix(rows.columns[3:]).T)
+        yield pa.record_batch({"block": [pickle.dumps(block if edges is None else block.binned(edges))]})
 
 
 def _in_tables_of(limit: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import io
+import uuid
 import weakref
 import zipfile
 from pathlib import Path
 
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
-from afterflight.plans.staging import new_folder
-from afterflight.sources.folders import qualified, write_bytes
-
 _PACKAGE = Path(__file__).parent.parent
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -20,15 +17,14 @@ _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 def ship_package(spark: SparkSession) -> None:
     """Send the package to the executors, once per application. Every step that runs Python in tasks calls this.
 
-    A package that was itself imported from an archive came with ``--py-files`` and is there already.
+    The archive joins the files that Spark itself serves to every new executor for as long as the application lives.
+    A package that was imported from an archive came with ``--py-files`` and is among them already.
     """
     if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    path = Path(SparkFiles.getRootDirectory(), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(path, "w") as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{new_folder(spark, _PACKAGE.name)}.zip"
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(qualified(spark, path))
+    spark.sparkContext.addPyFile(path.as_uri())
     _supplied.add(spark.sparkContext)

@@ -17,7 +17,10 @@ BATCH_ID = "_batch_id"
 
 
 def arriving_files(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of the Parquet files that land in a folder."""
+    """A stream of the Parquet files that land in a folder.
+
+    ``files_per_batch`` bounds a batch, and with it the rows that copies of one line can send to a single task.
+    """
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 

@@ -126,7 +126,7 @@ def _support_vector_lower_bound(x, y, intercept, weights):
     return multipliers @ y - 0.1 * np.abs(multipliers).sum() - ((x.T @ multipliers) ** 2).sum() / 2
 
 
-@pytest.mark.parametrize("block_rows", [passes.BLOCK_ROWS, 50])
+@pytest.mark.parametrize("block_rows", [passes.BLOCK_ROWS, 5])
 def test_robust_fits_reach_their_minima(spark, odd_dir, xy, monkeypatch, block_rows):
     monkeypatch.setattr(passes, "BLOCK_ROWS", block_rows)
     huber = linear_models.huber_regression_fit(spark, odd_dir).first()

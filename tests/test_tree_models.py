@@ -18,7 +18,7 @@ from afterflight.models.neighbors import Neighbors
 from afterflight.models.registry import RECIPES, grid_of, recipe_for
 from afterflight.models.stored import load_model, save_model
 from afterflight.models.training import fit, fit_and_validate
-from afterflight.models.tuning import adaptive_search, best_trial, random_search, tune
+from afterflight.models.tuning import adaptive_search, best_trial, random_search, try_recipes, tune
 from afterflight.plans import passes
 from afterflight.queries import tree_models
 from afterflight.schema import MODEL_INPUTS
@@ -264,6 +264,12 @@ def test_searches_repeat_and_stay_in_their_ranges(group):
         tune(group, "ridge", "luck")
 
 
+@pytest.mark.parametrize("name", ["huber", "support_vector", "bayesian_ridge"])
+def test_a_tuned_model_validates_no_worse_than_its_default(group, name):
+    tuned, default = try_recipes(group, [tune(group, name), recipe_for(name)], group.tuning_folds)
+    assert tuned.recipe in grid_of(name) and tuned.cv_mse <= default.cv_mse
+
+
 def test_a_failing_model_is_skipped(table, monkeypatch):
     monkeypatch.setitem(RECIPES, "broken", Neighbors(metric="vibes"))
     found = compare_models(table, ["lasso", "broken", "unheard_of", "linear"])
