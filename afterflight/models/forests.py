@@ -15,7 +15,8 @@ from afterflight.models.trees import Tree, TreeEnsemble, pick
 from afterflight.operators.sampling import SEED
 from afterflight.plans.passes import Block
 
-TREES_PER_BATCH = 10
+# More trees at a time would save passes, but all histograms of a batch are merged in one task.
+TREES_PER_BATCH = 2
 # How often a row is in a bootstrap sample follows the Poisson distribution with mean 1; these are its quantiles.
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
 _BOOTSTRAP_COUNTS = _POISSON_STEPS.searchsorted((np.arange(4096) + 0.5) / 4096).astype(float)

@@ -39,7 +39,12 @@ def uniform_draws(keys: np.ndarray, *purpose: int) -> np.ndarray:
     return (mixed >> 11).view(np.int64) * 2.0**-53
 
 
-@dataclass(frozen=True)
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    narrow = values.astype(np.min_scalar_type(int(values.max(initial=0))))
+    return narrow if np.array_equal(narrow, values) else values
+
+
+@dataclass
 class Histogram:
     """The numbers of the occupied cells in ascending order, and two rows of ``sums``: their weights and amounts."""
 
@@ -52,6 +57,14 @@ class Histogram:
         cells = (flat[0] > 0).nonzero()[0]
         return cls(cells, pick(flat, cells))
 
+    def __getstate__(self) -> tuple:
+        """Travel in narrow types: the gaps between cells are small, and weights are mostly small whole numbers."""
+        return _narrowed(np.diff(self.cells, prepend=0)), _narrowed(self.sums[0]), self.sums[1]
+
+    def __setstate__(self, state: tuple) -> None:
+        gaps, *sums = state
+        self.cells, self.sums = gaps.cumsum(dtype=np.intp), np.array(sums, dtype=float)
+
     def as_table(self, shape: tuple[int, ...]) -> np.ndarray:
         """The sums of all cells, occupied or not."""
         table = np.zeros((2, *shape))

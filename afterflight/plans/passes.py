@@ -37,7 +37,9 @@ FAN_IN = 64
 CHECKPOINT_EVERY = 25
 # Partial sums that are known to be smaller than this in all are fetched rather than shuffled once more.
 FETCHED_BYTES = 16 * 1024 * 1024
-_BLOCKS_AT_ONCE = 16
+# Learners whose sums could together exceed this in a task are served by separate jobs.
+TASK_BYTES = 384 * 1024 * 1024
+_BLOCKS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,9 @@ class RowBlocks:
         shared_folder(rows.sparkSession)
         self._context = rows.sparkSession.sparkContext
         block_rows = min(BLOCK_ROWS, BLOCK_VALUES // len(rows.columns))
-        self._packed = rows.mapInArrow(partial(_pack, block_rows, edges), "block binary")
+        # A task's sums are as large for few rows as for many, so tasks get many rows once all cores are busy.
+        tasks = max(self._context.defaultParallelism, math.ceil(n_rows / (_BLOCKS_PER_TASK * block_rows)))
+        self._packed = rows.coalesce(tasks).mapInArrow(partial(_pack, block_rows, edges), "block binary")
         self._can_broadcast = edges is not None and n_rows <= block_rows
 
     def run(self, learners: Sequence[Learner]) -> list[list]:
@@ -167,7 +171,7 @@ def _run_in_passes(blocks: RDD, learners: Sequence[Learner]) -> list[list]:
                 generation += 1
                 if generation % CHECKPOINT_EVERY == 0:
                     cached[-1].checkpoint()
-            steps = _one_pass(cached[-1], active)
+            steps = [step for group in _affordable_groups(active) for step in _one_pass(cached[-1], group)]
             active = {number: learner for number, learner, _ in steps if not learner.done}
             for number, _, finished in steps:
                 products[number] += finished
@@ -179,6 +183,17 @@ def _run_in_passes(blocks: RDD, learners: Sequence[Learner]) -> list[list]:
     return products
 
 
+def _affordable_groups(active: dict[int, Learner]) -> Iterator[dict[int, Learner]]:
+    group, size = {}, 0
+    for number, learner in active.items():
+        if group and size + learner.sums_bytes > TASK_BYTES:
+            yield group
+            group, size = {}, 0
+        group[number] = learner
+        size += learner.sums_bytes
+    yield group
+
+
 def _carry(active: dict[int, Learner], element: tuple[Block, dict]) -> tuple[Block, dict]:
     block, carried = element
     return block, {
@@ -188,8 +203,8 @@ def _carry(active: dict[int, Learner], element: tuple[Block, dict]) -> tuple[Blo
 
 
 def _measure(active: dict[int, Learner], partition: int, elements: Iterable[tuple[Block, dict]]) -> Iterator[tuple]:
-    """Go learner by learner over a few blocks at a time, so that a task holds only one learner's sums at once."""
-    for some in batched(elements, _BLOCKS_AT_ONCE):
+    """Sum for each learner over a bounded number of blocks at a time."""
+    for some in batched(elements, _BLOCKS_PER_TASK):
         for number, learner in active.items():
             sums = (learner.measure(block, carried.get(number), {}) for block, carried in some)
             yield (number, partition), reduce(operator.add, sums)
@@ -215,5 +230,12 @@ def _one_pass(blocks: RDD, active: dict[int, Learner]) -> list[tuple[int, Learne
         tasks = max(width, min(len(active), blocks.context.defaultParallelism))
         sums = sums.map(lambda item: ((item[0][0], item[0][1] // FAN_IN), item[1])).reduceByKey(operator.add, tasks)
         if width == 1:
-            return sums.map(partial(_advance, active)).collect()
-    return [_advance(active, item) for item in _by_learner(sums.mapPartitions(_by_learner).collect())]
+            return _fetch(sums.map(partial(_advance, active)))
+    return [_advance(active, item) for item in _by_learner(_fetch(sums.mapPartitions(_by_learner)))]
+
+
+def _fetch(results: RDD) -> list:
+    """Collect the results of a pass and release its shuffle files, which would otherwise pile up over many passes."""
+    found = results.collect()
+    results.cleanShuffleDependencies()
+    return found

@@ -114,13 +114,13 @@ def test_scenarios_equal_changing_a_copy_of_the_lines(spark, odd_dir, value_of,
     lines = usable_lines(odd_dir, *MODEL_INPUTS)
     baseline = value_of(lines).sum()
     expected = [("Baseline", True, "Current Performance", len(lines), baseline, 0.0)]
-    for name, _, condition, action, feature, factor in sql_rows(odd_dir, "SELECT * FROM what_if_scenarios"):
+    for name, note, condition, action, feature, factor in sql_rows(odd_dir, "SELECT * FROM what_if_scenarios"):
         matches, action = (lines.eval(condition), action) if condition and action else (True, "scale")
         changed = lines[~matches] if action == "drop" else lines
-        if action == "scale" and feature in MODEL_INPUTS and math.isfinite(factor):
+        if action == "scale" and feature in MODEL_INPUTS and factor is not None and math.isfinite(factor):
             changed = lines.assign(**{feature: lines[feature] * np.where(matches, factor, 1)})
         total = value_of(changed).sum()
-        expected.append((name, False, "", len(changed), total, 100 * (total / baseline - 1)))
+        expected.append((name, False, note or "", len(changed), total, 100 * (total / baseline - 1)))
     assert_same_rows(rows_of(stored_models.what_if_scenario_scoring(spark, odd_dir)), expected)
 
 
