@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Stream batches, folds and repeated questions reuse far more plan shapes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark deletes a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams remember every id they have seen, which is more than a heap should hold.

@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch / 'derby.log'}",
         "spark.sql.shuffle.partitions": "3",
         # Tiny tables would otherwise end up in one partition and hide mistakes at partition borders.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -11,6 +11,7 @@ import pytest
 
 from afterflight.__main__ import main
 from afterflight.jobs.analysis import AnalysisSettings, analyse
+from afterflight.jobs.ingest import UploadStore
 from afterflight.jobs.scheduled import JobConfig, notices, run_job
 from afterflight.jobs.tracking import RunStore, track_analyses
 from afterflight.models.registry import DEFAULT_MODELS
@@ -21,8 +22,10 @@ from afterflight.queries import analyses
 from afterflight.queries.common_sql import CALENDAR, RATIOS
 from afterflight.queries.quality import CLEAN_DROP_INCOMPLETE_SQL
 from afterflight.schema import DIMENSIONS
+from afterflight.sources.files import load_table
 from afterflight.sources.lasting import LastingTable
 from afterflight.sources.synthetic import sample_campaigns
+from afterflight.sources.tables import DELIVERY, distinct_lines, table_path
 from tests.support import rows_of, sql_frame
 
 
@@ -101,3 +104,15 @@ def test_tracked_runs_add_up_and_their_models_predict_the_same(spark, tmp_path):
     scorer = Scorer.load(spark, f"{store.artifact_folder(finished.run_id)}/model")
     scored = scorer.score(holdout(lines).where("is_test"))
     assert regression_scores(scored, 0, actual="conversions").first().rmse == pytest.approx(finished.metrics["rmse"])
+
+
+def test_the_commands_for_uploads_and_streams(spark, odd_dir, tmp_path):
+    uploads = table_path(odd_dir, "uploaded_files")
+    main(["uploads", uploads, str(tmp_path / "analyses")])
+    assert load_table(spark, str(tmp_path / "analyses" / "answers.csv")).count() == spark.read.parquet(uploads).count()
+
+    main(["ingest", uploads, str(tmp_path / "store")])
+    assert not UploadStore(spark, str(tmp_path / "store")).quarantine.read().where("record_no = 0").isEmpty()
+
+    main(["stream", table_path(odd_dir, DELIVERY), str(tmp_path / "features"), "--table", "features"])
+    assert spark.read.parquet(str(tmp_path / "features" / "table")).count() == distinct_lines(spark, odd_dir).count()
