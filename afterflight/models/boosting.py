@@ -9,7 +9,7 @@ import numpy as np
 
 from afterflight.models.base import Model, Parts, Recipe, Split, TrainingData, Work
 from afterflight.models.ensembles import NO_TEST, Grower
-from afterflight.models.growth import MAX_LEAVES, Sample, Sapling, TreeLimits, uniform_draws, with_thresholds
+from afterflight.models.growth import Sample, Sapling, TreeLimits, uniform_draws, with_thresholds
 from afterflight.models.trees import Tree, TreeEnsemble, pick
 from afterflight.operators.sampling import SEED
 from afterflight.plans.passes import Block
@@ -61,7 +61,7 @@ class Boosting(Recipe):
     learning_rate: float = 0.1
     subsample: float = 1.0
     feature_share: float = 1.0
-    max_leaves: int = MAX_LEAVES
+    max_leaves: int | None = None
     min_leaf: int = 1
     leaf_penalty: float = 0.0
     seed: int = SEED

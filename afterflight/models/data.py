@@ -8,17 +8,18 @@ from functools import cached_property
 import numpy as np
 from pyspark.sql import DataFrame
 
+from afterflight.functions.sql import extend, number, quoted, stacked, summarize
 from afterflight.models.base import Parts, TrainingData
 from afterflight.models.growth import bin_edges
 from afterflight.operators.rows import complete_rows
-from afterflight.operators.sampling import N_FOLDS, SEED, TEST_SHARE, SplitRules, drawn_share, lot, split_rules
+from afterflight.operators.sampling import N_FOLDS, SEED, TEST_SHARE, SplitRules, lot, split_rules
 from afterflight.operators.selection import CORRELATION_LIMIT, is_distinct
 from afterflight.plans.moments import Moments, as_matrix, doubles, moments_by_part
 from afterflight.plans.passes import Block, Learner, RowBlocks, run_on_block
 from afterflight.plans.staging import materialize
 
-# About this many training rows decide where trees may split; all rows decide where they do.
-THRESHOLD_SAMPLE = 50_000
+# Thresholds are chosen among the largest values of steps this fine: so many for each doubling of a feature.
+STEPS_PER_DOUBLING = 256
 
 
 class TrainingTable(TrainingData):
@@ -82,9 +83,18 @@ class TrainingTable(TrainingData):
 
     @cached_property
     def edges(self) -> list[np.ndarray]:
-        drawn = drawn_share(THRESHOLD_SAMPLE / max(self.n_rows, 1), self.seed + 1)
-        sample = self.rows.where(f"{drawn} AND {self.is_in(self.holdout.train)}").selectExpr(*doubles(self.features))
-        return [bin_edges(values) for values in as_matrix(sample.toArrow().columns).T]
+        """Quantiles of all training rows. Counting them in fixed steps gives the same under any layout."""
+        found = self.moments(self.holdout.train)
+        origins = np.clip(0, found.low, found.high)
+        cells = stacked(
+            {"feature": str(i), "value": f"double({quoted(name)})", "origin": number(origin)}
+            for i, (name, origin) in enumerate(zip(self.features, origins))
+        )
+        values = self.rows.where(self.is_in(self.holdout.train)).selectExpr(cells)
+        step = {"side": "sign(value - origin)", "step": f"floor({STEPS_PER_DOUBLING} * log2(abs(value - origin)))"}
+        steps = summarize(extend(values, step), ["feature", *step], {"top": "max(value)", "count": "count(*)"})
+        feature, tops, counts = as_matrix(steps.drop(*step).toArrow().sort_by("top").columns).T
+        return [bin_edges(tops[feature == i], counts[feature == i]) for i in range(len(self.features))]
 
     def _run_learners(self, learners: Sequence[Learner], binned: bool) -> list[list]:
         if binned not in self._blocks:
@@ -109,7 +119,8 @@ class TrainingGroup(TrainingData):
 
     @cached_property
     def edges(self) -> list[np.ndarray]:
-        return [bin_edges(values) for values in self.block.features[:, self.block.within(self.holdout.train)]]
+        columns = self.block.features[:, self.block.within(self.holdout.train)]
+        return [bin_edges(*np.unique(values, return_counts=True)) for values in columns]
 
     def _run_learners(self, learners: Sequence[Learner], binned: bool) -> list[list]:
         block = self.block.binned(self.edges) if binned else self.block

@@ -18,7 +18,7 @@ import numpy as np
 
 from afterflight.models.base import Parts, Split, TrainingData
 from afterflight.models.growth import Histogram, Sample, Sapling, TreeLimits
-from afterflight.models.trees import Tree
+from afterflight.models.trees import Tree, require_fitting_ensemble
 from afterflight.plans.moments import Moments
 from afterflight.plans.passes import Block, Learner
 
@@ -81,6 +81,7 @@ class Grower(Learner):
         self.split = split
         self.limits = limits
         self.sizes = sorted(set(sizes))
+        self.n_trees = self.sizes[0]
         self.seed = seed
         self.n_finished = 0
         self.batch: list[Sapling] = []
@@ -131,6 +132,7 @@ class Grower(Learner):
         self.fresh = []
         for sapling, histogram in zip(self._growing(), total.histograms):
             sapling.grow(histogram)
+            require_fitting_ensemble(len(sapling.tree) * self.n_trees)
         if not self._growing():
             self.fresh, self.n_finished = self.batch, self.n_finished + len(self.batch)
             self.batch = self._sow() if self.n_finished < self.sizes[-1] else []

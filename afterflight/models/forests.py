@@ -10,18 +10,25 @@ import numpy as np
 
 from afterflight.models.base import Model, Parts, Recipe, Split, TrainingData, Work
 from afterflight.models.ensembles import NO_TEST, Grower
-from afterflight.models.growth import Sample, Sapling, TreeLimits, uniform_draws, with_thresholds
+from afterflight.models.growth import CELL_BYTES, N_BINS, Sample, Sapling, TreeLimits, uniform_draws, with_thresholds
 from afterflight.models.trees import Tree, TreeEnsemble, pick
 from afterflight.operators.sampling import SEED
 from afterflight.plans.passes import Block
 
-# More trees at a time would save passes, but all histograms of a batch are merged in one task.
-TREES_PER_BATCH = 2
+# Trees that grow side by side share their passes, but all histograms of a batch are merged in one task.
+BATCH_BYTES = 64 * 1024 * 1024
+MAX_BATCH_TREES = 10
 # How often a row is in a bootstrap sample follows the Poisson distribution with mean 1; these are its quantiles.
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
 _BOOTSTRAP_COUNTS = _POISSON_STEPS.searchsorted((np.arange(4096) + 0.5) / 4096).astype(float)
 
 
+def _batch_size(data: TrainingData, parts: Parts, max_depth: int | None) -> int:
+    """A level's histogram has at most one cell per feature and row, and at most one per feature, node and bin."""
+    cells = min(data.moments(parts).count, N_BINS * 2 ** (max_depth - 1) if max_depth else math.inf)
+    return max(1, min(MAX_BATCH_TREES, BATCH_BYTES // (CELL_BYTES * cells * len(data.features))))
+
+
 class _ForestGrower(Grower):
     """Carries, for the test rows, the summed outputs of the trees under each way of stopping them early."""
 
@@ -37,12 +44,14 @@ class _ForestGrower(Grower):
             random_thresholds=recipe.random_thresholds,
         )
         super().__init__(data, split, limits, [numbers.stop] if numbers else [r.n_trees for r in recipes], recipe.seed)
+        self.n_trees = min(r.n_trees for r in recipes)
+        self.batch_size = _batch_size(data, split.train, limits.max_depth)
         self.bootstrap = recipe.bootstrap
         self.n_finished = numbers.start if numbers else 0
         self.batch = self._sow()
 
     def _sow(self) -> list[Sapling]:
-        end = min(self.n_finished + TREES_PER_BATCH, *(size for size in self.sizes if size > self.n_finished))
+        end = min(self.n_finished + self.batch_size, *(size for size in self.sizes if size > self.n_finished))
         return [Sapling(self.limits, np.arange(self.n_features), self.seed, i) for i in range(self.n_finished, end)]
 
     def _sample(self, block: Block, carried: np.ndarray | None, number: int) -> Sample:
@@ -90,8 +99,8 @@ class Forest(Recipe):
         return replace(self, n_trees=0, max_depth=None, min_split=0)
 
     def fitting(self, data: TrainingData, parts: Parts) -> Work[Model]:
-        numbers = range(self.n_trees)
-        batches = [numbers[first : first + TREES_PER_BATCH] for first in numbers[::TREES_PER_BATCH]]
+        numbers, size = range(self.n_trees), _batch_size(data, parts, self.max_depth)
+        batches = [numbers[first : first + size] for first in numbers[::size]]
         growers = [_ForestGrower(data, Split(parts, NO_TEST), [self], batch) for batch in batches]
 
         def finish(products: list[list[Tree]]) -> TreeEnsemble:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -11,24 +12,22 @@ from afterflight.models.trees import LEAF, Tree, pick
 
 BIN_BITS = 6
 N_BINS = 2**BIN_BITS
-# However many rows there are, a tree has to fit in memory and be sent to the tasks.
-MAX_LEAVES = 2**16
+CELL_BYTES = 24
 _CACHED_VALUES = 30_000
 _ROWS_WORTH_SUBTRACTING = 64
 _TRAVELLING_SUMS = 30_000
 _TINY = 1e-300
 
 
-def bin_edges(values: np.ndarray) -> np.ndarray:
-    """The thresholds that splits may use: all distinct values if there are few, else quantiles.
+def bin_edges(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The thresholds that splits may use among ascending, counted values: all if there are few, else quantiles.
 
     The quantiles lie closer together towards both ends, where skewed measures change fastest.
     """
-    distinct = np.unique(values)
-    if len(distinct) <= N_BINS:
-        return distinct[:-1]
+    if len(values) <= N_BINS:
+        return values[:-1]
     shares = (1 - np.cos(np.pi * np.arange(1, N_BINS) / N_BINS)) / 2
-    return np.unique(np.quantile(values, shares, method="lower"))
+    return np.unique(values[counts.cumsum().searchsorted(shares * (counts.sum() - 1), "right")])
 
 
 def uniform_draws(keys: np.ndarray, *purpose: int) -> np.ndarray:
@@ -85,7 +84,7 @@ class TreeLimits:
     """When a node may be split. Sizes are sums of row weights; ``leaf_penalty`` is added to each leaf's size."""
 
     max_depth: int | None = None
-    max_leaves: int = MAX_LEAVES
+    max_leaves: int | None = None
     min_split: float = 0
     min_leaf: float = 0
     leaf_penalty: float = 0
@@ -138,13 +137,13 @@ class Sapling:
 
     def __getstate__(self) -> dict:
         """Leave large parent sums behind: summing both siblings costs less than sending them to every task."""
-        light = self._parent_sums is None or self._parent_sums.size <= _TRAVELLING_SUMS
+        light = self._parent_sums is None or self._parent_sums.size <= min(_TRAVELLING_SUMS, self.tree.cover[0] / 8)
         return self.__dict__ if light else {**self.__dict__, "_parent_sums": None}
 
     @property
     def histogram_bytes(self) -> int:
         """The size of the next histogram if every cell were occupied."""
-        return 24 * len(self.features) * len(self.open) * N_BINS
+        return CELL_BYTES * len(self.features) * len(self.open) * N_BINS
 
     def histogram(self, sample: Sample) -> Histogram:
         """Sum the sample's weights and amounts by feature, then open node, then bin."""
@@ -181,7 +180,7 @@ class Sapling:
             self.tree = self._leaves(0, found.sums[:, found.cells < N_BINS].sum(axis=1, keepdims=True))
         self.depth += 1
 
-        room = self.limits.max_leaves - (len(self.tree) + 1) // 2
+        room = (self.limits.max_leaves or math.inf) - (len(self.tree) + 1) // 2
         after, gains, sums = self._best_splits(found, room)
         # The threshold goes halfway to the next occupied bin.
         feature_no, slots, bins = np.unravel_index((found.cells[after] + found.cells[after + 1]) // 2, shape)
@@ -207,7 +206,7 @@ class Sapling:
         tree.children[nodes] = leaves.children[:, 0].reshape(-1, 2)
         return tree.children[nodes]
 
-    def _best_splits(self, found: Histogram, room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _best_splits(self, found: Histogram, room: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For up to ``room`` nodes: the cell to split after, the gain, and weight and amount on both sides.
 
         A run is the cells of one feature at one node; a split sends a run up to and including a cell to the left.

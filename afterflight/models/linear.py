@@ -86,7 +86,7 @@ def _sparse_minimum(gram: np.ndarray, pull: np.ndarray, price: np.ndarray) -> np
         excess = np.where(signs == 0, np.abs(slope) - price, 0)
         joining = excess.argmax()
         if excess[joining] <= tolerance:
-            break
+            return weights
         signs[joining] = np.sign(slope[joining])
         while (active := np.flatnonzero(signs)).size:
             goal = np.linalg.solve(gram[active][:, active], (pull - price * signs)[active])
@@ -98,7 +98,7 @@ def _sparse_minimum(gram: np.ndarray, pull: np.ndarray, price: np.ndarray) -> np
             leaving = active[crossing][shares.argmin()]
             weights[active] += shares.min() * (goal - now)
             weights[leaving] = signs[leaving] = 0
-    return weights
+    raise ArithmeticError("The fit with an absolute penalty did not converge")
 
 
 class LinearRecipe(Recipe):
@@ -171,17 +171,20 @@ class BayesianRidge(_SolvedRecipe):
         """The precisions of the noise and of the coefficients once both have settled."""
         spectrum = np.linalg.eigvalsh(moments.scatter[:-1, :-1]).clip(min=0)
         noise, weight = moments.count / (moments.scatter[-1, -1] or 1), 1.0
+        # Measured from the best possible fit, the error is free of the rounding noise that would keep it from settling.
+        unpenalised = ridge_weights(moments, 0)
+        least_error = LinearModel.through_means((), moments, unpenalised).squared_error(moments)
         for _ in range(_MAX_EVIDENCE_STEPS):
             coefficients = ridge_weights(moments, weight / noise)
-            mix = np.append(coefficients, -1)
-            error = max(mix @ moments.scatter @ mix, 0)
+            shrinkage = unpenalised - coefficients
+            error = least_error + max(shrinkage @ moments.scatter[:-1, :-1] @ shrinkage, 0)
             determined = (noise * spectrum / (weight + noise * spectrum)).sum()
             before = noise, weight
             weight = (determined + 2 * self.weight_shape) / (coefficients @ coefficients + 2 * self.weight_rate)
             noise = (moments.count - determined + 2 * self.noise_shape) / (error + 2 * self.noise_rate)
             if all(math.isclose(old, new, rel_tol=1e-11) for old, new in zip(before, (noise, weight))):
-                break
-        return float(noise), float(weight)
+                return float(noise), float(weight)
+        raise ArithmeticError(f"The precisions did not converge in {_MAX_EVIDENCE_STEPS} steps")
 
     def solve(self, moments: Moments) -> np.ndarray:
         noise, weight = self.precisions(moments)

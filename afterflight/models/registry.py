@@ -10,9 +10,10 @@ from afterflight.models.adaptive import AdaptiveBoosting
 from afterflight.models.base import Recipe
 from afterflight.models.boosting import Boosting
 from afterflight.models.forests import Forest
+from afterflight.models.kernels import KernelSupportVector
 from afterflight.models.linear import BayesianRidge, ElasticNet, LeastSquares, Ridge
 from afterflight.models.neighbors import Neighbors
-from afterflight.models.robust import Huber, SupportVector
+from afterflight.models.robust import Huber
 
 RECIPES: Mapping[str, Recipe] = {
     "linear": LeastSquares(),
@@ -26,7 +27,7 @@ RECIPES: Mapping[str, Recipe] = {
     "regularized_boosting": Boosting(max_depth=6, learning_rate=0.3, leaf_penalty=30.0, min_leaf=20),
     "leaf_limited_boosting": Boosting(max_depth=None, max_leaves=31, min_leaf=20),
     "slow_boosting": Boosting(max_depth=6, learning_rate=0.05, leaf_penalty=3.0),
-    "support_vector": SupportVector(),
+    "support_vector": KernelSupportVector(kernel="linear"),
     "nearest_neighbors": Neighbors(),
     "huber": Huber(),
     "bayesian_ridge": BayesianRidge(),
@@ -61,13 +62,13 @@ GRIDS: Mapping[str, Mapping[str, Sequence]] = {
     "regularized_boosting": {**_BOOSTING_GRID, "subsample": _SHARES, "feature_share": _SHARES},
     "leaf_limited_boosting": {**_BOOSTING_GRID, "max_leaves": (31, 50, 70)},
     "slow_boosting": {**_BOOSTING_GRID, "max_depth": (4, 6, 8)},
-    "support_vector": {"c": (0.1, 1.0, 10.0, 100.0), "epsilon": (0.01, 0.1, 0.2)},
+    "support_vector": {"c": (0.1, 1.0, 10.0, 100.0), "epsilon": (0.01, 0.1, 0.2), "kernel": ("rbf", "linear")},
     "nearest_neighbors": {
+        "metric": ("euclidean", "manhattan"),
         "k": (3, 5, 7, 10, 15),
         "weighting": ("uniform", "distance"),
-        "metric": ("euclidean", "manhattan"),
     },
-    "huber": {"epsilon": (1.1, 1.35, 1.5, 2.0), "alpha": (0.0001, 0.001, 0.01, 0.1)},
+    "huber": {"alpha": (0.0001, 0.001, 0.01, 0.1), "epsilon": (1.1, 1.35, 1.5, 2.0)},
     "bayesian_ridge": {"noise_shape": _PRIORS, "noise_rate": _PRIORS, "weight_shape": _PRIORS, "weight_rate": _PRIORS},
 }
 

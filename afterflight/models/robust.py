@@ -96,7 +96,8 @@ class _Newton(Learner):
             self.softness *= self.softening
             self.stages += 1
             self.step = 0.0
-        self.done = self.done or self.passes >= _MAX_PASSES
+        if not self.done and self.passes >= _MAX_PASSES:
+            raise ArithmeticError(f"The robust fit did not converge in {_MAX_PASSES} passes")
         return [self] if self.done else []
 
     def line(self) -> tuple[float, tuple[float, ...]]:
@@ -142,7 +143,7 @@ class _HuberNewton(_Newton):
         return step / max(1, -step[-1] / (0.95 * self.point[-1]))
 
 
-class _SupportVectorNewton(_Newton):
+class SupportVectorNewton(_Newton):
     """Each hinge ``max(0, u)`` is softened to ``(u + sqrt(u^2 + softness^2)) / 2``; the objective is divided by C."""
 
     softening = 0.15
@@ -203,7 +204,7 @@ class SupportVector(LinearRecipe):
     epsilon: float = 0.1
 
     def fitting(self, data: TrainingData, parts: Parts) -> Work[Model]:
-        learner = _SupportVectorNewton(data.moments(parts), parts, self)
+        learner = SupportVectorNewton(data.moments(parts), parts, self)
         return Work([learner], lambda products: LinearModel(data.features, *products[0][0].line()))
 
     def objective(self, model: LinearModel, df: DataFrame, target: str) -> float:

@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterflight.functions.sql import extend, quoted, total
 from afterflight.models.base import PREDICTION, Model
+from afterflight.models.kernels import KernelModel
 from afterflight.models.linear import LinearModel
 from afterflight.models.neighbors import NeighborModel, Neighbors
-from afterflight.models.trees import LEAF, Tree, TreeEnsemble
+from afterflight.models.trees import LEAF, Tree, TreeEnsemble, require_fitting_ensemble
 from afterflight.operators.encoding import CODE_SUFFIX, Encoding
 from afterflight.plans.staging import collect_at_most
 from afterflight.sources.folders import read_json, write_json
 
 INTERCEPT = "intercept"
-MAX_STORED_NODES = 50_000_000
 
 
 def linear_model_from_table(weights: DataFrame, features: Sequence[str]) -> LinearModel:
@@ -30,8 +30,7 @@ def linear_model_from_table(weights: DataFrame, features: Sequence[str]) -> Line
 
 def trees_from_table(trees: DataFrame, features: Sequence[str]) -> list[Tree]:
     """Read a table with one ``tree_id`` and list of ``nodes`` per tree, after checking that it fits in memory."""
-    if trees.selectExpr(total("size(nodes)")).first()[0] > MAX_STORED_NODES:
-        raise ValueError(f"An ensemble may have at most {MAX_STORED_NODES} nodes")
+    require_fitting_ensemble(trees.selectExpr(total("size(nodes)")).first()[0])
     return [_tree_from_nodes(nodes.values, features) for nodes in trees.toArrow().sort_by("tree_id")["nodes"]]
 
 
@@ -74,6 +73,8 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
     """Write a model to a new folder, as JSON and Parquet only."""
     if isinstance(model, LinearModel):
         description = {"kind": "linear", "intercept": model.intercept, "coefficients": model.coefficients}
+    elif isinstance(model, KernelModel):
+        description = {"kind": "kernel", **asdict(model)}
     elif isinstance(model, TreeEnsemble):
         trees_as_table(spark, model).write.parquet(f"{folder}/trees")
         description = {"kind": "trees", "base": model.base, "votes": model.votes}
@@ -91,6 +92,8 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     features = tuple(saved["features"])
     if saved["kind"] == "linear":
         return LinearModel(features, saved["intercept"], tuple(saved["coefficients"]))
+    if saved["kind"] == "kernel":
+        return KernelModel(features, saved["gamma"], saved["landmarks"], saved["intercept"], saved["weights"])
     if saved["kind"] == "trees":
         trees = trees_from_table(spark.read.parquet(f"{folder}/trees"), features)
         return TreeEnsemble(features, trees, saved["base"], saved["votes"])

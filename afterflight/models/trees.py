@@ -17,6 +17,14 @@ from afterflight.plans.shipping import ship_package
 LEAF = -1
 # Up to this size an ensemble is scored as an SQL expression; beyond it the generated code would be too large.
 MAX_SQL_NODES = 1000
+# An ensemble is sent to every executor, at about fifty bytes a node.
+MAX_ENSEMBLE_NODES = 50_000_000
+
+
+def require_fitting_ensemble(n_nodes: int) -> None:
+    """Refuse an ensemble that is too large to hold in memory, rather than cut its trees back."""
+    if n_nodes > MAX_ENSEMBLE_NODES:
+        raise ValueError(f"An ensemble may have at most {MAX_ENSEMBLE_NODES} nodes; choose fewer or smaller trees")
 
 
 def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -94,6 +102,10 @@ class TreeEnsemble(Model):
     base: float = 0.0
     votes: Sequence[float] | None = None
 
+    @property
+    def n_nodes(self) -> int:
+        return sum(map(len, self.trees))
+
     def predict(self, columns: np.ndarray) -> np.ndarray:
         """Predictions for one array of values per feature."""
         columns = np.ascontiguousarray(columns)
@@ -104,13 +116,14 @@ class TreeEnsemble(Model):
 
     def score(self, df: DataFrame, output: str = PREDICTION) -> DataFrame:
         values = [f"double({quoted(name)})" for name in self.features]
-        if self.votes is None and sum(map(len, self.trees)) <= MAX_SQL_NODES:
+        if self.votes is None and self.n_nodes <= MAX_SQL_NODES:
             total = " + ".join([number(self.base), *(tree.as_sql(values) for tree in self.trees)])
             # Whole-stage code generation would put all trees into one method, too long for the JVM to compile.
             # With a higher-order function in the expression, Spark generates a method per tree instead.
             complete = f"forall({array(values)}, value -> {is_finite('value')})"
             return extend(df, {output: f"IF({complete}, {total}, NULL)"})
 
+        require_fitting_ensemble(self.n_nodes)
         ship_package(df.sparkSession)
         shared = df.sparkSession.sparkContext.broadcast(self)
 

@@ -3,7 +3,8 @@
 A learner asks for sums over all rows, such as a gradient or a histogram, takes a step, and asks again. One Spark
 pass serves many learners: tasks sum over their own cached blocks of rows, the sums are merged by learner in a
 shuffle, and each learner takes its step where its total arrives. A search over settings and folds therefore scans
-the data about as often as a single fit does.
+the data about as often as a single fit does. The rows are divided into stripes, one per task. Cores that no stripe
+needs get a copy of one, and the learners are dealt into as many teams as there are copies.
 
 This is the one place that keeps an RDD: the blocks are numpy arrays that carry per-row state from pass to pass.
 """
@@ -16,13 +17,13 @@ import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 from itertools import batched, islice
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from afterflight.plans.moments import as_matrix
@@ -30,16 +31,16 @@ from afterflight.plans.shipping import ship_package
 from afterflight.plans.staging import shared_folder
 
 # A block holds at most this many rows and this many values.
-BLOCK_ROWS = 250_000
+BLOCK_ROWS = 100_000
 BLOCK_VALUES = 8_000_000
-LEARNERS_PER_PASS = 64
 FAN_IN = 64
-CHECKPOINT_EVERY = 25
+CHECKPOINT_EVERY = 20
 # Partial sums that are known to be smaller than this in all are fetched rather than shuffled once more.
 FETCHED_BYTES = 16 * 1024 * 1024
-# Learners whose sums could together exceed this in a task are served by separate jobs.
+# Bounds both the sums that a task holds in one job and the per-row state that it carries for its learners.
 TASK_BYTES = 384 * 1024 * 1024
-_BLOCKS_PER_TASK = 8
+_STATE_BYTES_PER_ROW = 8
+_BLOCKS_PER_TASK = 20
 
 
 @dataclass(frozen=True)
@@ -102,6 +103,31 @@ def run_on_block(block: Block, learner: Learner) -> list:
     return products
 
 
+class _Sealed(NamedTuple):
+    """A learner on its way between passes, with what has to be known of it without unpacking it."""
+
+    content: bytes
+    sums_bytes: int
+    has_news: bool
+
+    @classmethod
+    def of(cls, learner: Learner) -> _Sealed:
+        return cls(pickle.dumps(learner), learner.sums_bytes, learner.has_news)
+
+    def opened(self) -> Learner:
+        return pickle.loads(self.content)
+
+
+class _Layout(NamedTuple):
+    """Each team has a partition for every stripe. A learner's number decides its team."""
+
+    stripes: int
+    teams: int
+
+    def served_by(self, partition: int, numbers: Iterable[int]) -> list[int]:
+        return [number for number in numbers if number % self.teams == partition // self.stripes]
+
+
 class RowBlocks:
     """A table of lot, part, target and feature columns, cut into blocks for learners to pass over.
 
@@ -111,30 +137,20 @@ class RowBlocks:
     def __init__(self, rows: DataFrame, n_rows: int, edges: Sequence[np.ndarray] | None = None) -> None:
         ship_package(rows.sparkSession)
         shared_folder(rows.sparkSession)
-        self._context = rows.sparkSession.sparkContext
+        self._context, self._n_rows = rows.sparkSession.sparkContext, max(n_rows, 1)
         block_rows = min(BLOCK_ROWS, BLOCK_VALUES // len(rows.columns))
-        # A task's sums are as large for few rows as for many, so tasks get many rows once all cores are busy.
-        tasks = max(self._context.defaultParallelism, math.ceil(n_rows / (_BLOCKS_PER_TASK * block_rows)))
-        self._packed = rows.coalesce(tasks).mapInArrow(partial(_pack, block_rows, edges), "block binary")
-        self._can_broadcast = edges is not None and n_rows <= block_rows
+        n_blocks = math.ceil(self._n_rows / block_rows)
+        # A task's sums are as large for few rows as for many, so it gets a block, and more once all cores are busy.
+        stripes = max(min(n_blocks, self._context.defaultParallelism), math.ceil(n_blocks / _BLOCKS_PER_TASK))
+        self._packed = rows.coalesce(stripes).mapInArrow(partial(_pack, block_rows, edges), "block binary")
 
     def run(self, learners: Sequence[Learner]) -> list[list]:
-        """Run the learners to their ends and return the products of each.
-
-        Learners and rows meet as the sides of a join do. Normally the learners go to the rows. Binned rows that are
-        counted to fit one block, some ten megabytes at most, are broadcast instead and the learners are partitioned:
-        the results are the same, and trees are spared thousands of tiny jobs.
-        """
-        if not self._can_broadcast:
-            return _run_in_passes(self._packed.rdd.map(lambda row: (pickle.loads(row.block), {})), learners)
-        block = self._only_block
-        spread = self._context.parallelize(learners, min(len(learners), 16 * self._context.defaultParallelism))
-        return spread.map(lambda learner: run_on_block(block.value, learner)).collect()
-
-    @cached_property
-    def _only_block(self) -> Broadcast:
-        pieces = [vars(pickle.loads(row.block)).values() for row in self._packed.collect()]
-        return self._context.broadcast(Block(*(np.concatenate(arrays, axis=-1) for arrays in zip(*pieces))))
+        """Run the learners to their ends and return the products of each."""
+        blocks = self._packed.rdd.map(lambda row: (pickle.loads(row.block), {}))
+        stripes = blocks.getNumPartitions()
+        layout = _Layout(stripes, max(1, min(len(learners), self._context.defaultParallelism // stripes)))
+        team_size = max(1, TASK_BYTES * stripes // (_STATE_BYTES_PER_ROW * self._n_rows))
+        return _run_in_passes(self._context.union([blocks] * layout.teams), layout, learners, team_size * layout.teams)
 
 
 def _pack(
@@ -158,21 +174,23 @@ def _in_tables_of(limit: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         yield pa.Table.from_batches(waiting)
 
 
-def _run_in_passes(blocks: RDD, learners: Sequence[Learner]) -> list[list]:
-    """Each element of ``blocks`` pairs a block with the state that each active learner carries for it."""
+def _run_in_passes(blocks: RDD, layout: _Layout, learners: Sequence[Learner], at_once: int) -> list[list]:
+    """Each element of ``blocks`` pairs a block with the state that each active learner of its team carries for it."""
     products: list[list] = [[] for _ in learners]
-    waiting = enumerate(learners)
-    active: dict[int, Learner] = {}
+    waiting = enumerate(map(_Sealed.of, learners))
+    active: dict[int, _Sealed] = {}
     cached, generation = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], 0
     try:
-        while active := active | dict(islice(waiting, LEARNERS_PER_PASS - len(active))):
-            if any(learner.has_news for learner in active.values()):
-                cached.append(cached[-1].map(partial(_carry, active)).persist(StorageLevel.MEMORY_AND_DISK))
-                generation += 1
+        while active := active | dict(islice(waiting, at_once - len(active))):
+            if news := {number: sealed for number, sealed in active.items() if sealed.has_news}:
+                carried = cached[-1].mapPartitionsWithIndex(partial(_carry, layout, list(active), news))
+                cached.append(carried.persist(StorageLevel.MEMORY_AND_DISK))
                 if generation % CHECKPOINT_EVERY == 0:
                     cached[-1].checkpoint()
-            steps = [step for group in _affordable_groups(active) for step in _one_pass(cached[-1], group)]
-            active = {number: learner for number, learner, _ in steps if not learner.done}
+                generation += 1
+            groups = _affordable_groups(active, TASK_BYTES * layout.teams)
+            steps = [step for group in groups for step in _one_pass(cached[-1], layout, group)]
+            active = {number: sealed for number, sealed, _ in sorted(steps, key=operator.itemgetter(0)) if sealed}
             for number, _, finished in steps:
                 products[number] += finished
             if len(cached) > 1:
@@ -183,31 +201,35 @@ def _run_in_passes(blocks: RDD, learners: Sequence[Learner]) -> list[list]:
     return products
 
 
-def _affordable_groups(active: dict[int, Learner]) -> Iterator[dict[int, Learner]]:
+def _affordable_groups(active: dict[int, _Sealed], budget: int) -> Iterator[dict[int, _Sealed]]:
     group, size = {}, 0
-    for number, learner in active.items():
-        if group and size + learner.sums_bytes > TASK_BYTES:
+    for number, sealed in active.items():
+        if group and size + sealed.sums_bytes > budget:
             yield group
             group, size = {}, 0
-        group[number] = learner
-        size += learner.sums_bytes
+        group[number] = sealed
+        size += sealed.sums_bytes
     yield group
 
 
-def _carry(active: dict[int, Learner], element: tuple[Block, dict]) -> tuple[Block, dict]:
-    block, carried = element
-    return block, {
-        number: learner.carry(block, carried.get(number), {}) if learner.has_news else carried.get(number)
-        for number, learner in active.items()
-    }
+def _carry(
+    layout: _Layout, active: list[int], news: dict[int, _Sealed], partition: int, elements: Iterable[tuple[Block, dict]]
+) -> Iterator[tuple[Block, dict]]:
+    learners = {number: news[number].opened() for number in layout.served_by(partition, news)}
+    for block, carried in elements:
+        renewed = {number: learner.carry(block, carried.get(number), {}) for number, learner in learners.items()}
+        yield block, {number: carried[number] for number in active if number in carried} | renewed
 
 
-def _measure(active: dict[int, Learner], partition: int, elements: Iterable[tuple[Block, dict]]) -> Iterator[tuple]:
+def _measure(
+    layout: _Layout, active: dict[int, _Sealed], partition: int, elements: Iterable[tuple[Block, dict]]
+) -> Iterator[tuple]:
     """Sum for each learner over a bounded number of blocks at a time."""
-    for some in batched(elements, _BLOCKS_PER_TASK):
-        for number, learner in active.items():
+    for some in batched(elements, 2 * _BLOCKS_PER_TASK):
+        for number in layout.served_by(partition, active):
+            learner = active[number].opened()
             sums = (learner.measure(block, carried.get(number), {}) for block, carried in some)
-            yield (number, partition), reduce(operator.add, sums)
+            yield (number, partition % layout.stripes), reduce(operator.add, sums)
 
 
 def _by_learner(sums: Iterable[tuple]) -> Iterable[tuple]:
@@ -217,21 +239,23 @@ def _by_learner(sums: Iterable[tuple]) -> Iterable[tuple]:
     return totals.items()
 
 
-def _advance(active: dict[int, Learner], item: tuple) -> tuple[int, Learner, list]:
+def _advance(active: dict[int, _Sealed], item: tuple) -> tuple[int, _Sealed | None, list]:
     (number, _), total = item
-    return number, active[number], active[number].advance(total)
+    learner = active[number].opened()
+    finished = learner.advance(total)
+    return number, None if learner.done else _Sealed.of(learner), finished
 
 
-def _one_pass(blocks: RDD, active: dict[int, Learner]) -> list[tuple[int, Learner, list]]:
-    """Merge each learner's sums up a tree, in which no task receives more than ``FAN_IN`` partitions' worth."""
-    sums, width = blocks.mapPartitionsWithIndex(partial(_measure, active)), blocks.getNumPartitions()
-    while width > FAN_IN or width * sum(learner.sums_bytes for learner in active.values()) > FETCHED_BYTES:
+def _one_pass(blocks: RDD, layout: _Layout, active: dict[int, _Sealed]) -> list[tuple[int, _Sealed | None, list]]:
+    """Merge each learner's sums up a tree, in which no task receives more than ``FAN_IN`` stripes' worth."""
+    sums, width = blocks.mapPartitionsWithIndex(partial(_measure, layout, active)), layout.stripes
+    while width > 1:
+        if width <= FAN_IN and width * sum(sealed.sums_bytes for sealed in active.values()) <= FETCHED_BYTES:
+            return [_advance(active, item) for item in _by_learner(_fetch(sums.mapPartitions(_by_learner)))]
         width = math.ceil(width / FAN_IN)
         tasks = max(width, min(len(active), blocks.context.defaultParallelism))
         sums = sums.map(lambda item: ((item[0][0], item[0][1] // FAN_IN), item[1])).reduceByKey(operator.add, tasks)
-        if width == 1:
-            return _fetch(sums.map(partial(_advance, active)))
-    return [_advance(active, item) for item in _by_learner(_fetch(sums.mapPartitions(_by_learner)))]
+    return _fetch(sums.map(partial(_advance, active)))
 
 
 def _fetch(results: RDD) -> list:

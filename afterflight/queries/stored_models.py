@@ -81,6 +81,12 @@ def tree_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.shapley_values(lines, stored_ensemble(spark, data_dir)).drop(*MODEL_INPUTS)
 
 
+def tree_shapley_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prediction of the stored ensemble as steps from its base value, largest contribution first."""
+    lines = distinct_lines(spark, data_dir, complete=MODEL_INPUTS)
+    return explain.shapley_waterfall(explain.shapley_values(lines, stored_ensemble(spark, data_dir)), MODEL_INPUTS)
+
+
 def shapley_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of both stored models ranked by their mean absolute Shapley value over all lines."""
     lines = materialize(distinct_lines(spark, data_dir, complete=MODEL_INPUTS))

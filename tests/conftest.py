@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import pytest
 
+from afterflight.models.registry import GRIDS, RANGES, RECIPES
 from afterflight.session import build_session
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
@@ -29,14 +31,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +59,14 @@ def empty_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))
     write_empty_tables(folder)
     return folder
+
+
+@pytest.fixture
+def few_trees(monkeypatch):
+    """Ensembles of a few trees, for tests of how searches are put together: every level of a tree is a Spark job."""
+    for name, recipe in RECIPES.items():
+        if hasattr(recipe, "n_trees"):
+            monkeypatch.setitem(RECIPES, name, replace(recipe, n_trees=3))
+            monkeypatch.setitem(GRIDS, name, {**GRIDS[name], "n_trees": (1, 2, 3)})
+    for name, ranges in RANGES.items():
+        monkeypatch.setitem(RANGES, name, {**ranges, "n_trees": (1, 2)})

@@ -53,6 +53,17 @@ def test_tree_shapley_values_equal_the_enumeration_of_all_subsets(spark, odd_dir
     assert_same_rows(rows_of(stored_models.tree_shapley_values(spark, odd_dir)), expected)
 
 
+def test_the_tree_waterfall_steps_from_the_base_value_to_the_prediction(spark, odd_dir, value_of):
+    lines, expected = usable_lines(odd_dir, *MODEL_INPUTS), []
+    contributions = np.transpose(list(_by_enumeration(value_of, lines).values()))
+    for line, base, values in zip(lines.itertuples(), value_of(lines, ()), contributions):
+        steps = sorted(zip(MODEL_INPUTS, values), key=lambda step: (-round(abs(step[1]), 9), step[0]))
+        totals = base + np.cumsum([value for _, value in steps])
+        for number, ((name, value), total) in enumerate(zip(steps, totals), start=1):
+            expected.append((line.row_id, name, float(getattr(line, name)), value, base, number, total))
+    assert_same_rows(rows_of(stored_models.tree_shapley_waterfall(spark, odd_dir)), expected)
+
+
 def test_shapley_importance_ranks_mean_absolute_values(spark, odd_dir, value_of):
     lines, weights = usable_lines(odd_dir, *MODEL_INPUTS), dict(sql_rows(odd_dir, "SELECT * FROM model_weights"))
     linear = {name: weights[name] * (lines[name] - lines[name].mean()) for name in MODEL_INPUTS}

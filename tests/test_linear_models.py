@@ -8,8 +8,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from afterflight.models import linear, robust
 from afterflight.models.data import TrainingGroup
-from afterflight.models.linear import ElasticNet, LeastSquares
+from afterflight.models.linear import BayesianRidge, ElasticNet, LeastSquares
 from afterflight.models.robust import Huber, SupportVector
 from afterflight.models.training import fit
 from afterflight.plans import passes
@@ -161,6 +162,51 @@ def test_robust_fits_of_a_constant_target(recipe, n_rows):
     assert (model.intercept, *model.coefficients) == pytest.approx((4, 0, 0), abs=1e-6)
 
 
+@pytest.mark.parametrize("recipe", [Huber(), SupportVector(), BayesianRidge()])
+def test_a_fit_that_has_not_converged_is_an_error(xy, monkeypatch, recipe):
+    monkeypatch.setattr(robust, "_MAX_PASSES", 2)
+    monkeypatch.setattr(linear, "_MAX_EVIDENCE_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit(_group(*xy), [recipe])
+
+
+def _exact_kernel_predictions(x, y, unseen, c, epsilon):
+    """Support-vector regression on the whole kernel matrix, by optimising the worst pair of multipliers in turn."""
+    kernel = np.exp(-((np.vstack([x, unseen])[:, None] - x) ** 2).sum(axis=2) / (x.shape[1] * x.var()))
+    multipliers, errors = np.zeros(len(y)), y.copy()
+    while True:
+        gains = np.where(multipliers < c, errors - np.where(multipliers < 0, -epsilon, epsilon), -np.inf)
+        losses = np.where(multipliers > -c, errors - np.where(multipliers > 0, epsilon, -epsilon), np.inf)
+        up, down = gains.argmax(), losses.argmin()
+        if gains[up] - losses[down] < 1e-3:
+            return kernel[len(y) :] @ multipliers + (gains[up] + losses[down]) / 2
+        rooms = (-own if own < 0 else c - own for own in (multipliers[up], -multipliers[down]))
+        step = min((gains[up] - losses[down]) / max(2 - 2 * kernel[up, down], 1e-12), *rooms)
+        multipliers[[up, down]] += step, -step
+        errors -= step * (kernel[up] - kernel[down])
+
+
+def test_the_robust_grid(spark, small_dir):
+    found = linear_models.robust_grid_search(spark, small_dir).toPandas()
+    assert found.groupby("model").size().to_dict() == {"bayesian_ridge": 81, "huber": 16, "svr": 24}
+    assert set(found.index[found.is_best]) == set(found.groupby("model").cv_mse.idxmin())
+    lines, found = usable_lines(small_dir, *MODEL_INPUTS, "conversions"), found.set_index(["model", "candidate"])
+    x, y = lines[list(LINEAR_FEATURES)].to_numpy(float), lines.conversions.to_numpy()
+
+    def validated(predict):
+        folds = np.array_split(np.arange(len(y)), 5)
+        return np.mean([np.mean((predict(np.delete(x, f, 0), np.delete(y, f), x[f]) - y[f]) ** 2) for f in folds])
+
+    alone = {("huber", 8): Huber(2.0, 0.001), ("svr", 10): SupportVector(), ("bayesian_ridge", 1): BayesianRidge()}
+    for key, recipe in alone.items():
+        expected = validated(lambda x, y, unseen: fit(_group(x, y), [recipe])[0].predict(unseen.T))
+        assert found.cv_mse[key] == pytest.approx(expected, rel=1e-4)
+    for candidate, setting in {1: (0.1, 0.01), 15: (10, 0.1), 23: (100, 0.2)}.items():
+        assert tuple(found.loc["svr", candidate][["c", "epsilon", "kernel"]]) == (*setting, "rbf")
+        expected = validated(lambda *rows: _exact_kernel_predictions(*rows, *setting))
+        assert found.cv_mse["svr", candidate] == pytest.approx(expected, rel=0.03)
+
+
 def test_cross_validation_equals_refitting_each_fold(spark, odd_dir, xy):
     expected = []
     for name, setting in {"linear": (0, 0), "ridge": (1, 0), "lasso": (1, 1), "elasticnet": (1, 0.5)}.items():
@@ -228,6 +274,7 @@ def test_a_saved_model_scores_restatements(spark, odd_dir):
     linear_models.huber_regression_fit,
     linear_models.cross_validated_scores,
     linear_models.penalty_grid_search,
+    linear_models.robust_grid_search,
     linear_models.per_campaign_ridge_models,
     linear_models.saved_model_batch_scoring,
 ])

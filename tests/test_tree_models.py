@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -14,12 +15,13 @@ from afterflight.models.boosting import Boosting
 from afterflight.models.comparison import compare_models, train_model
 from afterflight.models.data import TrainingGroup, TrainingTable
 from afterflight.models.forests import Forest
+from afterflight.models.kernels import KernelSupportVector
 from afterflight.models.neighbors import Neighbors
-from afterflight.models.registry import RECIPES, grid_of, recipe_for
+from afterflight.models.registry import RANGES, RECIPES, grid_of, recipe_for
 from afterflight.models.stored import load_model, save_model
 from afterflight.models.training import fit, fit_and_validate
-from afterflight.models.tuning import adaptive_search, best_trial, random_search, try_recipes, tune
-from afterflight.plans import passes
+from afterflight.models.tuning import adaptive_search, best_trial, random_search, run_searches, try_recipes, tune
+from afterflight.plans import nearest, passes
 from afterflight.queries import tree_models
 from afterflight.schema import MODEL_INPUTS
 from afterflight.sources.synthetic import sample_campaigns
@@ -100,6 +102,26 @@ def test_trees_respect_their_limits(group):
     assert np.median(np.abs(deep.predict(x) - y)) < 1e-8
 
 
+def test_a_tree_grows_as_deep_as_it_is_told_or_is_refused(monkeypatch):
+    rows = np.arange(2**17)
+    x = np.array([rows >> 12, rows >> 6 & 63, rows & 63], dtype=float)
+    data = TrainingGroup(passes.Block(rows.astype(np.uint64), np.full(len(rows), 5), rows - 2.0**16, x), "abc")
+    [model] = fit(data, [Forest(1, None, bootstrap=False)])
+    assert (model.trees[0].feature == trees.LEAF).sum() == len(rows)
+    monkeypatch.setattr(trees, "MAX_ENSEMBLE_NODES", 1000)
+    with pytest.raises(ValueError, match="at most 1000 nodes"):
+        fit(data, [Forest(10, None)])
+
+
+def test_thresholds_are_quantiles_of_all_training_rows_under_any_layout(table):
+    values = table.rows.where(table.is_in(table.holdout.train)).select(*table.features).toPandas()
+    shuffled = TrainingTable(table.rows.repartition(5), table.features, table.target, table.rules)
+    shares = (1 - np.cos(np.pi * np.arange(1, 64) / 64)) / 2
+    for name, edges, again in zip(table.features, table.edges, shuffled.edges):
+        exact = np.quantile(values[name], shares, method="lower")
+        assert list(edges) == list(again) and edges[edges.searchsorted(exact)] == pytest.approx(exact, rel=0.003)
+
+
 @pytest.mark.parametrize("recipe", [Forest(12), Forest(12, bootstrap=False, random_thresholds=True)])
 def test_the_trees_of_a_forest_differ(group, recipe):
     [model] = fit(group, [recipe])
@@ -138,7 +160,7 @@ def test_many_blocks_give_the_same_trees_as_one(table, monkeypatch, fetched_byte
     forests = [Forest(2, 3), Forest(2, 3, random_thresholds=True)]
     recipes = [*forests, Boosting(3, 2, subsample=0.8), AdaptiveBoosting(2, 2)]
     in_one = fit_and_validate(table, recipes, table.holdout.train, table.ordered_folds[:1])
-    for name, value in {"BLOCK_ROWS": 60, "FAN_IN": 2, "CHECKPOINT_EVERY": 2, "LEARNERS_PER_PASS": 6}.items():
+    for name, value in {"BLOCK_ROWS": 60, "FAN_IN": 2, "CHECKPOINT_EVERY": 2, "_STATE_BYTES_PER_ROW": 600_000}.items():
         monkeypatch.setattr(passes, name, value)
     monkeypatch.setattr(passes, "FETCHED_BYTES", fetched_bytes)
     in_many = fit_and_validate(_anew(table), recipes, table.holdout.train, table.ordered_folds[:1])
@@ -150,10 +172,10 @@ def test_many_blocks_give_the_same_trees_as_one(table, monkeypatch, fetched_byte
 def test_losing_every_cached_block_between_passes_changes_nothing(spark, table, monkeypatch):
     one_pass = passes._one_pass
 
-    def after_a_loss(blocks, active):
+    def after_a_loss(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        return one_pass(blocks, active)
+        return one_pass(*arguments)
 
     [undisturbed] = fit(table, [Boosting(5, 1)])
     for name, value in {"BLOCK_ROWS": 60, "CHECKPOINT_EVERY": 3, "_one_pass": after_a_loss}.items():
@@ -162,7 +184,9 @@ def test_losing_every_cached_block_between_passes_changes_nothing(spark, table,
     assert [tree.as_sql("abc") for tree in disturbed.trees] == [tree.as_sql("abc") for tree in undisturbed.trees]
 
 
-@pytest.mark.parametrize("recipe", [Boosting(5), Forest(20), AdaptiveBoosting(3), recipe_for("huber"), Neighbors()])
+@pytest.mark.parametrize(
+    "recipe", [Boosting(5), Forest(20), AdaptiveBoosting(3), recipe_for("huber"), KernelSupportVector(), Neighbors()]
+)
 def test_a_loaded_model_predicts_the_same(spark, table, tmp_path, recipe):
     [model] = fit(table, [recipe])
     save_model(spark, model, str(tmp_path / "model"))
@@ -197,7 +221,7 @@ def test_held_out_accuracy_is_near_that_of_least_squares(spark, medium_dir, quer
         is_test = rows.is_test.to_numpy()
         plain = inputs @ np.linalg.lstsq(inputs[~is_test], target[~is_test])[0]
         predictions = rows.prediction.to_numpy(), plain
-        ours, theirs = (np.corrcoef(values[is_test], target[is_test])[0, 1] ** 2 for values in predictions)
+        ours, theirs = (1 - np.mean((values - target)[is_test] ** 2) / target[is_test].var() for values in predictions)
         assert ours > theirs - allowance
 
 
@@ -207,7 +231,8 @@ def test_clicks_drive_conversions_most(spark, small_dir):
     assert sum(row.importance for row in ranking) == pytest.approx(1)
 
 
-def test_approximate_neighbors_are_nearly_all_true_ones(spark, small_dir):
+def test_approximate_neighbors_are_nearly_all_true_ones(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(nearest, "MIN_CELL_POINTS", 200)
     lines = usable_lines(small_dir, *MODEL_INPUTS, "conversions").set_index("row_id")
     points, hits = lines[list(MODEL_INPUTS)].to_numpy(float), []
     found = tree_models.approximate_nearest_neighbors(spark, small_dir).collect()
@@ -228,12 +253,48 @@ def test_neighbor_settings_are_validated_from_one_search(table):
         assert validation.mse == pytest.approx(scored.selectExpr("avg(pow(conversions - prediction, 2))").first()[0])
 
 
-def test_the_random_search_tries_twenty_settings(spark, odd_dir):
+def test_the_neighbor_grid_equals_sorting_all_distances(spark, odd_dir):
+    lines = usable_lines(odd_dir, *MODEL_INPUTS, "conversions")
+    x, y = lines[list(MODEL_INPUTS)].to_numpy(float), lines.conversions.to_numpy()
+
+    def estimate(row, fold, power, k, weighting):
+        distances = np.linalg.norm(np.delete(x, fold, 0) - x[row], power, axis=1)
+        closest = distances.argsort(kind="stable")[:k]
+        closeness = 1 / distances[closest] if distances.all() else distances[closest] == 0
+        return np.average(np.delete(y, fold)[closest], weights=closeness if weighting == "distance" else None)
+
+    settings = list(product({"euclidean": 2, "manhattan": 1}.items(), (3, 5, 7, 10, 15), ("uniform", "distance")))
+    folds = np.array_split(np.arange(len(y)), 5)
+    errors = [
+        np.mean([np.mean([(estimate(row, fold, power, *rest) - y[row]) ** 2 for row in fold]) for fold in folds])
+        for (_, power), *rest in settings
+    ]
+    expected = [
+        (i + 1, metric, *rest, errors[i], bool(i == np.argmin(errors)), len(y))
+        for i, ((metric, _), *rest) in enumerate(settings)
+    ]
+    assert_same_rows(rows_of(tree_models.nearest_neighbor_grid_search(spark, odd_dir)), expected)
+
+
+def test_the_random_search_tries_twenty_settings(spark, odd_dir, few_trees):
     trials = tree_models.boosting_random_search(spark, odd_dir).collect()
     assert [row.trial for row in trials] == list(range(1, 21)) and len({row[1:5] for row in trials}) == 20
     assert [row.cv_mse for row in trials if row.is_best] == [min(row.cv_mse for row in trials)]
 
 
+def test_the_adaptive_search_tries_thirty_settings_of_each_model(spark, odd_dir, few_trees):
+    trials = tree_models.adaptive_tree_search(spark, odd_dir).toPandas()
+    assert trials.groupby("model").trial.agg(list).to_dict() == dict.fromkeys(RANGES, list(range(1, 31)))
+    assert set(trials.index[trials.is_best]) == set(trials.groupby("model").cv_mse.idxmin())
+
+
+def test_all_fifteen_models_are_compared(spark, odd_dir, few_trees):
+    scores = tree_models.all_models_comparison(spark, odd_dir).collect()
+    assert {row.model for row in scores} == set(RECIPES) and [row.is_best for row in scores] == [True] + [False] * 14
+    assert [row.r2 for row in scores] == sorted((row.r2 for row in scores), reverse=True)
+    assert all(0 < row.mae <= row.rmse and row.cv_rmse_mean > 0 for row in scores)
+
+
 @pytest.mark.parametrize("query", [
     tree_models.boosting_variant_predictions,
     tree_models.boosting_random_search,
@@ -245,28 +306,29 @@ def test_no_lines_give_no_rows(spark, empty_dir, query):
 
 
 def test_the_registry_has_fifteen_models_and_their_grids():
-    assert [len(grid_of(name)) for name in RECIPES] == [1, 6, 6, 25, 108, 108, 81, 12, 324, 108, 27, 12, 20, 16, 81]
+    assert [len(grid_of(name)) for name in RECIPES] == [1, 6, 6, 25, 108, 108, 81, 12, 324, 108, 27, 24, 20, 16, 81]
     with pytest.raises(ValueError, match="Unknown model"):
         recipe_for("tea leaves")
 
 
 def test_searches_repeat_and_stay_in_their_ranges(group):
-    ranges = {"n_trees": (1, 8), "learning_rate": (0.01, 0.9)}
-    trials = adaptive_search(group, Boosting(), ranges, group.tuning_folds[:2])
-    assert trials == adaptive_search(group, Boosting(), ranges, group.tuning_folds[:2]) and len(trials) == 30
+    search = adaptive_search(Boosting(), {"n_trees": (1, 8), "learning_rate": (0.01, 0.9)})
+    [trials] = run_searches(group, {"alone": search}, group.tuning_folds[:2]).values()
+    together = run_searches(group, {"other": random_search("ridge"), "again": search}, group.tuning_folds[:2])
+    assert trials == together["again"] and len(trials) == 30
     assert all(1 <= trial.recipe.n_trees <= 8 and 0.01 <= trial.recipe.learning_rate <= 0.9 for trial in trials)
     assert np.mean([trial.cv_mse for trial in trials[-6:]]) < np.mean([trial.cv_mse for trial in trials[:18]]) / 2
 
-    drawn = random_search(group, "elasticnet", group.tuning_folds)
+    [drawn] = run_searches(group, {"elasticnet": random_search("elasticnet")}, group.tuning_folds).values()
     assert len({trial.recipe for trial in drawn}) == 20
-    assert tune(group, "elasticnet", "random") == best_trial(drawn).recipe
+    assert tune(group, ["elasticnet"], "random") == {"elasticnet": best_trial(drawn).recipe}
     with pytest.raises(ValueError, match="Unknown tuning method"):
-        tune(group, "ridge", "luck")
+        tune(group, ["ridge"], "luck")
 
 
 @pytest.mark.parametrize("name", ["huber", "support_vector", "bayesian_ridge"])
 def test_a_tuned_model_validates_no_worse_than_its_default(group, name):
-    tuned, default = try_recipes(group, [tune(group, name), recipe_for(name)], group.tuning_folds)
+    tuned, default = try_recipes(group, [tune(group, [name])[name], recipe_for(name)], group.tuning_folds)
     assert tuned.recipe in grid_of(name) and tuned.cv_mse <= default.cv_mse
 
 
