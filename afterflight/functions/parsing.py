@@ -52,6 +52,15 @@ def read_timestamp(value: str) -> str:
     return f"IF({value} RLIKE {text(_TIMESTAMP)}, try_cast({value} AS timestamp_ntz), NULL)"
 
 
+def read_time(value: str, pattern: str | None) -> str:
+    """A time in one of Spark's datetime patterns or, without one, in any ISO form."""
+    if pattern is None:
+        return f"try_cast({value} AS timestamp_ntz)"
+    # Reading it as UTC keeps the session's time zone and its clock changes from shifting the hour.
+    instant = f"try_to_timestamp({value} || ' Z', {text(pattern + ' X')})"
+    return f"(TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * unix_micros({instant}))"
+
+
 def read_epoch_milliseconds(value: str) -> str:
     """A whole number of milliseconds since 1970, as a timestamp without a time zone."""
     count = f"try_cast({value} AS double)"

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from afterflight.sources.database import Catalog, Store, load_campaign_data
-from afterflight.sources.lasting import LastingTable
+from afterflight.sources.files import read_files, replace_files
 
 
 def export_period(
@@ -18,12 +18,11 @@ def export_period(
     query: str | None = None,
     start: dt.date | str | None = None,
     end: dt.date | str | None = None,
-) -> LastingTable:
-    """Export a period of a table, or the answer to a query, as a folder of CSV files with headers.
+) -> DataFrame:
+    """Export a period of a table, or the answer to a query, as a folder of CSV files with headers, and read it back.
 
-    It replaces an earlier export at the destination only once it is complete; ``folders()`` of the result names it.
+    It takes the place of an earlier export only once it is complete; see ``replace_files``.
     """
     rows = load_campaign_data(spark, store, table, query, start, end)
-    export = LastingTable(spark, destination, rows.schema, file_format="csv")
-    export.save(rows)
-    return export
+    replace_files(rows, destination, "csv")
+    return read_files(spark, [destination], "csv", rows.schema)

@@ -8,8 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from afterflight.functions.parsing import read_time, unless_missing
 from afterflight.functions.sql import all_of, extend, finite, is_finite, quoted, text
-from afterflight.schema import DATE, floating_columns
+from afterflight.schema import DATE, ROW_ID, floating_columns
 
 
 def with_finite_numbers(df: DataFrame) -> DataFrame:
@@ -26,17 +27,25 @@ def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(all_of(present + [is_finite(quoted(name)) for name in columns if name in floating]))
 
 
-def parse_times(df: DataFrame) -> DataFrame:
-    """Convert the text columns that are named like a date or time and mostly read as one; the rest becomes null."""
+def parse_times(df: DataFrame, date_format: str | None = None) -> DataFrame:
+    """Convert text to times, by a pattern such as ``dd.MM.yyyy HH:mm`` or else as ISO dates.
+
+    ``date`` is always converted, and values that cannot be read are an error. Another column is converted if it is
+    named like a date or time and all of its values read as one.
+    """
     parsed = {
-        name: f"try_cast({quoted(name)} AS timestamp_ntz)"
+        name: read_time(quoted(name), date_format)
         for name, data_type in df.dtypes
         if data_type == "string" and re.search("date|time", name, re.IGNORECASE)
     }
     if not parsed:
         return df
-    readable = df.selectExpr(*(f"2 * count({time}) >= count({quoted(name)})" for name, time in parsed.items())).first()
-    return extend(df, {name: time for (name, time), is_time in zip(parsed.items(), readable) if is_time})
+    unread = (f"IF({time} IS NULL, {unless_missing(quoted(name))}, NULL)" for name, time in parsed.items())
+    faults = dict(zip(parsed, df.selectExpr(*(f"struct(count({value}), min({value}))" for value in unread)).first()))
+    count, example = faults.get(DATE, (0, None))
+    if count:
+        raise ValueError(f"{count} dates cannot be read as {date_format or 'ISO dates'}, among them {example!r}")
+    return extend(df, {name: time for name, time in parsed.items() if not faults[name][0]})
 
 
 def in_period(
@@ -58,5 +67,5 @@ def in_last_days(df: DataFrame, days: int, as_of: dt.date | None = None, column:
 
 
 def preview(df: DataFrame, n_rows: int = 5) -> DataFrame:
-    """A few rows to look at."""
-    return df.limit(n_rows)
+    """The first few rows by id, or any few if the table has no ids."""
+    return (df.orderBy(ROW_ID) if ROW_ID in df.columns else df).limit(n_rows)

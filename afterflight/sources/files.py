@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from dataclasses import dataclass
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructField, StructType
 
-from afterflight.functions.parsing import is_boolean, read_epoch_milliseconds, unless_missing
-from afterflight.functions.sql import extend, quoted
+from afterflight.functions.parsing import is_boolean, read_epoch_milliseconds, read_time, unless_missing
+from afterflight.functions.sql import extend, quoted, text
 from afterflight.operators.rows import parse_times, with_finite_numbers
-from afterflight.schema import DATE, require_columns
+from afterflight.schema import DATE, kind_of, require_columns
+from afterflight.sources.folders import first_mark, move, names_in
 
 # A CSV file whose fields may span lines cannot be split among tasks, so no written file grows beyond this.
 CSV_ROWS_PER_FILE = 1_000_000
@@ -34,6 +38,35 @@ _WRITE_OPTIONS = {
 FORMATS = tuple(_WRITE_OPTIONS)
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How an export is written. ``date_format`` is a Spark datetime pattern; without one, dates are ISO.
+
+    If no field holds a line break, ``splittable`` lets many tasks share a large file; it does not go with UTF-16.
+    """
+
+    separator: str = ","
+    encoding: str = "UTF-8"
+    decimal_mark: str = "."
+    date_format: str | None = None
+    splittable: bool = False
+
+    def number(self, value: str) -> str:
+        """The text with a decimal point. A point that it had becomes unreadable rather than a wrong number."""
+        marks = self.decimal_mark + "."
+        return value if self.decimal_mark == "." else f"translate({value}, {text(marks)}, {text(marks[::-1])})"
+
+    def typed(self, field: StructField) -> str:
+        """A text column as the field's type; a value that does not fit is an error."""
+        value, kind = quoted(field.name), kind_of(field.dataType)
+        if kind in ("integer", "decimal"):
+            value = self.number(value)
+        elif kind == "timestamp" and self.date_format:
+            refusal = f"raise_error({text(f'Cannot read a time as {self.date_format}: ')} || {value})"
+            value = f"IF({value} IS NULL, NULL, coalesce({read_time(value, self.date_format)}, {refusal}))"
+        return f"CAST({value} AS {field.dataType.simpleString()})"
+
+
 def format_of(path: str) -> str:
     """The format that the suffix of a file or folder names, in any case."""
     suffix = PurePosixPath(path).suffix.lower().removeprefix(".")
@@ -48,62 +81,90 @@ def write_files(df: DataFrame, path: str, file_format: str | None = None) -> Non
     df.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
 
 
+def replace_files(df: DataFrame, path: str, file_format: str | None = None) -> None:
+    """Make a folder hold these rows and no others, once all of them have been written beside it.
+
+    What an earlier run wrote is not deleted, but kept under ``<path>.earlier``. Any other folder is refused.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    held = names_in(spark, path)
+    if not all(name.startswith(("part-", "_", ".")) for name in held or ()):
+        raise FileExistsError(f"{path} holds files that are no earlier output")
+    stamp = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    write_files(df, f"{path}.staged-{stamp}", file_format or format_of(path))
+    if held is not None:
+        move(spark, path, f"{path}.earlier/{stamp}")
+    move(spark, f"{path}.staged-{stamp}", path)
+
+
 def read_files(
-    spark: SparkSession, paths: list[str], file_format: str, schema: StructType | str | None = None
+    spark: SparkSession,
+    paths: list[str],
+    file_format: str,
+    schema: StructType | str | None = None,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """Read files of one format. Types are inferred, at the cost of a scan, only if no schema is given.
 
-    A malformed record or a CSV header that contradicts the schema stops the job instead of turning into nulls.
+    A malformed record, a CSV record with more or fewer fields than its header, or a header that contradicts the
+    schema stops the job instead of turning into nulls.
     """
     reader = spark.read if schema is None else spark.read.schema(schema)
     if file_format == "parquet":
         return reader.parquet(*paths)
     if file_format == "json":
-        return reader.json(paths, multiLine=_holds_arrays(spark, paths), mode="FAILFAST")
-    reader = reader.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+        return _read_json(spark, reader, paths)
+    options = {"sep": dialect.separator, "encoding": dialect.encoding, "multiLine": not dialect.splittable}
+    reader = reader.options(**_CSV_DIALECT, **options, enforceSchema=False, columnPruning=False, mode="FAILFAST")
     if schema is None:
-        return _with_inferred_types(_without_markers(reader.option("mode", "PERMISSIVE").csv(paths)))
+        return _with_inferred_types(_without_markers(reader.csv(paths)), dialect)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     as_text = _without_markers(reader.schema(", ".join(f"{quoted(name)} string" for name in fields.names)).csv(paths))
-    return extend(as_text, {f.name: f"CAST({quoted(f.name)} AS {f.dataType.simpleString()})" for f in fields})
+    return extend(as_text, {field.name: dialect.typed(field) for field in fields})
 
 
-def load_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def load_table(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Read a file or folder in the format that its suffix names, with times parsed and non-finite numbers null."""
-    df = read_files(spark, [path], format_of(path), schema)
+    df = read_files(spark, [path], format_of(path), schema, dialect)
     if schema is None and format_of(path) == "json" and (DATE, "bigint") in df.dtypes:
         df = extend(df, {DATE: read_epoch_milliseconds(DATE)})
-    return with_finite_numbers(parse_times(df) if schema is None else df)
+    return with_finite_numbers(parse_times(df, dialect.date_format) if schema is None else df)
 
 
-def load_campaign_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def load_campaign_table(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, dialect: Dialect = Dialect()
+) -> DataFrame:
     """``load_table`` for campaign data, which must at least have dates and costs."""
-    return require_columns(load_table(spark, path, schema))
+    return require_columns(load_table(spark, path, schema, dialect))
 
 
-def _holds_arrays(spark: SparkSession, paths: list[str]) -> bool:
-    """Tell files with one array of records from files with one record per line, which can be split."""
-    opening = spark.read.text(paths, lineSep="{").first()
-    return opening is not None and "[" in opening.value
+def _read_json(spark: SparkSession, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+    """Each file holds one array of records or, which can be split, one record per line. A mix is refused."""
+    openings = {first_mark(spark, uri) for uri in spark.read.text(paths).inputFiles()}
+    if {"[", "{"} <= openings:
+        raise ValueError(f"{', '.join(paths)} mixes JSON arrays with JSON lines; load the two kinds separately")
+    return reader.json(paths, multiLine="[" in openings, mode="FAILFAST")
 
 
 def _without_markers(df: DataFrame) -> DataFrame:
     return extend(df, {name: unless_missing(quoted(name)) for name in df.columns})
 
 
-def _with_inferred_types(df: DataFrame) -> DataFrame:
-    """Give each text column the narrowest type that fits all its values.
+def _with_inferred_types(df: DataFrame, dialect: Dialect) -> DataFrame:
+    """Give each text column but the date the narrowest type that fits all its values.
 
     Spark's own inference knows one marker for a missing value and would leave a column with ``N/A`` as text.
     """
-    checks = []
-    for value in map(quoted, df.columns):
+    values, checks = {name: dialect.number(quoted(name)) for name in df.columns if name != DATE}, []
+    for value in values.values():
         fits = {
             "bigint": f"try_cast({value} AS bigint) IS NOT NULL",
             "double": f"try_cast({value} AS double) IS NOT NULL",
             "boolean": is_boolean(value),
         }
         cases = (f"WHEN count_if({fit}) = count({value}) THEN '{data_type}'" for data_type, fit in fits.items())
-        checks.append(f"CASE {' '.join(cases)} ELSE 'string' END")
-    types = df.selectExpr(*checks).first()
-    return extend(df, {name: f"CAST({quoted(name)} AS {found})" for name, found in zip(df.columns, types)})
+        checks.append(f"CASE {' '.join(cases)} END")
+    types = df.selectExpr(*checks).first() if checks else ()
+    return extend(df, {name: f"CAST({values[name]} AS {found})" for name, found in zip(values, types) if found})

@@ -7,12 +7,13 @@ import io
 import json
 import re
 from collections.abc import Iterable, Sequence
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def _locate(spark: SparkSession, path: Any) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -24,12 +25,42 @@ def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list
     return sorted(status.getPath().getParent().getName() for status in system.globStatus(pattern) or ())
 
 
-def write_text(spark: SparkSession, path: str, content: str) -> None:
-    """Write one small UTF-8 file."""
+def names_in(spark: SparkSession, folder: str) -> list[str] | None:
+    """What a folder holds, or ``None`` if there is no such folder."""
+    system, location = _locate(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else None
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a folder a path that nothing has yet."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, destination)
+    if system.exists(new) or not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {destination}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run wrote itself."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
+def write_text(spark: SparkSession, path: str, content: str | Iterable[str]) -> None:
+    """Write one UTF-8 file, from a text or from any number of pieces, which are never all in memory."""
     system, location = _locate(spark, path)
     stream = system.create(location)
     try:
-        stream.write(content.encode())
+        for pieces in batched([content] if isinstance(content, str) else content, 1000):
+            stream.write("".join(pieces).encode())
+    finally:
+        stream.close()
+
+
+def first_mark(spark: SparkSession, uri: str) -> str:
+    """The first visible ASCII character of a file, or nothing if it has none."""
+    system, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
+    stream = system.open(location)
+    try:
+        return next((chr(byte) for byte in iter(stream.read, -1) if 0x20 < byte < 0x7F), "")
     finally:
         stream.close()
 

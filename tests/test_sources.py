@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import uuid
 from itertools import product
@@ -14,7 +15,7 @@ from afterflight.queries.common_sql import RAW
 from afterflight.queries.exchange import DIMENSIONS_FROM_CSV
 from afterflight.sources import lasting
 from afterflight.sources.database import Catalog, Database, Warehouse, load_campaign_data, run_sql
-from afterflight.sources.files import load_campaign_table, load_table, write_files
+from afterflight.sources.files import Dialect, load_campaign_table, load_table, write_files
 from afterflight.sources.lasting import LastingTable, TableExistsError
 from afterflight.sources.synthetic import sample_campaigns
 from afterflight.sources.tables import DELIVERY, SCHEMAS, read_table
@@ -66,6 +67,34 @@ def test_unusable_files_are_refused(spark, tmp_path):
         load_table(spark, "report.docx")
 
 
+def test_a_folder_that_mixes_both_kinds_of_json_is_refused(spark, tmp_path):
+    folder = tmp_path / "a folder.json"
+    folder.mkdir()
+    (folder / "array 100%.json").write_text('[{"cost": 1},\n{"cost": 2}]')
+    (folder / "lines.json").write_text('{"cost": 3}\n{"cost": 4}\n')
+    with pytest.raises(ValueError, match="mixes JSON arrays with JSON lines"):
+        load_table(spark, str(folder))
+
+
+@pytest.mark.parametrize("splittable", [False, True])
+@pytest.mark.parametrize("schema", [None, "date date, campaign string, cost double"])
+def test_a_surplus_field_is_refused(spark, tmp_path, schema, splittable):
+    (tmp_path / "a.csv").write_text("date,campaign,cost\n2024-01-01,a,7\n2024-01-02,b,1,250.5\n")
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        load_table(spark, str(tmp_path / "a.csv"), schema, Dialect(splittable=splittable)).select("cost").collect()
+
+
+@pytest.mark.parametrize("schema", [None, "date timestamp_ntz, campaign string, cost double"])
+def test_a_regional_export_is_read_by_its_dialect(spark, tmp_path, schema):
+    path, dialect = tmp_path / "a.csv", Dialect(";", "ISO-8859-1", ",", "dd/MM/yyyy")
+    path.write_text('date;campaign;cost\n01/02/2024;"Été; 1,5";1250,5\n;b.c;3\n', encoding="latin-1")
+    expected = [(dt.datetime(2024, 2, 1), "Été; 1,5", 1250.5), (None, "b.c", 3.0)]
+    assert rows_of(load_table(spark, str(path), schema, dialect)) == expected
+    path.write_text("date;campaign;cost\n02/13/2024;a;1\n")
+    with pytest.raises(Exception, match="02/13/2024"):
+        load_table(spark, str(path), schema, dialect).collect()
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     table = LastingTable(spark, str(tmp_path / "a table"))
     with pytest.raises(FileNotFoundError):
@@ -81,6 +110,14 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     assert (rows_of(table.read()), len(table.superseded())) == ([(7,)], 2)
 
 
+def test_a_writer_frees_only_its_own_writes_that_were_replaced_twice(spark, tmp_path):
+    LastingTable(spark, str(tmp_path)).save(spark.range(1))
+    table = LastingTable(spark, str(tmp_path))
+    for size in (2, 3, 4, 5):
+        table.save(spark.range(size))
+    assert [spark.read.parquet(folder).count() for folder in table.superseded() + table.folders()] == [1, 4, 5]
+
+
 def test_batches_count_once_also_after_being_folded_together(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(lasting, "COMPACT_AFTER", 2)
     table = LastingTable(spark, str(tmp_path), "id bigint", resolve=lambda rows: rows.selectExpr("sum(id) AS id"))
@@ -91,11 +128,21 @@ def test_batches_count_once_also_after_being_folded_together(spark, tmp_path, mo
 
 def test_an_export_replaces_the_one_before(spark, tmp_path):
     sample_campaigns(spark, 72).createOrReplaceTempView("three_days")
-    assert export_period(spark, str(tmp_path), table="three_days", start="2024-01-02").read().count() == 48
-    assert export_period(spark, str(tmp_path), table="three_days", end="2024-01-02").read().count() == 25
-    assert export_period(spark, str(tmp_path), query="SELECT * FROM three_days", end="2024-01-02").read().count() == 72
+    folder = tmp_path / "export"
+
+    def lines_in_the_folder():
+        return sum(len(list(csv.DictReader(file.read_text().splitlines()))) for file in folder.rglob("*.csv"))
+
+    assert export_period(spark, str(folder), query="SELECT * FROM three_days", end="2024-01-02").count() == 72
+    assert export_period(spark, str(folder), table="three_days", start="2024-01-02").count() == 48
+    assert export_period(spark, str(folder), table="three_days", end="2024-01-02").count() == 25
+    with pytest.raises(Exception, match="stopped"):
+        export_period(spark, str(folder), query="SELECT IF(row_id = 70, raise_error('stopped'), 1) FROM three_days")
+    assert lines_in_the_folder() == 25
+    with pytest.raises(FileExistsError):
+        export_period(spark, str(tmp_path), table="three_days")
     with pytest.raises(ValueError, match="either a table or a query"):
-        export_period(spark, str(tmp_path))
+        export_period(spark, str(folder))
 
 
 def test_a_parameter_cannot_change_the_query(spark):
@@ -132,6 +179,16 @@ def test_save_modes(spark, url, connect):
     assert sorted(rows_of(store.read(spark, "results", None))) == [(0,), (0,), (1,)]
 
 
+def test_a_failed_database_write_keeps_the_old_rows(spark, url):
+    database = Database(url)
+    database.save(spark.range(2), "results")
+    with pytest.raises(Exception, match="stopped"):
+        database.save(spark.range(9).selectExpr("IF(id = 8, raise_error('stopped'), id) AS id").coalesce(1), "results")
+    assert sorted(rows_of(database.read(spark, "results", None))) == [(0,), (1,)]
+    database.save(spark.range(1).selectExpr("0.5D AS score"), "results")
+    assert rows_of(database.read(spark, "results", None)) == [(0.5,)]
+
+
 def test_sample_campaigns_repeat_and_keep_their_ranges(spark):
     lines = sample_campaigns(spark, 2000).toPandas()
     assert lines.equals(sample_campaigns(spark, 2000).toPandas()) and not lines.isna().any(axis=None)
