@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from afterflight.jobs.analysis import AnalysisSettings, analyse
+from afterflight.jobs.analysis import AnalysisSettings, analyse_files
 from afterflight.jobs.ingest import UploadStore
 from afterflight.jobs.scheduled import run_configured_job
 from afterflight.jobs.tracking import RunStore, track_analyses
@@ -18,7 +18,7 @@ from afterflight.models.stored import Scorer
 from afterflight.models.tuning import TUNING_METHODS
 from afterflight.schema import DEFAULT_TARGET
 from afterflight.session import build_session
-from afterflight.sources.files import load_table, write_files
+from afterflight.sources.files import Dialect, load_table, write_files
 from afterflight.sources.synthetic import sample_campaigns
 from afterflight.sources.tables import DELIVERY, SCHEMAS
 from afterflight.streaming.arrivals import arriving_files
@@ -33,9 +33,13 @@ def _settings(options: argparse.Namespace) -> AnalysisSettings:
     return AnalysisSettings(options.target, options.models, options.tune, excluded=options.exclude)
 
 
+def _dialect(options: argparse.Namespace) -> Dialect:
+    return Dialect(options.separator, options.encoding, options.decimal_mark, options.date_format, options.splittable)
+
+
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Analyse a campaign table and write results and reports."""
-    analysis = analyse(load_table(spark, options.input), options.output, _settings(options))
+    analysis = analyse_files(spark, options.input, options.output, _settings(options), _dialect(options))
     if options.save_model:
         analysis.training.scorer.save(spark, options.save_model)
     analysis.results().show(len(RECIPES), truncate=False)
@@ -43,8 +47,8 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _track(spark: SparkSession, options: argparse.Namespace) -> None:
     """Analyse a campaign table as a tracked run of an experiment."""
-    store = RunStore(spark, options.store)
-    track_analyses(store, options.experiment, load_table(spark, options.input), [_settings(options)])
+    store, lines = RunStore(spark, options.store), load_table(spark, options.input, dialect=_dialect(options))
+    track_analyses(store, options.experiment, lines, [_settings(options)])
     store.runs(options.experiment).orderBy("started_at", ascending=False).show(1, truncate=False, vertical=True)
 
 
@@ -76,7 +80,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the predictions of a saved model to report lines."""
-    write_files(Scorer.load(spark, options.model).score(load_table(spark, options.input)), options.output)
+    lines = load_table(spark, options.input, dialect=_dialect(options))
+    write_files(Scorer.load(spark, options.model).score(lines), options.output)
 
 
 def _sample(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -97,7 +102,14 @@ def _parser() -> argparse.ArgumentParser:
 
     analysing = command(_analyse, "input", "output")
     analysing.add_argument("--save-model", metavar="FOLDER")
-    for training in (analysing, command(_track, "input", "store", "experiment")):
+    tracking, scoring = command(_track, "input", "store", "experiment"), command(_score, "model", "input", "output")
+    for reading in (analysing, tracking, scoring):
+        reading.add_argument("--separator", default=Dialect.separator)
+        reading.add_argument("--encoding", default=Dialect.encoding)
+        reading.add_argument("--decimal-mark", default=Dialect.decimal_mark)
+        reading.add_argument("--date-format", metavar="PATTERN", help="such as dd.MM.yyyy HH:mm")
+        reading.add_argument("--splittable", action="store_true", help="no CSV field holds a line break")
+    for training in (analysing, tracking):
         training.add_argument("--target", default=DEFAULT_TARGET)
         training.add_argument("--models", nargs="+", choices=RECIPES, default=DEFAULT_MODELS, metavar="MODEL")
         training.add_argument("--tune", choices=TUNING_METHODS)
@@ -108,7 +120,6 @@ def _parser() -> argparse.ArgumentParser:
     streaming = command(_stream, "landing", "output")
     streaming.add_argument("--table", choices=_STREAMS, required=True)
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch at every interval")
-    command(_score, "model", "input", "output")
     command(_sample, "output").add_argument("--rows", type=int, default=2000)
     return parser
 

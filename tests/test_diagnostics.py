@@ -8,6 +8,8 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
+from afterflight.jobs.findings import Brief, Diagnosis, pick_winner
+from afterflight.jobs.reports import write_brief, write_technical_report
 from afterflight.operators.budget import allocate_budget, project_budgets
 from afterflight.operators.diagnostics import residual_histogram, shapiro_wilk_test
 from afterflight.operators.insights import performance_by_segment
@@ -104,6 +106,29 @@ def test_the_technical_report(spark, odd_dir, pairs):
     assert_same_rows(rows_of(forecasts.technical_model_report(spark, odd_dir)), expected)
 
 
+def test_reports_list_every_segment_and_forecaster(spark, tmp_path):
+    numbers = {"platform": "id % 60", "device": "id % 60", "forecaster": "id div 60"}
+    names = (f"concat('{name}_', {number}, '_') AS {name}" for name, number in numbers.items())
+    pairs = spark.range(3600).selectExpr(*names, "id % 7D AS cost", "id % 11D AS actual", "id % 13D AS prediction")
+    winner = pick_winner(pairs, "forecaster", 1)
+    write_brief(spark, Brief.of(winner), str(tmp_path))
+    write_technical_report(spark, Diagnosis.of(winner, ["cost"]), str(tmp_path))
+    listed = {"executive_brief.md": "platform device", "executive_summary.txt": "platform device"}
+    for file, kinds in (listed | {"technical_report.md": "forecaster"}).items():
+        content = (tmp_path / file).read_text()
+        assert all(f"{kind}_{i}_" in content for kind in kinds.split() for i in range(60))
+
+
+def test_shapiro_wilk_of_the_forecasters_is_near_the_squared_correlation_with_normal_scores(spark, small_dir):
+    residuals = sql_frame(small_dir, f"WITH {PAIRS} SELECT forecaster, e AS residual FROM pairs")
+    found = forecasts.residual_shapiro_wilk_test(spark, small_dir).where("n_rows > 100").collect()
+    assert found
+    for row in found:
+        errors = np.sort(residuals.residual[residuals.forecaster == row.forecaster])
+        scores = [NormalDist().inv_cdf((i + 0.625) / (len(errors) + 0.25)) for i in range(len(errors))]
+        assert row.n_rows == len(errors) and row[2] == pytest.approx(np.corrcoef(errors, scores)[0, 1] ** 2, abs=0.03)
+
+
 def test_values_on_an_edge_fall_into_the_bin_that_starts_there(spark):
     df = spark.range(31).selectExpr("'f' AS who", "id * 0.1D AS actual", "0D AS prediction")
     for row in residual_histogram(df, ["who"]).collect():

@@ -7,19 +7,21 @@ import datetime as dt
 import json
 from dataclasses import asdict, replace
 
+import numpy as np
 import pytest
 
 from afterflight.__main__ import main
+from afterflight.functions.sql import extend
 from afterflight.jobs.analysis import AnalysisSettings, analyse
 from afterflight.jobs.ingest import UploadStore
 from afterflight.jobs.scheduled import JobConfig, notices, run_job
 from afterflight.jobs.tracking import RunStore, track_analyses
-from afterflight.models.registry import DEFAULT_MODELS
+from afterflight.models.registry import DEFAULT_MODELS, LINEAR_MODELS
 from afterflight.models.stored import Scorer
 from afterflight.operators.evaluation import regression_scores
 from afterflight.operators.sampling import holdout
 from afterflight.queries import analyses
-from afterflight.queries.common_sql import CALENDAR, RATIOS
+from afterflight.queries.common_sql import CALENDAR, LINES, RATIOS
 from afterflight.queries.quality import CLEAN_DROP_INCOMPLETE_SQL
 from afterflight.schema import DIMENSIONS
 from afterflight.sources.files import load_table
@@ -46,6 +48,43 @@ def test_the_analysis_counts_its_rows_and_features(spark, odd_dir):
         assert row.adjusted_r2 == pytest.approx(1 - (1 - row.r2) * (n_test - 1) / (n_test - n_features - 1))
 
 
+def test_the_tuned_analysis_reports_every_model(spark, odd_dir, few_trees):
+    results = {row.model: row for row in analyses.tuned_analysis_run(spark, odd_dir).collect()}
+    assert set(results) == set(DEFAULT_MODELS) and all(results[name].r2 > 0.5 for name in LINEAR_MODELS)
+    assert [row.r2 for row in results.values() if row.is_best] == [max(row.r2 for row in results.values())]
+
+
+def test_the_scheduled_analysis_counts_the_rows_of_its_period(spark, small_dir, few_trees):
+    period = "date BETWEEN TIMESTAMP '2024-01-01' AND TIMESTAMP '2024-12-31'"
+    loaded = sql_frame(small_dir, f"WITH {LINES} SELECT * EXCLUDE (leads) FROM raw WHERE {period}")
+    results = analyses.scheduled_period_analysis(spark, small_dir).collect()
+    assert {row.model for row in results} == set(DEFAULT_MODELS)
+    assert {(row.n_loaded, row.n_clean) for row in results} == {(len(loaded), len(loaded.drop_duplicates().dropna()))}
+
+
+def test_the_tracked_analyses_finish_unless_their_target_is_missing(spark, odd_dir):
+    runs = {row.target_column: row for row in analyses.tracked_analysis_run(spark, odd_dir).collect()}
+    assert [runs[name].status for name in ("conversions", "revenue", "roas")] == ["FINISHED", "FINISHED", "FAILED"]
+    assert {row[3:6] for row in runs.values()} == {(False, 0.2, 42)} and len({row.run_id for row in runs.values()}) == 3
+    assert runs["revenue"].best_model in LINEAR_MODELS and runs["roas"][6:] == (*[None] * 6, [])
+
+
+def test_the_insight_tables_follow_from_the_test_predictions(spark, small_dir):
+    found = analyses.analysis_insight_tables(spark, small_dir, AnalysisSettings(models=["ridge"])).toPandas()
+    tables = {name: rows.set_index(["item", "metric"]).value.unstack() for name, rows in found.groupby("section")}
+    source = sql_frame(small_dir, f"WITH {LINES} SELECT row_id::VARCHAR AS item, * FROM lines").set_index("item")
+    lines = tables["line"].join(source).sort_values("row_id")
+    assert set(found.model) == {"ridge"} and lines.actual.equals(lines.conversions)
+    np.testing.assert_allclose(lines.pct_error, 100 * (lines.actual - lines.prediction).abs() / (lines.actual + 1))
+    assert lines.sort_values("residual", kind="stable").normal_quantile.is_monotonic_increasing
+    for name in ("platform", "device"):
+        expected = lines.groupby(name).agg({"actual": "sum", "cost": "sum", "pct_error": "mean", "prediction": "sum"})
+        np.testing.assert_allclose(tables[name], expected, atol=0.00501, rtol=0)
+    assert list(tables["best"].sort_rank.sort_values().index) == list(lines.pct_error.nsmallest(10).index)
+    assert list(tables["worst"].sort_rank.sort_values().index) == list(lines.pct_error.nlargest(10).index)
+    assert list(tables["histogram"].sort_values("lower_edge").n_rows) == list(np.histogram(lines.residual, 30)[0])
+
+
 def test_the_command_line_analyses_a_plain_csv_file(spark, tmp_path):
     source, output, model = (str(tmp_path / name) for name in ("lines.csv", "out", "model"))
     sample_campaigns(spark, 200).drop("row_id").toPandas().to_csv(source, index=False)
@@ -67,6 +106,9 @@ def test_the_command_line_analyses_a_plain_csv_file(spark, tmp_path):
 
     main(["score", model, source, str(tmp_path / "scored.parquet")])
     assert spark.read.parquet(str(tmp_path / "scored.parquet")).corr("prediction", "conversions") > 0.95
+    renamed = extend(load_table(spark, source), {"campaign": "'new ' || campaign"})
+    assert Scorer.load(spark, model).score(renamed).corr("prediction", "conversions") > 0.95
+    assert spark.read.parquet(table_path(output, "preview")).count() == 5
 
 
 def test_a_missing_target_is_an_error(spark, tmp_path):
