@@ -29,15 +29,16 @@ class UploadStore:
         """Add the uploads of one format that are not yet marked as loaded.
 
         The mark is written last. Each of the two tables takes an upload in one write and skips those it has, so
-        loading again after a stop completes the work without doubling any of it.
+        loading again after a stop completes the work without doubling any of it. Every load adds one write to each,
+        so only their writes beyond the number of marks can hold an unmarked upload.
         """
-        new = of_format(uploads, file_format)
-        if self._loaded.exists():
+        new, n_marks = of_format(uploads, file_format), len(self._loaded.folders())
+        if n_marks:
             new = new.join(self._loaded.read(), "upload_id", "left_anti")
         parsed = materialize(extend(_READERS[file_format](new), {"fields": "IF(is_valid, NULL, fields)"}))
         for table, rows in ((self.records, parsed.where("is_valid")), (self.quarantine, parsed.where("NOT is_valid"))):
-            if table.exists():
-                present = table.read().selectExpr("upload_id", "true AS is_present").distinct()
+            if len(table.folders()) > n_marks:
+                present = table.stored(skipped_writes=n_marks).selectExpr("upload_id", "true AS is_present").distinct()
                 rows = attach(rows, present, ["upload_id"]).where("is_present IS NULL")
             table.save(conform(rows, table.schema), "append")
         self._loaded.save(new.select("upload_id"), "append")

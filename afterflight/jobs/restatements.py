@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from afterflight.functions.sql import array, extend, number, summarize
 from afterflight.operators.cleaning import conform
 from afterflight.operators.rows import with_finite_numbers
 from afterflight.plans.joins import broadcast_if_small
@@ -14,6 +15,7 @@ from afterflight.sources.lasting import LastingTable
 
 VERSION_SCHEMA = f"row_id bigint, {REPORT_SCHEMA}, restatement_id bigint, updated_at timestamp_ntz"
 _ID_BYTES = 32
+_MAX_SPANS = 128
 
 
 def _precedence(version: str = "") -> str:
@@ -33,6 +35,17 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, [ROW_ID], f"{_precedence()} DESC")
 
 
+def _spans(lines: DataFrame) -> list[Row]:
+    """Ranges that cover the ids of the lines with about equally many in each; in a small batch, one each."""
+    shares = array(number(i / _MAX_SPANS) for i in range(1, _MAX_SPANS))
+    cuts = lines.selectExpr(f"array_distinct(percentile_approx({ROW_ID}, {shares}))").first()[0]
+    if not cuts:
+        return []
+    placed = extend(lines, {"span": f"size(filter({array(f'{cut}L' for cut in cuts)}, cut -> cut < {ROW_ID}))"})
+    ends = {"first": f"min({ROW_ID})", "last": f"max({ROW_ID})", "n_ids": "count(*)"}
+    return summarize(placed, ["span"], ends).collect()
+
+
 class CurrentLines:
     """A lasting table with the current version of each line.
 
@@ -45,7 +58,7 @@ class CurrentLines:
     def start_from(self, delivered: DataFrame) -> None:
         """Fill the table with the delivered lines, unless an earlier run already did."""
         if not self.table.exists():
-            self.table.save(_as_versions(delivered, "loaded_at").distinct().sortWithinPartitions(ROW_ID))
+            self.table.save(_as_versions(delivered, "loaded_at").distinct().orderBy(ROW_ID))
 
     def read(self) -> DataFrame:
         """One row per line."""
@@ -54,10 +67,11 @@ class CurrentLines:
     def changes(self, restatements: DataFrame) -> DataFrame:
         """For each line that the restatements would change, its ``new`` version and its ``old`` one, if any."""
         offered = materialize(latest_versions(_as_versions(restatements, "restated_at")))
-        count, lowest, highest = offered.selectExpr("count(*)", f"min({ROW_ID})", f"max({ROW_ID})").first()
-        # The range of ids lets the scan skip the parts of the table that the batch does not touch.
-        nearby = self.table.stored().where(f"{ROW_ID} BETWEEN {lowest}L AND {highest}L" if count else "false")
-        held = nearby.join(broadcast_if_small(offered.select(ROW_ID), count * _ID_BYTES), ROW_ID, "left_semi")
+        spans = _spans(offered)
+        # The files are sorted by id, so the scan skips the row groups and pages that lie between these spans.
+        nearby = " OR ".join(f"({ROW_ID} >= {span.first}L AND {ROW_ID} <= {span.last}L)" for span in spans)
+        ids = broadcast_if_small(offered.select(ROW_ID), sum(span.n_ids for span in spans) * _ID_BYTES)
+        held = self.table.stored().where(nearby or "false").join(ids, ROW_ID, "left_semi")
         old = latest_versions(held).selectExpr(ROW_ID, "struct(*) AS old")
         pairs = offered.selectExpr(ROW_ID, "struct(*) AS new").join(old, ROW_ID, "left")
         return pairs.where(f"old IS NULL OR {_precedence('new.')} > {_precedence('old.')}")

@@ -14,6 +14,13 @@ from afterflight.plans.ordering import first_per_key
 from afterflight.sources.lasting import LastingTable
 
 BATCH_ID = "_batch_id"
+# The streams remember every id they have seen, which is more than a heap should hold.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def arriving_files(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
@@ -27,8 +34,8 @@ def arriving_files(spark: SparkSession, folder: str, schema: str, files_per_batc
 def first_arrivals(stream: DataFrame, id_column: str) -> DataFrame:
     """Let each id through once, with non-finite numbers as null.
 
-    A copy may follow its original by any length of time, so there is no watermark. The state is the ids alone; keep
-    it in RocksDB, as ``build_session`` does, so that it is bounded by disk rather than memory.
+    A copy may follow its original by any length of time, so there is no watermark. The state is the ids alone, and
+    ``StreamJob`` keeps it in RocksDB, so that it is bounded by disk rather than memory.
     """
     return with_finite_numbers(stream.dropDuplicates([id_column]))
 
@@ -67,6 +74,8 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a batch at every interval, such as ``"5 minutes"``, or without one until all present input is done."""
+        for name, value in _STATE_SETTINGS.items():
+            self.spark.conf.set(name, self.spark.conf.get(name, value))
         writer = self._writer().option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 

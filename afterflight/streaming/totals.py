@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from afterflight.functions.calendar import week_start
 from afterflight.functions.media import media_ratio
-from afterflight.functions.sql import extend, quoted, stacked, summarize, total
+from afterflight.functions.sql import array, extend, quoted, stacked, summarize, total
 from afterflight.jobs.restatements import CurrentLines
 from afterflight.models.base import Model
 from afterflight.operators.evaluation import with_residuals
@@ -20,6 +20,9 @@ from afterflight.streaming.arrivals import StreamJob, UpdatingJob, first_arrival
 
 LATE_AFTER_HOURS = 24
 _MONEY_AND_RESULTS = ("cost", "conversions", "revenue")
+# Amounts are summed as decimals, apart for each magnitude: a power of 2**32 by which they are divided first.
+_AMOUNT = "decimal(38, 16)"
+_UNIT = "pow(2, 32 * magnitude)"
 
 
 def daily_platform_totals(lines: DataFrame, folder: str) -> StreamJob:
@@ -54,7 +57,7 @@ class RestatedCampaignTotals(StreamJob):
     """Keeps campaign totals over the current version of each line.
 
     A streaming aggregation cannot take a row back, so each batch looks up the versions that it replaces and appends
-    the difference. The work of a batch depends on its size, not on that of the campaigns it touches.
+    the difference. A replaced amount cancels exactly, however large it was beside the others.
     """
 
     def __init__(self, restatements: DataFrame, delivered: DataFrame, folder: str) -> None:
@@ -62,7 +65,8 @@ class RestatedCampaignTotals(StreamJob):
         self._restatements = restatements
         self._delivered = delivered
         self._lines = CurrentLines(self.spark, f"{folder}/lines")
-        schema = "campaign string, n_rows bigint, restated_rows bigint, cost double, conversions double, revenue double"
+        amounts = ", ".join(f"{name} {_AMOUNT}" for name in _MONEY_AND_RESULTS)
+        schema = f"campaign string, magnitude int, n_rows bigint, restated_rows bigint, {amounts}"
         self._totals = LastingTable(self.spark, f"{folder}/table", schema, resolve=_net_totals)
 
     def _writer(self) -> DataStreamWriter:
@@ -79,18 +83,27 @@ class RestatedCampaignTotals(StreamJob):
         self._lines.apply(changes)
 
     def result(self) -> DataFrame:
-        return self._totals.read()
+        return summarize(self._totals.read(), ["campaign"], {
+            "n_rows": "sum(n_rows)",
+            "restated_rows": "sum(restated_rows)",
+            **{name: f"sum(double({name}) * {_UNIT})" for name in _MONEY_AND_RESULTS},
+        }).where("n_rows > 0")
 
 
 def _signed_totals(moves: DataFrame) -> DataFrame:
+    """Each amount counts at its own magnitude, and the line itself at magnitude 0."""
+    own = {name: f"int(greatest(floor(coalesce(log2(abs({name})), 0) / 32), -33))" for name in _MONEY_AND_RESULTS}
     lines = moves.select("line.*", "sign").where("campaign IS NOT NULL")
-    return summarize(lines, ["campaign"], {
-        "n_rows": "sum(sign)",
-        "restated_rows": "sum(IF(restatement_id IS NULL, 0, sign))",
-        **{name: total(f"sign * {name}") for name in _MONEY_AND_RESULTS},
+    parts = lines.selectExpr("*", f"explode(array_distinct({array(['0', *own.values()])})) AS magnitude")
+    amounts = {name: f"IF(magnitude = {own[name]}, CAST(sign * {name} / {_UNIT} AS {_AMOUNT}), NULL)" for name in own}
+    return summarize(parts, ["campaign", "magnitude"], {
+        "n_rows": "sum(IF(magnitude = 0, sign, 0))",
+        "restated_rows": "sum(IF(magnitude = 0 AND restatement_id IS NOT NULL, sign, 0))",
+        **{name: total(amount) for name, amount in amounts.items()},
     })
 
 
 def _net_totals(differences: DataFrame) -> DataFrame:
-    sums = {name: f"sum({name})" for name in differences.columns if name != "campaign"}
-    return summarize(differences, ["campaign"], sums).where("n_rows > 0")
+    keys = ["campaign", "magnitude"]
+    sums = {name: f"sum({name})" for name in differences.columns if name not in keys}
+    return summarize(differences, keys, sums).where(" OR ".join(f"{name} != 0" for name in sums))

@@ -172,13 +172,13 @@ def test_each_upload_gets_its_own_answer(spark, data_dir):
             assert answer[2:] == ("failed", n_rows, None, None, None, None, None)
 
 
-def test_small_and_large_uploads_both_recover_an_exact_relation(spark, tmp_path):
+def test_uploads_recover_an_exact_relation(spark, tmp_path):
     def upload(upload_id, n_lines):
         lines = [{"clicks": i, "cost": i % 7, "conversions": upload_id * i + 3} for i in range(n_lines)]
         return upload_id, "a.csv", None, None, None, ["linear", "lasso"], report_csv(lines, list(lines[0]))
 
     uploads = small_table(spark, [upload(1, 9), upload(2, 20), upload(3, 21)], SCHEMAS["uploaded_files"])
-    analyses = analyse_uploads(uploads, max_grouped_rows=20)
+    analyses = analyse_uploads(uploads)
     answers = analyses.answers().select("upload_id", "best_model", "r2")
     assert_same_rows(rows_of(answers), [(1, None, None), (2, "linear", 1.0), (3, "linear", 1.0)])
 
@@ -189,3 +189,27 @@ def test_small_and_large_uploads_both_recover_an_exact_relation(spark, tmp_path)
     assert results.count() == 4
     assert_same_rows(rows_of(importances.where("feature = 'clicks'")), [(2, "clicks", 2.0), (3, "clicks", 3.0)])
     assert rows_of(failures) == [(1, "fewer than 10 complete rows")]
+
+
+def test_a_tuned_upload_with_zero_divisors_gets_the_same_answer_alone_and_among_others(spark):
+    def upload(upload_id, n_lines):
+        lines = [{"clicks": i % 9 - 1, "cost": i * 7 % 31, "conversions": i % 9 * 3 + i % 4} for i in range(n_lines)]
+        return upload_id, "a.csv", None, None, True, ["ridge", "elasticnet"], report_csv(lines, list(lines[0]))
+
+    def answer(uploads):
+        answers = analyse_uploads(small_table(spark, uploads, SCHEMAS["uploaded_files"])).answers()
+        return answers.where("upload_id = 1").first()
+
+    alone = answer([upload(1, 60)])
+    assert alone == answer([upload(2, 900), upload(1, 60), upload(3, 12)])
+    assert alone.n_rows == 60 and alone.r2 > 0.9
+
+
+def test_a_load_that_stopped_before_its_mark_is_completed_without_doubling(spark, odd_dir, tmp_path, monkeypatch):
+    store, uploads = UploadStore(spark, str(tmp_path)), read_table(spark, odd_dir, "uploaded_files")
+    store.load(uploads.where("upload_id < 2"), "csv")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store._loaded, "save", lambda *_: None)
+        store.load(uploads.where("upload_id < 5"), "csv")
+    store.load(uploads, "csv")
+    assert_same_rows(rows_of(store.all_records()), rows_of(queries.csv_upload_ingest(spark, odd_dir)))
