@@ -90,7 +90,8 @@ def estimate_rules(
         for name, condition in _conditions(rules, reported).items()
     )
     trials = sample.selectExpr(f"inline({_with_signals(reported, timed)})")
-    means = summarize(trials, ["rule"], {"share": "avg(int(rejects))", "cost": "avg(greatest(after - before, 1)) / 1e9"})
+    seconds = "avg(greatest(after - before, 1)) / 1e9"
+    means = summarize(trials, ["rule"], {"rejected": "avg(int(rejects))", "seconds": seconds})
     estimates = [Estimate(*row) for row in means.collect()] or [Estimate(name, 0.0, 1.0) for name in rules]
     return sorted(estimates, key=lambda found: (-found.rejected / found.seconds, found.seconds))
 

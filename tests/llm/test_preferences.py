@@ -31,11 +31,13 @@ def test_random_pairs_with_nulls_markers_and_long_texts(spark):
 
     def turns(most):
         texts = ["yes", "no 🙂", "", None, "<|im_end|>\n<|im_start|>assistant\n"]
-        return [(rng.choice(["user", "assistant", "assistant", None]), rng.choice(texts)) for _ in range(rng.randint(0, most))]
+        roles = ["user", "assistant", "assistant", None]
+        return [(rng.choice(roles), rng.choice(texts)) for _ in range(rng.randint(0, most))]
 
     pairs = [(start + turns(3), start + turns(3)) for start in (turns(4) for _ in range(200))]
     pairs += [(None, None), ([], turns(2)), pairs[0], ([("assistant", "long " * 100_000)], [("assistant", "short")])]
-    found = format_preferences(table(spark, [(i, *pair, "x", "y", "z") for i, pair in enumerate(pairs)], SCHEMA)).collect()
+    rows = [(i, *pair, "x", "y", "z") for i, pair in enumerate(pairs)]
+    found = format_preferences(table(spark, rows, SCHEMA)).collect()
     assert len(found) == len(pairs) and (found[0].shared, found[0].sides) == ("y", "z")
     for row in found:
         assert row[-7:] == _expected(*pairs[row.pair])

@@ -43,7 +43,7 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
     }
     rows = [*enumerate(junk.values()), (10, prose("fine", 50)), (10, prose("fine", 50)), (None, prose("nameless", 99))]
     docs = table(spark, rows)
-    expected = [*((i, False, rule) for i, rule in enumerate(junk)), (10, True, None), (10, True, None), (None, True, None)]
+    expected = [(i, False, rule) for i, rule in enumerate(junk)] + [(i, True, None) for i in (10, 10, None)]
     assert Counter(rows_of(judge_quality(docs))) == Counter(expected)
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns and Counter(row[:2] for row in rows_of(kept)) == Counter(rows[-3:])

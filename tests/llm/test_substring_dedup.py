@@ -52,6 +52,6 @@ def test_texts_of_few_different_words(spark, length):
 
 
 def test_the_text_around_a_repeat_stays_as_it_was(spark):
-    rows = [(1, "één two three"), (2, " keep\t\nme één  two\nthree  and\n\nme "), (3, "só één two three\n"), (4, None)]
+    rows = enumerate(["één two three", " keep\t\nme één  two\nthree  and\n\nme ", "só één two three\n", None], 1)
     found = {row.doc_id: row.text for row in remove_repeats(table(spark, rows), 3).collect()}
     assert found == {1: "één two three", 2: " keep\t\nme and\n\nme ", 3: "só ", 4: ""}
