@@ -1,15 +1,16 @@
 """Packing related documents into training sequences by BM25 retrieval (Zhao et al., 2024).
 
-The documents are tokenised once and dealt into shards of bounded size, and each shard builds an inverted index. Its
-terms are the token ids, so their document frequencies, counted over the whole corpus, are no more than the
-vocabulary. A seed opens a window and queries the index, and its best unused neighbours fill the window. The last one
-is cut at the window's end and seeds the next window with its rest. Only a shard's last sequence needs padding.
+The documents are tokenised once. The terms are the token ids, so the statistics of the whole corpus are no larger
+than the vocabulary. The index is cut into shards of bounded size, and a document goes to a shard of its heaviest term,
+where its likeliest neighbours are too. A seed opens a window and queries its shard, and its best unused neighbours
+fill the window. The last one is cut at the window's end and seeds the next window with its rest, so only a shard's
+last sequence needs padding.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame
 
 from afterflight.functions.sql import extend, summarize, total
 from afterflight.llm.arrays import bounds_of, in_pieces, packed, ranges, run_bounds, unpacked
-from afterflight.llm.tokens import default_tokenizer, tokenise
+from afterflight.llm.corpus import uniform
+from afterflight.llm.tokens import Encoder, default_tokenizer, tokenise
 from afterflight.plans.joins import attach
 from afterflight.plans.ordering import ranked
 from afterflight.plans.staging import materialize
@@ -31,6 +33,7 @@ QUERY_TERMS = 16
 K1, B = 1.2, 0.75
 
 _SHARDS_PER_TASK = 4
+_SHARDED = "doc_id bigint, copy bigint, ids binary, shard int"
 _PIECES = (
     "doc_id bigint, copy bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "ids binary"
@@ -63,16 +66,20 @@ def pack_documents(
     outline = materialize(rows.selectExpr("row", "doc_id", "xxhash64(ids) AS content", "octet_length(ids) AS size"))
     n_docs, n_bytes = outline.selectExpr("count(*)", total("size")).first()
     n_tokens = n_bytes // encoder.id_type().itemsize
-    idf = _inverse_frequencies(rows, n_docs, encoder.n_ids, encoder.id_type)
-    packer = _Packer(idf, n_tokens / max(n_docs, 1), encoder.id_type, window, query_terms)
+    holders = _summed_by_term(rows, encoder, _held_terms)
+    bm25 = Bm25(np.log1p((n_docs - holders + 0.5) / (holders + 0.5)).astype(np.float32), n_tokens / max(n_docs, 1))
 
     repeats = ranked(outline, ["doc_id"], ["content", "row"]).where("sort_rank > 1").select("row", "sort_rank")
     rows = attach(rows, repeats, ["row"]).selectExpr("doc_id", "coalesce(sort_rank - 1, 0L) AS copy", "ids")
     n_shards = max(1, math.ceil(n_tokens / shard_tokens))
-    sharded = extend(rows, {"shard": f"int(pmod(xxhash64(doc_id, copy), {n_shards}))"})
+    stretches = bounds_of(_summed_by_term(rows, encoder, bm25.heaviest_terms))
+    place = partial(_with_shards, bm25, encoder.id_type, stretches, n_shards)
+    sharded = extend(rows, {"draw": uniform("doc_id", "copy")}).mapInArrow(place, _SHARDED)
+
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(math.ceil(n_shards / _SHARDS_PER_TASK), min(n_shards, cores))
-    return sharded.repartitionById(n_tasks, "shard").groupBy("shard").applyInArrow(lambda it: packer.pack(it), _PIECES)
+    shards = sharded.repartitionById(max(math.ceil(n_shards / _SHARDS_PER_TASK), min(n_shards, cores)), "shard")
+    packer = _Packer(bm25, encoder.id_type, window, query_terms)
+    return shards.groupBy("shard").applyInArrow(lambda shard: packer.pack(shard), _PIECES)
 
 
 def padded_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -93,31 +100,68 @@ def _term_counts(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys[runs[:-1]].astype(ids.dtype), np.diff(runs), runs.searchsorted(bounds)
 
 
-def _inverse_frequencies(rows: DataFrame, n_docs: int, n_ids: int, id_type: type) -> np.ndarray:
-    counts = rows.select("ids").mapInArrow(partial(_holders, n_ids, id_type), "term bigint, holders bigint")
-    terms, found = counts.groupBy("term").sum("holders").toArrow().columns
-    holders = np.zeros(n_ids)
-    holders[terms.to_numpy()] = found.to_numpy()
-    return np.log1p((n_docs - holders + 0.5) / (holders + 0.5)).astype(np.float32)
+def _held_terms(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, None]:
+    return _term_counts(ids, bounds)[0], None
+
+
+def _summed_by_term(rows: DataFrame, encoder: Encoder, amounts: Callable) -> np.ndarray:
+    """For every term, the sum over all documents of what ``amounts`` gives beside it, or else how often it is given."""
+    n_ids, id_type = encoder.n_ids, encoder.id_type
+
+    def of_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(n_ids)
+        for batch in in_pieces(batches, "ids"):
+            sums += np.bincount(*amounts(*unpacked(batch["ids"], id_type)), n_ids)
+        yield pa.record_batch({"term": np.flatnonzero(sums), "amount": sums[sums > 0]})
+
+    parts = rows.select("ids").mapInArrow(of_partition, "term bigint, amount double")
+    terms, sums = (column.to_numpy() for column in parts.groupBy("term").sum("amount").toArrow().columns)
+    return np.bincount(terms, sums, n_ids).astype(np.int64)
 
 
-def _holders(n_ids: int, id_type: type, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    holders = np.zeros(n_ids, dtype=np.int64)
+@dataclass(frozen=True)
+class Bm25:
+    """The statistics of the whole corpus: each term's inverse document frequency, and the mean document length."""
+
+    idf: np.ndarray
+    mean_length: float
+
+    def weighted_terms(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each document's distinct terms, their weights in it, and the bounds of the documents among them."""
+        terms, counts, term_bounds = _term_counts(ids, bounds)
+        damping = (K1 * (1 - B + B * np.diff(bounds) / self.mean_length)).astype(np.float32)
+        counts = counts.astype(np.float32)
+        return terms, self.idf[terms] * counts * (K1 + 1) / (counts + damping.repeat(np.diff(term_bounds))), term_bounds
+
+    def heaviest_terms(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each document's heaviest term, the first among equals, and the document's length."""
+        terms, weights, term_bounds = self.weighted_terms(ids, bounds)
+        peaks = np.flatnonzero(weights == np.maximum.reduceat(weights, term_bounds[:-1]).repeat(np.diff(term_bounds)))
+        return terms[peaks[peaks.searchsorted(term_bounds[:-1])]].astype(np.intp), np.diff(bounds)
+
+
+def _with_shards(
+    bm25: Bm25, id_type: type, stretches: np.ndarray, n_shards: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each term has a stretch as long as the documents that it leads, and each of those draws a place in it.
+
+    The shards cut all stretches evenly, so a term that leads a third of the corpus has a third of the shards.
+    """
     for batch in in_pieces(batches, "ids"):
-        holders += np.bincount(_term_counts(*unpacked(batch["ids"], id_type))[0], minlength=n_ids)
-    yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
+        terms, _ = bm25.heaviest_terms(*unpacked(batch["ids"], id_type))
+        places = stretches[terms] + batch["draw"].to_numpy() * (stretches[terms + 1] - stretches[terms])
+        shards = (places / stretches[-1] * n_shards).astype(np.int32)
+        yield batch.drop_columns("draw").append_column("shard", pa.array(shards))
 
 
 class Bm25Index:
-    """The postings of one shard's documents, weighted with the statistics of the whole corpus."""
+    """The postings of one shard's documents."""
 
-    def __init__(self, ids: np.ndarray, bounds: np.ndarray, idf: np.ndarray, mean_length: float) -> None:
-        self._terms, counts, self._bounds = _term_counts(ids, bounds)
-        self.n_docs, n_terms, counts = len(bounds) - 1, np.diff(self._bounds), counts.astype(np.float32)
-        damping = (K1 * (1 - B + B * np.diff(bounds) / mean_length)).astype(np.float32).repeat(n_terms)
-        self._weights = idf[self._terms] * counts * (K1 + 1) / (counts + damping)
+    def __init__(self, bm25: Bm25, ids: np.ndarray, bounds: np.ndarray) -> None:
+        self._terms, self._weights, self._bounds = bm25.weighted_terms(ids, bounds)
+        self.n_docs = len(bounds) - 1
         by_term = self._terms.argsort(kind="stable")
-        self._posted_docs = np.arange(self.n_docs, dtype=np.int32).repeat(n_terms)[by_term]
+        self._posted_docs = np.arange(self.n_docs, dtype=np.int32).repeat(np.diff(self._bounds))[by_term]
         self._posted_weights = self._weights[by_term]
         self._n_postings = np.bincount(self._terms)
         self._first_postings = bounds_of(self._n_postings)
@@ -134,8 +178,7 @@ class Bm25Index:
 
 @dataclass(frozen=True)
 class _Packer:
-    idf: np.ndarray
-    mean_length: float
+    bm25: Bm25
     id_type: type
     window: int
     query_terms: int
@@ -160,7 +203,7 @@ class _Packer:
 
     def _retrieval_order(self, shard: pa.Table) -> list[int]:
         ids, bounds = unpacked(shard["ids"], self.id_type)
-        index, lengths = Bm25Index(ids, bounds, self.idf, self.mean_length), np.diff(bounds).tolist()
+        index, lengths = Bm25Index(self.bm25, ids, bounds), np.diff(bounds).tolist()
         runs = run_bounds(shard["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()).tolist()
         copies = [slice(first, end) for first, end in zip(runs, runs[1:]) for _ in range(first, end)]
         # Used documents score minus infinity, and copies of those in the window less than any other.

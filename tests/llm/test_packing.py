@@ -15,12 +15,12 @@ from tokenizers import Tokenizer
 
 from afterflight.llm.arrays import bounds_of
 from afterflight.llm.corpus import read_documents
-from afterflight.llm.packing import Bm25Index, pack_documents, padded_sequences
+from afterflight.llm.packing import Bm25, Bm25Index, pack_documents, padded_sequences
 from afterflight.llm.tokens import default_tokenizer, encoder_for
 from tests.llm.support import ODD_ROWS, invented_words, table
 from tests.support import rows_of
 
-AWKWARD = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "'s", "'", "a", "é", "7", ".", "<", "\uffff"]
+AWKWARD = [*" \n\t\xa0\u2003\u3000\x85\x1c'aé7.<\uffff", "  ", "'s"]
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +62,7 @@ def test_scores_follow_the_bm25_formula():
         {term: idf[term] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(doc) / 17)) for term, n in Counter(doc).items()}
         for doc in docs
     ]
-    index = Bm25Index(np.concatenate(docs), bounds_of([len(doc) for doc in docs]), idf, 17)
+    index = Bm25Index(Bm25(idf, 17), np.concatenate(docs), bounds_of([len(doc) for doc in docs]))
     for seed, own in enumerate(weights):
         query = sorted(own, key=own.get)[-5:]
         expected = [sum(other.get(term, 0) for term in query) for other in weights]
@@ -100,3 +100,13 @@ def test_windows_gather_documents_on_one_topic_but_not_their_copies(spark):
         windows[piece.sequence_id].append(piece.doc_id)
     assert np.mean([len({i % 5 for i in ids}) == 1 for ids in windows.values()]) > 0.85
     assert np.mean([len(set(ids)) == len(ids) for ids in windows.values()]) > 0.95
+
+
+def test_shards_are_even_and_keep_topics_together_though_one_holds_a_third(spark):
+    topics = [" tiger"] * 4 + [" piano", " volcano", " lawyer", " garlic", " rocket", " cathedral", " poker", " tennis"]
+    rows = [(i, "the" + topics[i % 12] * 3 + " of a thing" * (i % 5)) for i in range(2400)]
+    shards = defaultdict(Counter)
+    for piece in pack_documents(table(spark, rows), window=64, shard_tokens=2200).collect():
+        shards[piece.sequence_id >> 32][topics[piece.doc_id % 12]] += piece.length
+    assert [shard.total() for shard in shards.values()] == pytest.approx([2200] * 12, rel=0.25)
+    assert all(max(shard.values()) > 0.9 * shard.total() for shard in shards.values())
