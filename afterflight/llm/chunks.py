@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
 from afterflight.llm.arrays import packed, run_bounds, unpacked
+from afterflight.llm.corpus import grouped_by_number
 from afterflight.plans.shipping import ship_package
 
 CHUNK_BYTES = 6 * 1024 * 1024
@@ -83,7 +84,8 @@ class Chunks:
     def __init__(self, df: DataFrame, lot: str, size: int, chunk_bytes: int = CHUNK_BYTES) -> None:
         ship_package(df.sparkSession)
         self.count = max(math.ceil(size / chunk_bytes), df.sparkSession.sparkContext.defaultParallelism)
-        self._chunks = self._grouped(df.selectExpr("*", f"int(pmod({lot}, {self.count})) AS chunk"), "chunk")
+        numbered = df.selectExpr("*", f"int(pmod({lot}, {self.count})) AS chunk")
+        self._chunks = grouped_by_number(numbered, "chunk", self.count)
 
     def apply(self, function: Callable[..., pa.Table], schema: str, answers: Answers | None = None) -> DataFrame:
         """Map each chunk to rows. Given ``answers``, the function also gets the entries answered to that chunk."""
@@ -100,9 +102,6 @@ class Chunks:
             sender = np.full(len(entries.keys), chunk["chunk"][0].as_py(), dtype=np.int32)
             return _parcels(sender, entries.take(entries.lanes.argsort(kind="stable")))
 
-        lanes = self._grouped(self.apply(send, _PARCELS, answers), "lane")
+        lanes = grouped_by_number(self.apply(send, _PARCELS, answers), "lane", self.count)
         settled = lanes.applyInArrow(lambda parcels: question.answered(parcels), _PARCELS)
-        return Answers(question, self._grouped(settled, "chunk"))
-
-    def _grouped(self, df: DataFrame, number: str) -> GroupedData:
-        return df.repartitionById(self.count, number).groupBy(number)
+        return Answers(question, grouped_by_number(settled, "chunk", self.count))

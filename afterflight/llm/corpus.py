@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from afterflight.functions.sql import summarize
@@ -14,12 +16,16 @@ DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_cha
 
 # Words are separated by spaces and the controls from tab to carriage return, and by nothing else.
 BLANKS = r"\x20\x09-\x0D"
-TEXT = "coalesce(text, '')"
+# Null text counts as empty, and a byte that is not UTF-8 as the replacement character.
+TEXT = "make_valid_utf8(coalesce(text, ''))"
 WORDS = f"regexp_extract_all({TEXT}, r'[^{BLANKS}]+', 0)"
 WORD_COUNT = f"bigint(size({WORDS}))"
 # Tells apart rows whose ids are equal or null.
 TEXT_HASH = f"xxhash64({TEXT})"
 
+_GROUPS_PER_TASK = 16
+_TASKS_PER_CORE = 32
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table of a data folder."""
@@ -27,7 +33,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with null text as empty, so that no other column can get in the way."""
+    """Only ``doc_id`` and a readable ``text``, so that no other column can get in the way."""
     return docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
 
 
@@ -49,6 +55,12 @@ def uniform(*values: str) -> str:
     return f"((shiftrightunsigned(xxhash64({', '.join(values)}), 12) + 0.5D) / {2**52}D)"
 
 
+def grouped_by_number(df: DataFrame, column: str, count: int) -> GroupedData:
+    """Deal equally large groups, numbered from 0, evenly to tasks. If there are many, a task takes several in turn."""
+    plenty = _TASKS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
+    return df.repartitionById(max(min(count, plenty), math.ceil(count / _GROUPS_PER_TASK)), column).groupBy(column)
+
+
 def stored_side(df: DataFrame) -> DataFrame:
     """Store and measure a side of a join, and mark it for a broadcast only if it proves small."""
     stored = materialize(df)
@@ -62,7 +74,7 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     outcomes = summarize(verdicts, ["doc_id", "text_hash"], {"one_stays": "bool_or(kept)", "all_stay": "every(kept)"})
     losers = stored_side(outcomes.where("NOT all_stay"))
-    text_hash = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
+    text_hash = F.expr(TEXT_HASH)
     same_row = docs["doc_id"].eqNullSafe(losers["doc_id"]) & (text_hash == losers["text_hash"])
     untouched, repeated = docs.join(losers, same_row, "left_anti"), losers.where("one_stays")
     if repeated.isEmpty():

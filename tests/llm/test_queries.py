@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -13,7 +15,7 @@ from afterflight.llm import queries
 from afterflight.llm.corpus import DOCUMENT_SCHEMA
 from afterflight.plans.staging import small_table
 from afterflight.sources.tables import table_path
-from tests.llm.support import ODD_ROWS, prose, table
+from tests.llm.support import ODD_ROWS, prose, table, words_of
 from tests.support import assert_same_rows, rows_of
 
 STATEMENTS = {
@@ -30,6 +32,19 @@ def no_documents(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def answered(spark, small_dir):
+    """Run a query on the small corpus and put each document's own columns beside its rows."""
+
+    def run(query):
+        documents = pd.read_parquet(table_path(small_dir, "documents"))
+        found = query(spark, small_dir).toPandas()
+        assert set(found.doc_id) == set(documents.doc_id)
+        return found.merge(documents, on="doc_id")
+
+    return run
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_a_query_matches_its_sql(spark, medium_dir, query):
     connection = duckdb.connect()
@@ -39,6 +54,62 @@ def test_a_query_matches_its_sql(spark, medium_dir, query):
     assert_same_rows(rows_of(found), expected.fetchall())
 
 
+def test_near_duplicate_classes_hold_the_exact_copies_and_keep_their_first(answered):
+    found = answered(queries.near_duplicates)
+    classes = found.groupby("class_id").doc_id
+    assert found.class_id.equals(classes.transform("min")) and found.class_size.equals(classes.transform("size"))
+    assert found.kept.equals(found.doc_id == found.class_id) and found.groupby("text").class_id.nunique().eq(1).all()
+    assert 0.8 * len(found) < found.kept.sum() < found.text.nunique()
+
+
+def test_the_licence_lines_of_the_corpus_are_found_and_no_others(answered):
+    found = answered(queries.licence_scan)
+    assert found.licence.notna().equals(found.text.str.contains("License|All rights reserved"))
+    assert found.licence.eq("MIT").equals(found.text.str.contains("MIT License")) and found.licence.nunique() > 1
+
+
+def test_the_mixture_is_as_large_as_the_corpus_and_each_source_near_its_target(answered):
+    found = answered(queries.source_mixture)
+    sources = found.groupby("source").agg({"target": "first", "taken": "sum", "size": "max"})
+    assert list(found["size"]) == [len(words_of(text)) for text in found.text]
+    assert sources.target.sum() == pytest.approx(found["size"].sum()) and (found.taken <= 3 * found["size"]).all()
+    assert ((sources.taken - sources.target).abs() <= sources["size"] / 2).all()
+
+
+def test_a_ninth_shard_takes_documents_only_into_itself(answered):
+    found = answered(queries.rendezvous_shards)
+    described = [(len(text.encode()) + 1, zlib.crc32(text.encode())) for text in found.text]
+    assert list(zip(found["size"], found.text_crc32)) == described
+    assert set(found.shard) == set(range(8)) and set(found.grown_shard[found.grown_shard != found.shard]) == {8}
+    assert found.slot.eq(found.groupby("shard").doc_id.rank() - 1).all()
+
+
+def test_the_corpus_packs_into_full_sequences_but_for_the_last(answered):
+    found = answered(queries.retrieval_packing)
+    assert found.groupby("doc_id").length.transform("sum").equals(found.doc_tokens)
+    assert set(found.groupby("sequence_id").length.sum().iloc[:-1]) == {1024}
+
+
+@pytest.mark.parametrize(
+    "query", [queries.exact_duplicates, queries.source_mixture, queries.rendezvous_shards, queries.quality_cascade]
+)
+def test_no_step_of_an_sql_operator_runs_python_or_joins_all_with_all(spark, small_dir, monkeypatch, query):
+    frame, steps = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: steps.append(df) or checkpoint(df))
+    plans = "".join(df._jdf.queryExecution().executedPlan().toString() for df in (query(spark, small_dir), *steps))
+    assert not [node for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop") if node in plans]
+    assert query is not queries.exact_duplicates or "SortAggregate" in plans
+
+
+@pytest.mark.parametrize("query", [queries.licence_scan, queries.repeated_passages, queries.retrieval_packing])
+def test_bytes_that_are_not_utf8_stop_nothing(spark, tmp_path, query):
+    # Deliberately corrupted text, made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'6120FFC320E282') AS text")
+    docs.write.parquet(table_path(str(tmp_path), "documents"))
+    assert [row.doc_id for row in query(spark, str(tmp_path)).collect()] == [1]
+
+
 @pytest.mark.parametrize(
     "query",
     [
