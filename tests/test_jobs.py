@@ -31,20 +31,21 @@ from afterflight.sources.tables import DELIVERY, distinct_lines, table_path
 from tests.support import rows_of, sql_frame
 
 
-def test_the_analysis_counts_its_rows_and_features(spark, odd_dir):
-    table = sql_frame(odd_dir, f"SELECT *, {RATIOS}, {CALENDAR} FROM ({CLEAN_DROP_INCOMPLETE_SQL})")
+def test_the_analysis_counts_its_rows_and_features_and_no_model_trails_far(spark, medium_dir):
+    table = sql_frame(medium_dir, f"SELECT *, {RATIOS}, {CALENDAR} FROM ({CLEAN_DROP_INCOMPLETE_SQL})")
     table = table.assign(**{name: table[name].rank(method="dense") for name in DIMENSIONS})
     table = table.drop(columns=["row_id", "date", "loaded_at", "leads", "conversions", "cvr", "cpa"]).dropna()
     strengths = table.corr().abs()
     n_features = sum(not (strengths.iloc[i, :i] > 0.95).any() for i in range(len(strengths)))
     n_test = -(-len(table) // 5)
 
-    results = analyses.campaign_analysis_run(spark, odd_dir).collect()
+    results = analyses.campaign_analysis_run(spark, medium_dir).collect()
     assert {row.model for row in results} == set(DEFAULT_MODELS)
     assert {(row.n_train, row.n_test, row.n_features) for row in results} == {(len(table) - n_test, n_test, n_features)}
     assert [row.r2 for row in results if row.is_best] == [max(row.r2 for row in results)]
+    [linear] = (row for row in results if row.model == "linear")
     for row in results:
-        assert 0 < row.mae <= row.rmse and row.r2 > 0.5
+        assert 0 < row.mae <= row.rmse and row.r2 > max(0.5, linear.r2 - 0.15)
         assert row.adjusted_r2 == pytest.approx(1 - (1 - row.r2) * (n_test - 1) / (n_test - n_features - 1))
 
 

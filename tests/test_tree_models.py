@@ -55,16 +55,15 @@ def _training_rows(group):
 
 def _exhaustive_tree(x, y, weights, depth, gains):
     """The fitted values of the tree that always takes the best of all splits; adds to each feature's gain."""
-
-    def error(rows):
-        return weights[rows] @ (y[rows] - np.average(y[rows], weights=weights[rows])) ** 2
-
     fitted = np.full(len(y), np.average(y, weights=weights))
-    splits = [(j, values <= cut) for j, values in enumerate(x) for cut in np.unique(values)[:-1]] if depth else []
-    if splits:
-        feature, left = min(splits, key=lambda split: error(split[1]) + error(~split[1]))
-        gains[feature] += error(slice(None)) - error(left) - error(~left)
-        for side in (left, ~left):
+    if depth and np.ptp(x, axis=1).any() and np.ptp(y):
+        order = x.argsort(axis=1)
+        values, on_the_left = np.take_along_axis(x, order, 1), weights[order].cumsum(axis=1)[:, :-1]
+        surplus = (weights * (y - fitted))[order].cumsum(axis=1)[:, :-1]
+        removed = surplus**2 * (1 / on_the_left + 1 / (weights.sum() - on_the_left)) * (np.diff(values) > 0)
+        feature, place = np.unravel_index(removed.round(6).argmax(), removed.shape)
+        gains[feature] += removed[feature, place]
+        for side in (x[feature] <= values[feature, place], x[feature] > values[feature, place]):
             fitted[side] = _exhaustive_tree(x[:, side], y[side], weights[side], depth - 1, gains)
     return fitted
 
@@ -225,10 +224,15 @@ def test_held_out_accuracy_is_near_that_of_least_squares(spark, medium_dir, quer
         assert ours > theirs - allowance
 
 
-def test_clicks_drive_conversions_most(spark, small_dir):
+def test_feature_importance_is_near_that_of_exhaustive_splits(spark, small_dir):
+    lines, gains = usable_lines(small_dir, *MODEL_INPUTS, "conversions"), np.zeros(6)
+    x, errors = lines[list(MODEL_INPUTS)].to_numpy(float).T, lines.conversions.to_numpy() - lines.conversions.mean()
+    for _ in range(100):
+        errors -= 0.1 * _exhaustive_tree(x, errors, np.ones(len(lines)), 3, gains)
     ranking = tree_models.tree_feature_importance(spark, small_dir).collect()
     assert (ranking[0].feature, [row.sort_rank for row in ranking]) == ("clicks", [1, 2, 3, 4, 5, 6])
     assert sum(row.importance for row in ranking) == pytest.approx(1)
+    assert dict(row[:2] for row in ranking) == pytest.approx(dict(zip(MODEL_INPUTS, gains / gains.sum())), abs=0.1)
 
 
 def test_approximate_neighbors_are_nearly_all_true_ones(spark, small_dir, monkeypatch):
@@ -282,6 +286,17 @@ def test_the_random_search_tries_twenty_settings(spark, odd_dir, few_trees):
     assert [row.cv_mse for row in trials if row.is_best] == [min(row.cv_mse for row in trials)]
 
 
+def test_a_setting_that_the_random_search_draws_comes_near_least_squares(medium_dir):
+    lines = usable_lines(medium_dir, *MODEL_INPUTS, "conversions")
+    x, numbers = lines[list(MODEL_INPUTS)].to_numpy(float).T, np.arange(len(lines))
+    block = passes.Block(numbers.view(np.uint64), numbers * 5 // len(lines), lines.conversions.to_numpy(), x)
+    data = TrainingGroup(block, MODEL_INPUTS)
+    [drawn] = random_search("gradient_boosting")([])
+    quickest = min(drawn, key=lambda recipe: (-recipe.learning_rate, recipe.n_trees * recipe.max_depth))
+    boosted, plain = try_recipes(data, [quickest, recipe_for("linear")], data.ordered_folds)
+    assert boosted.cv_mse <= 1.15 * plain.cv_mse
+
+
 def test_the_adaptive_search_tries_thirty_settings_of_each_model(spark, odd_dir, few_trees):
     trials = tree_models.adaptive_tree_search(spark, odd_dir).toPandas()
     assert trials.groupby("model").trial.agg(list).to_dict() == dict.fromkeys(RANGES, list(range(1, 31)))
