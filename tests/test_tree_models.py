@@ -289,7 +289,7 @@ def test_the_random_search_tries_twenty_settings(spark, odd_dir, few_trees):
 def test_a_setting_that_the_random_search_draws_comes_near_least_squares(medium_dir):
     lines = usable_lines(medium_dir, *MODEL_INPUTS, "conversions")
     x, numbers = lines[list(MODEL_INPUTS)].to_numpy(float).T, np.arange(len(lines))
-    block = passes.Block(numbers.view(np.uint64), numbers * 5 // len(lines), lines.conversions.to_numpy(), x)
+    block = passes.Block(numbers.view(np.uint64), 5 + numbers * 5 // len(lines), lines.conversions.to_numpy(), x)
     data = TrainingGroup(block, MODEL_INPUTS)
     [drawn] = random_search("gradient_boosting")([])
     quickest = min(drawn, key=lambda recipe: (-recipe.learning_rate, recipe.n_trees * recipe.max_depth))
