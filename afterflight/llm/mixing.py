@@ -16,7 +16,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterflight.functions.sql import extend, finite, quoted, summarize
+from afterflight.functions.sql import extend, finite, summarize
 from afterflight.llm.corpus import WORD_COUNT, let, uniform
 from afterflight.plans.staging import collect_at_most, materialize, small_table
 

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from afterflight.llm.arrays import bounds_of, in_pieces, packed, unpacked
+from afterflight.llm.arrays import in_pieces, packed, unpacked
 from afterflight.llm.corpus import ids_and_texts
 from afterflight.plans.shipping import ship_package
 
