@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -16,11 +17,15 @@ _SETTINGS = {
     # Spark deletes a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+# A TCP socket delays every Python task by some 40 ms, which is most of a training pass over a small table. On a
+# cluster the choice is left to its owner, as the sockets need a short temporary path on every machine.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
 
 
 def build_session(
     name: str = "afterflight", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get a session; the cluster, its size and ``spark.checkpoint.dir`` are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
+    local = _LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
