@@ -69,8 +69,7 @@ def pack_documents(
     holders = _summed_by_term(rows, encoder, _held_terms)
     bm25 = Bm25(np.log1p((n_docs - holders + 0.5) / (holders + 0.5)).astype(np.float32), n_tokens / max(n_docs, 1))
 
-    repeats = ranked(outline, ["doc_id"], ["content", "row"]).where("sort_rank > 1").select("row", "sort_rank")
-    rows = attach(rows, repeats, ["row"]).selectExpr("doc_id", "coalesce(sort_rank - 1, 0L) AS copy", "ids")
+    rows = attach(rows, _copy_numbers(outline), ["row"]).selectExpr("doc_id", "coalesce(copy, 0L) AS copy", "ids")
     n_shards = max(1, math.ceil(n_tokens / shard_tokens))
     stretches = bounds_of(_summed_by_term(rows, encoder, bm25.heaviest_terms))
     place = partial(_with_shards, bm25, encoder.id_type, stretches, n_shards)
@@ -90,6 +89,13 @@ def padded_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -
     return gathered.selectExpr("sequence_id", f"{padded} AS ids", "pieces.length AS lengths")
 
 
+def _copy_numbers(outline: DataFrame) -> DataFrame:
+    """The ``copy`` number of each ``row`` whose id an earlier one has. Only rows with repeated ids are sorted."""
+    repeated = attach(outline, outline.groupBy("doc_id").count().where("count > 1"), ["doc_id"]).where("count > 1")
+    later = ranked(repeated, ["doc_id"], ["content", "row"]).where("sort_rank > 1")
+    return later.selectExpr("row", "sort_rank - 1 AS copy")
+
+
 def _term_counts(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each document's distinct terms, how often it has them, and the bounds of the documents among them."""
     bits = 8 * ids.itemsize
