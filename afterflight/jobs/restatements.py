@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from afterflight.functions.sql import array, extend, number, summarize
 from afterflight.operators.cleaning import conform
 from afterflight.operators.rows import with_finite_numbers
-from afterflight.plans.joins import broadcast_if_small
+from afterflight.plans.joins import id_side, rows_with_ids
 from afterflight.plans.ordering import first_per_key
 from afterflight.plans.staging import materialize
 from afterflight.schema import REPORT_SCHEMA, ROW_ID
 from afterflight.sources.lasting import LastingTable
 
 VERSION_SCHEMA = f"row_id bigint, {REPORT_SCHEMA}, restatement_id bigint, updated_at timestamp_ntz"
-_ID_BYTES = 32
-_MAX_SPANS = 128
 
 
 def _precedence(version: str = "") -> str:
@@ -35,50 +32,39 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, [ROW_ID], f"{_precedence()} DESC")
 
 
-def _spans(lines: DataFrame) -> list[Row]:
-    """Ranges that cover the ids of the lines with about equally many in each; in a small batch, one each."""
-    shares = array(number(i / _MAX_SPANS) for i in range(1, _MAX_SPANS))
-    cuts = lines.selectExpr(f"array_distinct(percentile_approx({ROW_ID}, {shares}))").first()[0]
-    if not cuts:
-        return []
-    placed = extend(lines, {"span": f"size(filter({array(f'{cut}L' for cut in cuts)}, cut -> cut < {ROW_ID}))"})
-    ends = {"first": f"min({ROW_ID})", "last": f"max({ROW_ID})", "n_ids": "count(*)"}
-    return summarize(placed, ["span"], ends).collect()
-
-
 class CurrentLines:
     """A lasting table with the current version of each line.
 
-    A merge appends only the versions that win, so its writes are as small as the batch, not as large as the table.
+    The delivered lines are written once, sorted by id, and never again. A merge reads the parts that hold its ids and
+    appends the versions that win to a second table, so it costs what the batch holds and not what the table does.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = LastingTable(spark, path, VERSION_SCHEMA, resolve=latest_versions)
+        self.delivered = LastingTable(spark, f"{path}/delivered", VERSION_SCHEMA)
+        self.restated = LastingTable(spark, f"{path}/restated", VERSION_SCHEMA, resolve=latest_versions)
 
     def start_from(self, delivered: DataFrame) -> None:
         """Fill the table with the delivered lines, unless an earlier run already did."""
-        if not self.table.exists():
-            self.table.save(_as_versions(delivered, "loaded_at").distinct().orderBy(ROW_ID))
+        if not self.delivered.exists():
+            self.delivered.save(_as_versions(delivered, "loaded_at").distinct().orderBy(ROW_ID))
 
     def read(self) -> DataFrame:
         """One row per line."""
-        return self.table.read()
+        versions = self.restated.stored()
+        standing = self.delivered.read().join(id_side(versions, ROW_ID, versions.count()), ROW_ID, "left_anti")
+        return standing.unionByName(latest_versions(versions))
 
     def changes(self, restatements: DataFrame) -> DataFrame:
         """For each line that the restatements would change, its ``new`` version and its ``old`` one, if any."""
         offered = materialize(latest_versions(_as_versions(restatements, "restated_at")))
-        spans = _spans(offered)
-        # The files are sorted by id, so the scan skips the row groups and pages that lie between these spans.
-        nearby = " OR ".join(f"({ROW_ID} >= {span.first}L AND {ROW_ID} <= {span.last}L)" for span in spans)
-        ids = broadcast_if_small(offered.select(ROW_ID), sum(span.n_ids for span in spans) * _ID_BYTES)
-        held = self.table.stored().where(nearby or "false").join(ids, ROW_ID, "left_semi")
+        held = rows_with_ids(self.delivered.stored().unionByName(self.restated.stored()), offered, ROW_ID)
         old = latest_versions(held).selectExpr(ROW_ID, "struct(*) AS old")
         pairs = offered.selectExpr(ROW_ID, "struct(*) AS new").join(old, ROW_ID, "left")
         return pairs.where(f"old IS NULL OR {_precedence('new.')} > {_precedence('old.')}")
 
     def apply(self, changes: DataFrame) -> None:
         """Make ``changes`` part of the table, in one write."""
-        self.table.save(changes.select("new.*"), "append")
+        self.restated.save(changes.select("new.*").sortWithinPartitions(ROW_ID), "append")
 
     def merge(self, restatements: DataFrame) -> None:
         """Update known lines and insert new ones. An older or repeated version changes nothing."""

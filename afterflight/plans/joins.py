@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from afterflight.functions.sql import all_of, quoted, total
+from afterflight.functions.sql import all_of, array, extend, number, quoted, summarize, total
 from afterflight.plans.staging import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_SHARE = 0.0005
+_ID_BYTES = 32
+_MAX_SPANS = 128
 
 
 def _value_bytes(value: str, data_type: T.DataType) -> str:
@@ -41,6 +43,27 @@ def broadcast_if_small(df: DataFrame, size: int) -> DataFrame:
     return F.broadcast(df) if size <= BROADCAST_BYTES else df.hint("merge")
 
 
+def id_side(df: DataFrame, column: str, count: int) -> DataFrame:
+    """A column of so many whole numbers as a join side."""
+    return broadcast_if_small(df.select(column), count * _ID_BYTES)
+
+
+def rows_with_ids(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows of a Parquet table that share their id with a row of a stored batch.
+
+    The scan is asked only for some spans around the batch's ids, one for each id of a small batch. Where files are
+    sorted by id, it skips the row groups and pages between the spans.
+    """
+    shares = array(number(i / _MAX_SPANS) for i in range(1, _MAX_SPANS))
+    cuts = batch.selectExpr(f"array_distinct(percentile_approx({column}, {shares}))").first()[0]
+    if not cuts:
+        return table.limit(0)
+    placed = extend(batch, {"_span": f"size(filter({array(f'{cut}L' for cut in cuts)}, cut -> cut < {column}))"})
+    spans = summarize(placed, ["_span"], {"low": f"min({column})", "high": f"max({column})", "n": "count(*)"}).collect()
+    nearby = table.where(" OR ".join(f"({column} >= {span.low}L AND {column} <= {span.high}L)" for span in spans))
+    return nearby.join(id_side(batch, column, sum(span.n for span in spans)), column, "left_semi")
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_bytes: int | None = None) -> DataFrame:
     """Left-join a lookup table with one row per key; null is a key like any other.
 

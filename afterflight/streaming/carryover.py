@@ -8,33 +8,37 @@ from pyspark.sql.streaming import DataStreamWriter
 from afterflight.functions.sql import aliased, array, extend, summarize, total
 from afterflight.operators.rows import complete_rows
 from afterflight.operators.series import CARRY_OVER_STEPS, DECAY_RATES, faded_sums
+from afterflight.plans.joins import rows_with_ids
 from afterflight.plans.staging import materialize
 from afterflight.schema import ROW_ID
 from afterflight.streaming.arrivals import StreamJob, UpdatedTable, first_arrivals
 
 MEAN_DAYS = 7
 _DAYS_BACK = range(CARRY_OVER_STEPS + 1)
+_HASH = "campaign_hash"
+_HASHED = {_HASH: "xxhash64(campaign)"}
 
 
 class CampaignCarryover(StreamJob):
     """Keeps, per campaign, the cost of its latest day and of the days that still carry over into it.
 
     The latest day only moves forward, so older days can never matter again and a campaign's state has a fixed size.
+    The states are stored in the order of a hash of the campaign, by which a batch reads only those that it changes.
     """
 
     def __init__(self, lines: DataFrame, folder: str) -> None:
         super().__init__(lines, folder)
         usable = complete_rows(lines, ["campaign", "date", "cost"])
         self._lines = first_arrivals(usable.selectExpr(ROW_ID, "campaign", "date(date) AS day", "cost"), ROW_ID)
-        schema = "campaign string, n_rows bigint, latest_day date, recent_costs array<double>"
-        self._table = UpdatedTable(self.spark, f"{folder}/table", ["campaign"], schema)
+        schema = f"{_HASH} bigint, campaign string, n_rows bigint, latest_day date, recent_costs array<double>"
+        self._table = UpdatedTable(self.spark, f"{folder}/table", [_HASH, "campaign"], schema)
 
     def _writer(self) -> DataStreamWriter:
         return self._lines.writeStream.foreachBatch(self._apply)
 
     def _apply(self, lines: DataFrame, batch_id: int) -> None:
         arrived = materialize(summarize(lines, ["campaign", "day"], {"n_rows": "count(*)", "cost": "sum(cost)"}))
-        changed = self._table.read().join(arrived.select("campaign"), "campaign", "left_semi")
+        changed = rows_with_ids(self._table.read(), extend(arrived, _HASHED), _HASH)
         known = changed.selectExpr("*", "posexplode(recent_costs) AS (age, cost)").selectExpr(
             "campaign", "date_sub(latest_day, age) AS day", "IF(age = 0, n_rows, 0) AS n_rows", "cost"
         )
@@ -44,7 +48,7 @@ class CampaignCarryover(StreamJob):
             "latest_day": "max(day)",
             "recent_costs": array(total(f"IF(age = {age}, cost, NULL)") for age in _DAYS_BACK),
         })
-        self._table.publish(campaigns, batch_id)
+        self._table.publish(extend(campaigns, _HASHED).sortWithinPartitions(_HASH), batch_id)
 
     def result(self) -> DataFrame:
         costs = [f"recent_costs[{age}]" for age in _DAYS_BACK]

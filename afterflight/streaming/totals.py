@@ -72,7 +72,8 @@ class RestatedCampaignTotals(StreamJob):
     def _writer(self) -> DataStreamWriter:
         self._lines.start_from(self._delivered)
         if not self._totals.exists():
-            self._totals.save(_signed_totals(self._lines.table.stored().selectExpr("struct(*) AS line", "1 AS sign")))
+            arrivals = self._lines.delivered.read().selectExpr("struct(*) AS line", "1 AS sign")
+            self._totals.save(_signed_totals(arrivals))
         return self._restatements.writeStream.foreachBatch(self._apply)
 
     def _apply(self, restatements: DataFrame, batch_id: int) -> None:
