@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from afterflight.functions.sql import extend, summarize, total
 from afterflight.llm.arrays import bounds_of, in_pieces, packed, ranges, run_bounds, unpacked
-from afterflight.llm.corpus import uniform
+from afterflight.llm.corpus import grouped_by_number, uniform
 from afterflight.llm.tokens import Encoder, default_tokenizer, tokenise
 from afterflight.plans.joins import attach
 from afterflight.plans.ordering import ranked
@@ -32,7 +32,6 @@ QUERY_TERMS = 16
 # BM25's usual saturation of term frequency and share of length normalisation.
 K1, B = 1.2, 0.75
 
-_SHARDS_PER_TASK = 4
 _SHARDED = "doc_id bigint, copy bigint, ids binary, shard int"
 _PIECES = (
     "doc_id bigint, copy bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
@@ -74,11 +73,8 @@ def pack_documents(
     stretches = bounds_of(_summed_by_term(rows, encoder, bm25.heaviest_terms))
     place = partial(_with_shards, bm25, encoder.id_type, stretches, n_shards)
     sharded = extend(rows, {"draw": uniform("doc_id", "copy")}).mapInArrow(place, _SHARDED)
-
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    shards = sharded.repartitionById(max(math.ceil(n_shards / _SHARDS_PER_TASK), min(n_shards, cores)), "shard")
     packer = _Packer(bm25, encoder.id_type, window, query_terms)
-    return shards.groupBy("shard").applyInArrow(lambda shard: packer.pack(shard), _PIECES)
+    return grouped_by_number(sharded, "shard", n_shards).applyInArrow(lambda shard: packer.pack(shard), _PIECES)
 
 
 def padded_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
