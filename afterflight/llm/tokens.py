@@ -26,8 +26,8 @@ from afterflight.llm.arrays import in_pieces, packed, unpacked
 from afterflight.llm.corpus import ids_and_texts
 from afterflight.plans.shipping import ship_package
 
-# The more text is encoded together, the more of its words are repeats.
-_BATCH_BYTES = 16 * 1024 * 1024
+# The more text is encoded together, the more of its words are repeats; it takes twelve times its size in memory.
+_BATCH_BYTES = 6 * 1024 * 1024
 # How a byte-level BPE splits text before it merges bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that such a vocabulary writes as themselves; the others are written as code points from 256 on.
