@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from afterflight.functions.sql import extend, summarize
 from afterflight.llm.arrays import bounds_of, in_pieces, packed, unpacked
 from afterflight.llm.corpus import ids_and_texts, uniform
-from afterflight.plans.ordering import first_per_key
+from afterflight.plans.ordering import ranked
 from afterflight.plans.shipping import ship_package
-from afterflight.plans.staging import collect_at_most, materialize, small_table, spread
+from afterflight.plans.staging import collect_at_most, small_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -143,8 +143,8 @@ def _examples(docs: DataFrame, max_examples: int) -> tuple[list[str], DataFrame]
     shares = [(lang, label, (1.25 * max_examples + 50) / n_texts) for label, (lang, n_texts) in enumerate(counts)]
     quotas = F.broadcast(small_table(docs.sparkSession, shares, "lang string, label int, share double"))
     drawn = labelled.join(quotas, "lang").where("draw <= share").dropDuplicates(["label", "draw"])
-    examples = first_per_key(drawn, ["label"], "draw", max_examples, "place").select("label", "place", "text")
-    return [lang for lang, _ in counts], materialize(spread(examples, "label", "place"))
+    examples = ranked(drawn.select("label", "draw", "text"), ["label"], ["draw"]).where(f"sort_rank <= {max_examples}")
+    return [lang for lang, _ in counts], examples.selectExpr("label", "int(sort_rank) AS place", "text")
 
 
 def _as_bits(max_order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
