@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from afterflight.queries.common_sql import LINES, WEEKDAY
 from afterflight.sources.tables import SCHEMAS, table_path
@@ -43,6 +44,12 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))
 
 
+def side_by_side(spark: SparkSession, data_dir: str, queries: Sequence[Callable]) -> list[DataFrame]:
+    """Run queries at the same time. Those that train trees spend most of theirs waiting for tiny jobs."""
+    with ThreadPoolExecutor(len(queries)) as pool:
+        return list(pool.map(lambda query: query(spark, data_dir), queries))
+
+
 def _sort_key(row: Sequence, inexact: set[int]) -> tuple:
     exact = [(value is None, repr(value)) for i, value in enumerate(row) if i not in inexact]
     return exact, [(row[i] is None, float(f"{row[i] or 0:.5e}")) for i in sorted(inexact)]

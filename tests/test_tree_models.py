@@ -25,7 +25,7 @@ from afterflight.plans import nearest, passes
 from afterflight.queries import tree_models
 from afterflight.schema import MODEL_INPUTS
 from afterflight.sources.synthetic import sample_campaigns
-from tests.support import assert_same_rows, rows_of, usable_lines
+from tests.support import assert_same_rows, rows_of, side_by_side, usable_lines
 
 
 @pytest.fixture(scope="module")
@@ -204,17 +204,26 @@ def test_scoring_in_sql_equals_scoring_in_numpy(table, monkeypatch):
     assert_same_rows(rows_of(model.score(table.rows)), in_sql)
 
 
-@pytest.mark.parametrize(("query", "allowance"), [
-    (tree_models.random_forest_predictions, 0.05),
-    (tree_models.extra_trees_predictions, 0.05),
-    (tree_models.gradient_boosting_predictions, 0.05),
-    (tree_models.boosting_variant_predictions, 0.05),
-    (tree_models.adaptive_boosting_predictions, 0.1),
-])
-def test_held_out_accuracy_is_near_that_of_least_squares(spark, medium_dir, query, allowance):
+# How far each query's R-squared on the test lines may trail that of least squares.
+ALLOWANCES = {
+    tree_models.random_forest_predictions: 0.05,
+    tree_models.extra_trees_predictions: 0.05,
+    tree_models.gradient_boosting_predictions: 0.05,
+    tree_models.boosting_variant_predictions: 0.05,
+    tree_models.adaptive_boosting_predictions: 0.1,
+}
+
+
+@pytest.fixture(scope="module")
+def predicted(spark, medium_dir):
+    return dict(zip(ALLOWANCES, side_by_side(spark, medium_dir, list(ALLOWANCES))))
+
+
+@pytest.mark.parametrize(("query", "allowance"), list(ALLOWANCES.items()))
+def test_held_out_accuracy_is_near_that_of_least_squares(predicted, medium_dir, query, allowance):
     lines = usable_lines(medium_dir, *MODEL_INPUTS, "conversions")
     inputs, target = np.column_stack([np.ones(len(lines)), lines[list(MODEL_INPUTS)]]), lines.conversions.to_numpy()
-    found = query(spark, medium_dir).toPandas().sort_values("row_id")
+    found = predicted[query].toPandas().sort_values("row_id")
     for _, rows in found.groupby(found.get("model", np.zeros(len(found)))):
         assert list(rows.row_id) == list(lines.row_id) and rows.is_test.sum() == -(-len(lines) // 5)
         is_test = rows.is_test.to_numpy()
