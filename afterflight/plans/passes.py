@@ -24,11 +24,12 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from afterflight.plans.moments import as_matrix
 from afterflight.plans.shipping import ship_package
 from afterflight.plans.staging import shared_folder
+from afterflight.sources.folders import remove
 
 # A block holds at most this many rows and this many values.
 BLOCK_ROWS = 100_000
@@ -150,7 +151,8 @@ class RowBlocks:
         stripes = blocks.getNumPartitions()
         layout = _Layout(stripes, max(1, min(len(learners), self._context.defaultParallelism // stripes)))
         team_size = max(1, TASK_BYTES * stripes // (_STATE_BYTES_PER_ROW * self._n_rows))
-        return _run_in_passes(self._context.union([blocks] * layout.teams), layout, learners, team_size * layout.teams)
+        copies = self._context.union([blocks] * layout.teams)
+        return _run_in_passes(self._packed.sparkSession, copies, layout, learners, team_size * layout.teams)
 
 
 def _pack(
@@ -174,12 +176,14 @@ def _in_tables_of(limit: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         yield pa.Table.from_batches(waiting)
 
 
-def _run_in_passes(blocks: RDD, layout: _Layout, learners: Sequence[Learner], at_once: int) -> list[list]:
+def _run_in_passes(
+    spark: SparkSession, blocks: RDD, layout: _Layout, learners: Sequence[Learner], at_once: int
+) -> list[list]:
     """Each element of ``blocks`` pairs a block with the state that each active learner of its team carries for it."""
     products: list[list] = [[] for _ in learners]
     waiting = enumerate(map(_Sealed.of, learners))
     active: dict[int, _Sealed] = {}
-    cached, generation = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], 0
+    cached, checkpointed, generation = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], [], 0
     try:
         while active := active | dict(islice(waiting, at_once - len(active))):
             if news := {number: sealed for number, sealed in active.items() if sealed.has_news}:
@@ -187,6 +191,7 @@ def _run_in_passes(blocks: RDD, layout: _Layout, learners: Sequence[Learner], at
                 cached.append(carried.persist(StorageLevel.MEMORY_AND_DISK))
                 if generation % CHECKPOINT_EVERY == 0:
                     cached[-1].checkpoint()
+                    checkpointed.append(cached[-1])
                 generation += 1
             groups = _affordable_groups(active, TASK_BYTES * layout.teams)
             steps = [step for group in groups for step in _one_pass(cached[-1], layout, group)]
@@ -195,6 +200,8 @@ def _run_in_passes(blocks: RDD, layout: _Layout, learners: Sequence[Learner], at
                 products[number] += finished
             if len(cached) > 1:
                 cached.pop(0).unpersist()
+            if len(checkpointed) > 1:
+                remove(spark, checkpointed.pop(0).getCheckpointFile())
     finally:
         for state in cached:
             state.unpersist()
