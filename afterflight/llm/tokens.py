@@ -11,7 +11,7 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -26,8 +26,8 @@ from afterflight.llm.arrays import in_pieces, packed, unpacked
 from afterflight.llm.corpus import ids_and_texts
 from afterflight.plans.shipping import ship_package
 
-# The more text is encoded together, the more of its words are repeats; it takes twelve times its size in memory.
-_BATCH_BYTES = 6 * 1024 * 1024
+# The more text is encoded together, the more of its words are repeats; it takes many times its size in memory.
+_BATCH_BYTES = 3 * 1024 * 1024
 # How a byte-level BPE splits text before it merges bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that such a vocabulary writes as themselves; the others are written as code points from 256 on.
@@ -50,18 +50,22 @@ class Encoder:
     """Encodes batches of texts with the tokenizer that a JSON ``definition`` describes, adding no special tokens."""
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
+        self._definition, settings = definition, json.loads(definition)
+        is_plain, added = _is_plain_byte_bpe(settings), {it["content"]: it["id"] for it in settings["added_tokens"]}
+        vocabulary = settings["model"]["vocab"] if is_plain else self._tokenizer.get_vocab()
+        self.n_ids = max((vocabulary | added).values()) + 1
         self.id_type = np.uint16 if self.n_ids <= 2**16 else np.uint32
-
-        settings = json.loads(definition)
-        added = [token["content"] for token in settings["added_tokens"]]
+        self._merger = _merger(vocabulary, self.n_ids) if is_plain else None
         self._unusual = "|".join([_RECENT, *map(re.escape, added)])
         self._begins_word = np.ones(256, dtype=bool)
         self._begins_word[[*_BLANK_LEADS, *(token.encode()[0] for token in added)]] = False
-        self._merger = _merger(settings["model"]["vocab"], self.n_ids) if _is_plain_byte_bpe(settings) else None
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's among them."""
