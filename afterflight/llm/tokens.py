@@ -36,6 +36,8 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BLANK_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 # Beyond U+07FF the two libraries may follow different Unicode versions.
 _RECENT = r"[^\x{0}-\x{7FF}]"
+# The pattern matcher of ``tiktoken`` runs out of stack on very long words.
+_LONG_WORD_BYTES = 1000
 _SEPARATOR = "\uffff"
 
 
@@ -82,7 +84,8 @@ class Encoder:
         return ids, word_bounds[cuts.searchsorted(text_bounds)]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        unusual = pc.match_substring_regex(words, self._unusual)
+        is_long = pc.greater(pc.binary_length(words), _LONG_WORD_BYTES)
+        unusual = pc.or_(is_long, pc.match_substring_regex(words, self._unusual))
         joined = str(unpacked(pc.binary_join_element_wise(pc.if_else(unusual, "", words), "", _SEPARATOR))[0], "utf-8")
         ids = self._merger.encode_to_numpy(joined, allowed_special="all")
         is_separator = ids == self.n_ids

@@ -50,6 +50,10 @@ def test_the_ids_of_real_documents_and_of_every_early_code_point(spark, small_di
     _assert_same_ids(definition, tokenizer, texts + [f"a{c}b {c}{c}1{c}. {c}\n {c}'s" for c in map(chr, range(0x900))])
 
 
+def test_words_and_gaps_of_a_million_characters(definition, tokenizer):
+    _assert_same_ids(definition, tokenizer, ["a " + "z" * 1_100_000 + " b", "a" + " " * 1_100_000 + "b"])
+
+
 def test_another_kind_of_tokenizer_is_used_as_it_is():
     definition = Path(default_tokenizer()).with_name("word_bpe_49k.json").read_text(encoding="utf-8")
     _assert_same_ids(definition, Tokenizer.from_str(definition), ["Two  Words", "", "naïve café"])
