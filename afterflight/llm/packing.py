@@ -28,6 +28,8 @@ from afterflight.plans.staging import materialize
 
 WINDOW = 1024
 SHARD_TOKENS = 2_000_000
+# Each pick scans all scores of a shard, so a shard has about this many documents at most, however short they are.
+SHARD_DOCS = 16_000
 QUERY_TERMS = 16
 # BM25's usual saturation of term frequency and share of length normalisation.
 K1, B = 1.2, 0.75
@@ -69,8 +71,8 @@ def pack_documents(
     bm25 = Bm25(np.log1p((n_docs - holders + 0.5) / (holders + 0.5)).astype(np.float32), n_tokens / max(n_docs, 1))
 
     rows = attach(rows, _copy_numbers(outline), ["row"]).selectExpr("doc_id", "coalesce(copy, 0L) AS copy", "ids")
-    n_shards = max(1, math.ceil(n_tokens / shard_tokens))
-    stretches = bounds_of(_summed_by_term(rows, encoder, bm25.heaviest_terms))
+    stretches = bounds_of(_summed_by_term(rows, encoder, partial(_shard_room, bm25, shard_tokens // SHARD_DOCS)))
+    n_shards = max(1, math.ceil(stretches[-1] / shard_tokens))
     place = partial(_with_shards, bm25, encoder.id_type, stretches, n_shards)
     sharded = extend(rows, {"draw": uniform("doc_id", "copy")}).mapInArrow(place, _SHARDED)
     packer = _Packer(bm25, encoder.id_type, window, query_terms)
@@ -106,6 +108,11 @@ def _held_terms(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, None]:
     return _term_counts(ids, bounds)[0], None
 
 
+def _shard_room(bm25: Bm25, least: int, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's heaviest term, and the room that it takes in a shard: its length, but no less than ``least``."""
+    return bm25.heaviest_terms(ids, bounds), np.maximum(np.diff(bounds), least)
+
+
 def _summed_by_term(rows: DataFrame, encoder: Encoder, amounts: Callable) -> np.ndarray:
     """For every term, the sum over all documents of what ``amounts`` gives beside it, or else how often it is given."""
     n_ids, id_type = encoder.n_ids, encoder.id_type
@@ -135,22 +142,22 @@ class Bm25:
         counts = counts.astype(np.float32)
         return terms, self.idf[terms] * counts * (K1 + 1) / (counts + damping.repeat(np.diff(term_bounds))), term_bounds
 
-    def heaviest_terms(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each document's heaviest term, the first among equals, and the document's length."""
+    def heaviest_terms(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Each document's heaviest term, the first among equals."""
         terms, weights, term_bounds = self.weighted_terms(ids, bounds)
         peaks = np.flatnonzero(weights == np.maximum.reduceat(weights, term_bounds[:-1]).repeat(np.diff(term_bounds)))
-        return terms[peaks[peaks.searchsorted(term_bounds[:-1])]].astype(np.intp), np.diff(bounds)
+        return terms[peaks[peaks.searchsorted(term_bounds[:-1])]].astype(np.intp)
 
 
 def _with_shards(
     bm25: Bm25, id_type: type, stretches: np.ndarray, n_shards: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each term has a stretch as long as the documents that it leads, and each of those draws a place in it.
+    """Each term has a stretch with room for the documents that it leads, and each of those draws a place in it.
 
     The shards cut all stretches evenly, so a term that leads a third of the corpus has a third of the shards.
     """
     for batch in in_pieces(batches, "ids"):
-        terms, _ = bm25.heaviest_terms(*unpacked(batch["ids"], id_type))
+        terms = bm25.heaviest_terms(*unpacked(batch["ids"], id_type))
         places = stretches[terms] + batch["draw"].to_numpy() * (stretches[terms + 1] - stretches[terms])
         shards = (places / stretches[-1] * n_shards).astype(np.int32)
         yield batch.drop_columns("draw").append_column("shard", pa.array(shards))

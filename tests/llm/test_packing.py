@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from afterflight.llm.arrays import bounds_of
 from afterflight.llm.corpus import read_documents
-from afterflight.llm.packing import Bm25, Bm25Index, pack_documents, padded_sequences
+from afterflight.llm.packing import SHARD_DOCS, Bm25, Bm25Index, pack_documents, padded_sequences
 from afterflight.llm.tokens import default_tokenizer, encoder_for
 from tests.llm.support import ODD_ROWS, invented_words, table
 from tests.support import rows_of
@@ -114,3 +114,10 @@ def test_shards_are_even_and_keep_topics_together_though_one_holds_a_third(spark
         shards[piece.sequence_id >> 32][topics[piece.doc_id % 12]] += piece.length
     assert [shard.total() for shard in shards.values()] == pytest.approx([2200] * 12, rel=0.25)
     assert all(max(shard.values()) > 0.9 * shard.total() for shard in shards.values())
+
+
+def test_a_crowd_of_empty_texts_is_spread_over_shards_with_little_padding(spark):
+    docs = spark.range(3 * SHARD_DOCS).selectExpr("id AS doc_id", "IF(id % 2 = 0, '', NULL) AS text")
+    sequences = pack_documents(docs).select("sequence_id").toArrow()["sequence_id"].to_numpy()
+    assert len(sequences) == 3 * SHARD_DOCS > 0.93 * 1024 * len(set(sequences))
+    assert np.bincount(sequences >> 32) == pytest.approx([SHARD_DOCS] * 3, rel=0.05)
