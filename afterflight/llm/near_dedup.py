@@ -53,6 +53,11 @@ class Likeness:
         """The condition that an overlap suffices for two bags whose sizes add up to ``sizes``."""
         return f"{overlap} >= {number(self.least / (1 + self.least))} * ({sizes})"
 
+    @property
+    def could_match(self) -> str:
+        """The condition that a bag and an ``other``, each with its ``size``, have enough of a ``rest`` to be alike."""
+        return self.is_reached("least(rest, other.rest)", "size + other.size")
+
 
 def near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """For every row: ``doc_id``, ``class_id``, ``class_size``, ``kept`` and ``text_hash``.
@@ -142,24 +147,38 @@ def _links_among(bags: DataFrame, links: DataFrame, likeness: Likeness) -> DataF
     With all tokens ordered from rare to frequent, alike bags share a token so early that the rest of both could still
     make up the overlap (Xiao et al., 2008). Boilerplate comes last in that order and pairs nothing. The holders of a
     token are first verified against the one that has it earliest, the likeliest original. After that, only holders
-    in different components are left to pair, and the token's largest component is never joined with itself.
+    in different components are left to pair.
     """
     holders = materialize(_early_tokens(bags, likeness))
-    could_match = likeness.is_reached("least(rest, other.rest)", "size + other.size")
 
     def alike(candidates: DataFrame) -> DataFrame:
-        pairs = materialize(candidates.where(could_match).selectExpr("other.node AS hub", "node").distinct())
+        pairs = materialize(candidates.where(likeness.could_match).selectExpr("other.node AS hub", "node").distinct())
         return pairs if pairs.isEmpty() else _verified(pairs, bags, likeness).where("alike").drop("alike")
 
     originals = summarize(holders, ["token"], {"other": "max(struct(rest / size AS share, node, size, rest))"})
     roots = smallest_connected(links.union(alike(attach(holders, originals, ["token"]).where("node != other.node"))))
+    return roots.union(alike(_holders_apart(_with_roots(holders, roots), likeness)))
+
 
-    holders = _with_roots(holders, roots)
-    largest = summarize(holders.groupBy("token", "root").count(), ["token"], {"main": "max(struct(count, root)).root"})
-    outsiders = attach(holders, largest, ["token"]).where("root != main")
-    others = holders.select("token", F.struct("node", "size", "rest", "root").alias("other"))
-    apart = outsiders.join(others.hint("merge"), "token").where("other.root = main OR other.root < root")
-    return roots.union(alike(apart))
+def _holders_apart(holders: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each holder of a token with every ``other`` that is in another component and has a size that could match.
+
+    The token's largest component is never joined with itself. Which sizes suit each other is settled among the
+    distinct sizes, and the size is then part of the join key. Pages that fill one template too differently to be
+    alike therefore never meet, however many there are.
+    """
+    components = {"main": "max(struct(count, root)).root", "n_roots": "count(*)"}
+    divided = summarize(holders.groupBy("token", "root").count(), ["token"], components).where("n_roots > 1")
+    holders = materialize(attach(holders, divided, ["token"]).where("n_roots > 1"))
+    outsiders, shape = holders.where("root != main"), ["token", "size", "rest"]
+
+    sizes = summarize(holders, ["token", "size"], {"other": "struct(size, max(rest) AS rest)"}).drop("size")
+    suited = outsiders.select(shape).distinct().join(sizes.hint("merge"), "token").where(likeness.could_match)
+    # Suitable sizes lie within the threshold of a bag's own, so the corpus does not lengthen their list.
+    asking = attach(outsiders, summarize(suited, shape, {"sizes": "collect_list(other.size)"}), shape)
+    asking = asking.selectExpr(*outsiders.columns, "explode(sizes) AS wanted")
+    others = holders.selectExpr("token", "size AS wanted", "struct(node, size, rest, root) AS other")
+    return asking.join(others.hint("merge"), ["token", "wanted"]).where("other.root = main OR other.root < root")
 
 
 def _early_tokens(bags: DataFrame, likeness: Likeness) -> DataFrame:
