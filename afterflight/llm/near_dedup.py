@@ -120,8 +120,11 @@ def _roots(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     hubs = summarize(members, ["bucket"], {"hub": "min(node)", "last": "max(node)"}).where("hub < last").drop("last")
     pairs = materialize(attach(members, hubs, ["bucket"]).where("hub < node").select("hub", "node").distinct())
 
-    wanted = stored_side(nodes.join(_nodes_of(pairs), "node", "left_semi").select("digest", "node"))
-    candidates = texts.join(wanted, "digest").select("node", "text").dropDuplicates(["node"])
+    # Asking for a text by its first id as well keeps its copies from meeting in one task.
+    wanted = nodes.join(_nodes_of(pairs), "node", "left_semi")
+    wanted = stored_side(wanted.selectExpr("digest AS wanted", "first.doc_id AS first_id", "node"))
+    firsts = texts.join(wanted, F.expr("digest = wanted AND doc_id <=> first_id"))
+    candidates = firsts.select("node", "text").dropDuplicates(["node"])
     bags = materialize(candidates.mapInArrow(partial(_with_bags, likeness), "node bigint, bag array<bigint>"))
     verified = _verified(pairs, bags, likeness)
     links = verified.where("alike").select("hub", "node")
