@@ -17,10 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from afterflight.functions.sql import extend, summarize, total
 from afterflight.llm.arrays import Words, bounds_of, find, mix, owners_of, packed, ranges, run_bounds, unpacked
 from afterflight.llm.chunks import CHUNK_BYTES, Chunks, Entries, Question, lanes_of
 from afterflight.llm.corpus import ids_and_texts
-from afterflight.plans.joins import table_bytes
+from afterflight.plans.joins import row_bytes
+from afterflight.plans.staging import materialize
 
 MIN_WORDS = 50
 
@@ -41,14 +43,28 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, chunk_bytes: int
     """
     if min_words < 1:
         raise ValueError("A repeat has at least one word")
-    texts = ids_and_texts(docs)
-    chunks = Chunks(texts, "xxhash64(doc_id, text)", table_bytes(texts), chunk_bytes)
+    chunks = _even_chunks(ids_and_texts(docs), chunk_bytes)
     search = _Search(min_words, chunks.count)
     hits = chunks.ask(Question(np.uint32, np.uint8, _probe_index), search.probes)
     repeats = chunks.ask(Question(np.uint64, np.int64, _earlier_holders), search.extensions, hits)
     return chunks.apply(search.cut, _SCHEMA, repeats)
 
 
+def _even_chunks(texts: DataFrame, chunk_bytes: int) -> Chunks:
+    """Deal the rows by a hash of their content, which a retried task repeats without the texts being stored.
+
+    Repeats of one row share that hash. If they would overfill a chunk, the rows are numbered and stored instead.
+    """
+    by_content = "xxhash64(doc_id, text)"
+    sizes = texts.selectExpr(f"{by_content} AS lot", f"{row_bytes(texts)} AS bytes")
+    lots = summarize(sizes, ["lot"], {"size": "sum(bytes)", "repeated": "sum(bytes) - max(bytes)"})
+    size, most_repeated = lots.selectExpr(total("size"), "coalesce(max(repeated), 0)").first()
+    if most_repeated <= chunk_bytes:
+        return Chunks(texts, by_content, size, chunk_bytes)
+    numbered = materialize(extend(texts, {"row": "monotonically_increasing_id()"}))
+    return Chunks(numbered, "xxhash64(row)", size, chunk_bytes)
+
+
 def _probe_index(probes: np.ndarray, flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """In one lane of the index: the probes that equal a block, unless they are that block's only occurrence."""
     hits, anchors = find(np.sort(probes[flags & _IS_BLOCK > 0]), probes)

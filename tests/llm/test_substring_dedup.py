@@ -51,6 +51,14 @@ def test_texts_of_few_different_words(spark, length):
     _assert_exact(spark, rows, length)
 
 
+def test_a_row_repeated_many_times_is_spread_over_the_tasks(spark):
+    passage = prose("shared", 60)
+    rows = [(1, passage), *[(2, f"{prose('own', 20)} {passage}")] * 400, *[(None, None)] * 50, (3, prose("own", 70))]
+    _assert_exact(spark, rows, 50, chunk_bytes=30_000)
+    found = remove_repeats(table(spark, rows), chunk_bytes=30_000).selectExpr("spark_partition_id()").collect()
+    assert max(Counter(found).values()) < len(rows) / 4
+
+
 def test_the_text_around_a_repeat_stays_as_it_was(spark):
     rows = enumerate(["één two three", " keep\t\nme één  two\nthree  and\n\nme ", "só één two three\n", None], 1)
     found = {row.doc_id: row.text for row in remove_repeats(table(spark, rows), 3).collect()}
