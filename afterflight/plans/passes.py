@@ -11,13 +11,14 @@ This is the one place that keeps an RDD: the blocks are numpy arrays that carry
 
 from __future__ import annotations
 
+import gc
 import math
 import operator
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import batched, islice
 from typing import Any, NamedTuple
 
@@ -219,9 +220,16 @@ def _affordable_groups(active: dict[int, _Sealed], budget: int) -> Iterator[dict
     yield group
 
 
+@cache
+def _freeze_imports() -> None:
+    """A worker collects garbage after every task, and going through its modules each time can outlast a pass."""
+    gc.freeze()
+
+
 def _carry(
     layout: _Layout, active: list[int], news: dict[int, _Sealed], partition: int, elements: Iterable[tuple[Block, dict]]
 ) -> Iterator[tuple[Block, dict]]:
+    _freeze_imports()
     learners = {number: news[number].opened() for number in layout.served_by(partition, news)}
     for block, carried in elements:
         renewed = {number: learner.carry(block, carried.get(number), {}) for number, learner in learners.items()}
@@ -232,6 +240,7 @@ def _measure(
     layout: _Layout, active: dict[int, _Sealed], partition: int, elements: Iterable[tuple[Block, dict]]
 ) -> Iterator[tuple]:
     """Sum for each learner over a bounded number of blocks at a time."""
+    _freeze_imports()
     for some in batched(elements, 2 * _BLOCKS_PER_TASK):
         for number in layout.served_by(partition, active):
             learner = active[number].opened()
