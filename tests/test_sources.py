@@ -13,7 +13,7 @@ from afterflight.jobs.export import export_period
 from afterflight.plans.staging import small_table
 from afterflight.queries.common_sql import RAW
 from afterflight.queries.exchange import DIMENSIONS_FROM_CSV
-from afterflight.sources import lasting
+from afterflight.sources import database, lasting
 from afterflight.sources.database import Catalog, Database, Warehouse, load_campaign_data, run_sql
 from afterflight.sources.files import Dialect, load_campaign_table, load_table, write_files
 from afterflight.sources.lasting import LastingTable, TableExistsError
@@ -168,6 +168,25 @@ def test_a_database_is_read_in_ranges_with_the_period_pushed_down(spark, url):
     assert load_campaign_data(spark, Database(url), query='SELECT "cost" FROM lines WHERE "row_id" < 4').count() == 4
 
 
+@pytest.mark.parametrize("columns", [["id"], ["id", "string(id) AS label"]])
+def test_a_replacement_that_fails_at_its_last_step_leaves_the_old_table(spark, url, monkeypatch, columns):
+    store, execute, replacement = Database(url), database._execute, spark.range(2).selectExpr(*columns)
+
+    def refuse_inserts(connection, statement):
+        if statement.startswith("INSERT"):
+            raise OSError("The database is full")
+        execute(connection, statement)
+
+    store.save(spark.range(5), "results")
+    with monkeypatch.context() as failing, pytest.raises(OSError):
+        failing.setattr(database, "_execute", refuse_inserts)
+        store.save(replacement, "results")
+    assert_same_rows(rows_of(store.read(spark, "results", None)), rows_of(spark.range(5)))
+    store.save(replacement, "results")
+    assert_same_rows(rows_of(store.read(spark, "results", None)), rows_of(replacement))
+    assert store.read(spark, None, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'").count() == 1
+
+
 @pytest.mark.parametrize("connect", [Database, lambda url: Warehouse("jdbc", {"url": url}), lambda url: Catalog()])
 def test_save_modes(spark, url, connect):
     store = connect(url)
