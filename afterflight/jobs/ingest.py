@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterflight.functions.sql import extend
 from afterflight.operators.cleaning import conform
-from afterflight.plans.joins import attach
+from afterflight.plans.joins import attach, rows_with_ids
 from afterflight.plans.staging import materialize
 from afterflight.schema import DIMENSIONS, MEASURES
 from afterflight.sources.lasting import LastingTable
@@ -30,18 +30,20 @@ class UploadStore:
 
         The mark is written last. Each of the two tables takes an upload in one write and skips those it has, so
         loading again after a stop completes the work without doubling any of it. Every load adds one write to each,
-        so only their writes beyond the number of marks can hold an unmarked upload.
+        so only their writes beyond the number of marks can hold an unmarked upload. The marks are sorted by id and
+        read only around the offered ids, so a load does not scan the uploads of all earlier ones.
         """
         new, n_marks = of_format(uploads, file_format), len(self._loaded.folders())
         if n_marks:
-            new = new.join(self._loaded.read(), "upload_id", "left_anti")
+            marked = rows_with_ids(self._loaded.read(), materialize(new.select("upload_id")), "upload_id")
+            new = new.join(marked, "upload_id", "left_anti")
         parsed = materialize(extend(_READERS[file_format](new), {"fields": "IF(is_valid, NULL, fields)"}))
         for table, rows in ((self.records, parsed.where("is_valid")), (self.quarantine, parsed.where("NOT is_valid"))):
             if len(table.folders()) > n_marks:
                 present = table.stored(skipped_writes=n_marks).selectExpr("upload_id", "true AS is_present").distinct()
                 rows = attach(rows, present, ["upload_id"]).where("is_present IS NULL")
             table.save(conform(rows, table.schema), "append")
-        self._loaded.save(new.select("upload_id"), "append")
+        self._loaded.save(new.select("upload_id").sortWithinPartitions("upload_id"), "append")
 
     def all_records(self) -> DataFrame:
         """Every record that was met, with ``is_valid``; the quarantined ones have no values."""
