@@ -30,7 +30,6 @@ WINDOW = 1024
 SHARD_TOKENS = 2_000_000
 # Each pick scans all scores of a shard, so a shard has about this many documents at most, however short they are.
 SHARD_DOCS = 16_000
-QUERY_TERMS = 16
 # BM25's usual saturation of term frequency and share of length normalisation.
 K1, B = 1.2, 0.75
 
@@ -47,21 +46,20 @@ def pack_documents(
     window: int = WINDOW,
     end_id: int = 0,
     shard_tokens: int = SHARD_TOKENS,
-    query_terms: int = QUERY_TERMS,
 ) -> DataFrame:
     """One row per piece of a document in a sequence of at most ``window`` tokens; every token is in exactly one.
 
     A piece has its ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens``, its ``sequence_id``
     and ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit numbers. A document is its whole text's ids
     followed by ``end_id``, so a null or empty text is that one token, and a long one runs over many sequences. A seed
-    asks for its ``query_terms`` heaviest terms, and ties go to the smaller id.
+    asks for all its distinct terms, and ties go to the smaller id.
 
     Rows with equal ids, null included, are all packed and are numbered from 0 in ``copy``. They share a window only
     if their shard has nothing else left. The result depends on no layout. Other columns are ignored, and an empty
     table gives no rows.
     """
-    if min(window, shard_tokens, query_terms) < 1:
-        raise ValueError("The window, the shard size and the number of query terms are positive")
+    if min(window, shard_tokens) < 1:
+        raise ValueError("The window and the shard size are positive")
     tokenised, encoder = tokenise(docs, tokenizer_file or default_tokenizer(), end_id)
     rows = materialize(extend(tokenised, {"row": "monotonically_increasing_id()"}))
     outline = materialize(rows.selectExpr("row", "doc_id", "xxhash64(ids) AS content", "octet_length(ids) AS size"))
@@ -75,7 +73,7 @@ def pack_documents(
     n_shards = max(1, math.ceil(stretches[-1] / shard_tokens))
     place = partial(_with_shards, bm25, encoder.id_type, stretches, n_shards)
     sharded = extend(rows, {"draw": uniform("doc_id", "copy")}).mapInArrow(place, _SHARDED)
-    packer = _Packer(bm25, encoder.id_type, window, query_terms)
+    packer = _Packer(bm25, encoder.id_type, window)
     return grouped_by_number(sharded, "shard", n_shards).applyInArrow(lambda shard: packer.pack(shard), _PIECES)
 
 
@@ -175,12 +173,9 @@ class Bm25Index:
         self._n_postings = np.bincount(self._terms)
         self._first_postings = bounds_of(self._n_postings)
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's score for the heaviest terms of the seed."""
-        own = slice(self._bounds[seed], self._bounds[seed + 1])
-        terms, weights = self._terms[own], self._weights[own]
-        if len(terms) > query_terms:
-            terms = terms[weights >= np.partition(weights, -query_terms)[-query_terms]]
+    def scores(self, seed: int) -> np.ndarray:
+        """Every document's score for all terms of the seed."""
+        terms = self._terms[self._bounds[seed] : self._bounds[seed + 1]]
         postings = ranges(self._first_postings[terms], self._n_postings[terms])
         return np.bincount(self._posted_docs[postings], self._posted_weights[postings], self.n_docs)
 
@@ -190,7 +185,6 @@ class _Packer:
     bm25: Bm25
     id_type: type
     window: int
-    query_terms: int
 
     def pack(self, shard: pa.Table) -> pa.Table:
         """Lay the shard's documents end to end in the order of retrieval, and cut them where the windows end."""
@@ -224,7 +218,7 @@ class _Packer:
             room -= lengths[best]
             if room < 0:
                 room %= self.window
-                scores = index.scores(best, self.query_terms) + barred
+                scores = index.scores(best) + barred
             barred[best] = -np.inf
             scores[copies[best]] = barred[copies[best]] - 1
         return order

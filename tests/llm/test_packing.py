@@ -67,10 +67,39 @@ def test_scores_follow_the_bm25_formula():
         for doc in docs
     ]
     index = Bm25Index(Bm25(idf, 17), np.concatenate(docs), bounds_of([len(doc) for doc in docs]))
-    for seed, own in enumerate(weights):
-        query = sorted(own, key=own.get)[-5:]
+    for seed, query in enumerate(weights):
         expected = [sum(other.get(term, 0) for term in query) for other in weights]
-        assert index.scores(seed, 5) == pytest.approx(expected, rel=1e-5)
+        assert index.scores(seed) == pytest.approx(expected, rel=1e-5)
+
+
+def _assert_each_pick_is_the_best_unused(spark, tokenizer, texts, **settings):
+    docs = [Counter([*tokenizer.encode(text, add_special_tokens=False).ids, 0]) for text in texts]
+    counts = np.array([[doc[term] for doc in docs] for term in set().union(*docs)]).T
+    holders, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    idf = np.log1p((len(docs) - holders + 0.5) / (holders + 0.5))
+    scores = (counts > 0) @ (idf * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))).T
+
+    pieces = pack_documents(table(spark, list(enumerate(texts))), **settings).collect()
+    windows = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        windows[piece.sequence_id].append(piece.doc_id)
+    # There has to be an order of the windows in which no seed passed over a better unused document.
+    unused, waiting = set(range(len(docs))), list(windows.values())
+
+    def is_greedy(ids):
+        best = (scores[ids[0], list(unused - set(ids[:i]))].max() for i in range(1, len(ids)))
+        return all(scores[ids[0], pick] >= score * (1 - 1e-5) for pick, score in zip(ids[1:], best))
+
+    while ready := next(filter(is_greedy, waiting), None):
+        waiting.remove(ready)
+        unused -= {doc for doc in ready if not any(doc in ids[1:] for ids in waiting)}
+    assert not waiting and not unused
+
+
+def test_seeds_ask_for_all_their_terms(spark, tokenizer):
+    rng, words = random.Random(12), invented_words(12, 200)
+    texts = [" ".join(rng.choices(words, k=40)) for _ in range(30)]
+    _assert_each_pick_is_the_best_unused(spark, tokenizer, texts)
 
 
 def test_the_pieces_give_back_every_document_under_any_layout(spark, tokenizer):
