@@ -1,38 +1,46 @@
 """Packing related documents into training sequences by BM25 retrieval (Zhao et al., 2024).
 
 The documents are tokenised once. The terms are the token ids, so the statistics of the whole corpus are no larger
-than the vocabulary. The index is cut into shards of bounded size, and a document goes to a shard of its heaviest term,
-where its likeliest neighbours are too. A seed opens a window and queries its shard, and its best unused neighbours
-fill the window. The last one is cut at the window's end and seeds the next window with its rest, so only a shard's
-last sequence needs padding.
+than the vocabulary. A seed opens a window and queries the whole corpus, and its best unused neighbours fill the window.
+The last one is cut at the window's end and seeds the next window with its rest.
+
+Many windows are open at once. Their seeds go to every shard of the index in one batch, and then take their hits in
+turn. A seed whose hits have all been taken asks again, so each pick is the best document that is unused at the time.
+The work grows with the number of seeds times the number of documents.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from afterflight.functions.sql import extend, summarize, total
-from afterflight.llm.arrays import bounds_of, in_pieces, packed, ranges, run_bounds, unpacked
+from afterflight.llm.arrays import bounds_of, in_pieces, packed, ranges, unpacked
 from afterflight.llm.corpus import grouped_by_number, uniform
+from afterflight.llm.retrieval import SHARD_ORDER, Bm25, Document, ShardedIndex, term_counts
 from afterflight.llm.tokens import Encoder, default_tokenizer, tokenise
 from afterflight.plans.joins import attach
 from afterflight.plans.ordering import ranked
-from afterflight.plans.staging import materialize
+from afterflight.plans.staging import materialize, new_folder, small_table
 
 WINDOW = 1024
 SHARD_TOKENS = 2_000_000
-# Each pick scans all scores of a shard, so a shard has about this many documents at most, however short they are.
+# A shard has about this many documents at most, however short they are.
 SHARD_DOCS = 16_000
-# BM25's usual saturation of term frequency and share of length normalisation.
-K1, B = 1.2, 0.75
+# A search carries so many seeds and brings so many hits for each. A seed that needs more hits asks again.
+BATCH_SEEDS, BATCH_HITS = 1024, 512
+# Open windows compete for neighbours, so only one in so many is open at a time.
+_WINDOWS_PER_OPEN = 64
+_BUFFERED_PIECES = 100_000
 
+_PLACED = ("number", "start", "length", "sequence_id", "offset")
 _SHARDED = "doc_id bigint, copy bigint, ids binary, shard int"
 _PIECES = (
     "doc_id bigint, copy bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
@@ -52,10 +60,11 @@ def pack_documents(
     A piece has its ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens``, its ``sequence_id``
     and ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit numbers. A document is its whole text's ids
     followed by ``end_id``, so a null or empty text is that one token, and a long one runs over many sequences. A seed
-    asks for all its distinct terms, and ties go to the smaller id.
+    asks for all its distinct terms, and ties go to the earlier shard, then the smaller id. All sequences but one are
+    full. The upper 32 bits of a ``sequence_id`` are the shard that most of its tokens come from.
 
     Rows with equal ids, null included, are all packed and are numbered from 0 in ``copy``. They share a window only
-    if their shard has nothing else left. The result depends on no layout. Other columns are ignored, and an empty
+    if no other document is left unused. The result depends on no layout. Other columns are ignored, and an empty
     table gives no rows.
     """
     if min(window, shard_tokens) < 1:
@@ -64,17 +73,23 @@ def pack_documents(
     rows = materialize(extend(tokenised, {"row": "monotonically_increasing_id()"}))
     outline = materialize(rows.selectExpr("row", "doc_id", "xxhash64(ids) AS content", "octet_length(ids) AS size"))
     n_docs, n_bytes = outline.selectExpr("count(*)", total("size")).first()
+    if not n_docs:
+        return small_table(docs.sparkSession, [], _PIECES)
     n_tokens = n_bytes // encoder.id_type().itemsize
     holders = _summed_by_term(rows, encoder, _held_terms)
-    bm25 = Bm25(np.log1p((n_docs - holders + 0.5) / (holders + 0.5)).astype(np.float32), n_tokens / max(n_docs, 1))
+    bm25 = Bm25(np.log1p((n_docs - holders + 0.5) / (holders + 0.5)).astype(np.float32), n_tokens / n_docs)
 
     rows = attach(rows, _copy_numbers(outline), ["row"]).selectExpr("doc_id", "coalesce(copy, 0L) AS copy", "ids")
     stretches = bounds_of(_summed_by_term(rows, encoder, partial(_shard_room, bm25, shard_tokens // SHARD_DOCS)))
     n_shards = max(1, math.ceil(stretches[-1] / shard_tokens))
     place = partial(_with_shards, bm25, encoder.id_type, stretches, n_shards)
     sharded = extend(rows, {"draw": uniform("doc_id", "copy")}).mapInArrow(place, _SHARDED)
-    packer = _Packer(bm25, encoder.id_type, window)
-    return grouped_by_number(sharded, "shard", n_shards).applyInArrow(lambda shard: packer.pack(shard), _PIECES)
+    shards = grouped_by_number(sharded, "shard", n_shards)
+    n_open = min(BATCH_SEEDS, math.ceil(min(n_docs, n_tokens / window) / _WINDOWS_PER_OPEN))
+    with closing(ShardedIndex(shards, n_shards, bm25, encoder.id_type)) as index:
+        placed = _Packer(docs.sparkSession, index, window).place_all(n_open)
+    id_type, together = encoder.id_type, shards.cogroup(grouped_by_number(placed, "shard", n_shards))
+    return together.applyInArrow(lambda shard, pieces: _cut(id_type, shard, pieces), _PIECES)
 
 
 def padded_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -92,18 +107,8 @@ def _copy_numbers(outline: DataFrame) -> DataFrame:
     return later.selectExpr("row", "sort_rank - 1 AS copy")
 
 
-def _term_counts(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each document's distinct terms, how often it has them, and the bounds of the documents among them."""
-    bits = 8 * ids.itemsize
-    keys = (np.arange(len(bounds) - 1, dtype=np.min_scalar_type(len(bounds) << bits)) << bits).repeat(np.diff(bounds))
-    keys |= ids
-    keys.sort()
-    runs = run_bounds(keys)
-    return keys[runs[:-1]].astype(ids.dtype), np.diff(runs), runs.searchsorted(bounds)
-
-
 def _held_terms(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, None]:
-    return _term_counts(ids, bounds)[0], None
+    return term_counts(ids, bounds)[0], None
 
 
 def _shard_room(bm25: Bm25, least: int, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,27 +131,6 @@ def _summed_by_term(rows: DataFrame, encoder: Encoder, amounts: Callable) -> np.
     return np.bincount(terms, sums, n_ids).astype(np.int64)
 
 
-@dataclass(frozen=True)
-class Bm25:
-    """The statistics of the whole corpus: each term's inverse document frequency, and the mean document length."""
-
-    idf: np.ndarray
-    mean_length: float
-
-    def weighted_terms(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each document's distinct terms, their weights in it, and the bounds of the documents among them."""
-        terms, counts, term_bounds = _term_counts(ids, bounds)
-        damping = (K1 * (1 - B + B * np.diff(bounds) / self.mean_length)).astype(np.float32)
-        counts = counts.astype(np.float32)
-        return terms, self.idf[terms] * counts * (K1 + 1) / (counts + damping.repeat(np.diff(term_bounds))), term_bounds
-
-    def heaviest_terms(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Each document's heaviest term, the first among equals."""
-        terms, weights, term_bounds = self.weighted_terms(ids, bounds)
-        peaks = np.flatnonzero(weights == np.maximum.reduceat(weights, term_bounds[:-1]).repeat(np.diff(term_bounds)))
-        return terms[peaks[peaks.searchsorted(term_bounds[:-1])]].astype(np.intp)
-
-
 def _with_shards(
     bm25: Bm25, id_type: type, stretches: np.ndarray, n_shards: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -161,64 +145,104 @@ def _with_shards(
         yield batch.drop_columns("draw").append_column("shard", pa.array(shards))
 
 
-class Bm25Index:
-    """The postings of one shard's documents."""
+@dataclass
+class _Window:
+    """An open window: the document, start and length of each piece, the seed's first, and the room left."""
 
-    def __init__(self, bm25: Bm25, ids: np.ndarray, bounds: np.ndarray) -> None:
-        self._terms, self._weights, self._bounds = bm25.weighted_terms(ids, bounds)
-        self.n_docs = len(bounds) - 1
-        by_term = self._terms.argsort(kind="stable")
-        self._posted_docs = np.arange(self.n_docs, dtype=np.int32).repeat(np.diff(self._bounds))[by_term]
-        self._posted_weights = self._weights[by_term]
-        self._n_postings = np.bincount(self._terms)
-        self._first_postings = bounds_of(self._n_postings)
+    pieces: list[tuple[Document, int, int]]
+    room: int
 
-    def scores(self, seed: int) -> np.ndarray:
-        """Every document's score for all terms of the seed."""
-        terms = self._terms[self._bounds[seed] : self._bounds[seed + 1]]
-        postings = ranges(self._first_postings[terms], self._n_postings[terms])
-        return np.bincount(self._posted_docs[postings], self._posted_weights[postings], self.n_docs)
+    @property
+    def seed(self) -> int:
+        return self.pieces[0][0].number
 
 
-@dataclass(frozen=True)
 class _Packer:
-    bm25: Bm25
-    id_type: type
-    window: int
-
-    def pack(self, shard: pa.Table) -> pa.Table:
-        """Lay the shard's documents end to end in the order of retrieval, and cut them where the windows end."""
-        shard = shard.sort_by([("doc_id", "ascending"), ("copy", "ascending")])
-        shard = shard.take(self._retrieval_order(shard))
-        ids, bounds = unpacked(shard["ids"], self.id_type)
-        cuts = np.union1d(bounds, np.arange(0, bounds[-1], self.window))
-        owners = bounds.searchsorted(cuts[:-1], "right") - 1
-        return pa.table({
-            "doc_id": shard["doc_id"].take(owners),
-            "copy": shard["copy"].take(owners),
-            "start": cuts[:-1] - bounds[owners],
-            "length": np.diff(cuts),
-            "doc_tokens": np.diff(bounds)[owners],
-            "sequence_id": (shard["shard"][0].as_py() << 32) + cuts[:-1] // self.window,
-            "offset": cuts[:-1] % self.window,
-            "ids": packed(ids.astype("<u4"), cuts),
-        })
-
-    def _retrieval_order(self, shard: pa.Table) -> list[int]:
-        ids, bounds = unpacked(shard["ids"], self.id_type)
-        index, lengths = Bm25Index(self.bm25, ids, bounds), np.diff(bounds).tolist()
-        runs = run_bounds(shard["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()).tolist()
-        copies = [slice(first, end) for first, end in zip(runs, runs[1:]) for _ in range(first, end)]
-        # Used documents score minus infinity, and copies of those in the window less than any other.
-        barred, scores = np.zeros(len(lengths)), np.zeros(len(lengths))
-        order, room = [], 0
-        for _ in lengths:
-            best = int(scores.argmax())
-            order.append(best)
-            room -= lengths[best]
-            if room < 0:
-                room %= self.window
-                scores = index.scores(best) + barred
-            barred[best] = -np.inf
-            scores[copies[best]] = barred[copies[best]] - 1
-        return order
+    """Settles the claims of the open windows. It holds a flag for each document, and writes the places as it goes."""
+
+    def __init__(self, spark: SparkSession, index: ShardedIndex, window: int) -> None:
+        self._spark, self._index, self._size = spark, index, window
+        self._folder = new_folder(spark, "packing")
+        self._unused = np.ones(index.firsts[-1], dtype=bool)
+        self._next_ids = np.arange(len(index.firsts), dtype=np.int64) << 32
+        self._rest_starts: dict[int, int] = {}
+        self._placed: list[tuple[int, ...]] = []
+
+    def place_all(self, n_open: int) -> DataFrame:
+        """Each piece's ``shard``, the ``number`` of its document there, and its place in document and sequence."""
+        windows = [_Window([], self._size) for _ in range(n_open)]
+        seeds = self._index.fetch([i * len(self._unused) // n_open for i in range(n_open)])
+        for window, (seed, _) in zip(windows, seeds):
+            self._take(window, seed)
+        while self._unused.any() or len(windows) > 1:
+            if self._unused.any():
+                self._search_and_fill(windows)
+            else:
+                # Rather than being padded, half of the last windows give their pieces to the others.
+                for _ in range(len(windows) // 2):
+                    self._give_back(windows.pop())
+        self._close(windows[0])
+        self._write()
+        return self._spark.read.parquet(self._folder)
+
+    def _search_and_fill(self, windows: list[_Window]) -> None:
+        terms = [own for _, own in self._index.fetch([window.seed for window in windows])]
+        held = [{doc.doc_id for doc, _, _ in window.pieces} for window in windows]
+        hits = self._index.search(terms, held, self._unused, BATCH_HITS)
+        for query, (window, ids) in enumerate(zip(windows, held)):
+            for doc, is_last_resort in hits.ranked(query, self._unused):
+                if is_last_resort or doc.doc_id not in ids:
+                    ids.add(doc.doc_id)
+                    self._take(window, doc)
+                    if window.seed == doc.number:
+                        break
+
+    def _take(self, window: _Window, doc: Document) -> None:
+        self._unused[doc.number] = False
+        start = self._rest_starts.pop(doc.number, 0)
+        while start < doc.length:
+            if not window.room:
+                self._close(window)
+            length = min(window.room, doc.length - start)
+            window.pieces.append((doc, start, length))
+            window.room -= length
+            start += length
+
+    def _give_back(self, window: _Window) -> None:
+        for doc, start, _ in window.pieces:
+            self._unused[doc.number], self._rest_starts[doc.number] = True, start
+
+    def _close(self, window: _Window) -> None:
+        if len(self._placed) >= _BUFFERED_PIECES:
+            self._write()
+        shards, places = np.unique_inverse(self._index.shard_of([doc.number for doc, _, _ in window.pieces]))
+        shard, offset = shards[np.bincount(places, [length for _, _, length in window.pieces]).argmax()], 0
+        for doc, start, length in window.pieces:
+            self._placed.append((doc.number, start, length, self._next_ids[shard], offset))
+            offset += length
+        self._next_ids[shard] += 1
+        window.pieces, window.room = [], self._size
+
+    def _write(self) -> None:
+        columns = dict(zip(_PLACED, np.array(self._placed, dtype=np.int64).T))
+        shards = self._index.shard_of(columns["number"])
+        columns |= {"number": columns["number"] - self._index.firsts[shards], "shard": shards.astype(np.int32)}
+        self._spark.createDataFrame(pa.table(columns)).write.mode("append").parquet(self._folder)
+        self._placed = []
+
+
+def _cut(id_type: type, shard: pa.Table, pieces: pa.Table) -> pa.Table:
+    """The pieces of one shard's documents with their token ids."""
+    shard = shard.sort_by(SHARD_ORDER)
+    ids, bounds = unpacked(shard["ids"], id_type)
+    owners, starts, lengths = (pieces[name].to_numpy() for name in ("number", "start", "length"))
+    return pa.table({
+        "doc_id": shard["doc_id"].take(owners),
+        "copy": shard["copy"].take(owners),
+        "start": starts,
+        "length": lengths,
+        "doc_tokens": np.diff(bounds)[owners],
+        "sequence_id": pieces["sequence_id"],
+        "offset": pieces["offset"],
+        "ids": packed(ids[ranges(bounds[owners] + starts, lengths)].astype("<u4"), bounds_of(lengths)),
+    })

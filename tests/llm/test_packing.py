@@ -13,9 +13,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from afterflight.llm import packing, retrieval
 from afterflight.llm.arrays import bounds_of
 from afterflight.llm.corpus import read_documents
-from afterflight.llm.packing import SHARD_DOCS, Bm25, Bm25Index, pack_documents, padded_sequences
+from afterflight.llm.packing import SHARD_DOCS, pack_documents, padded_sequences
+from afterflight.llm.retrieval import Bm25, Bm25Index, Queries
 from afterflight.llm.tokens import default_tokenizer, encoder_for
 from tests.llm.support import ODD_ROWS, invented_words, table
 from tests.support import rows_of
@@ -59,7 +61,10 @@ def test_another_kind_of_tokenizer_is_used_as_it_is():
     _assert_same_ids(definition, Tokenizer.from_str(definition), ["Two  Words", "", "naïve café"])
 
 
-def test_scores_follow_the_bm25_formula():
+@pytest.mark.parametrize("dense_share", [0, 0.2, 1])
+def test_scores_follow_the_bm25_formula(monkeypatch, dense_share):
+    for name, value in {"_DENSE_SHARE": dense_share, "_STEP_TERMS": 7, "_STEP_PAIRS": 100}.items():
+        monkeypatch.setattr(retrieval, name, value)
     rng = np.random.default_rng(9)
     docs, idf = [rng.integers(0, 30, rng.integers(1, 40), dtype=np.uint16) for _ in range(25)], rng.random(30)
     weights = [
@@ -67,9 +72,10 @@ def test_scores_follow_the_bm25_formula():
         for doc in docs
     ]
     index = Bm25Index(Bm25(idf, 17), np.concatenate(docs), bounds_of([len(doc) for doc in docs]))
+    scores = index.scores(Queries([index.terms(seed) for seed in range(25)], 30), np.arange(25))
     for seed, query in enumerate(weights):
         expected = [sum(other.get(term, 0) for term in query) for other in weights]
-        assert index.scores(seed) == pytest.approx(expected, rel=1e-5)
+        assert scores[seed] == pytest.approx(expected, rel=1e-5)
 
 
 def _assert_each_pick_is_the_best_unused(spark, tokenizer, texts, **settings):
@@ -96,6 +102,14 @@ def _assert_each_pick_is_the_best_unused(spark, tokenizer, texts, **settings):
     assert not waiting and not unused
 
 
+def test_seeds_find_their_best_neighbours_in_any_shard_however_few_hits_come_at_once(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "BATCH_HITS", 4)
+    monkeypatch.setattr(retrieval, "_FAN_IN", 2)
+    rng = random.Random(11)
+    texts = [" " + " ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(5, 12))) for _ in range(30)]
+    _assert_each_pick_is_the_best_unused(spark, tokenizer, texts, window=64, shard_tokens=30)
+
+
 def test_seeds_ask_for_all_their_terms(spark, tokenizer):
     rng, words = random.Random(12), invented_words(12, 200)
     texts = [" ".join(rng.choices(words, k=40)) for _ in range(30)]
