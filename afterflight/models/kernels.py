@@ -1,28 +1,33 @@
-"""Support-vector regression with a radial kernel, at a cost in proportion to the rows.
+"""Support-vector regression with a radial kernel, without the matrix of all pairs of rows.
 
-The exact problem couples every row with every other. Here the kernel is replaced by its projection on a fixed number
-of landmarks, picked by pivoted Cholesky decomposition (Fine and Scheinberg, 2001). Each row becomes its coordinates
-in their span, and the linear method is fitted to those.
+The exact problem couples every row with every other. Here the kernel is replaced by its projection on landmarks,
+which pivoted Cholesky decomposition (Fine and Scheinberg, 2001) adds until they explain every training row. Each row
+becomes its coordinates in their span, and the linear method is fitted to those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from afterflight.functions.sql import array, extend, finite, number, quoted
 from afterflight.models.base import PREDICTION, Model, Parts, Recipe, Split, TrainingData, Work
-from afterflight.models.linear import LinearModel
-from afterflight.models.robust import SupportVector, SupportVectorNewton
+from afterflight.models.robust import SupportVector, WideSupportVectorNewton
 from afterflight.plans.moments import Moments
 from afterflight.plans.passes import Block, Learner
 
 KERNELS = ("rbf", "linear")
 # No landmark is added once those before it explain all but this much of every row.
 _UNEXPLAINED = 1e-7
+# Each setting's Hessian grows with the square of the landmarks, to 34 MB at this many. Needing more is an error.
+MAX_LANDMARKS = 2048
+# The coordinates of so many rows are held at a time.
+_STEP_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -44,77 +49,133 @@ class KernelModel(Model):
 
 @dataclass(frozen=True)
 class _Landmarks:
-    """At most ``limit`` points, one per column, of which each is the one that those before it explain least."""
+    """Points, one per column, and the Cholesky ``factor`` of their kernel. The first ``settled`` are there to stay."""
 
     points: np.ndarray
+    factor: np.ndarray
     gamma: float
-    limit: int
-
-    def kernel(self, columns: np.ndarray) -> np.ndarray:
-        return np.exp(-self.gamma * sum((own[:, None] - other) ** 2 for own, other in zip(self.points, columns)))
-
-    def chosen_from(self, columns: np.ndarray) -> _Landmarks:
-        factor, unexplained, chosen = np.zeros((self.limit, columns.shape[1])), np.ones(columns.shape[1]), []
-        while len(chosen) < self.limit and unexplained.max(initial=0) > _UNEXPLAINED:
-            pivot, known = unexplained.argmax(), factor[: len(chosen)]
-            column = replace(self, points=columns[:, [pivot]]).kernel(columns)[0] - known[:, pivot] @ known
-            factor[len(chosen)] = column / np.sqrt(unexplained[pivot])
-            unexplained -= factor[len(chosen)] ** 2
+    settled: int = 0
+
+    def kernel(self, points: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        distances, gaps = np.zeros((2, points.shape[1], columns.shape[1]))
+        for own, other in zip(points, np.ascontiguousarray(columns)):
+            distances += np.square(np.subtract(own[:, None], other, out=gaps), out=gaps)
+        distances *= -self.gamma
+        return np.exp(distances, out=distances)
+
+    def covering(self, columns: np.ndarray) -> _Landmarks:
+        """With as many of the columns added as it takes to explain them all, the least explained first."""
+        found = self
+        while columns.size:
+            whitening = found.whitening
+            mapped = (whitening @ found.kernel(found.points, columns[:, rows]) for rows in _steps(columns.shape[1]))
+            unexplained = np.concatenate([1 - (some**2).sum(axis=0) for some in mapped])
+            worst = np.argsort(-unexplained, kind="stable")[: np.count_nonzero(unexplained > _UNEXPLAINED)]
+            found, columns = found._extended(columns[:, worst[:_STEP_ROWS]]), columns[:, worst[_STEP_ROWS:]]
+        return found
+
+    def _extended(self, columns: np.ndarray) -> _Landmarks:
+        size, chosen = len(self.factor), []
+        factor = np.zeros((MAX_LANDMARKS, columns.shape[1]))
+        factor[:size] = np.linalg.solve(self.factor, self.kernel(self.points, columns))
+        unexplained = 1 - (factor[:size] ** 2).sum(axis=0)
+        while unexplained.max(initial=0) > _UNEXPLAINED:
+            if size == MAX_LANDMARKS:
+                raise ArithmeticError(f"The radial kernel needs more than {MAX_LANDMARKS} landmarks for these rows")
+            pivot, known = unexplained.argmax(), factor[:size]
+            column = self.kernel(columns[:, [pivot]], columns)[0] - known[:, pivot] @ known
+            factor[size] = column / np.sqrt(unexplained[pivot])
+            unexplained -= factor[size] ** 2
             chosen.append(pivot)
-        return replace(self, points=columns[:, chosen])
+            size += 1
+        lower = np.vstack([np.pad(self.factor, ((0, 0), (0, len(chosen)))), factor[:size, chosen].T])
+        return replace(self, points=np.hstack([self.points, columns[:, chosen]]), factor=np.tril(lower))
 
     def __add__(self, other: _Landmarks) -> _Landmarks:
-        return self.chosen_from(np.hstack([self.points, other.points]))
+        n = self.settled
+        shared = replace(self, points=self.points[:, :n], factor=self.factor[:n, :n])
+        return shared.covering(np.hstack([self.points[:, n:], other.points[:, n:]]))
 
     @property
     def whitening(self) -> np.ndarray:
         """Turns kernel values into coordinates whose dot products are the projected kernel."""
-        return np.linalg.inv(np.linalg.cholesky(self.kernel(self.points)))
+        return np.linalg.inv(self.factor)
+
+
+def _steps(n_rows: int) -> Iterator[slice]:
+    return (slice(first, first + _STEP_ROWS) for first in range(0, max(n_rows, 1), _STEP_ROWS))
 
 
 class _KernelLearner(Learner):
-    """One pass picks the landmarks, the next takes the moments of the coordinates, and the rest are Newton's."""
+    """Fits several settings on shared coordinates. Only vectors travel with it; tasks rebuild the matrices.
 
-    def __init__(self, moments: Moments, split: Split, recipe: KernelSupportVector) -> None:
+    Passes add landmarks until one adds none. The next takes the moments of the coordinates, then come Newton's, and
+    the last sums the squared test errors.
+    """
+
+    def __init__(self, moments: Moments, split: Split, recipes: Sequence[KernelSupportVector]) -> None:
         pooled_variance = (moments.scatter.diagonal()[:-1] / moments.count).mean() + moments.mean[:-1].var()
         n_features = len(moments.mean) - 1
-        gamma = 1 / (n_features * pooled_variance or 1)
-        self.landmarks = _Landmarks(np.empty((n_features, 0)), gamma, recipe.n_landmarks)
+        self.gamma = 1 / (n_features * pooled_variance or 1)
+        self.points = np.empty((n_features, 0))
+        self.covered = False
         self.split = split
-        self.recipe = recipe
-        self.tested: Moments | None = None
-        self.newton: SupportVectorNewton | None = None
+        self.recipes = recipes
+        self.newtons: list[WideSupportVectorNewton] = []
+        self.test_errors: list[float] = []
+
+    @property
+    def _landmarks(self) -> _Landmarks:
+        marks = _Landmarks(self.points, np.empty((0, 0)), self.gamma, self.points.shape[1])
+        return replace(marks, factor=np.linalg.cholesky(marks.kernel(self.points, self.points)))
+
+    @property
+    def _running(self) -> list[WideSupportVectorNewton]:
+        return [newton for newton in self.newtons if not newton.done]
 
     @property
     def sums_bytes(self) -> int:
-        return self.newton.sums_bytes if self.newton else 24 * (self.landmarks.limit + len(self.landmarks.points)) ** 2
+        size = len(self.points) + (self.points.shape[1] if self.covered else MAX_LANDMARKS)
+        return sum(newton.sums_bytes for newton in self._running) or 24 * size**2
 
     def measure(self, block: Block, carried: None, memo: dict) -> object:
-        if not self.landmarks.points.size:
-            return self.landmarks.chosen_from(block.features[:, block.within(self.split.train)])
-        mapped = replace(block, features=self.landmarks.whitening @ self.landmarks.kernel(block.features))
-        if self.newton:
-            return self.newton.measure(mapped, carried, memo)
-        values = np.vstack([mapped.features, mapped.target]).T
-        return np.array([Moments.of(values[block.within(parts)]) for parts in self.split])
+        if not self.covered:
+            return self._landmarks.covering(block.features[:, block.within(self.split.train)])
+        parts = self.split.test if self.newtons and not self._running else self.split.train
+        return reduce(operator.iadd, map(self._sums, self._mapped(block, parts)))
+
+    def _mapped(self, block: Block, parts: Parts) -> Iterator[Block]:
+        marks, used = self._landmarks, np.flatnonzero(block.within(parts))
+        whitening = marks.whitening
+        for rows in (used[step] for step in _steps(len(used))):
+            coordinates = whitening @ marks.kernel(marks.points, block.features[:, rows])
+            yield Block(block.lots[rows], block.parts[rows], block.target[rows], coordinates)
+
+    def _sums(self, mapped: Block) -> object:
+        if not self.newtons:
+            return Moments.of(np.vstack([mapped.features, mapped.target]).T)
+        if self._running:
+            memo = {}
+            return np.fromiter((newton.measure(mapped, None, memo) for newton in self._running), object)
+        lines = (newton.line() for newton in self.newtons)
+        return np.array([((mapped.target - start - slopes @ mapped.features) ** 2).sum() for start, slopes in lines])
 
     def advance(self, total: object) -> list[_KernelLearner]:
-        if not self.landmarks.points.size:
-            self.landmarks = total
-        elif self.newton:
-            self.done = bool(self.newton.advance(total))
+        if not self.covered:
+            self.points, self.covered = total.points, total.points.shape == self.points.shape
+        elif not self.newtons:
+            self.newtons = [WideSupportVectorNewton(total, self.split.train, recipe) for recipe in self.recipes]
+        elif self._running:
+            for newton, sums in zip(self._running, total, strict=True):
+                newton.advance(sums)
         else:
-            trained, self.tested = total
-            self.newton = SupportVectorNewton(trained, self.split.train, self.recipe)
+            self.test_errors, self.done = total.tolist(), True
         return [self] if self.done else []
 
     def model(self, features: tuple[str, ...]) -> KernelModel:
-        (intercept, coefficients), marks = self.newton.line(), self.landmarks
-        weights = coefficients @ marks.whitening
-        return KernelModel(features, float(marks.gamma), marks.points.T.tolist(), intercept, weights.tolist())
-
-    def test_error(self) -> float:
-        return LinearModel((), *self.newton.line()).squared_error(self.tested)
+        intercept, coefficients = self.newtons[0].line()
+        weights = coefficients @ self._landmarks.whitening
+        return KernelModel(features, float(self.gamma), self.points.T.tolist(), intercept, weights.tolist())
 
 
 @dataclass(frozen=True)
@@ -125,21 +186,23 @@ class KernelSupportVector(SupportVector):
     """
 
     kernel: str = "rbf"
-    n_landmarks: int = 64
 
     def __post_init__(self) -> None:
         if self.kernel not in KERNELS:
             raise ValueError(f"Unknown kernel {self.kernel!r}; choose from {', '.join(KERNELS)}")
 
+    def family(self) -> Hashable:
+        return super().family() if self.kernel == "linear" else (type(self), self.kernel)
+
     def fitting(self, data: TrainingData, parts: Parts) -> Work[Model]:
         if self.kernel == "linear":
             return super().fitting(data, parts)
-        learner = _KernelLearner(data.moments(parts), Split(parts, frozenset()), self)
+        learner = _KernelLearner(data.moments(parts), Split(parts, frozenset()), [self])
         return Work([learner], lambda products: products[0][0].model(data.features))
 
     @classmethod
     def checking(cls, recipes: Sequence[Recipe], data: TrainingData, split: Split) -> Work[list[float]]:
         if recipes[0].kernel == "linear":
             return super().checking(recipes, data, split)
-        learner = _KernelLearner(data.moments(split.train), split, recipes[0])
-        return Work([learner], lambda products: [products[0][0].test_error()] * len(recipes))
+        learner = _KernelLearner(data.moments(split.train), split, recipes)
+        return Work([learner], lambda products: products[0][0].test_errors)

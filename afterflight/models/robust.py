@@ -73,11 +73,14 @@ class _Newton(Learner):
     def _candidates(self) -> np.ndarray:
         return self.point + _STEP_LENGTHS[:, None] * self.step
 
-    def measure(self, block: Block, carried: None, memo: dict) -> _Slopes:
+    def _standardize(self, block: Block, memo: dict) -> None:
         if not memo:
             used = block.within(self.parts)
             scaled = (block.features[:, used] - self.centre[:-1, None]) / self.spread[:, None]
             memo.update(inputs=np.vstack([scaled, np.ones(used.sum())]), target=block.target[used] - self.centre[-1])
+
+    def measure(self, block: Block, carried: None, memo: dict) -> _Slopes:
+        self._standardize(block, memo)
         losses = [self._loss(memo["inputs"], memo["target"], point) for point in self._candidates()]
         return _Slopes(*map(np.array, zip(*losses)))
 
@@ -162,6 +165,40 @@ class SupportVectorNewton(_Newton):
         return (excess + roots).sum() / 2, inputs @ (under - over) / 2, (inputs * curvature) @ inputs.T
 
 
+class WideSupportVectorNewton(SupportVectorNewton):
+    """For hundreds of features, whose Hessians are dear: one pass picks the step length, the next takes its slopes."""
+
+    # The losses at all step lengths, once they are known.
+    _values: np.ndarray | None = None
+
+    @property
+    def _probing(self) -> bool:
+        return self._values is None and np.any(self.step)
+
+    def _best(self) -> int:
+        return 0 if self._values is None else np.argmin(self._values + self._candidates() ** 2 @ self.penalty)
+
+    @property
+    def sums_bytes(self) -> int:
+        return 8 * (len(self.point) + 2) ** 2
+
+    def measure(self, block: Block, carried: None, memo: dict) -> object:
+        self._standardize(block, memo)
+        if not self._probing:
+            return _Slopes(*self._loss(memo["inputs"], memo["target"], self._candidates()[self._best()]))
+        errors = memo["target"] - self._candidates() @ memo["inputs"]
+        excess = np.array([errors, -errors]) - self.epsilon
+        return (excess + np.sqrt(excess * excess + self.softness**2)).sum(axis=(0, 2)) / 2
+
+    def advance(self, total: object) -> list[_Newton]:
+        if self._probing:
+            self._values = total
+            return []
+        n = len(_STEP_LENGTHS)
+        values, self._values = np.where(np.arange(n) == self._best(), total.value, np.inf), None
+        return super().advance(_Slopes(values, [total.gradient] * n, [total.hessian] * n))
+
+
 @dataclass(frozen=True)
 class HuberModel(LinearModel):
     """A linear model together with the error scale that was fitted beside it."""

@@ -8,8 +8,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from afterflight.models import linear, robust
-from afterflight.models.data import TrainingGroup
+from afterflight.models import kernels, linear, robust
+from afterflight.models.data import TrainingGroup, TrainingTable
+from afterflight.models.kernels import KernelSupportVector
 from afterflight.models.linear import BayesianRidge, ElasticNet, LeastSquares
 from afterflight.models.robust import Huber, SupportVector
 from afterflight.models.training import fit
@@ -186,6 +187,40 @@ def _exact_kernel_predictions(x, y, unseen, c, epsilon):
         errors -= step * (kernel[up] - kernel[down])
 
 
+def _wavy_rows(n_rows):
+    rng = np.random.default_rng(3)
+    x = rng.standard_t(3, (n_rows, 3))
+    return x, 5 * np.sin(1.5 * x).sum(axis=1) + rng.normal(0, 0.1, n_rows)
+
+
+def _landmark_kernel(model, x):
+    return np.exp(-model.gamma * ((np.array(model.landmarks)[:, None] - x) ** 2).sum(axis=2))
+
+
+def test_the_radial_fit_equals_the_exact_one_on_rows_that_need_many_landmarks():
+    x, y = _wavy_rows(600)
+    [model] = fit(_group(x[:400], y[:400]), [KernelSupportVector(c=100.0)])
+    found = model.intercept + model.weights @ _landmark_kernel(model, x[400:])
+    expected = _exact_kernel_predictions(x[:400], y[:400], x[400:], 100, 0.1)
+    assert np.mean((found - y[400:]) ** 2) == pytest.approx(np.mean((expected - y[400:]) ** 2), rel=0.01)
+    assert len(model.landmarks) > 64
+
+
+def test_the_landmarks_explain_the_rows_of_every_block(spark, monkeypatch):
+    monkeypatch.setattr(passes, "BLOCK_ROWS", 70)
+    x, y = _wavy_rows(250)
+    rows = spark.createDataFrame(pd.DataFrame(x, columns=list("abc")).assign(y=y, row_id=range(250)))
+    [model] = fit(TrainingTable(rows, "abc", "y"), [KernelSupportVector()])
+    factor = np.linalg.cholesky(_landmark_kernel(model, model.landmarks))
+    assert (np.linalg.solve(factor, _landmark_kernel(model, x)) ** 2).sum(axis=0) == pytest.approx(1, abs=1.01e-7)
+
+
+def test_needing_more_landmarks_than_fit_in_memory_is_an_error(monkeypatch):
+    monkeypatch.setattr(kernels, "MAX_LANDMARKS", 20)
+    with pytest.raises(ArithmeticError, match="more than 20 landmarks"):
+        fit(_group(*_wavy_rows(100)), [KernelSupportVector()])
+
+
 def test_the_robust_grid(spark, small_dir):
     found = linear_models.robust_grid_search(spark, small_dir).toPandas()
     assert found.groupby("model").size().to_dict() == {"bayesian_ridge": 81, "huber": 16, "svr": 24}
