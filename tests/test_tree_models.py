@@ -375,3 +375,24 @@ def test_a_cancelled_job_is_not_mistaken_for_a_failing_model(spark, table):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert not isinstance(raised.value, ValueError)
+
+
+def test_deep_forests_take_turns_within_the_memory_of_a_task(table, monkeypatch):
+    one_pass, together = passes._one_pass, []
+
+    def counted(blocks, layout, active):
+        together.append(len(active))
+        return one_pass(blocks, layout, active)
+
+    recipes, folds = [Forest(1, 2)], table.ordered_folds[:2]
+    [expected] = try_recipes(table, recipes, folds)
+    for name, value in {"BLOCK_ROWS": 200, "ACTIVE_BYTES": 1, "_one_pass": counted}.items():
+        monkeypatch.setattr(passes, name, value)
+    assert try_recipes(_anew(table), recipes, folds)[0].cv_mse == pytest.approx(expected.cv_mse)
+    assert set(together) == {1}
+
+
+def test_a_forest_too_large_to_keep_can_still_be_validated(group, monkeypatch):
+    expected = try_recipes(group, [Forest(30, 4)], [group.holdout])
+    monkeypatch.setattr(trees, "MAX_ENSEMBLE_NODES", 400)
+    assert try_recipes(group, [Forest(30, 4)], [group.holdout]) == expected
