@@ -13,7 +13,7 @@ from contextlib import suppress
 import pytest
 
 from afterflight.jobs.ingest import UploadStore
-from afterflight.jobs.upload_analysis import analyse_uploads
+from afterflight.jobs.upload_analysis import _FEATURES, _packed_hands, analyse_uploads
 from afterflight.models.registry import DEFAULT_MODELS
 from afterflight.plans.staging import small_table
 from afterflight.queries import uploads as queries
@@ -213,3 +213,12 @@ def test_a_load_that_stopped_before_its_mark_is_completed_without_doubling(spark
         store.load(uploads.where("upload_id < 5"), "csv")
     store.load(uploads, "csv")
     assert_same_rows(rows_of(store.all_records()), rows_of(queries.csv_upload_ingest(spark, odd_dir)))
+
+
+def test_hands_are_packed_alike_wherever_the_batches_end():
+    values = dict.fromkeys([*_FEATURES, "label"], [float(i * i) for i in range(12)])
+    keys = {"upload_id": [1] * 5 + [2] * 7, "hand": [0] * 2 + [1] * 7 + [2] * 3, "lot": range(12)}
+    rows = pa.table(keys | values | {"cost": [None] * 5 + [1.0] * 7})
+    whole, cut = (pa.Table.from_batches(_packed_hands(rows.to_batches(size))).to_pydict() for size in (12, 4))
+    assert whole == cut and list(zip(whole["upload_id"], whole["hand"])) == [(1, 0), (1, 1), (2, 1), (2, 2)]
+    assert [b"cost" in packed for packed in whole["rows"]] == [False, False, True, True]
