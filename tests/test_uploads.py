@@ -20,6 +20,7 @@ from afterflight.queries import uploads as queries
 from afterflight.schema import DIMENSIONS, MEASURES, REPORT_COLUMNS
 from afterflight.sources.files import load_table
 from afterflight.sources.tables import SCHEMAS, read_table
+from afterflight.sources.uploads import _json_names
 from tests.odd_tables import report_csv
 from tests.support import assert_same_rows, rows_of, sql_rows
 
@@ -222,3 +223,9 @@ def test_hands_are_packed_alike_wherever_the_batches_end():
     whole, cut = (pa.Table.from_batches(_packed_hands(rows.to_batches(size))).to_pydict() for size in (12, 4))
     assert whole == cut and list(zip(whole["upload_id"], whole["hand"])) == [(1, 0), (1, 1), (2, 1), (2, 2)]
     assert [b"cost" in packed for packed in whole["rows"]] == [False, False, True, True]
+
+
+def test_validation_keeps_only_the_distinct_names_of_a_json_file():
+    content = json.dumps([{"date": i, "cost": {"inner": i}} for i in range(5000)] + [{"last": None}])
+    assert _json_names(content) == [b"date", b"cost", b"last"]
+    assert _json_names("[1]") == _json_names(None) == []
