@@ -20,7 +20,6 @@ from collections import deque
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial, reduce
-from itertools import batched
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -44,6 +43,8 @@ FETCHED_BYTES = 16 * 1024 * 1024
 TASK_BYTES = 384 * 1024 * 1024
 # The active learners travel to every task, so no more are started than can grow to this size together.
 ACTIVE_BYTES = 256 * 1024 * 1024
+# A task reads its blocks in portions of about this size.
+PORTION_BYTES = 32 * 1024 * 1024
 _STATE_BYTES_PER_ROW = 8
 _BLOCKS_PER_TASK = 20
 
@@ -95,6 +96,10 @@ class Learner(ABC):
     def measure(self, block: Block, carried: Any, memo: dict) -> Any:
         """The block's share of the sums, in a form that ``+`` merges. ``memo`` is a cache that may come empty."""
 
+    def measure_all(self, blocks: Sequence[tuple[Block, Any]]) -> Any:
+        """The merged sums of some blocks, each given with its per-row state."""
+        return reduce(operator.add, (self.measure(block, carried, {}) for block, carried in blocks))
+
     @abstractmethod
     def advance(self, total: Any) -> list:
         """Take a step and hand over whatever that finished."""
@@ -258,13 +263,26 @@ def _carry(
 def _measure(
     layout: _Layout, active: dict[int, _Sealed], partition: int, elements: Iterable[tuple[Block, dict]]
 ) -> Iterator[tuple]:
-    """Sum for each learner over a bounded number of blocks at a time."""
+    """Sum for each learner over a portion of the blocks at a time."""
     _freeze_imports()
-    for some in batched(elements, 2 * _BLOCKS_PER_TASK):
+    for some in _in_portions(elements):
         for number in layout.served_by(partition, active):
-            learner = active[number].opened()
-            sums = (learner.measure(block, carried.get(number), {}) for block, carried in some)
-            yield (number, partition % layout.stripes), reduce(operator.add, sums)
+            sums = active[number].opened().measure_all([(block, carried.get(number)) for block, carried in some])
+            yield (number, partition % layout.stripes), sums
+        some.clear()
+
+
+def _in_portions(elements: Iterable[tuple[Block, dict]]) -> Iterator[list[tuple[Block, dict]]]:
+    portion, size = [], 0
+    for block, carried in elements:
+        portion.append((block, carried))
+        size += sum(values.nbytes for values in vars(block).values())
+        size += _STATE_BYTES_PER_ROW * len(block.target) * len(carried)
+        if size >= PORTION_BYTES:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
 
 
 def _by_learner(sums: Iterable[tuple]) -> Iterable[tuple]:
@@ -284,6 +302,8 @@ def _advance(active: dict[int, _Sealed], item: tuple) -> tuple[int, _Sealed | No
 def _one_pass(blocks: RDD, layout: _Layout, active: dict[int, _Sealed]) -> list[tuple[int, _Sealed | None, list]]:
     """Merge each learner's sums up a tree, in which no task receives more than ``FAN_IN`` stripes' worth."""
     sums, width = blocks.mapPartitionsWithIndex(partial(_measure, layout, active)), layout.stripes
+    if width == 1:
+        sums = sums.mapPartitions(_by_learner)
     while width > 1:
         if width <= FAN_IN and width * sum(sealed.sums_bytes for sealed in active.values()) <= FETCHED_BYTES:
             return [_advance(active, item) for item in _by_learner(_fetch(sums.mapPartitions(_by_learner)))]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import weakref
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from afterflight.plans import joins, nearest, ordering, quantiles
+from afterflight.plans import joins, nearest, ordering, passes, quantiles
 from afterflight.plans.moments import moments_by_part, pair_moments
 from afterflight.plans.staging import collect_at_most, shared_folder, small_table
 from tests.support import assert_same_rows, rows_of
@@ -129,3 +130,27 @@ def test_the_configured_shared_folder_is_used(spark):
 def test_a_table_that_should_be_small_is_refused_not_cut(spark):
     with pytest.raises(ValueError, match="at most 3 things"):
         collect_at_most(spark.range(4), 3, "things")
+
+
+class _RowCount(passes.Learner):
+    sums_bytes = 8
+
+    def measure(self, block, carried, memo):
+        return len(block.target)
+
+    def advance(self, total):
+        return [total]
+
+
+def test_a_task_holds_only_a_few_of_its_blocks_at_a_time():
+    made, held = [], []
+
+    def blocks():
+        for _ in range(30):
+            block = passes.Block(*np.zeros((3, 100_000)), np.zeros((7, 100_000)))
+            made.append(weakref.ref(block))
+            held.append(sum(reference() is not None for reference in made))
+            yield block, {}
+
+    sums = passes._measure(passes._Layout(1, 1), {0: passes._Sealed.of(_RowCount())}, 0, blocks())
+    assert sum(count for _, count in sums) == 3_000_000 and max(held) <= 6
