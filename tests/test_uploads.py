@@ -8,8 +8,10 @@ import io
 import json
 import math
 import re
+import tracemalloc
 from contextlib import suppress
 
+import pyarrow as pa
 import pytest
 
 from afterflight.jobs.ingest import UploadStore
@@ -20,7 +22,7 @@ from afterflight.queries import uploads as queries
 from afterflight.schema import DIMENSIONS, MEASURES, REPORT_COLUMNS
 from afterflight.sources.files import load_table
 from afterflight.sources.tables import SCHEMAS, read_table
-from afterflight.sources.uploads import _json_names
+from afterflight.sources.uploads import _json_batches, _json_names
 from tests.odd_tables import report_csv
 from tests.support import assert_same_rows, rows_of, sql_rows
 
@@ -229,3 +231,17 @@ def test_validation_keeps_only_the_distinct_names_of_a_json_file():
     content = json.dumps([{"date": i, "cost": {"inner": i}} for i in range(5000)] + [{"last": None}])
     assert _json_names(content) == [b"date", b"cost", b"last"]
     assert _json_names("[1]") == _json_names(None) == []
+
+
+def test_reading_more_json_files_takes_no_more_memory():
+    field = pa.struct(dict.fromkeys(("name", "kind", "text"), pa.string()))
+    schema = pa.schema({"upload_id": pa.int64(), "record_no": pa.int64(), "object": pa.list_(field)})
+    content, peaks = json.dumps([{"cost": i, "campaign": "spring"} for i in range(300)]), []
+    for n_files in (10, 100):
+        files = pa.record_batch({"upload_id": range(n_files), "content": [content] * n_files})
+        tracemalloc.start()
+        n_records = sum(map(len, _json_batches(schema, [files])))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert n_records == 300 * n_files
+    assert peaks[1] < 2 * peaks[0]
