@@ -154,3 +154,13 @@ def test_a_task_holds_only_a_few_of_its_blocks_at_a_time():
 
     sums = passes._measure(passes._Layout(1, 1), {0: passes._Sealed.of(_RowCount())}, 0, blocks())
     assert sum(count for _, count in sums) == 3_000_000 and max(held) <= 6
+
+
+@pytest.mark.parametrize("metric", nearest.METRICS)
+def test_an_exact_search_opens_fewer_leaves_and_finds_the_same(metric):
+    rng = np.random.default_rng(3)
+    known, asked = np.split(np.rint(rng.lognormal(5, 1, (5500, 1)) * rng.lognormal(0, 0.3, (5500, 4))), [5000])
+    plain, tight = (kind(known, nearest._Search(15, metric, 1.0)) for kind in (nearest._Cells, nearest._TightCells))
+    before, after = (len(index.within(asked, index.radius(asked))[0]) for index in (plain, tight))
+    assert after < before / 2
+    np.testing.assert_equal(*(nearest._search_index(index, asked, np.full(500, np.inf)) for index in (plain, tight)))
