@@ -47,6 +47,8 @@ ACTIVE_BYTES = 256 * 1024 * 1024
 PORTION_BYTES = 32 * 1024 * 1024
 _STATE_BYTES_PER_ROW = 8
 _BLOCKS_PER_TASK = 20
+# Blocks are bytes already. At a serialised level Spark would compress them, and unpack them again in every pass.
+_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 @dataclass(frozen=True)
@@ -153,8 +155,11 @@ class RowBlocks:
         block_rows = min(BLOCK_ROWS, BLOCK_VALUES // len(rows.columns))
         n_blocks = math.ceil(self._n_rows / block_rows)
         # A task's sums are as large for few rows as for many, so it gets a block, and more once all cores are busy.
-        stripes = max(min(n_blocks, self._context.defaultParallelism), math.ceil(n_blocks / _BLOCKS_PER_TASK))
-        self._packed = rows.coalesce(stripes).mapInArrow(partial(_pack, block_rows, edges), "block binary")
+        cores = self._context.defaultParallelism
+        stripes = min(n_blocks, cores * math.ceil(n_blocks / (cores * _BLOCKS_PER_TASK)))
+        self._packed = _in_stripes(rows, stripes, edges is not None).mapInArrow(
+            partial(_pack, block_rows, edges), "block binary"
+        )
 
     def run(self, learners: Sequence[Learner]) -> list[list]:
         """Run the learners to their ends and return the products of each."""
@@ -166,6 +171,11 @@ class RowBlocks:
         return _run_in_passes(self._packed.sparkSession, copies, layout, learners, team_size * layout.teams)
 
 
+def _in_stripes(rows: DataFrame, stripes: int, binned: bool) -> DataFrame:
+    """Every pass waits for the longest stripe. Trees take hundreds of passes, which repays a shuffle to even them."""
+    return rows.repartition(stripes) if binned and stripes > 1 else rows.coalesce(stripes)
+
+
 def _pack(
     limit: int, edges: Sequence[np.ndarray] | None, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -194,12 +204,12 @@ def _run_in_passes(
     products: list[list] = [[] for _ in learners]
     waiting = deque(range(len(learners)))
     active: dict[int, _Sealed] = {}
-    cached, checkpointed, generation = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], [], 0
+    cached, checkpointed, generation = [blocks.persist(_STORAGE)], [], 0
     try:
         while active := active | _admitted(learners, waiting, active, at_once):
             if news := {number: sealed for number, sealed in active.items() if sealed.has_news}:
                 carried = cached[-1].mapPartitionsWithIndex(partial(_carry, layout, list(active), news))
-                cached.append(carried.persist(StorageLevel.MEMORY_AND_DISK))
+                cached.append(carried.persist(_STORAGE))
                 if generation % CHECKPOINT_EVERY == 0:
                     cached[-1].checkpoint()
                     checkpointed.append(cached[-1])

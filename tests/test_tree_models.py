@@ -396,3 +396,29 @@ def test_a_forest_too_large_to_keep_can_still_be_validated(group, monkeypatch):
     expected = try_recipes(group, [Forest(30, 4)], [group.holdout])
     monkeypatch.setattr(trees, "MAX_ENSEMBLE_NODES", 400)
     assert try_recipes(group, [Forest(30, 4)], [group.holdout]) == expected
+
+
+def test_the_stripes_of_trees_are_even_and_fill_every_wave_of_tasks(table, monkeypatch):
+    one_pass, sizes = passes._one_pass, []
+
+    def noted(blocks, *arguments):
+        sizes.extend(blocks.map(lambda element: len(element[0].target)).glom().map(sum).collect())
+        return one_pass(blocks, *arguments)
+
+    monkeypatch.setattr(passes, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(passes, "_one_pass", noted)
+    fit(TrainingTable(table.rows.coalesce(1), table.features, table.target, table.rules), [Boosting(1, 1)])
+    assert len(sizes) == 8 and sum(sizes) == table.n_rows and max(sizes) - min(sizes) <= 4
+
+
+def test_passes_read_their_blocks_without_decompressing_them(table, monkeypatch):
+    one_pass, levels = passes._one_pass, []
+
+    def noted(blocks, *arguments):
+        levels.append(blocks.getStorageLevel())
+        return one_pass(blocks, *arguments)
+
+    monkeypatch.setattr(passes, "BLOCK_ROWS", 200)
+    monkeypatch.setattr(passes, "_one_pass", noted)
+    fit(_anew(table), [Boosting(2, 1)])
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 2
