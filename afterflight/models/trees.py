@@ -20,6 +20,8 @@ MAX_SQL_NODES = 1000
 NODE_BYTES = 50
 # An ensemble is sent to every executor.
 MAX_ENSEMBLE_NODES = 50_000_000
+# Near the root, asking all rows every question is quicker than looking up each row's own, given so many rows a split.
+_SWEPT_LEVELS, _ROWS_PER_SWEPT_SPLIT = 6, 1000
 
 
 def require_fitting_ensemble(n_nodes: int) -> None:
@@ -61,7 +63,12 @@ class Tree:
 
     def descend(self, columns: np.ndarray, rows: np.ndarray, nodes: np.ndarray | None, levels: int) -> np.ndarray:
         """Move some rows of one array of values per feature down from their nodes, or from the root."""
-        if nodes is None:
+        swept = min(levels, _SWEPT_LEVELS, (len(rows) // _ROWS_PER_SWEPT_SPLIT).bit_length())
+        if nodes is None and swept:
+            ends: list[int] = []
+            places = self._sweep(columns, 0, swept, ends)
+            nodes, levels = pick(np.array(ends), places.take(rows, mode="clip")), levels - swept
+        elif nodes is None:
             nodes = np.zeros(1 if levels else len(rows), dtype=np.intp)
         values, starts = columns.ravel(), np.maximum(self.feature, 0) * np.intp(columns.shape[1])
         for _ in range(levels):
@@ -69,6 +76,17 @@ class Tree:
             nodes = pick(self.children.ravel(), nodes + nodes + goes_right)
         return nodes
 
+    def _sweep(self, columns: np.ndarray, node: int, levels: int, ends: list[int]) -> np.ndarray:
+        """Where in ``ends`` each row stops on its way down from a node: a byte per row, or a single one for all."""
+        if not levels or self.feature[node] == LEAF:
+            ends.append(int(node))
+            return np.array([len(ends) - 1], dtype=np.uint8)
+        left, right = (self._sweep(columns, child, levels - 1, ends) for child in self.children[node].tolist())
+        places = (columns[self.feature[node]] > self.threshold[node]).view(np.uint8)
+        places *= right - left
+        places += left
+        return places
+
     def leaves(self, columns: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
         """The leaf that each row, or each of the given rows, reaches."""
         depth = sum(1 for _ in self.splits_by_level())

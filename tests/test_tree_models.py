@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -422,3 +423,14 @@ def test_passes_read_their_blocks_without_decompressing_them(table, monkeypatch)
     monkeypatch.setattr(passes, "_one_pass", noted)
     fit(_anew(table), [Boosting(2, 1)])
     assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 2
+
+
+@pytest.mark.parametrize("depth", [3, 9])
+def test_many_rows_reach_their_leaves_with_few_look_ups(group, monkeypatch, depth):
+    [tree] = fit(group, [Forest(1, depth)])[0].trees
+    columns = np.random.default_rng(1).integers(0, 40, (3, 40_000)).astype(float)
+    expected = np.concatenate([tree.leaves(few) for few in np.split(columns, 100, axis=1)])
+    look_ups = Mock(wraps=trees.pick)
+    monkeypatch.setattr(trees, "pick", look_ups)
+    np.testing.assert_array_equal(tree.leaves(columns), expected)
+    assert look_ups.call_count < 2 * depth
