@@ -16,6 +16,7 @@ from afterflight.models.boosting import Boosting
 from afterflight.models.comparison import compare_models, train_model
 from afterflight.models.data import TrainingGroup, TrainingTable
 from afterflight.models.forests import Forest
+from afterflight.models.growth import Histogram, Sample, Sapling, TreeLimits
 from afterflight.models.kernels import KernelSupportVector
 from afterflight.models.neighbors import Neighbors
 from afterflight.models.registry import RANGES, RECIPES, grid_of, recipe_for
@@ -434,3 +435,18 @@ def test_many_rows_reach_their_leaves_with_few_look_ups(group, monkeypatch, dept
     monkeypatch.setattr(trees, "pick", look_ups)
     np.testing.assert_array_equal(tree.leaves(columns), expected)
     assert look_ups.call_count < 2 * depth
+
+
+def test_large_blocks_share_one_table_and_get_the_sums_of_separate_histograms(monkeypatch):
+    rng = np.random.default_rng(2)
+    codes, weights = rng.integers(0, 64, (2, 4, 60_000), np.uint8), rng.poisson(1, (2, 60_000)).astype(float)
+    amounts = weights * (codes.sum(axis=1) + rng.integers(-150, -100, weights.shape))
+    sapling = Sapling(TreeLimits(9), np.array([0, 2, 3]), 0, 0)
+    while sapling.open.size:
+        first, second = map(sapling.histogram, map(Sample, codes, weights, amounts))
+        with monkeypatch.context() as patch:
+            patch.delattr(Histogram, "__add__")
+            found = sapling.histogram_of_all(map(Sample, codes, weights, amounts), weights.size)
+        np.testing.assert_equal(vars(found), vars(first + second))
+        sapling.grow(found)
+    assert sapling.depth == 9
