@@ -450,3 +450,13 @@ def test_large_blocks_share_one_table_and_get_the_sums_of_separate_histograms(mo
         np.testing.assert_equal(vars(found), vars(first + second))
         sapling.grow(found)
     assert sapling.depth == 9
+
+
+def test_forests_form_teams_and_leave_few_histograms_to_merge(table, monkeypatch):
+    runs = Mock(wraps=passes._run_in_passes)
+    monkeypatch.setattr(passes, "BLOCK_ROWS", 60)
+    monkeypatch.setattr(passes, "_run_in_passes", runs)
+    spread = TrainingTable(table.rows.repartition(4), table.features, table.target, table.rules)
+    forest, boosted = fit(spread, [Forest(20, 1), Boosting(1, 1)])
+    assert (len(forest.trees), len(boosted.trees)) == (20, 1)
+    assert sorted(call.args[2] for call in runs.call_args_list) == [(2, 2), (4, 1)]
