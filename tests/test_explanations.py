@@ -146,3 +146,13 @@ def test_nothing_to_explain(spark, empty_dir):
     assert rows_of(stored_models.what_if_scenario_scoring(spark, empty_dir)) == [
         ("Baseline", True, "Current Performance", 0, 0.0, None)
     ]
+
+
+def test_a_small_tree_is_explained_by_one_look_up_as_by_all_its_leaves(spark, monkeypatch):
+    data = TrainingTable(sample_campaigns(spark, 200), ("clicks", "cost", "reach"), "conversions")
+    [model] = fit(data, [Forest(4, 3, random_thresholds=True)])
+    assert [len(explain._creditors(tree)) for tree in model.trees] == [1] * 4
+    looked_up = explain.shapley_values(data.rows, model).orderBy("row_id").toPandas()
+    monkeypatch.setattr(explain, "_TABULATED_CELLS", 0)
+    by_leaves = explain.shapley_values(data.rows, model).orderBy("row_id").toPandas()
+    np.testing.assert_allclose(looked_up.filter(like="shapley"), by_leaves.filter(like="shapley"), atol=1e-10)
