@@ -10,6 +10,7 @@ import pytest
 
 from afterflight.functions.media import media_ratios
 from afterflight.models import explain
+from afterflight.models.adaptive import AdaptiveBoosting
 from afterflight.models.data import TrainingTable
 from afterflight.models.forests import Forest
 from afterflight.models.linear import LinearModel
@@ -156,3 +157,13 @@ def test_a_small_tree_is_explained_by_one_look_up_as_by_all_its_leaves(spark, mo
     monkeypatch.setattr(explain, "_TABULATED_CELLS", 0)
     by_leaves = explain.shapley_values(data.rows, model).orderBy("row_id").toPandas()
     np.testing.assert_allclose(looked_up.filter(like="shapley"), by_leaves.filter(like="shapley"), atol=1e-10)
+
+
+def test_walks_through_trees_need_no_row_for_each_step(spark, capsys):
+    data = TrainingTable(sample_campaigns(spark, 200), ("engagements", "cost", "reach"), "conversions")
+    [model] = fit(data, [AdaptiveBoosting(3)])
+    walked, stepped = (explain.shapley_values(data.rows, of) for of in (model, Scorer(model.features, model)))
+    walked.explain()
+    assert "_step" not in capsys.readouterr().out and walked.columns == stepped.columns
+    ours, theirs = (found.orderBy("row_id").toPandas().filter(regex="shapley|base") for found in (walked, stepped))
+    np.testing.assert_allclose(ours, theirs, atol=1e-10)
