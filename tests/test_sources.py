@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import gzip
 import uuid
 from itertools import product
 
@@ -215,3 +216,21 @@ def test_sample_campaigns_repeat_and_keep_their_ranges(spark):
     effects = 10 * (lines.platform == "Google Ads") + 5 * (lines.device == "Desktop")
     noise = lines.conversions - 0.05 * lines.clicks - 0.1 * lines.engagements - effects
     assert noise.std() == pytest.approx(5, rel=0.1)
+
+
+@pytest.mark.parametrize("suffix", ["csv", "json"])
+def test_compressed_files_are_smaller_and_hold_the_same_rows(spark, odd_dir, tmp_path, suffix):
+    sizes, tables = [], []
+    for compression in (None, "snappy"):
+        folder = tmp_path / f"{compression}.{suffix}"
+        write_files(read_table(spark, odd_dir, DELIVERY), str(folder), compression=compression)
+        sizes.append(sum(part.stat().st_size for part in folder.glob("part-*")))
+        tables.append(rows_of(load_campaign_table(spark, str(folder), SCHEMAS[DELIVERY])))
+    assert sizes[1] < 0.75 * sizes[0]
+    assert_same_rows(*tables)
+
+
+def test_a_compressed_json_array_is_recognised(spark, tmp_path):
+    (tmp_path / "lines.json").mkdir()
+    (tmp_path / "lines.json" / "part.json.gz").write_bytes(gzip.compress(b'[\n{"cost": 1},\n{"cost": 2}\n]', mtime=0))
+    assert_same_rows(rows_of(load_table(spark, str(tmp_path / "lines.json"), "cost double")), [(1.0,), (2.0,)])
