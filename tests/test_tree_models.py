@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import replace
 from itertools import product
 from unittest.mock import Mock
@@ -460,3 +461,20 @@ def test_forests_form_teams_and_leave_few_histograms_to_merge(table, monkeypatch
     forest, boosted = fit(spread, [Forest(20, 1), Boosting(1, 1)])
     assert (len(forest.trees), len(boosted.trees)) == (20, 1)
     assert sorted(call.args[2] for call in runs.call_args_list) == [(2, 2), (4, 1)]
+
+
+@pytest.mark.parametrize("random_thresholds", [False, True])
+def test_a_deep_tree_that_travels_still_skips_its_largest_nodes(random_thresholds):
+    rng = np.random.default_rng(4)
+    codes, weights = rng.integers(0, 64, (24, 20_000), np.uint8), np.full(20_000, 64.0)
+    amounts = weights * codes[:4].sum(axis=0)
+    staying, sent = (Sapling(TreeLimits(8, random_thresholds=random_thresholds), np.arange(24), 0, 0) for _ in range(2))
+    while staying.open.size:
+        parcel = pickle.dumps(sent)
+        sent = pickle.loads(parcel)
+        found = sent.histogram_of_all([Sample(codes, weights, amounts)], len(weights))
+        assert len(parcel) < 800_000
+        assert not sent.depth or found.sums[0].sum() < 0.75 * 24 * weights.sum()
+        sent.grow(found)
+        staying.grow(staying.histogram(Sample(codes, weights, amounts)))
+    np.testing.assert_equal(vars(sent.tree), vars(staying.tree))
