@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from afterflight.functions.sql import extend
-from afterflight.models import trees
+from afterflight.models import boosting, trees
 from afterflight.models.adaptive import AdaptiveBoosting
 from afterflight.models.boosting import Boosting
 from afterflight.models.comparison import compare_models, train_model
@@ -478,3 +478,15 @@ def test_a_deep_tree_that_travels_still_skips_its_largest_nodes(random_threshold
         sent.grow(found)
         staying.grow(staying.histogram(Sample(codes, weights, amounts)))
     np.testing.assert_equal(vars(sent.tree), vars(staying.tree))
+
+
+def test_the_folds_and_settings_of_a_search_share_their_draws(group, monkeypatch):
+    recipes = [Boosting(1, 2, rate, subsample) for rate, subsample in product((0.05, 0.1), (0.8, 0.9, 1.0))]
+    learners = [recipe.fitting(group, fold.train).learners[0] for recipe in recipes for fold in group.ordered_folds]
+    block, active = group.block.binned(group.edges), dict(enumerate(map(passes._Sealed.of, learners)))
+    alone = [vars(learner.measure(block, None, {}).histograms[0]) for learner in learners]
+    draws = Mock(wraps=boosting.uniform_draws)
+    monkeypatch.setattr(boosting, "uniform_draws", draws)
+    together = passes._measure(passes._Layout(1, 1), active, 0, [(block, {})])
+    np.testing.assert_equal([vars(sums.histograms[0]) for _, sums in together], alone)
+    assert draws.call_count == 2
