@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from afterflight.functions.sql import extend
-from afterflight.models import boosting, trees
+from afterflight.models import boosting, growth, trees
 from afterflight.models.adaptive import AdaptiveBoosting
 from afterflight.models.boosting import Boosting
 from afterflight.models.comparison import compare_models, train_model
@@ -490,3 +490,20 @@ def test_the_folds_and_settings_of_a_search_share_their_draws(group, monkeypatch
     together = passes._measure(passes._Layout(1, 1), active, 0, [(block, {})])
     np.testing.assert_equal([vars(sums.histograms[0]) for _, sums in together], alone)
     assert draws.call_count == 2
+
+
+def test_features_with_few_values_are_summed_at_once_and_give_the_same_trees(monkeypatch):
+    rng, n_rows = np.random.default_rng(5), 40_000
+    x = np.array([rng.integers(0, n_values, n_rows) for n_values in (2, 60, 7, 1, 12, 4, 3, 7)], dtype=float)
+    lots = np.arange(n_rows, dtype=np.uint64)
+    data = TrainingGroup(passes.Block(lots, np.full(n_rows, 5), x.sum(axis=0), x), "abcdefgh")
+    block, joined = data.block.binned(data.edges), Mock(wraps=growth._bundles)
+    monkeypatch.setattr(growth, "_bundles", joined)
+    for recipe in Boosting(1, 7), Boosting(2, 3, feature_share=0.7), Forest(1, 8):
+        [learner] = recipe.fitting(data, data.holdout.train).learners
+        while not learner.done:
+            found, plain = learner.measure_all([(block, None, {})]), learner.measure(block, None, {})
+            np.testing.assert_equal(vars(found.histograms[0]), vars(plain.histograms[0]))
+            assert growth.CELL_BYTES * len(found.histograms[0].cells) <= learner.sums_bytes
+            learner.advance(found)
+    assert len(growth._bundles(*joined.call_args_list[0].args)) == 2
