@@ -315,3 +315,16 @@ def test_a_saved_model_scores_restatements(spark, odd_dir):
 ])
 def test_no_rows_give_no_fit(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
+
+
+def test_a_wide_hessian_is_one_triangle_mirrored():
+    rng = np.random.default_rng(6)
+    x, y = rng.normal(size=(60, 500)), rng.normal(size=500)
+    block = passes.Block(np.arange(500, dtype=np.uint64), np.full(500, 5), y, x)
+    data = TrainingGroup(block, [f"x{i}" for i in range(60)])
+    wide, plain = (
+        kind(data.moments(data.everything), data.everything, robust.SupportVector()).measure(block, None, {}).hessian
+        for kind in (robust.WideSupportVectorNewton, robust.SupportVectorNewton)
+    )
+    np.testing.assert_allclose(wide, plain[0], atol=1e-9)
+    np.testing.assert_array_equal(wide, wide.T)
