@@ -17,7 +17,7 @@ from afterflight.llm import packing, retrieval
 from afterflight.llm.arrays import bounds_of
 from afterflight.llm.corpus import read_documents
 from afterflight.llm.packing import SHARD_DOCS, pack_documents, padded_sequences
-from afterflight.llm.retrieval import Bm25, Bm25Index, Queries
+from afterflight.llm.retrieval import Bm25, Bm25Index, Queries, Shortlists
 from afterflight.llm.tokens import default_tokenizer, encoder_for
 from tests.llm.support import ODD_ROWS, invented_words, table
 from tests.support import rows_of
@@ -78,6 +78,26 @@ def test_scores_follow_the_bm25_formula(monkeypatch, dense_share):
         assert scores[seed] == pytest.approx(expected, rel=1e-5)
 
 
+@pytest.mark.parametrize("step", [1, 3, 40])
+@pytest.mark.parametrize("depth", [1, 5, 200])
+def test_shortlists_keep_what_a_full_sort_would_with_ties_going_to_the_smaller_number(depth, step):
+    rng = np.random.default_rng(13)
+    merits, numbers = rng.integers(-3, 9, (6, 120), dtype=np.int32), rng.permutation(120)
+    docs, lists = np.column_stack([numbers, numbers + 1000, numbers + 1]), Shortlists(6, depth)
+    for first in range(0, 120, step):
+        lists.offer(merits[:, first : first + step], docs[first : first + step])
+    for query, own in enumerate(merits):
+        expected = [(tuple(docs[i]), own[i] < 0) for i in np.lexsort((numbers, -own))[:depth]]
+        assert list(lists.hits().ranked(query, np.ones(120, dtype=bool))) == expected
+
+
+def test_scores_that_cannot_be_among_the_best_are_not_listed():
+    lists, docs = Shortlists(1, 4), np.arange(12).repeat(3).reshape(12, 3)
+    lists.offer(np.arange(10, 20, dtype=np.int32)[None], docs[:10])
+    lists.offer(np.array([[15, 30]], np.int32), docs[10:])
+    assert lists.sizes.tolist() == [5]
+
+
 def _assert_each_pick_is_the_best_unused(spark, tokenizer, texts, **settings):
     docs = [Counter([*tokenizer.encode(text, add_special_tokens=False).ids, 0]) for text in texts]
     counts = np.array([[doc[term] for doc in docs] for term in set().union(*docs)]).T
