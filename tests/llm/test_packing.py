@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -78,6 +79,18 @@ def test_scores_follow_the_bm25_formula(monkeypatch, dense_share):
         assert scores[seed] == pytest.approx(expected, rel=1e-5)
 
 
+def test_a_repeated_text_is_stored_once_and_scored_for_each_of_its_documents():
+    rng = np.random.default_rng(14)
+    texts, bm25 = list(rng.integers(0, 900, (10, 400), dtype=np.uint16)), Bm25(rng.random(900, np.float32), 400)
+    once, thrice = (Bm25Index(bm25, np.concatenate(texts * n), bounds_of([400] * 10 * n)) for n in (1, 3))
+    assert len(pickle.dumps(thrice)) < 1.1 * len(pickle.dumps(once))
+    assert [thrice.terms(doc).tolist() for doc in range(30)] == [sorted(set(text)) for text in texts * 3]
+    queries = Queries([once.terms(seed) for seed in range(10)], 900)
+    expected = once.scores(queries, np.arange(10))
+    for docs in (np.arange(30), np.array([9, 13, 21]), np.array([4, 12, 14, 22])):
+        assert thrice.scores(queries, docs) == pytest.approx(expected[:, docs % 10], rel=1e-6)
+
+
 @pytest.mark.parametrize("step", [1, 3, 40])
 @pytest.mark.parametrize("depth", [1, 5, 200])
 def test_shortlists_keep_what_a_full_sort_would_with_ties_going_to_the_smaller_number(depth, step):
