@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import RDD
 from tokenizers import Tokenizer
 
 from afterflight.llm import packing, retrieval
@@ -149,6 +150,27 @@ def test_seeds_ask_for_all_their_terms(spark, tokenizer):
     _assert_each_pick_is_the_best_unused(spark, tokenizer, texts)
 
 
+def _short_texts(spark, count):
+    rng = random.Random(15)
+    texts = (" " + " ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 9))) for _ in range(count))
+    return table(spark, list(enumerate(texts)))
+
+
+def test_hits_that_no_window_takes_stay_on_the_executors(spark, monkeypatch):
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        found = collect(rdd)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    monkeypatch.setattr(packing, "_WINDOWS_PER_OPEN", 3)
+    pieces = pack_documents(_short_texts(spark, 600), window=32, shard_tokens=1000).collect()
+    assert len({piece.doc_id for piece in pieces}) == 600
+    assert 0 < max(sizes) < 20_000
+
+
 def test_the_pieces_give_back_every_document_under_any_layout(spark, tokenizer):
     rows = [(doc_id, text and text[:60_000]) for doc_id, text in ODD_ROWS] + [(5, "a hot row")] * 60
     docs = table(spark, rows)
