@@ -92,6 +92,16 @@ def test_a_repeated_text_is_stored_once_and_scored_for_each_of_its_documents():
         assert thrice.scores(queries, docs) == pytest.approx(expected[:, docs % 10], rel=1e-6)
 
 
+def test_a_thinned_index_is_smaller_and_gives_the_very_same_scores():
+    rng = np.random.default_rng(16)
+    texts, bm25 = list(rng.integers(0, 900, (20, 400), dtype=np.uint16)), Bm25(rng.random(900, np.float32), 400)
+    whole, docs = Bm25Index(bm25, np.concatenate(texts * 2), bounds_of([400] * 40)), np.array([3, 8, 23, 39])
+    thinned, queries = whole.only(docs), Queries([whole.terms(seed) for seed in range(20)], 900)
+    assert len(pickle.dumps(thinned)) < 0.25 * len(pickle.dumps(whole))
+    assert all(np.array_equal(thinned.terms(doc), whole.terms(doc)) for doc in docs)
+    assert np.array_equal(thinned.scores(queries, docs), whole.scores(queries, docs))
+
+
 @pytest.mark.parametrize("step", [1, 3, 40])
 @pytest.mark.parametrize("depth", [1, 5, 200])
 def test_shortlists_keep_what_a_full_sort_would_with_ties_going_to_the_smaller_number(depth, step):
@@ -171,6 +181,14 @@ def test_hits_that_no_window_takes_stay_on_the_executors(spark, monkeypatch):
     assert 0 < max(sizes) < 20_000
 
 
+def test_letting_go_of_packed_documents_moves_no_piece(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_WINDOWS_PER_OPEN", 4)
+    docs = _short_texts(spark, 100)
+    expected = Counter(rows_of(pack_documents(docs, window=32, shard_tokens=300)))
+    monkeypatch.setattr(retrieval, "_SPENT_DOCS", 1)
+    assert Counter(rows_of(pack_documents(docs, window=32, shard_tokens=300))) == expected
+
+
 def test_the_pieces_give_back_every_document_under_any_layout(spark, tokenizer):
     rows = [(doc_id, text and text[:60_000]) for doc_id, text in ODD_ROWS] + [(5, "a hot row")] * 60
     docs = table(spark, rows)
