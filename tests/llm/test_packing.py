@@ -102,6 +102,24 @@ def test_a_thinned_index_is_smaller_and_gives_the_very_same_scores():
     assert np.array_equal(thinned.scores(queries, docs), whole.scores(queries, docs))
 
 
+@pytest.mark.parametrize("n_queries", [1, 8, 21])
+def test_the_askers_of_frequent_terms_are_not_listed_again_for_every_shard(monkeypatch, n_queries):
+    rng, listed, askers = np.random.default_rng(17), [], Queries.askers
+    texts, bm25 = rng.integers(0, 40, (24, 30), dtype=np.uint16), Bm25(rng.random(40, np.float32), 30)
+    counts = np.array([np.bincount(text, minlength=40) for text in texts])
+    expected = (counts[:n_queries] > 0) @ (bm25.idf * counts * 2.2 / (counts + 1.2)).T
+    queries = Queries([np.unique(text) for text in texts[:n_queries]], 40)
+
+    def recorded(self, terms):
+        listed.extend(terms)
+        return askers(self, terms)
+
+    monkeypatch.setattr(Queries, "askers", recorded)
+    shards = [Bm25Index(bm25, ids, bounds_of([30] * 4)) for ids in texts.reshape(6, -1)]
+    assert np.hstack([shard.scores(queries, np.arange(4)) for shard in shards]) == pytest.approx(expected, rel=1e-5)
+    assert not listed
+
+
 @pytest.mark.parametrize("step", [1, 3, 40])
 @pytest.mark.parametrize("depth", [1, 5, 200])
 def test_shortlists_keep_what_a_full_sort_would_with_ties_going_to_the_smaller_number(depth, step):
